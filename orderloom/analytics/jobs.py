@@ -75,7 +75,9 @@ def revenue_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per category what each depth of discount sells and what margin it leaves."""
-    return revenue.discount_margins(facts_from_raw(Inputs(spark, data_dir), show_margin=True))
+    measures = ["quantity", "discount_pct", "gross_amount", "net_amount", "effective_margin_pct"]
+    facts = facts_from_raw(Inputs(spark, data_dir), ["category", "payment_status", *measures])
+    return revenue.discount_margins(facts)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def parse_timestamp(text: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
+def utc_now() -> datetime:
+    """The present time as the tables hold times: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def timestamp(moment: datetime | None) -> Column:
     """A zoneless timestamp literal. ``lit`` would shift it by the machine's time zone."""
     return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")

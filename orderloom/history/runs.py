@@ -15,8 +15,8 @@ from orderloom.staging.orders import PRODUCTION
 
 
 def in_run_order() -> WindowSpec:
-    """The runs of one environment, oldest first."""
-    return Window.partitionBy("target_name").orderBy("run_at")
+    """The runs of one environment, oldest first. A run without a time is yet to come."""
+    return Window.partitionBy("target_name").orderBy(F.asc_nulls_last("run_at"))
 
 
 def run_times(run_log: DataFrame) -> DataFrame:

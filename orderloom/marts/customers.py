@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import exact, sum_if
 from orderloom.functions.numbers import rounded_quotient
-from orderloom.operators.aggregates import latest_known
+from orderloom.operators.aggregates import count_where, latest_known
 from orderloom.operators.joins import attach
 from orderloom.staging.orders import CUSTOMER_DETAILS, is_paid, is_placed
 
@@ -42,7 +42,7 @@ def customer_summary(lines: DataFrame, as_of: date) -> DataFrame:
             F.max("order_date").alias("last_order_date"),
         )
     )
-    paid_orders = F.count(F.when(F.col("has_paid"), F.col("order_id")))
+    paid_orders = count_where("order_id", F.col("has_paid"))
     return per_order.groupBy(*PROFILE).agg(
         paid_orders.alias("total_orders"),
         F.sum("gross").alias("total_gross_revenue"),
@@ -85,7 +85,7 @@ def current_customers(lines: DataFrame) -> DataFrame:
     return profiles_and_orders.groupBy("customer_id").agg(
         *(latest_known(name, by="last_loaded_at").alias(name) for name in CUSTOMER_DETAILS),
         F.count_if("is_profile").alias("profiles"),
-        F.count(F.when(F.col("has_paid"), F.col("order_id"))).alias("total_orders"),
+        count_where("order_id", F.col("has_paid")).alias("total_orders"),
         sum_if(F.col("is_profile"), F.col("net")).cast("double").alias("total_net_revenue"),
         segment(F.count("order_id")).alias("customer_segment"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from orderloom.functions.text import is_true
 from orderloom.operators.joins import attach
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import monthly
-from orderloom.staging.orders import CUSTOMER_DETAILS, is_placed, order_lines
+from orderloom.staging.orders import CUSTOMER_DETAILS, LINE_COLUMNS, is_placed, placed_lines
 from orderloom.staging.products import product_master
 
 FACT_LAYOUT = monthly("order_date", "order_month")
@@ -69,21 +70,32 @@ def enriched_orders(lines: DataFrame, products: DataFrame) -> DataFrame:
     return enriched.withColumn("is_discounted", is_true(F.col("discount_pct") > 0))
 
 
-def order_facts(enriched: DataFrame, channels: DataFrame, show_margin: bool = False) -> DataFrame:
-    """The fact rows. ``show_margin`` adds the margin that is left after the line's discount.
+def order_facts(
+    enriched: DataFrame, channels: DataFrame, columns: Sequence[str | Column] = FACT_COLUMNS
+) -> DataFrame:
+    """The fact rows: each enriched line with its key and its channel's attributes.
 
     ``order_line_key`` is not unique: an order can list a product twice, or be placed twice.
     """
-    facts = attach(enriched, channels.withColumnRenamed("channel_code", "channel"), ["channel"])
-    facts = facts.withColumn("order_line_key", surrogate_key("order_id", "product_id"))
+    by_channel = channels.withColumnRenamed("channel_code", "channel")
+    derived = {
+        "order_line_key": surrogate_key("order_id", "product_id"),
+        "effective_margin_pct": after_discount(F.col("margin_pct"), F.col("discount_pct")),
+    }
+    return attach(enriched, by_channel, ["channel"]).withColumns(derived).select(*columns)
+
+
+def fact_columns(show_margin: bool) -> list[str]:
+    """The table's columns. ``show_margin`` adds the margin that is left after the discount."""
     columns = list(FACT_COLUMNS)
     if show_margin:
-        margin = after_discount(F.col("margin_pct"), F.col("discount_pct"))
-        columns.insert(columns.index("is_low_stock") + 1, margin.alias("effective_margin_pct"))
-    return facts.select(*columns)
+        columns.insert(columns.index("is_low_stock") + 1, "effective_margin_pct")
+    return columns
 
 
-def facts_from_raw(inputs: Inputs, show_margin: bool = False) -> DataFrame:
-    """The fact rows as a full rebuild from the raw logs gives them."""
-    enriched = enriched_orders(order_lines(inputs.raw_orders), product_master(inputs.raw_products))
-    return order_facts(enriched, inputs.channel_mapping, show_margin)
+def facts_from_raw(inputs: Inputs, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """Columns of a full rebuild of the facts, parsing no more of the orders than they need."""
+    needed = {*columns, "order_id", "product_id", "channel", "discount_pct"}
+    lines = placed_lines(inputs.raw_orders, [name for name in LINE_COLUMNS if name in needed])
+    enriched = with_products(lines, product_master(inputs.raw_products))
+    return order_facts(enriched, inputs.channel_mapping, columns)

@@ -27,7 +27,7 @@ def order_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, show_margin: bool = False
 ) -> DataFrame:
     """Rebuild the fact table, laid out by order date, and test that it is not implausibly small."""
-    rows = facts.facts_from_raw(Inputs(spark, data_dir), show_margin)
+    rows = facts.facts_from_raw(Inputs(spark, data_dir), facts.fact_columns(show_margin))
     stored = Warehouse(spark, output_dir).publish("order_facts", rows, facts.FACT_LAYOUT)
     rules.run_tests("order_facts", stored, rules.fact_rules())
     return stored
@@ -63,7 +63,8 @@ def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the monthly report of orders, revenue, discounts, top category and top channel."""
-    report = reports.monthly_revenue(facts.facts_from_raw(Inputs(spark, data_dir)))
+    lines = facts.facts_from_raw(Inputs(spark, data_dir), reports.MONTHLY_INPUTS)
+    report = reports.monthly_revenue(lines)
     return Warehouse(spark, output_dir).publish("monthly_revenue", report)
 
 
@@ -71,7 +72,7 @@ def channel_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the daily report of orders, payment success and revenue per sales channel."""
-    lines = placed_lines(Inputs(spark, data_dir).raw_orders, reports.CHANNEL_REPORT_INPUTS)
+    lines = placed_lines(Inputs(spark, data_dir).raw_orders, reports.CHANNEL_INPUTS)
     report = reports.channel_performance(lines)
     return Warehouse(spark, output_dir).publish("channel_performance", report)
 
@@ -80,7 +81,8 @@ def product_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the report of units and revenue per product, ranked within each category."""
-    report = reports.product_performance(facts.facts_from_raw(Inputs(spark, data_dir)))
+    lines = facts.facts_from_raw(Inputs(spark, data_dir), reports.PRODUCT_INPUTS)
+    report = reports.product_performance(lines)
     return Warehouse(spark, output_dir).publish("product_performance", report)
 
 
@@ -91,5 +93,6 @@ def category_pivot(
     categories: Sequence[str] = reports.MAIN_CATEGORIES,
 ) -> DataFrame:
     """Rebuild the report of each customer's revenue, with one column per listed category."""
-    report = reports.category_pivot(facts.facts_from_raw(Inputs(spark, data_dir)), categories)
+    lines = facts.facts_from_raw(Inputs(spark, data_dir), reports.PIVOT_INPUTS)
+    report = reports.category_pivot(lines, categories)
     return Warehouse(spark, output_dir).publish("category_pivot", report)

@@ -4,29 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import exact, sum_if
 from orderloom.functions.numbers import rounded_quotient
 from orderloom.marts.facts import PRODUCT_ATTRIBUTES
-from orderloom.operators.aggregates import pivot_sums, winner
+from orderloom.operators.aggregates import count_where, pivot_sums, winner
 from orderloom.operators.ranking import rank_within
 from orderloom.staging.orders import is_paid
 
 # The categories that get a revenue column of their own.
 MAIN_CATEGORIES = ("Electronics", "Apparel", "Home Goods")
 
-# What the channel report reads of a line.
-CHANNEL_REPORT_INPUTS = (
-    "order_date",
-    "channel",
-    "order_id",
-    "payment_method",
-    "payment_status",
-    "gross_amount",
-    "net_amount",
-)
+_PRODUCT = ("product_id", *PRODUCT_ATTRIBUTES)
+
+# The fact columns that each report reads.
+_ORDER_AMOUNTS = ("order_id", "order_date", "payment_status", "gross_amount", "net_amount")
+MONTHLY_INPUTS = (*_ORDER_AMOUNTS, "channel", "category", "discount_pct")
+CHANNEL_INPUTS = (*_ORDER_AMOUNTS, "channel", "payment_method")
+PRODUCT_INPUTS = (*_PRODUCT, "payment_status", "quantity", "discount_pct", "net_amount")
+PIVOT_INPUTS = ("customer_id", "category", "net_amount")
 
 
 def monthly_revenue(facts: DataFrame) -> DataFrame:
@@ -36,51 +34,53 @@ def monthly_revenue(facts: DataFrame) -> DataFrame:
     of any status. Undated lines form one row, which names no leaders.
     """
     month = ("order_year", "order_month")
-    lines = facts.select(
-        F.year("order_date").alias("order_year"),
-        F.month("order_date").alias("order_month"),
-        "order_id",
-        "channel",
-        "category",
-        "discount_pct",
-        is_paid().alias("has_paid"),
-        F.when(is_paid(), F.col("gross_amount")).otherwise(0).alias("gross"),
-        F.when(is_paid(), exact("net_amount")).otherwise(0).alias("net"),
+    gross, net = F.col("gross_amount"), F.col("net")
+    sums = {
+        "gross": sum_if(is_paid(), gross, otherwise=0),
+        "net": sum_if(is_paid(), net, otherwise=0),
+        "given": sum_if(is_paid(), gross - net, otherwise=0),
+        "paid_net": sum_if(is_paid(), net),
+        "paid_lines": F.count_if(is_paid()),
+        "discount_sum": F.sum("discount_pct"),
+        "discounts": F.count("discount_pct"),
+    }
+    lines = facts.withColumns(
+        {
+            "order_year": F.year("order_date"),
+            "order_month": F.month("order_date"),
+            "net": exact("net_amount"),
+        }
     )
     grains = [(*month, "order_id"), (*month, "channel", "order_id"), (*month, "category")]
-    grain = F.when(F.grouping("category") == 0, "category").when(
-        F.grouping("channel") == 0, "channel"
+    grain = (
+        F.when(F.grouping("category") == 0, "category")
+        .when(F.grouping("channel") == 0, "channel")
+        .otherwise("month")
     )
     detail = lines.groupingSets(grains, *month, "order_id", "channel", "category").agg(
-        grain.otherwise("month").alias("grain"),
-        F.bool_or("has_paid").alias("has_paid"),
-        F.sum("gross").alias("gross"),
-        F.sum("net").alias("net"),
-        F.sum(F.col("gross") - F.col("net")).alias("given"),
-        F.sum("discount_pct").alias("discount_sum"),
-        F.count("discount_pct").alias("discounts"),
+        grain.alias("grain"), *(value.alias(name) for name, value in sums.items())
     )
+    has_paid = F.col("paid_lines") > 0
     breakdown = detail.groupBy(*month, "grain", "channel", "category").agg(
         F.count("order_id").alias("orders"),
-        F.count(F.when(F.col("has_paid"), F.col("order_id"))).alias("paid_orders"),
-        F.bool_or("has_paid").alias("has_paid"),
-        *(F.sum(name).alias(name) for name in ("gross", "net", "given", "discount_sum", "discounts")),
+        count_where("order_id", has_paid).alias("paid_orders"),
+        *(F.sum(name).alias(name) for name in sums),
     )
 
-    of_month, of_channel, of_category = (
-        F.col("grain") == name for name in ("month", "channel", "category")
-    )
-    is_dated = F.isnotnull("order_year")
+    def of_month(name: str) -> Column:
+        return sum_if(F.col("grain") == "month", F.col(name))
+
+    def competes(name: str) -> Column:
+        return (F.col("grain") == name) & F.isnotnull("order_year")
+
     return breakdown.groupBy(*month).agg(
-        sum_if(of_month, F.col("paid_orders")).alias("total_orders"),
-        sum_if(of_month, F.col("gross")).alias("total_gross_revenue"),
-        sum_if(of_month, F.col("net")).cast("double").alias("total_net_revenue"),
-        sum_if(of_month, F.col("given")).cast("double").alias("total_discount_given"),
-        F.try_divide(
-            sum_if(of_month, F.col("discount_sum")), sum_if(of_month, F.col("discounts"))
-        ).alias("avg_discount_pct"),
-        winner("category", "net", of_category & F.col("has_paid") & is_dated).alias("top_category"),
-        winner("channel", "orders", of_channel & is_dated).alias("top_channel"),
+        of_month("paid_orders").alias("total_orders"),
+        of_month("gross").alias("total_gross_revenue"),
+        of_month("net").cast("double").alias("total_net_revenue"),
+        of_month("given").cast("double").alias("total_discount_given"),
+        F.try_divide(of_month("discount_sum"), of_month("discounts")).alias("avg_discount_pct"),
+        winner("category", "paid_net", competes("category") & has_paid).alias("top_category"),
+        winner("channel", "orders", competes("channel")).alias("top_channel"),
     )
 
 
@@ -92,7 +92,7 @@ def channel_performance(facts: DataFrame) -> DataFrame:
     """
     group = ("order_date", "channel")
     grains = [(*group, "order_id"), (*group, "payment_method")]
-    lines = facts.select(*CHANNEL_REPORT_INPUTS, exact("net_amount").alias("net"))
+    lines = facts.select(*CHANNEL_INPUTS, exact("net_amount").alias("net"))
     detail = lines.groupingSets(grains, *group, "order_id", "payment_method").agg(
         (F.grouping("order_id") == 1).alias("of_method"),
         F.count("*").alias("lines"),
@@ -104,13 +104,13 @@ def channel_performance(facts: DataFrame) -> DataFrame:
 
     of_method = F.col("of_method")
     orders = F.count("order_id")
-    successful = F.count(F.when(F.col("has_paid"), F.col("order_id")))
+    successful = count_where("order_id", F.col("has_paid"))
     net = sum_if(of_method, F.col("net"))
     is_known = F.isnotnull("order_date") & F.isnotnull("channel")
     return detail.groupBy(*group).agg(
         orders.alias("total_orders"),
         successful.alias("successful_orders"),
-        F.count(F.when(F.col("has_failed"), F.col("order_id"))).alias("cancelled_orders"),
+        count_where("order_id", F.col("has_failed")).alias("cancelled_orders"),
         rounded_quotient(successful * 100, orders).alias("success_rate_pct"),
         sum_if(of_method, F.col("gross")).alias("total_gross_revenue"),
         net.cast("double").alias("total_net_revenue"),
@@ -125,7 +125,7 @@ def product_performance(facts: DataFrame) -> DataFrame:
     Facts that were loaded at different times can describe a product differently. Each description
     gets a row, and a rank, of its own.
     """
-    totals = facts.groupBy("product_id", *PRODUCT_ATTRIBUTES).agg(
+    totals = facts.groupBy(*_PRODUCT).agg(
         F.try_sum(F.when(is_paid(), F.col("quantity")).otherwise(0)).alias("total_units_sold"),
         sum_if(is_paid(), exact("net_amount"), otherwise=0).alias("total_net_revenue"),
         F.avg("discount_pct").alias("avg_discount_pct"),

@@ -53,7 +53,8 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
     """Forecast daily units per category for four weeks, beside what really sold."""
-    return demand.forecast(facts_from_raw(Inputs(spark, data_dir)), start)
+    columns = ["category", "order_date", "payment_status", "quantity"]
+    return demand.forecast(facts_from_raw(Inputs(spark, data_dir), columns), start)
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import sum_if
 
 
+def count_where(column: str, condition: Column) -> Column:
+    """The non-null values among the rows that meet a condition.
+
+    Over rows that were first grouped by the column, it is a conditional distinct count that does
+    not multiply the rows as several ``count_distinct`` in one aggregate do.
+    """
+    return F.count(F.when(condition, F.col(column)))
+
+
 def winner(item: str, measure: str, among: Column) -> Column:
     """The ``item`` with the greatest ``measure`` among the rows that meet a condition.
 

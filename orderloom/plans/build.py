@@ -13,26 +13,27 @@ simply started again. Under the same ``run_id`` it skips the tables that it had
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import timestamp
+from orderloom.functions.dates import timestamp, utc_now
 from orderloom.history import customers as customer_history
 from orderloom.history import prices as price_history
 from orderloom.marts.customers import customer_dimension, customer_summary
-from orderloom.marts.facts import FACT_LAYOUT, enriched_orders, order_facts
+from orderloom.marts.facts import FACT_LAYOUT, enriched_orders, fact_columns, order_facts
 from orderloom.marts.reports import REPORTS
 from orderloom.operators.assertions import Rule
 from orderloom.operators.merge import append_new_loads
 from orderloom.parallel import together
-from orderloom.plans.incremental import advance_facts, advance_lines
+from orderloom.plans.incremental import advance_facts, advance_lines, restate_period
 from orderloom.quality import rules
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import materialize
@@ -41,6 +42,8 @@ from orderloom.staging.landing import quarantine, without_load_metadata
 from orderloom.staging.orders import LINE_LAYOUT, PRODUCTION, order_lines
 from orderloom.staging.products import product_master
 
+logger = logging.getLogger(__name__)
+
 _SUMMARY_COLUMNS = pa.schema(
     {
         "dataset": pa.string(),
@@ -67,7 +70,7 @@ class BuildOptions:
     gated: bool = False
     full_refresh: bool = False
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
-    started_at: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
+    started_at: datetime = field(default_factory=utc_now)
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,26 @@ class BuildResult:
 
 def build(inputs: Inputs, warehouse: Warehouse, options: BuildOptions) -> BuildResult:
     """Bring every dataset in the warehouse up to date with the inputs, and test it."""
-    return _Build(inputs, warehouse.for_run(options.run_id), options).run()
+    logger.info("starting build %s", options.run_id)
+    result = _Build(inputs, warehouse.for_run(options.run_id), options).run()
+    if not result.succeeded:
+        failed = [outcome.dataset for outcome in result.outcomes if outcome.status == "failed"]
+        logger.warning("build %s failed the tests of %s", options.run_id, ", ".join(failed))
+    return result
+
+
+def last_start(warehouse: Warehouse) -> datetime | None:
+    """When the latest build of this warehouse started, whether or not it finished."""
+    run_log = warehouse.table("run_log")
+    return run_log.read().agg(F.max("started_at")).first()[0] if run_log.exists() else None
+
+
+def restate(inputs: Inputs, warehouse: Warehouse, first_day: date, last_day: date) -> None:
+    """Rebuild a date range of a built warehouse's facts. The next build updates the reports."""
+    facts = warehouse.table("order_facts", FACT_LAYOUT)
+    lines, channels = (warehouse.table(name).read() for name in ("order_lines", "channel_mapping"))
+    enriched = enriched_orders(lines, product_master(inputs.raw_products))
+    restate_period(facts, order_facts(enriched, channels, facts.read().columns), first_day, last_day)
 
 
 @dataclass
@@ -204,7 +226,7 @@ class _Build:
         def load_facts(table: Table) -> None:
             channels = self.warehouse.table("channel_mapping").read()
             enriched = enriched_orders(self.lines.read(), products)
-            candidates = order_facts(enriched, channels, self.options.show_margin)
+            candidates = order_facts(enriched, channels, fact_columns(self.options.show_margin))
             if self.options.full_refresh:
                 table.overwrite(candidates)
             else:

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.defaults import Run
-from orderloom.marts.facts import EARLIEST_MARK, FACT_LAYOUT, enriched_orders, order_facts
+from orderloom.marts.facts import (
+    EARLIEST_MARK,
+    FACT_COLUMNS,
+    FACT_LAYOUT,
+    enriched_orders,
+    order_facts,
+)
 from orderloom.operators.merge import (
     high_water_mark,
     loaded_after,
@@ -19,27 +28,29 @@ from orderloom.operators.merge import (
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Table, Warehouse
-from orderloom.staging.orders import LINE_LAYOUT, PRODUCTION, latest_versions, lines_of
+from orderloom.staging.orders import LINE_LAYOUT, PRODUCTION, is_placed, latest_versions, lines_of
 from orderloom.staging.products import product_master
 
 
-def advance_lines(
-    lines: Table, raw_orders: DataFrame, environment: str = PRODUCTION, match_null_ids: bool = False
-) -> None:
+def advance_lines(lines: Table, raw_orders: DataFrame, environment: str = PRODUCTION) -> None:
     """Stage the raw rows that were loaded after the table's newest line.
 
     An event that comes again loses all its stored lines, even if it is now a test or has no items.
-    Lines without an event id pile up from run to run, unless ``match_null_ids`` treats them as one
-    event, as a full rebuild does.
+    A missing event id matches nothing, so such lines from earlier runs stay.
     """
+    _merge_new_events(lines, raw_orders, partial(lines_of, environment=environment), null_is_id=False)
+
+
+def _merge_new_events(
+    lines: Table, raw_orders: DataFrame, stage: Callable[[DataFrame], DataFrame], null_is_id: bool
+) -> None:
     batch = latest_versions(loaded_after(raw_orders, high_water_mark(lines, "_loaded_at")))
     if not lines.exists():
-        lines.overwrite(lines_of(batch, environment=environment))
+        lines.overwrite(stage(batch))
         return
     with staged(batch) as versions:
         events = versions.select("event_id")
-        replaced = events if match_null_ids else events.dropna()
-        replace_keys(lines, replaced, lines_of(versions, environment=environment))
+        replace_keys(lines, events if null_is_id else events.dropna(), stage(versions))
 
 
 def advance_facts(facts: Table, candidates: DataFrame, lookback_days: int = 0) -> None:
@@ -64,8 +75,8 @@ def restate_period(facts: Table, rebuilt: DataFrame, first_day: date, last_day:
 class FactLoader:
     """The incremental fact load on its own, outside a build.
 
-    It keeps the lines it has staged beside the facts, so that each raw order is parsed by one run
-    only and not by every later run again.
+    It keeps the lines of placed orders beside the facts, so that each raw order is parsed by one
+    run only and not by every later run again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
@@ -75,12 +86,23 @@ class FactLoader:
         self.lines = warehouse.table("fact_source_lines", LINE_LAYOUT)
         self.facts = warehouse.table("order_facts", FACT_LAYOUT)
 
-    def candidates(self, run: Run, show_margin: bool = False) -> DataFrame:
-        """Stage what is new to the run, and return the facts that a full rebuild would give."""
+    def load(
+        self, run: Run, lookback_days: int = 0, columns: Sequence[str | Column] = FACT_COLUMNS
+    ) -> None:
+        """Do one run, which delivers ``columns``, unless the table has had it or a later one."""
+        run_id = run.started_at.isoformat()
+        if self.lines.exists() and run_id <= (self.facts.version().run_id or ""):
+            return
+        _merge_new_events(
+            self.lines,
+            Inputs(self.spark, self.data_dir, run.cutoff).raw_orders,
+            stage=lambda versions: lines_of(versions.where(is_placed())),
+            null_is_id=True,
+        )
+        advance_facts(replace(self.facts, run_id=run_id), self.rebuilt(run, columns), lookback_days)
+
+    def rebuilt(self, run: Run, columns: Sequence[str | Column] = FACT_COLUMNS) -> DataFrame:
+        """The facts that a full rebuild would have given in the latest run, which is ``run``."""
         inputs = Inputs(self.spark, self.data_dir, run.cutoff)
-        advance_lines(self.lines, inputs.raw_orders, match_null_ids=True)
         enriched = enriched_orders(self.lines.read(), product_master(inputs.raw_products))
-        return order_facts(enriched, inputs.channel_mapping, show_margin)
-
-    def load(self, candidates: DataFrame, lookback_days: int = 0) -> None:
-        advance_facts(self.facts, candidates, lookback_days)
+        return order_facts(enriched, inputs.channel_mapping, columns)

@@ -1,21 +1,23 @@
 """Builds and incremental loads, each from an input folder into an output folder.
 
 A job with ``runs`` plays them one after the other, which also catches a table up on missed runs.
-For a nightly load, pass the same ``output_dir`` each time and a single run.
+For a nightly load, pass the same ``output_dir`` each time and a single run. A job that was stopped
+is started again with the same arguments.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.defaults import AS_OF, QUARTERLY_RUNS, RESTATED_PERIOD, Run
+from orderloom.marts.facts import FACT_COLUMNS, fact_columns
 from orderloom.parallel import together
-from orderloom.plans.build import BuildOptions, build
+from orderloom.plans.build import BuildOptions, build, last_start
 from orderloom.plans.incremental import FactLoader, advance_lines, restate_period
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import Warehouse
@@ -54,9 +56,12 @@ def daily_refresh(
 ) -> DataFrame:
     """Run the recurring build once per run, and return the product report as it then stands."""
     warehouse = Warehouse(spark, output_dir)
-    for run in runs:
-        options = BuildOptions(as_of=run.started_at.date(), started_at=run.started_at)
-        build(Inputs(spark, data_dir, run.cutoff), warehouse, options)
+    resume_from = last_start(warehouse) or datetime.min
+    for started_at, cutoff in runs:
+        if started_at >= resume_from:
+            run_id = started_at.isoformat()
+            options = BuildOptions(as_of=started_at.date(), run_id=run_id, started_at=started_at)
+            build(Inputs(spark, data_dir, cutoff), warehouse, options)
     return warehouse.table("product_performance").read()
 
 
@@ -99,7 +104,7 @@ def order_facts_lookback(
     """Keep the fact table current, also taking late and corrected lines of its last days."""
     loader = FactLoader(spark, data_dir, output_dir)
     for run in runs:
-        loader.load(loader.candidates(run), lookback_days)
+        loader.load(run, lookback_days)
     return loader.facts.read()
 
 
@@ -114,11 +119,11 @@ def order_facts_schema_sync(
     The second load adds the margin. The third also drops the phone and makes quantity a decimal.
     """
     loader = FactLoader(spark, data_dir, output_dir)
-    first, second, third = runs
-    loader.load(loader.candidates(first))
-    loader.load(loader.candidates(second, show_margin=True))
-    migrated = loader.candidates(third, show_margin=True).drop("phone")
-    loader.load(migrated.withColumn("quantity", F.col("quantity").cast("decimal(20,0)")))
+    with_margin = fact_columns(show_margin=True)
+    retyped = {"quantity": F.col("quantity").cast("decimal(20,0)")}
+    migrated = [retyped.get(name, name) for name in with_margin if name != "phone"]
+    for run, columns in zip(runs, (FACT_COLUMNS, with_margin, migrated), strict=True):
+        loader.load(run, columns=columns)
     return loader.facts.read()
 
 
@@ -132,7 +137,6 @@ def restate_fact_period(
     """Load the facts incrementally, then rebuild one date range and leave the rest as it is."""
     loader = FactLoader(spark, data_dir, output_dir)
     for run in runs:
-        rebuilt = loader.candidates(run)
-        loader.load(rebuilt)
-    restate_period(loader.facts, rebuilt, *period)
+        loader.load(run)
+    restate_period(loader.facts, loader.rebuilt(runs[-1]), *period)
     return loader.facts.read()

@@ -35,38 +35,33 @@ def freshness(
 def freshness_by_run(raw_orders: DataFrame, run_log: DataFrame) -> DataFrame:
     """The age of each source's newest load at the start of every logged run.
 
-    A load is the source's newest from the first run that sees it until the first run that sees a
-    later one. Run 0 stands for the time before the source had loaded anything.
+    Loads are reduced to the newest per source and first run to see it. That one is then repeated
+    for the runs up to the source's next, and a source's first also fills in the runs before it.
     """
-    runs = run_times(run_log).withColumns(
-        {
-            "run_number": F.row_number().over(in_run_order()),
-            "last_run": F.count("*").over(Window.partitionBy("target_name")),
-        }
-    )
-    after_all_runs = runs.where("run_number = last_run").withColumns(
-        {"run_number": F.col("last_run") + 1, "run_at": timestamp(datetime.max)}
-    )
+    logged = run_times(run_log)
+    # One more run, yet to come, sees the sources that only started after the last logged one.
+    runs = logged.unionByName(logged.select("target_name").distinct(), allowMissingColumns=True)
+    runs = runs.withColumn("run_number", F.row_number().over(in_run_order()))
     newest_loads = (
-        with_next_run(raw_orders, runs.unionByName(after_all_runs))
-        .groupBy("target_name", "_source", "last_run", "run_number")
-        .agg(F.max("_loaded_at").alias("max_loaded_at"))
+        with_next_run(raw_orders, runs)
+        .groupBy("target_name", "_source", F.col("run_number").alias("first_seen"))
+        .agg(F.max("_loaded_at").alias("loaded_at"))
     )
-    in_order = Window.partitionBy("target_name", "_source").orderBy("run_number")
+
+    in_order = Window.partitionBy("target_name", "_source").orderBy("first_seen")
     covered_runs = F.sequence(
-        F.when(F.row_number().over(in_order) == 1, 1).otherwise(F.col("run_number")),
-        F.coalesce(F.lead("run_number").over(in_order) - 1, F.col("last_run") + 1),
+        F.when(F.row_number().over(in_order) == 1, 1).otherwise(F.col("first_seen")),
+        F.coalesce(F.lead("first_seen").over(in_order) - 1, F.lit(run_log.count() + 1)),
+    )
+    per_run = newest_loads.withColumn("covered", covered_runs).withColumn(
+        "run_number", F.explode("covered")
     )
-    per_run = (
-        newest_loads.withColumnRenamed("run_number", "first_seen")
-        .withColumn("run_number", F.col("first_seen"))
-        .withColumn("covered", covered_runs)
-        .withColumn("run_number", F.explode("covered"))
-        .withColumn("max_loaded_at", F.when(F.expr("run_number >= first_seen"), F.col("max_loaded_at")))
+    starts = run_log.withColumn("run_at", F.col("started_at")).withColumn(
+        "run_number", F.dense_rank().over(in_run_order())
     )
-    logged = attach(run_log.withColumn("run_at", F.col("started_at")), runs, ["target_name", "run_at"])
-    checks = attach(per_run, logged, ["target_name", "run_number"], "inner").select(
-        "run_id", "_source", "started_at", "max_loaded_at"
+    max_loaded_at = F.when(F.col("first_seen") <= F.col("run_number"), F.col("loaded_at"))
+    checks = attach(per_run, starts, ["target_name", "run_number"], "inner").select(
+        "run_id", "_source", "started_at", max_loaded_at.alias("max_loaded_at")
     )
     return _graded(checks, "started_at", WARN_AFTER_HOURS, ERROR_AFTER_HOURS)
 

@@ -100,9 +100,8 @@ def incremental_drift(
     """Load the facts incrementally, then list the keys on which they differ from a rebuild."""
     loader = FactLoader(spark, data_dir, output_dir)
     for run in runs:
-        rebuilt = loader.candidates(run)
-        loader.load(rebuilt)
-    return lines.fact_drift(loader.facts.read(), rebuilt)
+        loader.load(run)
+    return lines.fact_drift(loader.facts.read(), loader.rebuilt(runs[-1]))
 
 
 def raw_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import timestamp
 from orderloom.sources.files import Location
-from orderloom.sources.lookups import LOOKUP_COLUMNS, read_lookup_csv
-
-DECLARED_COLUMNS = {
-    "raw_orders": {"data": "string", "_loaded_at": "timestamp_ntz", "_source": "string"},
-    "raw_products": {"data": "string", "_loaded_at": "timestamp_ntz", "product_id": "string"},
-    "run_log": {"run_id": "string", "started_at": "timestamp_ntz", "target_name": "string"},
-    **LOOKUP_COLUMNS,
-}
+from orderloom.sources.lookups import read_lookup_csv
+from orderloom.sources.schemas import DECLARED_COLUMNS
 
 
 class SchemaMismatch(ValueError):

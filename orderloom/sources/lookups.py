@@ -5,24 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.sources.schemas import LOOKUP_COLUMNS, ddl
 from orderloom.sources.tables import Warehouse
 
-LOOKUP_COLUMNS = {
-    "channel_mapping": {
-        "channel_code": "string",
-        "channel_label": "string",
-        "channel_group": "string",
-        "is_digital": "boolean",
-    },
-    "country_config": {
-        "country_code": "string",
-        "country_name": "string",
-        "region": "string",
-        "currency_default": "string",
-        "tax_rate_pct": "double",
-    },
-}
-
 # CSV as spreadsheets write it: a header line, quotes doubled, spaces significant.
 CSV_DIALECT = {
     "header": "true",
@@ -39,10 +24,7 @@ def read_lookup_csv(spark: SparkSession, path: str, columns: dict[str, str] | No
     A wrong header or an unreadable value fails the read. Empty text is read as null.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    if columns is None:
-        rows = reader.csv(path, inferSchema=True)
-    else:
-        rows = reader.csv(path, schema=", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    rows = reader.csv(path, schema=ddl(columns)) if columns else reader.csv(path, inferSchema=True)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in texts})
 

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 TEXT = StringType()
 
@@ -60,6 +60,9 @@ PRODUCT_PAYLOAD = members(
     stock=members("qty_on_hand", "reorder_lvl", "warehouse"),
 )
 
+_END_MARK = members("end_of_envelope")
+_END_JSON = '{"end_of_envelope":""}'
+
 
 def narrow(schema: StructType, paths: Iterable[str]) -> StructType:
     """The part of a schema that holds the dotted ``paths``. The JSON reader skips the rest."""
@@ -76,13 +79,14 @@ def narrow(schema: StructType, paths: Iterable[str]) -> StructType:
 
 
 def with_payload(raw: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``data`` parsed as the column ``payload``, which is null for an invalid row.
+    """Add ``data`` parsed as the struct column ``payload``, which is null for an invalid row.
 
     The payload comes out of a generator because filters are not pushed through one. Pushed through
     a projection, each filter on a leaf would parse the text once more.
     """
-    payload = _read_strictly(schema)
-    if any(field.dataType != TEXT for field in schema):
+    schema = StructType([*schema, *_END_MARK])
+    payload = _read_object(schema)
+    if not _is_flat(schema):
         # After a wrongly shaped member Spark's reader can lose its place in the text, so the few
         # payloads that have one are read again, level by level.
         tagged = f"""regexp_replace(data, r'"({STRING_BODY})"', '"~$1"')"""
@@ -93,28 +97,35 @@ def with_payload(raw: DataFrame, schema: StructType) -> DataFrame:
 def rejects(raw: DataFrame) -> DataFrame:
     """The invalid rows, unchanged, with a ``reason``: empty, not_object or malformed."""
     text = F.col("data")
+    is_json = _in_envelope(TEXT, ends_with_mark=f"read.values[1] = '{_END_JSON}'", result="true")
     reason = (
         F.when(text.isNull() | text.rlike(r"\A[ \t\r\n]*+\z"), "empty")
-        .when(F.expr(_read_strictly(TEXT, result="true")), "not_object")
+        .when(F.expr(is_json), "not_object")
         .otherwise("malformed")
     )
     return raw.where(f"not {_is_object()}").withColumn("reason", reason)
 
 
 def _is_object() -> str:
-    return f"isnotnull({_read_strictly(members())})"
+    return f"isnotnull({_read_object(_END_MARK)})"
+
+
+def _read_object(schema: StructType) -> str:
+    """SQL for ``data`` as a struct if it is one object with just the declared shapes, else null."""
+    return _in_envelope(schema, "isnotnull(read.values[1].end_of_envelope)", "read.values[0]")
 
 
-def _read_strictly(data_type: DataType, result: str = "envelope.values[0]") -> str:
+def _in_envelope(data_type: DataType, ends_with_mark: str, result: str) -> str:
     """SQL for ``result`` if ``data`` is one JSON value of the given type, and for null otherwise.
 
-    The text is parsed inside an envelope, since the reader ignores what follows its first value.
+    Spark's reader ignores whatever follows the first value. So the text is read as the first of two
+    array elements, and is whole only if the reader finds the end mark to be the second.
     """
-    text = """concat('{"values":[', data, '],"envelope_closed":true}')"""
-    schema = members("error", values=ArrayType(data_type), envelope_closed=BooleanType())
-    intact = "envelope.envelope_closed and envelope.error is null and size(envelope.values) = 1"
+    text = f"""concat('{{"values":[', data, ',{_END_JSON}]}}')"""
+    schema = members("error", values=ArrayType(data_type))
     parsed = f"from_json({text}, '{schema.simpleString()}', {_STRICT_JSON})"
-    return _let("envelope", parsed, f"if({intact}, {result}, null)")
+    is_whole = f"read.error is null and size(read.values) = 2 and {ends_with_mark}"
+    return _let("read", parsed, f"if({is_whole}, {result}, null)")
 
 
 def _read_by_level(text: str, data_type: DataType) -> str:
@@ -123,19 +134,34 @@ def _read_by_level(text: str, data_type: DataType) -> str:
     All strings in the JSON must start with a ``~``, which tells ``"[]"`` from ``[]`` once the
     quotes are off.
     """
-    if isinstance(data_type, StructType):
-        columns = ", ".join(f"`~{name}` string" for name in data_type.names)
+    untagged = f"""regexp_replace({text}, r'"~({STRING_BODY})"', '"$1"')"""
+    if _is_flat(data_type):
+        value = f"from_json({untagged}, '{data_type.simpleString()}')"
+    elif isinstance(data_type, ArrayType):
+        element = _read_by_level("element", data_type.elementType)
+        value = f"transform(from_json({text}, 'array<string>'), element -> {element})"
+    else:
         fields = ", ".join(
-            f"'{field.name}', " + _read_by_level(f"level.`~{field.name}`", field.dataType)
-            for field in data_type
+            f"'{field.name}', {_read_member(text, field.name, field.dataType)}" for field in data_type
         )
-        struct = _let("level", f"from_json({text}, '{columns}')", f"named_struct({fields})")
-        return f"if(startswith({text}, '{{'), {struct}, null)"
+        leaves = f"from_json({untagged}, '{members(*data_type.names).simpleString()}')"
+        value = _let("leaves", leaves, f"named_struct({fields})")
     if isinstance(data_type, ArrayType):
-        element = _read_by_level("element", data_type.elementType)
-        return f"transform(from_json({text}, 'array<string>'), element -> {element})"
-    untagged = f"""regexp_replace({text}, r'"~({STRING_BODY})"', '"$1"')"""
-    return f"if(startswith({text}, '~'), substring({text}, 2), {untagged})"
+        return value
+    return f"if(startswith({text}, '{{'), {value}, null)"
+
+
+def _read_member(parent: str, name: str, data_type: DataType) -> str:
+    if data_type == TEXT:
+        return f"leaves.`{name}`"
+    text = f"from_json({parent}, '`~{name}` string').`~{name}`"
+    return _let(f"{name}_text", text, _read_by_level(f"{name}_text", data_type))
+
+
+def _is_flat(data_type: StructType | ArrayType) -> bool:
+    if isinstance(data_type, ArrayType):
+        return data_type.elementType == TEXT
+    return all(field.dataType == TEXT for field in data_type)
 
 
 def _let(name: str, value: str, body: str) -> str:

@@ -22,7 +22,7 @@ from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Warehouse, monthly
 from orderloom.staging.fields import chosen, extract_all
 from orderloom.staging.orders import EVENT_FIELDS, TEST_FIELD, is_placed, read_real_events
-from orderloom.streaming.runner import start, start_upserting, stored_or_empty
+from orderloom.streaming.runner import first_sightings, start, start_upserting, stored_or_empty
 
 CHECKOUT_PATIENCE = timedelta(hours=1)
 LATE_AFTER = timedelta(hours=24)
@@ -33,15 +33,21 @@ def start_hourly_events(
 ) -> StreamingQuery:
     """Keep the exact number of distinct events per hour, type and channel in ``hourly_events``."""
     group = ["hour_start", "event_type", "channel"]
-    counts = (
-        _real_events(raw_orders, required=["event_id", "occurred_at"], others=group[1:])
-        .select(hour_start(F.col("occurred_at")).alias("hour_start"), *group[1:], "event_id")
-        .dropDuplicates()
-        .groupBy(*group)
-        .agg(F.count("*").alias("event_count"))
+
+    def apply(tables: Warehouse, new_events: DataFrame) -> None:
+        table = tables.table("hourly_events", monthly("hour_start", "event_month"))
+        added = new_events.groupBy(*group).agg(F.count("*").alias("event_count"))
+        touched = added.select(*group)
+        counted = attach(stored_or_empty(table, added), touched, group, "left_semi", match_nulls=True)
+        totals = added.union(counted).groupBy(*group).agg(F.sum("event_count").alias("event_count"))
+        replace_keys(table, touched, totals)
+
+    events = (
+        _real_events(raw_orders, required=["event_id", "occurred_at"], others=["event_type", "channel"])
+        .withColumn("hour_start", hour_start(F.col("occurred_at")))
+        .select(*group, "event_id")
     )
-    layout = monthly("hour_start", "event_month")
-    return start_upserting(counts, warehouse, "hourly_events", group, layout, every)
+    return start(first_sightings(events), warehouse, "hourly_events", apply, every)
 
 
 def start_sessions(
@@ -69,15 +75,12 @@ def start_sessions(
             merged = merge_sessions(spans.unionByName(reopened), gap)
             replace_keys(table, reopened.select("customer_id", "started_at"), merged)
 
-    new_activity = (
-        _real_events(raw_orders, required=["customer_id", "event_id", "occurred_at"])
-        .dropDuplicates()
-        .select(
-            "customer_id",
-            F.col("occurred_at").alias("started_at"),
-            F.col("occurred_at").alias("ended_at"),
-            F.lit(1).cast("bigint").alias("event_count"),
-        )
+    activity = _real_events(raw_orders, required=["customer_id", "event_id", "occurred_at"])
+    new_activity = first_sightings(activity).select(
+        "customer_id",
+        F.col("occurred_at").alias("started_at"),
+        F.col("occurred_at").alias("ended_at"),
+        F.lit(1).cast("bigint").alias("event_count"),
     )
     return start(new_activity, warehouse, "sessions", apply, every)
 

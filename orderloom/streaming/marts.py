@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.marts.facts import FACT_LAYOUT, enriched_orders, order_facts, with_products
-from orderloom.marts.reports import CHANNEL_REPORT_INPUTS, channel_performance
+from orderloom.marts.reports import CHANNEL_INPUTS, channel_performance
 from orderloom.operators.frames import stack
 from orderloom.operators.joins import attach
 from orderloom.operators.merge import replace_keys, rewrite, upsert
@@ -107,7 +107,7 @@ def start_channel_performance(
     def apply(tables: Warehouse, versions: DataFrame) -> None:
         events = versions.select("event_id")
         lines = tables.table("channel_report_lines", FACT_LAYOUT)
-        placed = lines_of(versions.where(is_placed()), ["event_id", *CHANNEL_REPORT_INPUTS])
+        placed = lines_of(versions.where(is_placed()), ["event_id", *CHANNEL_INPUTS])
         with staged(placed) as added:
             stored = stored_or_empty(lines, like=added)
             withdrawn = attach(stored, events, ["event_id"], "left_semi", match_nulls=True)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.latest import VERSION_ORDER
 from orderloom.operators.merge import replace_keys
-from orderloom.sources.inputs import DECLARED_COLUMNS
+from orderloom.sources.schemas import DECLARED_COLUMNS, ddl
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Layout, Table, Warehouse
 
@@ -19,7 +19,7 @@ def read_landing(
     spark: SparkSession, folder: str, source_table: str, max_bytes_per_batch: str | None = None
 ) -> DataFrame:
     """The Parquet files that land anywhere below a folder, as a stream of a raw log's rows."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in DECLARED_COLUMNS[source_table].items())
+    schema = ddl(DECLARED_COLUMNS[source_table])
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
@@ -35,6 +35,21 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], carried: Sequence[str]
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
+    the shuffle, and a row is new if the first and the last batch to bring it are the same.
+    """
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def stored_or_empty(table: Table, like: DataFrame) -> DataFrame:
     """The table's rows, or before its first write no rows with the columns of ``like``."""
     return table.read() if table.exists() else like.limit(0)
