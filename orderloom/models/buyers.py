@@ -52,8 +52,9 @@ def clusters(rfm_measures: DataFrame, count: int = 5, seed: int = 1) -> DataFram
 
     coordinates = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
     points = buyers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    # The default solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, solver="row")
+    return k_means.fit(points).setPredictionCol("cluster_id").transform(points).drop("features")
 
 
 def _buyers_on(buying_days: DataFrame, day: date, horizon: timedelta) -> DataFrame:

@@ -89,7 +89,8 @@ def with_payload(raw: DataFrame, schema: StructType) -> DataFrame:
     if not _is_flat(schema):
         # After a wrongly shaped member Spark's reader can lose its place in the text, so the few
         # payloads that have one are read again, level by level.
-        tagged = f"""regexp_replace(data, r'"({STRING_BODY})"', '"~$1"')"""
+        unpadded = "substring(data, instr(data, '{'))"
+        tagged = f"""regexp_replace({unpadded}, r'"({STRING_BODY})"', '"~$1"')"""
         payload = f"coalesce({payload}, if({_is_object()}, {_read_by_level(tagged, schema)}, null))"
     return raw.withColumn("payload", F.expr(f"explode(array({payload}))"))
 

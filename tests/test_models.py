@@ -170,9 +170,9 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
 
 @pytest.mark.parametrize("job", MODEL_JOBS, ids=lambda job: job.__name__)
 def test_models_cope_with_odd_tiny_and_empty_inputs(spark, tmp_path, job):
-    lone_buyer = [event("e1"), event("e2", placed_at="2025-05-01")]
+    twins = [event("e1"), event("e2", id="c2", items=[item("p2")]), event("e3", placed_at="2025-08-01")]
     odd = job(spark, write_odd_shop(tmp_path / "odd", seed=4))
-    tiny = job(spark, write_inputs(tmp_path / "tiny", lone_buyer, [product(), product("p2", category=None)]))
+    tiny = job(spark, write_inputs(tmp_path / "tiny", twins, [product(), product("p2", category=None)]))
     for result in (odd, tiny):
         predictions = values(result, result.columns[-1])
         assert predictions and all(value is not None and value == value for value in predictions)
