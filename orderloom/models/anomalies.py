@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import net_revenue
@@ -17,23 +17,47 @@ from orderloom.functions.numbers import log_size
 from orderloom.operators.assertions import with_verdict
 from orderloom.operators.joins import attach
 from orderloom.operators.ranking import rank_within
-from orderloom.quality.rules import line_rules
+from orderloom.quality.rules import line_value_rules
 from orderloom.sources.scratch import materialize
 
-# Signals are logarithms, so a bin is about 10% wide and a histogram has some thousands at most.
+# Signals are logarithms, so a bin is about 10% wide, and the range of a double bounds their number.
 BIN_WIDTH = 0.1
 
 ORDER_COLUMNS = ("event_id", "order_id", "customer_id", "order_date")
 
 
 def score_orders(placed_lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """Each placed order that breaks no rule, with its score, main reason and rank."""
-    tested = with_verdict(placed_lines, line_rules(products, as_of), "passes")
-    priced = attach(tested, products.select("product_id", "list_price"), ["product_id"])
+    """Each placed order that breaks no row-level test, with its score, main reason and rank."""
+    signals = _signals()
+    prices = products.select("product_id", "list_price", F.lit(True).alias("is_known"))
+    lines = attach(with_verdict(placed_lines, line_value_rules(as_of), "passes"), prices, ["product_id"])
+    passes = F.col("passes") & F.coalesce("is_known", F.isnull("product_id"))
+    orders = materialize(
+        lines.groupBy(*ORDER_COLUMNS)
+        .agg(
+            F.bool_and(passes).alias("passes"),
+            net_revenue().alias("net_amount"),
+            *(_bin(value).alias(name) for name, value in signals.items()),
+        )
+        .where("passes")
+    )
 
+    surprises = _learn_surprises(orders, list(signals))
+    reasons = [F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in signals]
+    scored = orders.withColumns(surprises).select(
+        *ORDER_COLUMNS,
+        "net_amount",
+        F.round(sum(map(F.col, signals)), 4).alias("anomaly_score"),
+        F.greatest(*reasons)["name"].alias("main_reason"),
+    )
+    return rank_within(scored, [], "anomaly_score", "anomaly_rank")
+
+
+def _signals() -> dict[str, Column]:
+    """Aggregates over an order's lines, each of which is large when something is off."""
     markup = F.log(F.try_divide(F.col("unit_price") + 0.01, "list_price"))
     stated_total = F.when(F.isnotnull(F.max("order_total")), log_size(F.max("order_total")))
-    signals = {
+    return {
         "underpriced": -F.min(markup),
         "overpriced": F.max(markup),
         "deep_discount": F.log(F.try_divide(F.sum("gross_amount"), net_revenue())),
@@ -42,30 +66,21 @@ def score_orders(placed_lines: DataFrame, products: DataFrame, as_of: date) -> D
         "high_value": log_size(net_revenue()),
         "total_mismatch": F.abs(stated_total - log_size(net_revenue())),
     }
-    orders = materialize(
-        priced.groupBy(*ORDER_COLUMNS)
-        .agg(
-            F.bool_and("passes").alias("passes"),
-            net_revenue().alias("net_amount"),
-            *(F.floor(F.zeroifnull(value) / BIN_WIDTH).alias(name) for name, value in signals.items()),
-        )
-        .where("passes")
-    )
 
-    readings = orders.unpivot([*ORDER_COLUMNS, "net_amount"], list(signals), "signal", "bin")
-    scored = (
-        attach(readings, _surprise_per_bin(readings), ["signal", "bin"])
-        .groupBy(*ORDER_COLUMNS, "net_amount")
-        .agg(
-            F.sum("surprise").cast("double").alias("anomaly_score"),
-            F.max(F.struct("surprise", "signal"))["signal"].alias("main_reason"),
-        )
-    )
-    return rank_within(scored, [], "anomaly_score", "anomaly_rank")
 
+def _bin(signal: Column) -> Column:
+    return F.floor(F.zeroifnull(signal) / BIN_WIDTH)
 
-def _surprise_per_bin(readings: DataFrame) -> DataFrame:
-    histogram = readings.groupBy("signal", "bin").agg(F.count("*").alias("orders"))
+
+def _learn_surprises(orders: DataFrame, signals: list[str]) -> dict[str, Column]:
+    """Per signal, an expression that looks up the surprise of an order's bin."""
     signal = Window.partitionBy("signal")
-    rarity = F.sum("orders").over(signal) / F.sum("orders").over(signal.orderBy(F.desc("bin")))
-    return histogram.select("signal", "bin", F.log(rarity).cast("decimal(8,4)").alias("surprise"))
+    rarity = F.sum("count").over(signal) / F.sum("count").over(signal.orderBy(F.desc("bin")))
+    histograms = orders.unpivot([], signals, "signal", "bin").groupBy("signal", "bin").count()
+    tables = {name: [] for name in signals}
+    for name, number, surprise in histograms.select("signal", "bin", F.log(rarity)).collect():
+        tables[name] += [F.lit(number), F.lit(surprise)]
+    return {
+        name: F.create_map(*entries)[F.col(name)] if entries else F.lit(0.0)
+        for name, entries in tables.items()
+    }

@@ -11,7 +11,6 @@ from orderloom.defaults import AS_OF, FORECAST_START, TRAINING_CUTOFF
 from orderloom.marts.facts import facts_from_raw
 from orderloom.models import anomalies, buyers, categories, demand, payments, recommendations
 from orderloom.sources.inputs import Inputs
-from orderloom.sources.scratch import materialize
 from orderloom.staging.orders import current_events, paid_lines, placed_lines
 from orderloom.staging.products import product_master
 
@@ -60,5 +59,5 @@ def demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_S
 def order_anomaly_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Rank the orders that pass the fixed tests by how unusual they are, and say why."""
     inputs = Inputs(spark, data_dir)
-    prices = materialize(product_master(inputs.raw_products).select("product_id", "list_price"))
-    return anomalies.score_orders(placed_lines(inputs.raw_orders), prices, as_of)
+    lines, products = placed_lines(inputs.raw_orders), product_master(inputs.raw_products)
+    return anomalies.score_orders(lines, products, as_of)

@@ -31,7 +31,7 @@ def attach(
     Adaptive execution splits a hot partition only if both sides come straight out of a shuffle and
     no later step builds on the join's partitioning. With a plain ``=`` that fails whenever the
     lookup was just grouped by the key, or the result is grouped by it next. A null-safe comparison
-    gives the join a partitioning of its own, so the split is always possible.
+    partitions by other expressions than a grouping does, which keeps the split possible.
     """
     if not match_nulls:
         lookup = lookup.dropna(subset=list(on))

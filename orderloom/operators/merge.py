@@ -38,11 +38,8 @@ def append_new_loads(
     newest = unseen.agg(F.max("_loaded_at")).first()[0]
     if seen and not newest:
         return
-    table.write(
-        transform(unseen),
-        replacing=() if seen else table.partitions(),
-        notes={"loaded_through": newest.isoformat()} if newest else None,
-    )
+    marking = table.noting(loaded_through=newest.isoformat() if newest else "")
+    marking.write(transform(unseen), replacing=() if seen else table.partitions())
 
 
 def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -102,12 +99,16 @@ def rewrite(
     table.write(added.unionByName(kept), replacing=partitions)
 
 
+def compact(table: Table, max_folders: int = 1) -> None:
+    """Rewrite the partitions that frequent small writes have spread over too many folders."""
+    scattered = [name for name, held in table.version().folders.items() if len(held) > max_folders]
+    if scattered:
+        table.write(table.read(scattered), replacing=scattered)
+
+
 def sync_columns(rows: DataFrame, like: DataFrame) -> DataFrame:
     """The rows with exactly the columns and types of ``like``. Columns they lack are null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"cast({f'`{name}`' if name in present else 'null'} as {kind}) as `{name}`"
-            for name, kind in like.dtypes
-        )
-    )
+    if rows.dtypes == like.dtypes:
+        return rows
+    sources = {name: F.col(name) if name in rows.columns else F.lit(None) for name in like.columns}
+    return rows.select(*(sources[name].cast(kind).alias(name) for name, kind in like.dtypes))

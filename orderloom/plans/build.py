@@ -60,7 +60,8 @@ class BuildOptions:
     """How to build.
 
     ``gated`` lets a dataset that fails a test stop all that depends on it. ``full_refresh``
-    rebuilds lines, facts and payloads from the whole raw log; histories only ever advance.
+    rebuilds lines, facts and payloads from the whole raw log; histories only ever advance. New
+    prices are dated ``snapshot_at``, or the build's start without one.
     """
 
     as_of: date
@@ -69,6 +70,7 @@ class BuildOptions:
     lookback_days: int = 0
     gated: bool = False
     full_refresh: bool = False
+    snapshot_at: datetime | None = None
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     started_at: datetime = field(default_factory=utc_now)
 
@@ -159,6 +161,7 @@ class _Build:
     def _straight_from_raw(self) -> list[Outcome]:
         """The datasets that no test can hold back, and the quarantines."""
         orders, products = self.raw["raw_orders"], self.raw["raw_products"]
+        snapshot_at = self.options.snapshot_at or self.options.started_at
         *outcomes, _, _ = together(
             self.spark,
             lambda: self._step(self.warehouse.table("raw_payloads"), self._load_payloads),
@@ -168,7 +171,7 @@ class _Build:
             ),
             lambda: self._step(
                 price_history.history_table(self.warehouse),
-                lambda table: price_history.snapshot(table, products, self.options.started_at),
+                lambda table: price_history.snapshot(table, products, snapshot_at),
             ),
             lambda: quarantine(self.warehouse, "raw_orders", orders),
             lambda: quarantine(self.warehouse, "raw_products", products),

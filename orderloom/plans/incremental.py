@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -90,8 +89,8 @@ class FactLoader:
         self, run: Run, lookback_days: int = 0, columns: Sequence[str | Column] = FACT_COLUMNS
     ) -> None:
         """Do one run, which delivers ``columns``, unless the table has had it or a later one."""
-        run_id = run.started_at.isoformat()
-        if self.lines.exists() and run_id <= (self.facts.version().run_id or ""):
+        started_at = run.started_at.isoformat()
+        if started_at <= self.facts.version().notes.get("last_run", ""):
             return
         _merge_new_events(
             self.lines,
@@ -99,7 +98,8 @@ class FactLoader:
             stage=lambda versions: lines_of(versions.where(is_placed())),
             null_is_id=True,
         )
-        advance_facts(replace(self.facts, run_id=run_id), self.rebuilt(run, columns), lookback_days)
+        facts = self.facts.noting(last_run=started_at)
+        advance_facts(facts, self.rebuilt(run, columns), lookback_days)
 
     def rebuilt(self, run: Run, columns: Sequence[str | Column] = FACT_COLUMNS) -> DataFrame:
         """The facts that a full rebuild would have given in the latest run, which is ``run``."""

@@ -8,7 +8,7 @@ is started again with the same arguments.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ def full_build(
     show_margin: bool = False,
 ) -> DataFrame:
     """Build all thirteen datasets from the whole raw logs. Failing tests stop nothing."""
-    options = BuildOptions(as_of, environment, show_margin, full_refresh=True)
+    options = _rebuilding(as_of, environment=environment, show_margin=show_margin)
     result = build(Inputs(spark, data_dir), Warehouse(spark, output_dir), options)
     return result.summary.select("dataset", "kind", "row_count", "failed_rules")
 
@@ -43,7 +43,7 @@ def gated_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Build with tests as gates: what depends on a failing dataset keeps its earlier version."""
-    options = BuildOptions(as_of, gated=True, full_refresh=True)
+    options = _rebuilding(as_of, gated=True)
     result = build(Inputs(spark, data_dir), Warehouse(spark, output_dir), options)
     return result.summary.select("dataset", "status", "row_count", "failed_rules")
 
@@ -140,3 +140,9 @@ def restate_fact_period(
         loader.load(run)
     restate_period(loader.facts, loader.rebuilt(runs[-1]), *period)
     return loader.facts.read()
+
+
+def _rebuilding(as_of: date, **options) -> BuildOptions:
+    """Options for a rebuild whose rows do not depend on when it happens to run."""
+    noon = datetime.combine(as_of, time(12))
+    return BuildOptions(as_of, full_refresh=True, snapshot_at=noon, **options)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from orderloom.sources.payloads import STRING_BODY, members
 from orderloom.staging.fields import extract
 
+_NAME = rf'"{STRING_BODY}"\s*+:'
+
 
 def payload_paths(raw: DataFrame) -> DataFrame:
     """Per ``source_table``, path and JSON type: how many valid rows have it, and from when to when.
@@ -27,7 +29,7 @@ def payload_paths(raw: DataFrame) -> DataFrame:
         )
     )
     return (
-        outlines.select("*", F.inline(_typed_paths(F.col("outline"))))
+        outlines.select("*", F.inline(_typed_paths(_as_json(F.col("outline")))))
         .groupBy("source_table", "path", "json_type")
         .agg(
             F.sum("raw_rows").alias("raw_rows"),
@@ -38,11 +40,17 @@ def payload_paths(raw: DataFrame) -> DataFrame:
 
 
 def _outline(payload: Column) -> Column:
-    """The same JSON with every string value empty and every number 0. Member names stay."""
-    name, string, number = rf'("{STRING_BODY}"\s*+:)', f'("){STRING_BODY}(")', r"-?(\d)[\d.eE+-]*+"
-    shortened = F.regexp_replace(payload, f"{name}|{string}|{number}", "$1$2$3$4")
-    # Each number is down to its first digit. What is skipped to reach one is whole tokens only.
-    return F.regexp_replace(shortened, rf'\G((?:[^"\d]++|"{STRING_BODY}")*+)\d', r"$1\0")
+    """The payload without its values, in one pass: a 0 follows each name and replaces each value.
+
+    A string keeps its quotes, so ``{"a": "x", "b": [12]}`` becomes ``{"a":0 ""0, "b":0 [0]}``.
+    """
+    tokens = rf'({_NAME})|("){STRING_BODY}(")|-?\d[\d.eE+-]*+'
+    return F.regexp_replace(payload, tokens, r"$1$2$3\0")
+
+
+def _as_json(outline: Column) -> Column:
+    """The outline as JSON again, in which every string is empty and every number is 0."""
+    return F.regexp_replace(outline, f'({_NAME}|"")0', "$1")
 
 
 def _typed_paths(payload: Column) -> Column:

@@ -30,16 +30,28 @@ MAX_MEAN_ORDER_VALUE = 100_000
 
 
 def line_rules(products: DataFrame, as_of: date) -> list[Rule]:
+    """An event with several items does fail the uniqueness rule: it has one line per item."""
     return [
         must.unique("event_id_unique", "event_id"),
+        must.exists_in("product_exists", "product_id", products),
+        *line_value_rules(as_of),
+    ]
+
+
+def line_value_rules(as_of: date) -> list[Rule]:
+    """The rules that a line keeps or breaks by its own values."""
+
+    def accepted(name: str, column: str) -> Rule:
+        return must.accepted(name, column, ACCEPTED_VALUES[column])
+
+    return [
         must.not_null("event_id_not_null", "event_id"),
         must.not_null("quantity_not_null", "quantity"),
         must.not_null("customer_id_not_null", "customer_id"),
-        must.accepted("event_type_accepted", "event_type", ACCEPTED_VALUES["event_type"]),
-        must.accepted("payment_status_accepted", "payment_status", ACCEPTED_VALUES["payment_status"]),
-        must.accepted("currency_accepted", "currency_code", ACCEPTED_VALUES["currency_code"]),
-        must.accepted("currency_valid", "currency_code", ACCEPTED_VALUES["currency_code"]),
-        must.exists_in("product_exists", "product_id", products),
+        accepted("event_type_accepted", "event_type"),
+        accepted("payment_status_accepted", "payment_status"),
+        accepted("currency_accepted", "currency_code"),
+        accepted("currency_valid", "currency_code"),
         must.between("net_amount_range", "net_amount", 0, MAX_LINE_AMOUNT),
         must.matches("email_pattern", "email", EMAIL_PATTERN),
         must.between("order_date_not_future", "order_date", high=as_of),

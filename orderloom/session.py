@@ -11,6 +11,7 @@ RECOMMENDED_SETTINGS = {
     # Joins and table writes count on adaptive execution to split their hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON compresses about tenfold and is slow to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # The streams accept rows however late they are, so their state has to live on disk.

@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +66,16 @@ class Table:
     location: Location
     layout: Layout | None = None
     run_id: str | None = None
+    new_notes: dict[str, str] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
         return self.location.path.rpartition("/")[2]
 
+    def noting(self, **notes: str) -> Table:
+        """A handle that publishes these notes with its rows. They hold until noted anew."""
+        return replace(self, new_notes=notes)
+
     def version(self) -> Version:
         """The current version, which is number 0 before the first write."""
         versions = self.location / "versions"
@@ -110,12 +115,7 @@ class Table:
         """Make the rows the whole table."""
         self.write(rows, self.partitions())
 
-    def write(
-        self,
-        rows: DataFrame,
-        replacing: Collection[str] = (),
-        notes: Mapping[str, str] | None = None,
-    ) -> None:
+    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add the rows and, in the same step, drop what the partitions in ``replacing`` held."""
         if self.is_written():
             return
@@ -125,7 +125,11 @@ class Table:
         for partition, folder in self._write_files(rows, f"data/{write_id}").items():
             folders[partition] = [*folders.get(partition, ()), folder]
         following = Version(
-            current.number + 1, rows.schema.jsonValue(), folders, self.run_id, dict(notes or {})
+            number=current.number + 1,
+            schema=rows.schema.jsonValue(),
+            folders=folders,
+            run_id=self.run_id or current.run_id,
+            notes=current.notes | self.new_notes,
         )
         draft = self.location / f"versions/{write_id}.draft"
         draft.write_text(json.dumps(asdict(following)))
