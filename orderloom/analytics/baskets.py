@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.frames import union_all
 from orderloom.operators.itemsets import frequent_itemsets
 from orderloom.operators.joins import attach
 from orderloom.operators.ranking import top_per_group
@@ -20,7 +19,7 @@ def basket_members(lines: DataFrame) -> DataFrame:
 
 
 def companions(members: DataFrame, min_orders: int) -> DataFrame:
-    """The pairs of products that share ``min_orders`` orders, both ways, with confidence and lift."""
+    """Pairs of products that share ``min_orders`` orders, both ways, with confidence and lift."""
     products, pairs = frequent_itemsets(members, min_orders, max_size=2)
     both_ways = F.array(
         *(
@@ -57,7 +56,7 @@ def frequent_bundles(members: DataFrame, min_orders: int = 5, max_size: int = 4)
     """Each set of 2 to ``max_size`` products that at least ``min_orders`` orders contain."""
     _, *levels = frequent_itemsets(members, min_orders, max_size)
     sized = [sets.withColumn("bundle_size", F.lit(size)) for size, sets in enumerate(levels, 2)]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sized).select(
+    return union_all(sized).select(
         *(F.col(f"item_{place}").alias(f"product_{place}") for place in range(1, max_size + 1)),
         "bundle_size",
         F.col("baskets").alias("orders"),

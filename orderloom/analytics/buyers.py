@@ -69,8 +69,7 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
     score = F.expr(f"1 + {SCORE_LEVELS} * (from_worst - 1) div {buyers.count()}").cast("int")
     scores = materialize(ranks.select("measure", "merit", score.alias("score")))
     for name in merits:
-        of_measure = scores.where(F.col("measure") == name)
-        lookup = of_measure.select(F.col("merit").alias(name), F.col("score").alias(f"{name}_score"))
+        lookup = scores.where(F.col("measure") == name).drop("measure").toDF(name, f"{name}_score")
         buyers = attach(buyers, lookup, [name]).drop(name)
     return buyers.withColumn("net_revenue", F.col("net_revenue").cast("double"))
 

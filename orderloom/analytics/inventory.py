@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import exact
+from orderloom.functions.money import exact, total
 from orderloom.functions.text import is_true
 from orderloom.operators.joins import attach
 from orderloom.operators.ranking import running_totals
@@ -73,6 +73,29 @@ def stock_cover(products: DataFrame, paid_lines: DataFrame, as_of: date) -> Data
     )
 
 
+def stock_valuation(products: DataFrame) -> DataFrame:
+    """Per warehouse and category, what the stock on hand cost and what it would sell for.
+
+    Only products with stock count. Those without two positive prices add units but no value.
+    """
+    is_priced = is_true((F.col("cost_price") > 0) & (F.col("list_price") > 0))
+
+    def value_at(price: str) -> Column:
+        return total(F.when(is_priced, F.col("qty_on_hand") * exact(price))).cast("double")
+
+    return (
+        products.where(F.isnotnull("product_id") & (F.col("qty_on_hand") > 0))
+        .groupBy("warehouse_code", "category")
+        .agg(
+            F.count("*").alias("products"),
+            F.count_if(~is_priced).alias("unpriced_products"),
+            F.try_sum("qty_on_hand").alias("units"),
+            value_at("cost_price").alias("cost_value"),
+            value_at("list_price").alias("list_value"),
+        )
+    )
+
+
 def low_stock_spells(readings: DataFrame) -> DataFrame:
     """Each unbroken run of low readings of a product: the low readings that one recovery ends."""
     known = materialize(readings).dropna(subset=["qty_on_hand", "reorder_level"])

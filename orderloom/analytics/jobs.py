@@ -93,6 +93,11 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     return inventory.stock_cover(products.product_master(inputs.raw_products), paid, as_of)
 
 
+def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each warehouse's stock per category, at cost and at list price."""
+    return inventory.stock_valuation(products.product_master(Inputs(spark, data_dir).raw_products))
+
+
 def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which each product stayed at or below its reorder level."""
     stock_fields = chosen(products.DETAIL_FIELDS, ["qty_on_hand", "reorder_level"])

@@ -64,7 +64,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.input, output_dir=arguments.output)
     else:
-        result = Warehouse(spark, arguments.output).publish(arguments.job, job(spark, arguments.input))
+        warehouse = Warehouse(spark, arguments.output)
+        result = warehouse.publish(arguments.job, job(spark, arguments.input))
     result.show()
     return 0
 

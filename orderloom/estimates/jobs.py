@@ -13,7 +13,8 @@ from orderloom.staging.orders import order_lines, paid_lines
 
 def approx_sales_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct buyers and orders by month, channel group and category, with subtotals."""
-    columns = ["order_date", "channel_group", "category", "payment_status", "customer_id", "order_id"]
+    dimensions = ["order_date", "channel_group", "category"]
+    columns = [*dimensions, "payment_status", "customer_id", "order_id"]
     return sketches.sales_reach(facts_from_raw(Inputs(spark, data_dir), columns))
 
 

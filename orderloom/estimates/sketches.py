@@ -62,7 +62,10 @@ def daily_buyer_sketches(paid_lines: DataFrame) -> DataFrame:
     return (
         paid_lines.where(F.isnotnull("customer_id") & F.isnotnull("order_date"))
         .groupBy("channel", "order_date")
-        .agg(F.count("*").alias("line_count"), distinct_sketch(F.col("customer_id")).alias("buyers"))
+        .agg(
+            F.count("*").alias("line_count"),
+            distinct_sketch(F.col("customer_id")).alias("buyers"),
+        )
     )
 
 
@@ -111,8 +114,9 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
     return (
         rows.agg(F.count("*").alias("total_lines"), F.array(*leaders).alias("per_column"))
         .select("total_lines", F.inline("per_column"))
-        .select("column_name", F.inline("leaders").alias("key_value", "approx_lines"), "total_lines")
-        .where(F.isnotnull("key_value") & (F.col("approx_lines") >= F.col("total_lines") * listed_share))
+        .select("column_name", F.inline("leaders"), "total_lines")
+        .where(F.isnotnull("item") & (F.col("count") >= F.col("total_lines") * listed_share))
+        .withColumnsRenamed({"item": "key_value", "count": "approx_lines"})
     )
 
 

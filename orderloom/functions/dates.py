@@ -23,8 +23,8 @@ def parse_date(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """A time written ``31/01/2024 17:05:00``, with or without leading zeros; else null."""
-    iso = F.when(text.rlike(_DAY_FIRST_TIME), F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1 $4"))
-    return iso.try_cast("timestamp_ntz")
+    iso = F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1 $4")
+    return F.when(text.rlike(_DAY_FIRST_TIME), iso).try_cast("timestamp_ntz")
 
 
 def utc_now() -> datetime:

@@ -7,7 +7,6 @@ a version, even if tier and city stay the same.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +15,9 @@ from orderloom.functions.dates import month_start, timestamp
 from orderloom.functions.money import net_revenue
 from orderloom.functions.text import trimmed_title
 from orderloom.history.runs import production_runs, with_next_run
+from orderloom.operators import scd
 from orderloom.operators.joins import attach, attach_period
 from orderloom.operators.latest import latest_per_key
-from orderloom.operators.scd import HISTORY_LAYOUT, advance_history, chain_versions, current_versions
 from orderloom.sources.payloads import ORDER_PAYLOAD
 from orderloom.sources.tables import Table, Warehouse
 from orderloom.staging.fields import Field, extract
@@ -33,18 +32,18 @@ STATE_FIELDS = {
 
 
 def history_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("customer_tier_history", HISTORY_LAYOUT)
+    return warehouse.table("customer_tier_history", scd.HISTORY_LAYOUT)
 
 
 def record(history: Table, raw_orders: DataFrame) -> None:
     """Advance the history by each customer's newest state among the given rows."""
-    advance_history(history, _latest_states(_sightings(raw_orders)), "customer_id")
+    scd.advance_history(history, _latest_states(_sightings(raw_orders)), "customer_id")
 
 
 def snapshot(history: Table, raw_orders: DataFrame) -> None:
     """One run over the whole raw log. Loads older than the newest version are not read again."""
     if history.exists():
-        newest = current_versions(history).agg(F.max("updated_at")).first()[0]
+        newest = scd.current_versions(history).agg(F.max("updated_at")).first()[0]
         if newest is not None:
             raw_orders = raw_orders.where(F.col("_loaded_at") >= timestamp(newest))
     record(history, raw_orders)
@@ -53,7 +52,13 @@ def snapshot(history: Table, raw_orders: DataFrame) -> None:
 def backfill(raw_orders: DataFrame, run_log: DataFrame) -> DataFrame:
     """The history that all logged production runs would have left, in one pass over the log."""
     sightings = with_next_run(_sightings(raw_orders), production_runs(run_log))
-    return chain_versions(_latest_states(sightings, per=["run_at"]), "customer_id")
+    return scd.chain_versions(_latest_states(sightings, per=["run_at"]), "customer_id")
+
+
+def condensed(history: DataFrame) -> DataFrame:
+    """The history without the versions that change neither tier nor city."""
+    states = history.select(*STATE_FIELDS, "updated_at")
+    return scd.chain_versions(states, "customer_id", tracked=["customer_tier", "city"])
 
 
 def tier_transitions(history: DataFrame) -> DataFrame:
@@ -75,14 +80,14 @@ def tier_transitions(history: DataFrame) -> DataFrame:
 
 def revenue_by_tier(paid_lines: DataFrame, history: DataFrame) -> DataFrame:
     """Paid revenue by the tier on record when the order happened and the tier on record now."""
-    versions = history.select("customer_id", F.struct("customer_tier").alias("then"), "valid_from", "valid_to")
-    present = history.where(F.isnull("valid_to")).select(
-        "customer_id", F.struct("customer_tier").alias("now")
-    )
-    lines = attach_period(paid_lines, versions, ["customer_id"], "occurred_at", timedelta(days=60))
+    # Inside a struct, a version without a tier is not mistaken for a missing version.
+    tier = F.struct("customer_tier")
+    versions = history.select("customer_id", tier.alias("tier_then"), "valid_from", "valid_to")
+    present = history.where(F.isnull("valid_to")).select("customer_id", tier.alias("tier_now"))
+    lines = attach_period(paid_lines, versions, ["customer_id"], "occurred_at", scd.LOOKUP_SLOT)
     tiers = [
-        F.when(F.isnull(when), NO_RECORD).otherwise(F.col(when)["customer_tier"]).alias(f"tier_{when}")
-        for when in ("then", "now")
+        F.when(F.isnull(name), NO_RECORD).otherwise(F.col(name)["customer_tier"]).alias(name)
+        for name in ("tier_then", "tier_now")
     ]
     return (
         attach(lines, present, ["customer_id"])

@@ -62,6 +62,12 @@ def price_history_backfill(
     return history.read()
 
 
+def condensed_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the customer history with a version per change of tier or city, not per load."""
+    inputs = Inputs(spark, data_dir)
+    return customers.condensed(customers.backfill(inputs.raw_orders, inputs.run_log))
+
+
 def price_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each placed line charged with the list price on record at the time."""
     inputs = Inputs(spark, data_dir)

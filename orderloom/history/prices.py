@@ -5,16 +5,16 @@ A version opens at the time of the run that first sees a change in either value.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import timestamp
 from orderloom.functions.text import parse_flag
 from orderloom.history.runs import production_runs, with_next_run
+from orderloom.operators import scd
 from orderloom.operators.joins import attach_period
-from orderloom.operators.scd import HISTORY_LAYOUT, advance_history, chain_versions
 from orderloom.sources.tables import Table, Warehouse
 from orderloom.staging.fields import Field
 from orderloom.staging.products import DETAIL_FIELDS, latest_records
@@ -31,28 +31,25 @@ PRICED_LINE_COLUMNS = ("event_id", "order_id", "product_id", "occurred_at", "uni
 
 
 def history_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("product_price_history", HISTORY_LAYOUT)
+    return warehouse.table("product_price_history", scd.HISTORY_LAYOUT)
 
 
 def snapshot(history: Table, raw_products: DataFrame, run_at: datetime) -> None:
     """One run: compare each product's newest record with its open version."""
     records = latest_records(raw_products, TRACKED_FIELDS).withColumn("run_at", timestamp(run_at))
-    advance_history(history, _states(records), "product_id", tracked=list(TRACKED_FIELDS))
+    scd.advance_history(history, _states(records), "product_id", tracked=list(TRACKED_FIELDS))
 
 
 def backfill(raw_products: DataFrame, run_log: DataFrame) -> DataFrame:
     """The history that all logged production runs would have left, in one pass over the log."""
     seen = with_next_run(raw_products, production_runs(run_log))
     states = _states(latest_records(seen, TRACKED_FIELDS, per=["run_at"]))
-    tracked = F.struct(*TRACKED_FIELDS)
-    before = F.lag(tracked).over(Window.partitionBy("product_id").orderBy("updated_at"))
-    changes = states.withColumn("before", before).where(~tracked.eqNullSafe(F.col("before")))
-    return chain_versions(changes.drop("before"), "product_id")
+    return scd.chain_versions(states, "product_id", tracked=list(TRACKED_FIELDS))
 
 
 def price_at_order_time(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Each line with the list price on record when it occurred, and the gap to what was charged."""
-    return attach_period(lines, history, ["product_id"], "occurred_at", timedelta(days=60)).select(
+    return attach_period(lines, history, ["product_id"], "occurred_at", scd.LOOKUP_SLOT).select(
         *PRICED_LINE_COLUMNS,
         "valid_from",
         *TRACKED_FIELDS,

@@ -139,7 +139,7 @@ def product_performance(facts: DataFrame) -> DataFrame:
 
 
 def category_pivot(facts: DataFrame, categories: Sequence[str] = MAIN_CATEGORIES) -> DataFrame:
-    """Per customer: net revenue of any status, in one ``<category>_revenue`` column per category."""
+    """Per customer: net revenue of any status, in a ``<category>_revenue`` column per category."""
     sums = pivot_sums("category", categories, exact("net_amount"))
     return facts.groupBy("customer_id").agg(
         *(

@@ -30,10 +30,11 @@ def score_orders(placed_lines: DataFrame, products: DataFrame, as_of: date) -> D
     """Each placed order that breaks no row-level test, with its score, main reason and rank."""
     signals = _signals()
     prices = products.select("product_id", "list_price", F.lit(True).alias("is_known"))
-    lines = attach(with_verdict(placed_lines, line_value_rules(as_of), "passes"), prices, ["product_id"])
+    tested = with_verdict(placed_lines, line_value_rules(as_of), "passes")
     passes = F.col("passes") & F.coalesce("is_known", F.isnull("product_id"))
     orders = materialize(
-        lines.groupBy(*ORDER_COLUMNS)
+        attach(tested, prices, ["product_id"])
+        .groupBy(*ORDER_COLUMNS)
         .agg(
             F.bool_and(passes).alias("passes"),
             net_revenue().alias("net_amount"),

@@ -30,19 +30,21 @@ def repeat_probabilities(
     buying_days = materialize(
         paid_lines.where(F.isnotnull("customer_id") & F.isnotnull("order_date"))
         .groupBy("customer_id", "order_date")
-        .agg(F.count_distinct("order_id").alias("orders"), F.sum(exact("net_amount")).alias("spend"))
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.sum(exact("net_amount")).alias("spend"),
+        )
     )
     training = materialize(_buyers_on(buying_days, cutoff - horizon, horizon))
     features = [name for name in training.columns if name not in ("customer_id", "bought_again")]
-    scored = predict_probability(
-        training, _buyers_on(buying_days, cutoff, horizon), features, "bought_again", "repeat_probability"
-    )
+    present = _buyers_on(buying_days, cutoff, horizon)
+    scored = predict_probability(training, present, features, "bought_again", "repeat_probability")
     return scored.select("customer_id", "bought_again", "repeat_probability")
 
 
-def clusters(rfm_measures: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
-    """Add a ``cluster_id`` by k-means on the standardised logarithms of the three measures."""
-    buyers = materialize(rfm_measures.withColumn("net_revenue", F.col("net_revenue").cast("double")))
+def clusters(measures: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
+    """Add a ``cluster_id`` by k-means on the standardised logarithms of the RFM measures."""
+    buyers = materialize(measures.withColumn("net_revenue", F.col("net_revenue").cast("double")))
     logs = [log_size(F.col(name)) for name in RFM_MEASURES]
     size, *moments = buyers.agg(
         F.count("*"), *(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)

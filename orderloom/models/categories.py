@@ -42,10 +42,10 @@ def impute_categories(products: DataFrame) -> DataFrame:
 
 
 def _classify(training: DataFrame, others: DataFrame) -> DataFrame:
-    labeller = StringIndexer(inputCol="category", outputCol="label").fit(training)
+    indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
         NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labeller.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
     ]
-    return Pipeline(stages=stages).fit(labeller.transform(training)).transform(others)
+    return Pipeline(stages=stages).fit(indexer.transform(training)).transform(others)

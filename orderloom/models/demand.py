@@ -68,7 +68,8 @@ def forecast(facts: DataFrame, start: date, days: int = FORECAST_DAYS) -> DataFr
 def _weekday_pattern(history: DataFrame) -> DataFrame:
     """Each weekday's sales as a ``factor`` of what its categories sell on an average day."""
     usual = history.withColumn("usual", F.avg("units").over(Window.partitionBy("category")))
-    return usual.groupBy("weekday").agg(F.try_divide(F.sum("units"), F.sum("usual")).alias("factor"))
+    factor = F.try_divide(F.sum("units"), F.sum("usual"))
+    return usual.groupBy("weekday").agg(factor.alias("factor"))
 
 
 def _trends(history: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def product_recommendations(
 ) -> DataFrame:
     """Learn from past purchases which ten new products to suggest to each buyer."""
     columns = ["customer_id", "order_id", "product_id", "order_date"]
-    return recommendations.recommend(paid_lines(Inputs(spark, data_dir).raw_orders, columns), cutoff)
+    paid = paid_lines(Inputs(spark, data_dir).raw_orders, columns)
+    return recommendations.recommend(paid, cutoff)
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -26,8 +27,10 @@ def predict_probability(
     if positives in (0, examples):
         return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    labelled = hasher.transform(training).select("features", F.col(outcome).cast("double").alias("label"))
-    model = LogisticRegression(regParam=REGULARISATION, maxIter=50, tol=1e-5).fit(labelled)
-    scored = model.transform(hasher.transform(rows))
+    stages = [
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
+        LogisticRegression(regParam=REGULARISATION, maxIter=50, tol=1e-5),
+    ]
+    labelled = training.withColumn("label", F.col(outcome).cast("double"))
+    scored = Pipeline(stages=stages).fit(labelled).transform(rows)
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

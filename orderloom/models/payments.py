@@ -42,7 +42,6 @@ def failure_probabilities(events: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     is_past = F.col("order_date") < cutoff
-    scored = predict_probability(
-        examples.where(is_past), examples.where(~is_past), list(features), "failed", "failure_probability"
-    )
+    past, newer = examples.where(is_past), examples.where(~is_past)
+    scored = predict_probability(past, newer, list(features), "failed", "failure_probability")
     return scored.select("event_id", "failed", "failure_probability")

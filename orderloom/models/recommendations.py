@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.analytics.baskets import basket_members, companions
+from orderloom.functions.money import total
+from orderloom.operators.frames import union_all
 from orderloom.operators.joins import attach
 from orderloom.operators.ranking import running_totals, top_per_group
 from orderloom.sources.scratch import materialize
@@ -21,47 +23,55 @@ from orderloom.sources.scratch import materialize
 MIN_SHARED_ORDERS = 2
 MIN_CONFIDENCE = 0.02
 
+_PAIR = ["customer_id", "product_id"]
+
 
 def recommend(paid_lines: DataFrame, cutoff: date, suggestions: int = 10) -> DataFrame:
-    """The best-scoring products that each buyer lacks, learnt from lines dated before ``cutoff``."""
-    purchases = materialize(
-        paid_lines.where(F.col("order_date") < cutoff).select("customer_id", "order_id", "product_id")
-    ).dropna(subset=["customer_id", "product_id"])
-    owned = materialize(purchases.select("customer_id", "product_id").distinct())
+    """The best products that each buyer lacks, learnt from the lines dated before ``cutoff``."""
+    earlier = paid_lines.where(F.col("order_date") < cutoff)
+    purchases = materialize(earlier.select(*_PAIR, "order_id")).dropna(subset=_PAIR)
+    owned = materialize(purchases.select(*_PAIR).distinct())
     buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products_owned"))
-    chart = materialize(
-        running_totals(
-            owned.groupBy("product_id").agg(F.count("*").alias("buyers")),
-            by=[],
-            order=[F.desc("buyers"), F.asc("product_id")],
-            totals={"position": F.lit(1)},
-        )
-    )
+    chart = _chart(owned)
 
-    rules = companions(basket_members(purchases), MIN_SHARED_ORDERS)
-    rules = rules.where(F.col("confidence") >= MIN_CONFIDENCE)
-    accompanying = attach(owned, rules, ["product_id"], "inner").select(
-        "customer_id",
-        F.col("other_product_id").alias("product_id"),
-        F.col("confidence").cast("decimal(8,7)").alias("affinity"),
-    )
+    nominations = [
+        _companions_of(owned, purchases),
+        _popular_candidates(owned, buyers, chart, suggestions),
+        owned.withColumn("is_owned", F.lit(True)),
+    ]
     candidates = (
-        accompanying.unionByName(_popular_candidates(owned, buyers, chart, suggestions), True)
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("affinity").cast("double").alias("affinity"), F.count("is_owned").alias("owned"))
+        union_all(nominations)
+        .groupBy(*_PAIR)
+        .agg(total("affinity").cast("double").alias("affinity"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
     )
 
-    score = F.zeroifnull("affinity") / F.col("products_owned") + F.col("buyers") / owned.count()
-    scored = attach(attach(candidates, chart, ["product_id"]), buyers, ["customer_id"])
-    best_first = [F.desc("score"), F.asc("position")]
-    ranked = top_per_group(
-        scored.withColumn("score", score), ["customer_id"], best_first, suggestions, "suggestion_rank"
+    scored = attach(attach(candidates, chart, ["product_id"]), buyers, ["customer_id"]).withColumn(
+        "score", F.col("affinity") / F.col("products_owned") + F.col("buyers") / owned.count()
     )
+    best_first = [F.desc("score"), F.asc("position")]
+    ranked = top_per_group(scored, ["customer_id"], best_first, suggestions, "suggestion_rank")
     return ranked.select("customer_id", "suggestion_rank", "product_id", "score")
 
 
+def _chart(owned: DataFrame) -> DataFrame:
+    """Every product with its number of ``buyers`` and its ``position`` by that number."""
+    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    best_first = [F.desc("buyers"), F.asc("product_id")]
+    return materialize(running_totals(products, [], best_first, {"position": F.lit(1)}))
+
+
+def _companions_of(owned: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each companion of each owned product. Its ``affinity`` is a decimal, to sum repeatably."""
+    pairs = companions(basket_members(purchases), MIN_SHARED_ORDERS)
+    rules = pairs.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return attach(owned, rules, ["product_id"], "inner").select(
+        "customer_id",
+        F.col("other_product_id").alias("product_id"),
+        F.col("confidence").cast("decimal(8,7)").alias("affinity"),
+    )
+
+
 def _popular_candidates(
     owned: DataFrame, buyers: DataFrame, chart: DataFrame, suggestions: int
 ) -> DataFrame:
@@ -73,7 +83,8 @@ def _popular_candidates(
     blocking = attach(attach(owned, chart, ["product_id"]), buyers, ["customer_id"]).where(
         F.col("position") < F.col("products_owned") + suggestions
     )
-    starts = blocking.select("customer_id", "position").union(buyers.select("customer_id", F.lit(0)))
+    from_the_top = buyers.select("customer_id", F.lit(0).alias("position"))
+    starts = blocking.select("customer_id", "position").union(from_the_top)
     following = F.sequence(F.col("position") + 1, F.col("position") + suggestions)
     places = starts.withColumn("position", F.explode(following))
-    return attach(places, chart, ["position"], "inner").select("customer_id", "product_id")
+    return attach(places, chart, ["position"], "inner").select(*_PAIR)

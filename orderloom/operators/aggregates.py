@@ -43,5 +43,5 @@ def pivot_sums(on: str, values: Sequence[str], amount: Column) -> dict[str, Colu
 
 
 def latest_known(column: str, by: str) -> Column:
-    """The value that is neither null nor empty with the greatest ``by``; ties go to the greatest."""
+    """The non-empty text with the greatest ``by``; among several, the greatest text."""
     return F.max(F.when(F.col(column) != "", F.struct(by, column)))[column]

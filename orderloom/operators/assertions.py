@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_true
+from orderloom.operators.frames import union_all
 from orderloom.operators.joins import attach
 
 
@@ -133,7 +134,7 @@ def count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if counts:
         results.append(_tally(_prepared(rows, row_rules), counts))
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return reduce(DataFrame.unionByName, results).withColumn("status", status)
+    return union_all(results).withColumn("status", status)
 
 
 def _outside(value: Column, low: Any, high: Any) -> Column:

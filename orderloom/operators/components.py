@@ -47,5 +47,7 @@ def _rewire_smaller(links: DataFrame) -> DataFrame:
 def _is_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_larger", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("n"))
-    return degrees.where("is_larger = 1 and n > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(
+        F.sum("is_larger").alias("smaller_neighbours"), F.count("*").alias("neighbours")
+    )
+    return nodes.where("smaller_neighbours > 0 and neighbours > 1").isEmpty()

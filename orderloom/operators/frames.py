@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, by column name, with null in the columns that a frame lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of the frames, each led by its frame's name in the column ``label``."""
-    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())

@@ -41,7 +41,8 @@ def frequent_itemsets(
 
     occurrences = attach(occurrences, frequent, items, "left_semi")
     for size in range(2, max_size + 1):
-        meetings = _meetings(_mark_sitting_out(occurrences, items, min_baskets - 1, tile_size), items)
+        marked = _mark_sitting_out(occurrences, items, min_baskets - 1, tile_size)
+        meetings = _meetings(marked, items)
         items = [*items, f"item_{size}"]
         frequent = (
             meetings.groupBy(*items)
@@ -61,16 +62,16 @@ def frequent_itemsets(
 def _mark_sitting_out(
     occurrences: DataFrame, items: list[str], allowance: int, tile_size: int
 ) -> DataFrame:
-    """Add the ``tiles`` that a set's partners in the basket fill, and the baskets it ``sits_out``."""
+    """Add how many ``tiles`` a set's partners in the basket fill, and where it ``sits_out``."""
     partners = ["basket", *items[:-1]]
     large = (
         occurrences.groupBy(*partners)
         .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
         .where(F.col("tiles") > 1)
     )
-    largest_first = [F.desc("tiles"), F.asc("basket")]
+    in_large = attach(occurrences, large, partners, "inner")
     skipped = (
-        top_per_group(attach(occurrences, large, partners, "inner"), items, largest_first, allowance, "_n")
+        top_per_group(in_large, items, [F.desc("tiles"), F.asc("basket")], allowance, "place")
         .groupBy(*items)
         .agg(F.collect_list("basket").alias("sits_out"))
     )

@@ -18,10 +18,10 @@ from orderloom.sources.scratch import staged
 from orderloom.sources.tables import UNDATED, Table
 
 
-def high_water_mark(table: Table, column: str) -> date | datetime | None:
+def high_water_mark(table: Table) -> date | datetime | None:
     """The greatest value of the column by whose month the table is laid out, if it has any."""
     months = table.partitions() - {UNDATED}
-    return table.read([max(months)]).agg(F.max(column)).first()[0] if months else None
+    return table.read([max(months)]).agg(F.max(table.layout.column)).first()[0] if months else None
 
 
 def loaded_after(raw: DataFrame, mark: datetime | None) -> DataFrame:
@@ -59,11 +59,17 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
 
     Unlike an upsert this can remove a key for good, by giving no new rows for it.
     """
+    keys_tell_partition = table.layout is not None and table.layout.column in keys.columns
 
-    def matching(how: str) -> Callable[[DataFrame], DataFrame]:
-        return lambda stored: attach(stored, keys, keys.columns, how, match_nulls=True)
+    def matching(stored: DataFrame, how: str) -> DataFrame:
+        return attach(stored, keys, keys.columns, how, match_nulls=True)
 
-    rewrite(table, rows, affected=matching("left_semi"), remaining=matching("left_anti"))
+    rewrite(
+        table,
+        rows,
+        affected=lambda stored: keys if keys_tell_partition else matching(stored, "left_semi"),
+        remaining=lambda stored: matching(stored, "left_anti"),
+    )
 
 
 def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:

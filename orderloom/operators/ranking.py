@@ -47,7 +47,7 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = {name: F.zeroifnull(name) + F.sum(value).over(so_far) for name, value in totals.items()}
+    running = {name: F.zeroifnull(name) + F.sum(totals[name]).over(so_far) for name in totals}
     return attach(sliced, offsets, slice_keys, match_nulls=True).withColumns(running).drop("_slice")
 
 

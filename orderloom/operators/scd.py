@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from orderloom.sources.tables import Layout, Table
 _OPEN = "open"
 
 # Closed versions never change again, so a run rewrites the open ones only.
-HISTORY_LAYOUT = Layout("state", lambda: F.when(F.isnull("valid_to"), _OPEN).otherwise("closed"))
+HISTORY_LAYOUT = Layout("valid_to", "state", lambda end: F.nvl2(end, F.lit("closed"), F.lit(_OPEN)))
+
+# For looking versions up by time: with nightly runs a key has some sixty in a slot at most.
+LOOKUP_SLOT = timedelta(days=60)
 
 
 def open_versions(states: DataFrame, key: str) -> DataFrame:
@@ -28,10 +32,16 @@ def open_versions(states: DataFrame, key: str) -> DataFrame:
     )
 
 
-def chain_versions(states: DataFrame, key: str) -> DataFrame:
-    """A whole history at once, from at most one state per key and run."""
-    successor = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-    return open_versions(states, key).withColumn("valid_to", successor)
+def chain_versions(states: DataFrame, key: str, tracked: Sequence[str] = ()) -> DataFrame:
+    """What :func:`advance_history` leaves after many runs, from one state per key and run.
+
+    The number of runs bounds the rows of a key, so they are put in order by a plain window.
+    """
+    in_order = Window.partitionBy(key).orderBy("updated_at")
+    if tracked:
+        is_repeat = F.equal_null(F.struct(*tracked), F.lag(F.struct(*tracked)).over(in_order))
+        states = states.withColumn("_repeat", is_repeat).where("not _repeat").drop("_repeat")
+    return open_versions(states, key).withColumn("valid_to", F.lead("updated_at").over(in_order))
 
 
 def current_versions(history: Table) -> DataFrame:
@@ -40,7 +50,7 @@ def current_versions(history: Table) -> DataFrame:
 
 
 def advance_history(
-    history: Table, states: DataFrame, key: str, tracked: Sequence[str] | None = None
+    history: Table, states: DataFrame, key: str, tracked: Sequence[str] = ()
 ) -> None:
     """Record one run: ``states`` has the present state of each non-null key, with ``updated_at``.
 
@@ -56,7 +66,7 @@ def advance_history(
 
 
 def _succeed(
-    current: DataFrame, candidates: DataFrame, key: str, tracked: Sequence[str] | None
+    current: DataFrame, candidates: DataFrame, key: str, tracked: Sequence[str]
 ) -> DataFrame:
     """The open versions, closed where a candidate succeeds them, and the versions that open."""
 
@@ -66,9 +76,8 @@ def _succeed(
     old, new = F.col("old"), F.col("new")
     succeeds = new["updated_at"] > old["updated_at"]
     if tracked:
-        succeeds &= F.struct(*(old[name] for name in tracked)) != F.struct(
-            *(new[name] for name in tracked)
-        )
+        before, after = (F.struct(*(version[name] for name in tracked)) for version in (old, new))
+        succeeds &= before != after
     outcome = F.array(
         old.withField("valid_to", F.when(succeeds, new["valid_from"])),
         F.when(old.isNull() | succeeds, new),

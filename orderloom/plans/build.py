@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 from functools import partial
 
@@ -124,7 +124,8 @@ def restate(inputs: Inputs, warehouse: Warehouse, first_day: date, last_day: dat
     facts = warehouse.table("order_facts", FACT_LAYOUT)
     lines, channels = (warehouse.table(name).read() for name in ("order_lines", "channel_mapping"))
     enriched = enriched_orders(lines, product_master(inputs.raw_products))
-    restate_period(facts, order_facts(enriched, channels, facts.read().columns), first_day, last_day)
+    rebuilt = order_facts(enriched, channels, facts.read().columns)
+    restate_period(facts, rebuilt, first_day, last_day)
 
 
 @dataclass
@@ -143,12 +144,9 @@ class _Build:
         self._log_start()
         star_schema, from_raw = together(self.spark, self._star_schema, self._straight_from_raw)
         outcomes = [*star_schema, *from_raw]
-        summary = pa.table(
-            {name: [getattr(outcome, name) for outcome in outcomes] for name in _SUMMARY_COLUMNS.names},
-            _SUMMARY_COLUMNS,
-        )
-        rows = self.spark.createDataFrame(summary).coalesce(1)
-        return BuildResult(outcomes, self.warehouse.publish("build_summary", rows))
+        entries = [{**asdict(outcome), "status": outcome.status} for outcome in outcomes]
+        summary = self.spark.createDataFrame(pa.Table.from_pylist(entries, _SUMMARY_COLUMNS))
+        return BuildResult(outcomes, self.warehouse.publish("build_summary", summary.coalesce(1)))
 
     def _log_start(self) -> None:
         entry = self.spark.range(1, numPartitions=1).select(

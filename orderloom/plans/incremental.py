@@ -37,13 +37,14 @@ def advance_lines(lines: Table, raw_orders: DataFrame, environment: str = PRODUC
     An event that comes again loses all its stored lines, even if it is now a test or has no items.
     A missing event id matches nothing, so such lines from earlier runs stay.
     """
-    _merge_new_events(lines, raw_orders, partial(lines_of, environment=environment), null_is_id=False)
+    stage = partial(lines_of, environment=environment)
+    _merge_new_events(lines, raw_orders, stage, null_is_id=False)
 
 
 def _merge_new_events(
     lines: Table, raw_orders: DataFrame, stage: Callable[[DataFrame], DataFrame], null_is_id: bool
 ) -> None:
-    batch = latest_versions(loaded_after(raw_orders, high_water_mark(lines, "_loaded_at")))
+    batch = latest_versions(loaded_after(raw_orders, high_water_mark(lines)))
     if not lines.exists():
         lines.overwrite(stage(batch))
         return
@@ -60,7 +61,7 @@ def advance_facts(facts: Table, candidates: DataFrame, lookback_days: int = 0) -
     back all others. :func:`restate_period` repairs what is missed.
     """
     if facts.exists():
-        latest = high_water_mark(facts, "order_date")
+        latest = high_water_mark(facts)
         mark = EARLIEST_MARK if latest is None else latest - timedelta(days=lookback_days)
         candidates = candidates.where(F.col("order_date") > mark)
     upsert(facts, candidates, ["order_line_key"])

@@ -31,34 +31,29 @@ def raw_row_fates(raw_orders: DataFrame) -> DataFrame:
     send every copy of an event to the same task.
     """
     load_date = F.col("_loaded_at").cast("date").alias("load_date")
-    landed = (
-        extract_all(raw_orders, ORDER_PAYLOAD, {})
-        .groupBy(load_date, F.when(F.col("is_valid"), "superseded").otherwise("invalid").alias("fate"))
-        .agg(F.count("*").alias("raw_rows"), F.lit(0).alias("line_count"))
+    presumed_fate = F.when(F.col("is_valid"), "superseded").otherwise("invalid")
+    landed = extract_all(raw_orders, ORDER_PAYLOAD, {}).select(
+        load_date, F.inline(F.array(_entry(presumed_fate, raw_rows=1)))
     )
 
-    fields = orders.TEST_FIELD | chosen(orders.EVENT_FIELDS, ["item_count"])
-    is_test = F.col("is_test")
+    is_test, items = F.col("is_test"), F.col("item_count")
     fate = (
         F.when(is_test.isNull(), "no_test_flag")
         .when(is_test, "test")
-        .when(F.col("item_count") == 0, "no_items")
+        .when(items == 0, "no_items")
         .when(orders.is_placed(), "in_facts")
         .otherwise("other_type")
     )
-
-    def entry(fate: Column, raw_rows: int, lines: Column) -> Column:
-        return F.struct(fate.alias("fate"), F.lit(raw_rows).alias("raw_rows"), lines.alias("line_count"))
-
-    entries = F.array(
-        entry(fate, 1, F.when(~is_test, F.col("item_count")).otherwise(0)),
-        entry(F.lit("superseded"), -1, F.lit(0)),
+    correction = F.array(
+        _entry(F.lit("superseded"), raw_rows=-1),
+        _entry(fate, raw_rows=1, lines=F.when(~is_test, items).otherwise(0)),
     )
+    fields = orders.TEST_FIELD | chosen(orders.EVENT_FIELDS, ["item_count"])
     kept = extract(orders.latest_versions(raw_orders), ORDER_PAYLOAD, fields)
     return (
-        landed.unionByName(kept.select(load_date, F.inline(entries)))
+        landed.unionByName(kept.select(load_date, F.inline(correction)))
         .groupBy("load_date", "fate")
-        .agg(F.sum("raw_rows").alias("raw_rows"), F.sum("line_count").alias("line_count"))
+        .agg(F.sum("raw_rows").alias("raw_rows"), F.sum("lines").alias("line_count"))
         .where(F.col("raw_rows") > 0)
     )
 
@@ -68,8 +63,9 @@ def cleaning_losses(raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame
     event_outcomes = _outcomes(orders.EVENT_FIELDS, TYPED_EVENT_COLUMNS)
     item_outcomes = _outcomes(orders.ITEM_FIELDS, TYPED_ITEM_COLUMNS)
     product_outcomes = _outcomes(products.DETAIL_FIELDS, TYPED_PRODUCT_COLUMNS)
+    versions = orders.latest_versions(raw_orders)
     lines = (
-        orders.read_real_events(orders.latest_versions(raw_orders), event_outcomes | orders.ITEMS_FIELD)
+        orders.read_real_events(versions, event_outcomes | orders.ITEMS_FIELD)
         .withColumn("item", F.explode("items"))
         .withColumns(cleaned(item_outcomes, "item"))
     )
@@ -82,7 +78,7 @@ def cleaning_losses(raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame
 
 
 def redelivery_changes(raw_orders: DataFrame) -> DataFrame:
-    """Each event that was delivered more than once, with its first and last version side by side."""
+    """Each event that was delivered more than once, its first and last version side by side."""
     payloads = (
         extract(raw_orders, ORDER_PAYLOAD, chosen(orders.HEADER_FIELDS, ["event_id"]))
         .where(F.isnotnull("event_id"))
@@ -122,6 +118,11 @@ def redelivery_changes(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def _entry(fate: Column, raw_rows: int, lines: Column | int = 0) -> Column:
+    counts = F.lit(raw_rows).alias("raw_rows"), F.lit(lines).alias("lines")
+    return F.struct(fate.alias("fate"), *counts)
+
+
 def _outcomes(fields: Mapping[str, Field], names: Iterable[str]) -> dict[str, Field]:
     """The named fields, changed to tell what cleaning does to a value instead of cleaning it."""
 

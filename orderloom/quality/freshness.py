@@ -13,6 +13,7 @@ from orderloom.functions.money import total
 from orderloom.history.runs import in_run_order, production_runs, run_times, with_next_run
 from orderloom.marts.facts import EARLIEST_MARK
 from orderloom.operators.joins import attach
+from orderloom.operators.timeline import with_previous
 
 # How old the newest raw order may be, in hours.
 WARN_AFTER_HOURS = 12
@@ -66,6 +67,18 @@ def freshness_by_run(raw_orders: DataFrame, run_log: DataFrame) -> DataFrame:
     return _graded(checks, "started_at", WARN_AFTER_HOURS, ERROR_AFTER_HOURS)
 
 
+def load_outages(raw_orders: DataFrame, longer_than: float = WARN_AFTER_HOURS) -> DataFrame:
+    """Each silence between two loads of a source that lasted more hours than is fresh."""
+    loads = raw_orders.select("_source", "_loaded_at").distinct()
+    resumed = with_previous(loads, ["_source"], "_loaded_at", F.col("_loaded_at"), "silent_since")
+    return resumed.select(
+        "_source",
+        "silent_since",
+        F.col("_loaded_at").alias("resumed_at"),
+        hours_between(F.col("silent_since"), F.col("_loaded_at")).alias("silent_hours"),
+    ).where(F.col("silent_hours") > longer_than)
+
+
 def late_arrivals(placed_lines: DataFrame, run_log: DataFrame) -> DataFrame:
     """Per production run, its new lines by how their date compares to all that came before.
 
@@ -82,10 +95,11 @@ def late_arrivals(placed_lines: DataFrame, run_log: DataFrame) -> DataFrame:
         .orderBy("run_number")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
+    latest_before = F.coalesce(F.max("order_date").over(earlier_runs), F.lit(EARLIEST_MARK))
     marked = (
         per_date.unionByName(runs, allowMissingColumns=True)
         .withColumn("run_number", F.dense_rank().over(in_run_order()))
-        .withColumn("mark_date", F.coalesce(F.max("order_date").over(earlier_runs), F.lit(EARLIEST_MARK)))
+        .withColumn("mark_date", latest_before)
     )
     order_date, mark = F.col("order_date"), F.col("mark_date")
     kinds = {

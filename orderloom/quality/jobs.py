@@ -85,6 +85,14 @@ def orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the channels and countries on placed orders that the hand-kept lookups still lack."""
+    inputs = Inputs(spark, data_dir)
+    columns = ["_loaded_at", "channel", "country_code", "payment_status", "net_amount"]
+    placed = placed_lines(inputs.raw_orders, columns)
+    return lines.unmapped_codes(placed, inputs.channel_mapping, inputs.country_config)
+
+
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each placed order's stated total with the sum of its lines."""
     columns = ["event_id", "order_id", "order_total", "net_amount"]
@@ -140,6 +148,11 @@ def freshness_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.freshness_by_run(inputs.raw_orders, inputs.run_log)
 
 
+def load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each time that a sending system was silent for over 12 hours, also between runs."""
+    return freshness.load_outages(Inputs(spark, data_dir).raw_orders)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per production run, the lines that came too late for a load that goes by date."""
     inputs = Inputs(spark, data_dir)

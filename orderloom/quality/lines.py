@@ -58,6 +58,27 @@ def orphan_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def unmapped_codes(placed_lines: DataFrame, channels: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each channel or country on placed lines that its lookup lacks, with what it has sold."""
+    code = ["lookup", "code"]
+    known = {
+        "channel_mapping": channels.select(F.col("channel_code").alias("code")),
+        "country_config": countries.select(F.col("country_code").alias("code")),
+    }
+    coded = [F.col(name).alias(lookup) for name, lookup in zip(("channel", "country_code"), known)]
+    used = (
+        placed_lines.unpivot(["_loaded_at", "payment_status", "net_amount"], coded, *code)
+        .where(F.isnotnull("code"))
+        .groupBy(*code)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min("_loaded_at").alias("first_loaded_at"),
+            net_revenue(is_paid()).alias("paid_revenue"),
+        )
+    )
+    return attach(used, stack(known, "lookup"), code, "left_anti")
+
+
 def total_reconciliation(placed_lines: DataFrame) -> DataFrame:
     """Per placing event, its stated total against the sum of its lines."""
     events = placed_lines.groupBy("event_id", "order_id", "order_total").agg(

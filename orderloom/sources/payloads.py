@@ -142,9 +142,7 @@ def _read_by_level(text: str, data_type: DataType) -> str:
         element = _read_by_level("element", data_type.elementType)
         value = f"transform(from_json({text}, 'array<string>'), element -> {element})"
     else:
-        fields = ", ".join(
-            f"'{field.name}', {_read_member(text, field.name, field.dataType)}" for field in data_type
-        )
+        fields = ", ".join(f"'{field.name}', {_read_member(text, field)}" for field in data_type)
         leaves = f"from_json({untagged}, '{members(*data_type.names).simpleString()}')"
         value = _let("leaves", leaves, f"named_struct({fields})")
     if isinstance(data_type, ArrayType):
@@ -152,7 +150,8 @@ def _read_by_level(text: str, data_type: DataType) -> str:
     return f"if(startswith({text}, '{{'), {value}, null)"
 
 
-def _read_member(parent: str, name: str, data_type: DataType) -> str:
+def _read_member(parent: str, member: StructField) -> str:
+    name, data_type = member.name, member.dataType
     if data_type == TEXT:
         return f"leaves.`{name}`"
     text = f"from_json({parent}, '`~{name}` string').`~{name}`"

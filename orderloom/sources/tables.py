@@ -32,20 +32,26 @@ _WHOLE_TABLE = "all"
 
 @dataclass(frozen=True)
 class Layout:
-    """One folder per ``partition_value()``, a plain non-null word, sorted by ``sort_by`` inside."""
+    """One folder per ``label`` of a column's value, with the rows inside sorted by that column.
 
+    Labels must be plain words, never null, and few.
+    """
+
+    column: str
     partition_name: str
-    partition_value: Callable[[], Column]
-    sort_by: tuple[str, ...] = ()
+    label: Callable[[Column], Column]
+
+    def partition(self) -> Column:
+        return self.label(F.col(self.column))
 
 
 def monthly(column: str, partition_name: str) -> Layout:
     """One folder per month of a date or time column. Sorting lets a filter skip the other days."""
-    return Layout(
-        partition_name,
-        lambda: F.coalesce(F.substring(F.col(column).cast("string"), 1, 7), F.lit(UNDATED)),
-        sort_by=(column,),
-    )
+
+    def month(value: Column) -> Column:
+        return F.coalesce(F.substring(value.cast("string"), 1, 7), F.lit(UNDATED))
+
+    return Layout(column, partition_name, month)
 
 
 @dataclass(frozen=True)
@@ -109,7 +115,7 @@ class Table:
         """The names of the partitions that the rows belong to."""
         if self.layout is None:
             return {_WHOLE_TABLE}
-        return {row[0] for row in rows.select(self.layout.partition_value()).distinct().collect()}
+        return {row[0] for row in rows.select(self.layout.partition()).distinct().collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -151,8 +157,8 @@ class Table:
             return {_WHOLE_TABLE: folder}
         name = self.layout.partition_name
         # Rebalancing gathers each partition's rows, but splits a large one over many tasks.
-        gathered = rows.withColumn(name, self.layout.partition_value()).hint("rebalance", name)
-        ordered = gathered.sortWithinPartitions(name, *self.layout.sort_by)
+        gathered = rows.withColumn(name, self.layout.partition()).hint("rebalance", name)
+        ordered = gathered.sortWithinPartitions(name, self.layout.column)
         ordered.write.partitionBy(name).parquet(target.path)
         return {child.partition("=")[2]: f"{folder}/{child}" for child in target.names(f"{name}=*")}
 

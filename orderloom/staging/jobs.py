@@ -32,7 +32,8 @@ def rejected_payloads(
         name: rejects(raw).select("_loaded_at", "data", "reason")
         for name, raw in Inputs(spark, data_dir).raw_tables.items()
     }
-    return Warehouse(spark, output_dir).publish("rejected_payloads", stack(rejected, "source_table"))
+    listing = stack(rejected, "source_table")
+    return Warehouse(spark, output_dir).publish("rejected_payloads", listing)
 
 
 def raw_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -37,13 +37,13 @@ def start_hourly_events(
     def apply(tables: Warehouse, new_events: DataFrame) -> None:
         table = tables.table("hourly_events", monthly("hour_start", "event_month"))
         added = new_events.groupBy(*group).agg(F.count("*").alias("event_count"))
-        touched = added.select(*group)
-        counted = attach(stored_or_empty(table, added), touched, group, "left_semi", match_nulls=True)
+        stored, touched = stored_or_empty(table, like=added), added.select(*group)
+        counted = attach(stored, touched, group, "left_semi", match_nulls=True)
         totals = added.union(counted).groupBy(*group).agg(F.sum("event_count").alias("event_count"))
         replace_keys(table, touched, totals)
 
     events = (
-        _real_events(raw_orders, required=["event_id", "occurred_at"], others=["event_type", "channel"])
+        _real_events(raw_orders, ["event_id", "occurred_at"], optional=["event_type", "channel"])
         .withColumn("hour_start", hour_start(F.col("occurred_at")))
         .select(*group, "event_id")
     )
@@ -71,11 +71,12 @@ def start_sessions(
         )
         in_reach = F.expr("ended_at >= reach_from and started_at <= reach_to")
         stored = stored_or_empty(table, like=spans)
-        with staged(attach(stored, reach, ["customer_id"], "left_semi", where=in_reach)) as reopened:
+        reached = attach(stored, reach, ["customer_id"], "left_semi", where=in_reach)
+        with staged(reached) as reopened:
             merged = merge_sessions(spans.unionByName(reopened), gap)
             replace_keys(table, reopened.select("customer_id", "started_at"), merged)
 
-    activity = _real_events(raw_orders, required=["customer_id", "event_id", "occurred_at"])
+    activity = _real_events(raw_orders, ["customer_id", "event_id", "occurred_at"])
     new_activity = first_sightings(activity).select(
         "customer_id",
         F.col("occurred_at").alias("started_at"),
@@ -112,7 +113,7 @@ def start_checkout_outcomes(
     is_checkout = F.col("event_type") == "checkout"
     own_slot = time_slot(moment, patience)
     times = (
-        _real_events(raw_orders, required=["order_id", "occurred_at", "event_type"])
+        _real_events(raw_orders, ["order_id", "occurred_at", "event_type"])
         .where(is_checkout | is_placed())
         .withColumn("slot", F.explode(F.sequence(own_slot - is_placed().cast("int"), own_slot)))
         .groupBy("order_id", "slot")
@@ -139,7 +140,8 @@ def start_load_monitor(
     raw_orders: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each sender's rows, and its invalid, test and late ones, per day in ``load_monitor``."""
-    rows = extract_all(raw_orders, ORDER_PAYLOAD, TEST_FIELD | chosen(EVENT_FIELDS, ["occurred_at"]))
+    fields = TEST_FIELD | chosen(EVENT_FIELDS, ["occurred_at"])
+    rows = extract_all(raw_orders, ORDER_PAYLOAD, fields)
     is_late = F.col("_loaded_at") > F.col("occurred_at") + F.lit(LATE_AFTER)
     counts = rows.groupBy(
         F.window("_loaded_at", "24 hours", "12 hours")["start"].alias("window_start"), "_source"
@@ -149,12 +151,13 @@ def start_load_monitor(
         F.count_if("is_test").alias("test_rows"),
         F.count_if(is_late).alias("late_rows"),
     )
-    return start_upserting(counts, warehouse, "load_monitor", ["window_start", "_source"], None, every)
+    keys = ["window_start", "_source"]
+    return start_upserting(counts, warehouse, "load_monitor", keys, every=every)
 
 
 def _real_events(
-    raw_orders: DataFrame, required: Sequence[str], others: Sequence[str] = ()
+    raw_orders: DataFrame, required: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:
-    columns = [*required, *others]
+    columns = [*required, *optional]
     events = read_real_events(raw_orders, chosen(EVENT_FIELDS, columns))
     return events.select(*columns).dropna(subset=list(required))

@@ -41,11 +41,14 @@ def replay(
     waiting, landing = warehouse.location / "waiting", warehouse.location / "landing"
     for name, raw in archives.items():
         if not (waiting / name).exists():
-            _split(raw, deliveries(raw), waiting / f"{name}-{uuid.uuid4().hex}").rename(waiting / name)
+            draft = waiting / f"{name}-{uuid.uuid4().hex}"
+            _split(raw, deliveries(raw), draft)
+            draft.rename(waiting / name)
         (landing / name).make_folder()
 
     streams = [read_landing(warehouse.spark, (landing / name).path, name) for name in archives]
     if any((landing / name).names("delivery=*") for name in archives):
+        # What a stopped replay had landed is finished first, to remain a micro-batch of its own.
         start(*streams).awaitTermination()
     due = {name: (waiting / name).names("delivery=*") for name in archives}
     for delivery in sorted(set().union(*due.values())):
@@ -55,9 +58,8 @@ def replay(
         start(*streams).awaitTermination()
 
 
-def _split(raw: DataFrame, delivery: Column, folder: Location) -> Location:
+def _split(raw: DataFrame, delivery: Column, folder: Location) -> None:
     """Write a subfolder per delivery. An empty log gets an empty one, so that tables are made."""
     raw.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
     if not folder.names("delivery=*"):
         raw.write.parquet((folder / "delivery=0").path)
-    return folder

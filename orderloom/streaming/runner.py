@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,14 @@ from orderloom.sources.schemas import DECLARED_COLUMNS, ddl
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Layout, Table, Warehouse
 
+# Rows are accepted however late they are, so a stream's state only grows and cannot stay in memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_landing(
     spark: SparkSession, folder: str, source_table: str, max_bytes_per_batch: str | None = None
@@ -74,13 +83,14 @@ def start(
         with staged(batch, warehouse.spark) as rows:
             apply(warehouse.for_run(f"{name}/{batch_id}"), rows)
 
-    return (
+    writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", (warehouse.location / f"checkpoints/{name}").path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(apply_batch)
-        .start()
     )
+    with _defaulting_to(updates.sparkSession, STATE_ON_DISK):
+        return writer.start()
 
 
 def start_upserting(
@@ -97,3 +107,16 @@ def start_upserting(
         replace_keys(tables.table(name, layout), rows.select(*keys), rows)
 
     return start(updates, warehouse, name, apply, every)
+
+
+@contextmanager
+def _defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset, for a query to copy as it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
