@@ -13,7 +13,7 @@ from orderloom.marts.facts import FACT_LAYOUT, enriched_orders, order_facts, wit
 from orderloom.marts.reports import CHANNEL_INPUTS, channel_performance
 from orderloom.operators.frames import stack
 from orderloom.operators.joins import attach
-from orderloom.operators.merge import replace_keys, rewrite, upsert
+from orderloom.operators.merge import replace_keys, rewrite
 from orderloom.parallel import together
 from orderloom.sources.payloads import ORDER_PAYLOAD, PRODUCT_PAYLOAD, rejects
 from orderloom.sources.scratch import staged

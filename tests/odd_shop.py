@@ -67,7 +67,10 @@ ITEM_LEAVES = {
 
 PRODUCT_LEAVES = {
     "name": ["Lamp", " Shirt ", None],
-    "category": ["electronics", " APPAREL ", "home goods", "baker's pantry", "toys/games", "", None],
+    "category": [
+        *["electronics", " APPAREL ", "home goods"],
+        *["baker's pantry", "toys/games", "", None],
+    ],
     "brand": ["lumo & kin", None],
     "is_available": [True, "Yes", "y", 1, "0", None],
     "tags": [["a", None, 3], [], "a, b", None],
@@ -90,7 +93,7 @@ ORDER_DATES = [
 ]
 
 WRONG_SHAPES = ["text", 5, [], {}, None, '{"id": "c1", "city": "x", "status": "success"}', "[{}]"]
-NOT_OBJECTS = [None, "", " \n", "null", "7", "[{}]", '{"event_id": "e1"', "{'a': 1}", "{} x", "oops"]
+NOT_OBJECTS = [None, "", " \n", "null", "7", "[{}]", '{"event_id": "e1"', "{'a': 1}", "{} x", "x"]
 
 
 def write_odd_shop(folder: Path, seed: int, events: int = 900) -> str:

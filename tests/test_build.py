@@ -49,20 +49,20 @@ def test_too_few_facts_stop_the_reports_but_not_the_dimension(spark, tmp_path, w
     assert not any(warehouse.table(name).exists() for name in REPORTS)
 
 
-@pytest.mark.parametrize("second_run_id", ["stopped", "another"])
-def test_a_stopped_build_is_finished_by_starting_it_again(spark, tmp_path, warehouse, second_run_id):
+@pytest.mark.parametrize("next_run_id", ["stopped", "another"])
+def test_a_stopped_build_is_finished_by_starting_it_again(spark, tmp_path, warehouse, next_run_id):
     folder = write_inputs(tmp_path, [event(), text_row("[]")], [product()])
     options = BuildOptions(AS_OF, run_id="stopped")
     with stop_before_writing("order_facts"), pytest.raises(Stopped):
         build(Inputs(spark, folder), warehouse, options)
     assert warehouse.table("order_lines").exists() and not warehouse.table("order_facts").exists()
 
-    result = build(Inputs(spark, folder), warehouse, replace(options, run_id=second_run_id))
+    result = build(Inputs(spark, folder), warehouse, replace(options, run_id=next_run_id))
     counts = {outcome.dataset: outcome.row_count for outcome in result.outcomes}
     with_two_rows = ("raw_payloads", "channel_mapping", "country_config")
     assert counts == dict.fromkeys(counts, 1) | dict.fromkeys(with_two_rows, 2)
     assert warehouse.table("raw_orders_rejects").read().count() == 1
-    assert values(warehouse.table("run_log").read(), "run_id") == sorted({"stopped", second_run_id})
+    assert values(warehouse.table("run_log").read(), "run_id") == sorted({"stopped", next_run_id})
 
 
 def test_the_command_line_builds_and_restates(spark, tmp_path):
@@ -71,7 +71,8 @@ def test_the_command_line_builds_and_restates(spark, tmp_path):
     switches = ["--environment", "dev", "--show-margin"]
     late = event("late", "2024-03-05", placed_at="2024-02-01")
     for name, orders in {"first": [event()], "second": [event(), late]}.items():
-        folders = ["--input", write_inputs(tmp_path / name, orders, [product()]), "--output", output]
+        folder = write_inputs(tmp_path / name, orders, [product()])
+        folders = ["--input", folder, "--output", output]
         assert cli.main(["build", *folders, *switches]) == 1
     assert values(facts.read(), "event_id") == ["e1"]
 

@@ -78,7 +78,8 @@ def test_order_value_quantiles(spark, folder):
         order_values = sorted(map(float, groups[channel, currency].values()))
         assert orders == len(order_values)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            first, last = bisect_left(order_values, estimate) + 1, bisect_right(order_values, estimate)
+            first = bisect_left(order_values, estimate) + 1
+            last = bisect_right(order_values, estimate)
             slack = 0.002 * orders + 1
             assert first <= last
             assert first - slack <= quantile * orders <= last + slack
@@ -87,7 +88,8 @@ def test_order_value_quantiles(spark, folder):
 def test_hot_keys(spark, folder):
     lines = records(folder, "order_lines")
     columns = ("customer_id", "product_id", "city")
-    counts = Counter((name, line[name]) for line in lines for name in columns if line[name] is not None)
+    cells = [(name, line[name]) for line in lines for name in columns]
+    counts = Counter((name, value) for name, value in cells if value is not None)
 
     found = rows(jobs.approx_hot_keys(spark, folder))
     assert {row[:2] for row in found} >= {key for key, n in counts.items() if n >= len(lines) / 100}

@@ -6,11 +6,13 @@ import pytest
 
 from orderloom.history import customers, prices
 from orderloom.marts.facts import FACT_LAYOUT
-from orderloom.operators.merge import upsert
+from orderloom.operators.merge import compact, upsert
 from orderloom.plans.incremental import advance_facts, advance_lines, restate_period
+from orderloom.plans.jobs import incremental_order_facts
 from orderloom.staging.orders import LINE_LAYOUT
-from tests.builders import at, event, frame, item, product, raw_orders, raw_products
+from tests.builders import at, event, frame, item, product, raw_orders, raw_products, write_inputs
 from tests.compare import rows, values
+from tests.faults import Stopped, stop_before_writing
 
 
 @pytest.fixture
@@ -80,13 +82,14 @@ def test_restating_replaces_the_range_and_nothing_else(spark, facts):
     rebuilt = candidates(spark, "new", a="01-20", c="02-02")
     for _ in range(2):
         restate_period(facts, rebuilt, date(2024, 1, 10), date(2024, 2, 1))
-    assert rows(facts.read(), "order_line_key", "note") == [("a", "new"), ("a", "old"), ("d", "old")]
+    assert rows(facts.read().drop("order_date")) == [("a", "new"), ("a", "old"), ("d", "old")]
 
 
 def test_the_table_follows_added_dropped_and_retyped_columns(spark, facts):
     def deliver(key, day, *columns):
         batch = candidates(spark, "x", **{key: day})
-        upsert(facts, batch.selectExpr("order_line_key", "order_date", *columns), ["order_line_key"])
+        reshaped = batch.selectExpr("order_line_key", "order_date", *columns)
+        upsert(facts, reshaped, ["order_line_key"])
         return rows(facts.read().drop("order_date"))
 
     deliver("a", "01-01", "note")
@@ -95,10 +98,33 @@ def test_the_table_follows_added_dropped_and_retyped_columns(spark, facts):
     assert deliver("c", "03-01", "'8' as n", "note")[:2] == [("a", None, None), ("b", "7", None)]
 
 
+def test_compacting_gathers_a_partitions_folders_and_keeps_its_rows(spark, facts):
+    for key in "ab":
+        facts.noting(last=key).write(candidates(spark, "x", **{key: "01-01"}))
+    before = rows(facts.read())
+    compact(facts)
+    assert len(facts.read().inputFiles()) == 1
+    assert (rows(facts.read()), facts.version().notes) == (before, {"last": "b"})
+
+
+def test_a_stopped_fact_load_does_not_repeat_earlier_runs_on_later_lines(spark, tmp_path):
+    days = ("2024-12-01", "2025-02-01", "2025-05-01")
+    orders = [event(day, day, placed_at=day) for day in days]
+    records = [product(loaded=day, qty_on_hand=stock) for stock, day in enumerate(days)]
+    folder, output = write_inputs(tmp_path, orders, records), str(tmp_path / "out")
+    with stop_before_writing("order_facts", after_writes=1), pytest.raises(Stopped):
+        incremental_order_facts(spark, folder, output)
+    stored = incremental_order_facts(spark, folder, output)
+    assert rows(stored, "qty_on_hand", "event_id") == list(enumerate(days))
+
+
 def test_every_newer_load_opens_a_customer_version(spark, warehouse):
     history = customers.history_table(warehouse)
     first = [event(loaded="2024-01-01"), event(loaded="2024-01-01", id="gone"), event(id=None)]
-    second = [event(loaded="2024-01-02", tier="unseen"), event(loaded="2024-01-03", is_test_event=True)]
+    second = [
+        event(loaded="2024-01-02", tier="unseen"),
+        event(loaded="2024-01-03", is_test_event=True),
+    ]
     for landed in (first, second, first + second):
         customers.snapshot(history, raw_orders(spark, *landed))
     assert rows(history.read(), "customer_id", "customer_tier", "valid_from", "valid_to") == [
@@ -123,9 +149,8 @@ def test_only_a_change_opens_a_price_version(spark, warehouse):
 def test_a_backfill_is_what_the_runs_would_have_left_and_can_be_continued(spark, warehouse):
     loads = ["2024-01-01", "2024-01-01 12:00", "2024-01-02", "2024-01-04", "2024-01-06"]
     orders = raw_orders(spark, *(event(loaded=load, tier=load) for load in loads))
-    records = raw_products(
-        spark, *(product(loaded=load, list_price=price) for load, price in zip(loads, [1, 2, 2, 3, 4]))
-    )
+    quotes = dict(zip(loads, [1, 2, 2, 3, 4]))
+    records = raw_products(spark, *(product("p1", load, list_price=quotes[load]) for load in loads))
     *logged, later = [at(f"2024-01-0{day}") for day in (2, 3, 5, 7)]
     run_log = frame(
         spark, "started_at timestamp_ntz, target_name string", [(run, "prod") for run in logged]

@@ -14,7 +14,7 @@ from orderloom.marts.facts import with_products
 from orderloom.models import buyers, categories, demand, jobs, payments, recommendations
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import materialize
-from orderloom.staging.orders import current_events, paid_lines
+from orderloom.staging.orders import current_events, is_paid, paid_lines
 from orderloom.staging.products import product_master
 from tests.builders import event, frame, item, product, write_inputs
 from tests.compare import assert_same_rows, rows, values
@@ -50,7 +50,7 @@ def test_payment_failures_are_predicted_without_seeing_their_outcomes(inputs):
     assert area_under_curve(table.failed, table.failure_probability) >= 0.68
     assert table.failure_probability.mean() == pytest.approx(table.failed.mean(), abs=0.05)
 
-    is_scored_success = (F.col("order_date") >= TRAINING_CUTOFF) & (events.payment_status == "success")
+    is_scored_success = is_paid() & (events.order_date >= TRAINING_CUTOFF)
     all_failed = events.withColumn(
         "payment_status", F.when(is_scored_success, "failed").otherwise(events.payment_status)
     )
@@ -64,7 +64,8 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(paid):
     assert area_under_curve(table.bought_again, table.repeat_probability) >= 0.75
     assert table.repeat_probability.mean() == pytest.approx(table.bought_again.mean(), abs=0.1)
 
-    past = buyers.repeat_probabilities(paid.where(paid.order_date < TRAINING_CUTOFF), TRAINING_CUTOFF)
+    earlier = paid.where(paid.order_date < TRAINING_CUTOFF)
+    past = buyers.repeat_probabilities(earlier, TRAINING_CUTOFF)
     assert_same_rows(rows(past.drop("bought_again")), rows(scored.drop("bought_again")))
 
 
@@ -114,7 +115,8 @@ def test_buyers_who_own_the_top_of_the_chart_get_what_is_left(spark):
     owned = {"all": catalogue, "most": catalogue[:17] + catalogue[18:38], "half": catalogue[:20]}
     lines = [(customer, None, p, date(2024, 1, 1)) for customer, own in owned.items() for p in own]
     lines.append(("newcomer", "o1", "novelty", TRAINING_CUTOFF))
-    paid = frame(spark, "customer_id string, order_id string, product_id string, order_date date", lines)
+    schema = "customer_id string, order_id string, product_id string, order_date date"
+    paid = frame(spark, schema, lines)
     assert rows(recommendations.recommend(paid, TRAINING_CUTOFF), "customer_id", "product_id") == [
         *(("half", product_id) for product_id in catalogue[20:30]),
         *(("most", product_id) for product_id in ("p17", "p38", "p39")),
@@ -127,8 +129,9 @@ def test_categories_are_predicted_without_seeing_the_holdout(products):
     assert (holdout.category == holdout.predicted_category).mean() >= 0.7
 
     is_holdout = F.col("product_id").isin(*holdout.product_id)
-    relabelled = products.withColumn("category", F.when(is_holdout, "Other").otherwise(products.category))
-    assert rows(categories.impute_categories(relabelled).drop("category")) == rows(predicted.drop("category"))
+    other_label = F.when(is_holdout, "Other").otherwise(products.category)
+    repeated = categories.impute_categories(products.withColumn("category", other_label))
+    assert rows(repeated.drop("category")) == rows(predicted.drop("category"))
 
 
 def test_the_forecast_beats_a_flat_one_from_the_past_alone(paid, products):
@@ -136,8 +139,8 @@ def test_the_forecast_beats_a_flat_one_from_the_past_alone(paid, products):
     forecast = demand.forecast(facts, FORECAST_START)
     table = forecast.toPandas()
     assert len(table) == 28 * table.category.nunique()
-    error, flat_error = (abs(table[name] - table.actual_units).sum() for name in ("forecast_units", "baseline_units"))
-    assert error <= 0.9 * flat_error
+    flat_error = abs(table.baseline_units - table.actual_units).sum()
+    assert abs(table.forecast_units - table.actual_units).sum() <= 0.9 * flat_error
 
     past = demand.forecast(facts.where(facts.order_date < FORECAST_START), FORECAST_START)
     assert_same_rows(rows(past.drop("actual_units")), rows(forecast.drop("actual_units")))
@@ -147,7 +150,8 @@ def test_the_forecast_counts_quiet_days_and_shrugs_off_an_absurd_order(spark):
     sundays = [FORECAST_START + timedelta(weeks=week) for week in range(-20, 1)]
     lines = [("Toys", day, "success", 70) for day in sundays]
     lines += [("Toys", sundays[10], "success", 10**12), ("New", FORECAST_START, "success", 1)]
-    facts = frame(spark, "category string, order_date date, payment_status string, quantity long", lines)
+    schema = "category string, order_date date, payment_status string, quantity long"
+    facts = frame(spark, schema, lines)
     sunday, monday, *others = rows(demand.forecast(facts, FORECAST_START))
     assert sunday == ("Toys", FORECAST_START, 70, 10.0, pytest.approx(70, rel=0.2))
     assert monday == ("Toys", FORECAST_START + timedelta(days=1), 0, 10.0, 0.0)
@@ -156,7 +160,7 @@ def test_the_forecast_counts_quiet_days_and_shrugs_off_an_absurd_order(spark):
 
 def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
     def order(event_id, qty, price, total=None):
-        return event(event_id, items=[item(qty=qty, unit_price=price)], total_amount=total or qty * price)
+        return event(event_id, items=[item("p1", qty, price)], total_amount=total or qty * price)
 
     orders = [order(f"e{number}", 1 + number % 3, 9 + number % 2) for number in range(200)]
     orders += [order("bargain", 1, 0.1), order("padded", 1, 9, total=500), order("broken", 1, -10)]
@@ -170,9 +174,11 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
 
 @pytest.mark.parametrize("job", MODEL_JOBS, ids=lambda job: job.__name__)
 def test_models_cope_with_odd_tiny_and_empty_inputs(spark, tmp_path, job):
-    twins = [event("e1"), event("e2", id="c2", items=[item("p2")]), event("e3", placed_at="2025-08-01")]
+    twins = [event("e1"), event("e2", id="c2", items=[item("p2")])]
+    orders = [*twins, event("e3", placed_at="2025-08-01")]
+    records = [product(), product("p2", category=None)]
     odd = job(spark, write_odd_shop(tmp_path / "odd", seed=4))
-    tiny = job(spark, write_inputs(tmp_path / "tiny", twins, [product(), product("p2", category=None)]))
+    tiny = job(spark, write_inputs(tmp_path / "tiny", orders, records))
     for result in (odd, tiny):
         predictions = values(result, result.columns[-1])
         assert predictions and all(value is not None and value == value for value in predictions)

@@ -79,10 +79,8 @@ def test_winner_lets_nulls_compete_and_breaks_ties_by_name(spark):
 
 def test_ranks_are_shared_by_ties_across_slices(spread_out):
     chance = random.Random(1)
-    scores = [
-        (chance.choice(["a", "a", "b", None]), chance.choice([0, 0, None, chance.randrange(-20, 99)]))
-        for _ in range(600)
-    ]
+    groups = chance.choices(["a", "a", "b", None], k=600)
+    scores = [(group, chance.choice([0, 0, None, chance.randrange(-20, 99)])) for group in groups]
 
     def rank(group, score):
         rivals = [other for other_group, other in scores if other_group == group]
@@ -132,7 +130,7 @@ def test_spans_merge_into_sessions_up_to_the_exact_gap(spread_out):
     found = merge_sessions(
         frame(
             spread_out,
-            "customer_id string, started_at timestamp_ntz, ended_at timestamp_ntz, event_count long",
+            "customer_id string, started_at timestamp_ntz, ended_at timestamp_ntz, event_count int",
             [("c", minutes(start), minutes(end), 1) for start, end in spans],
         ),
         timedelta(minutes=30),
@@ -161,7 +159,8 @@ def test_itemset_counts_are_exact_whichever_baskets_sit_out(spark, min_baskets,
     baskets = [sorted(chance.sample(range(16), size)) for size in sizes]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
-    levels = frequent_itemsets(frame(spark, "basket int, item int", members), min_baskets, 4, tile_size)
+    table = frame(spark, "basket int, item int", members)
+    levels = frequent_itemsets(table, min_baskets, max_size=4, tile_size=tile_size)
     for size, found in zip(range(1, 5), levels, strict=True):
         counts = Counter(items for basket in baskets for items in combinations(basket, size))
         expected = [(*items, count) for items, count in counts.items() if count >= min_baskets]

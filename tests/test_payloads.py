@@ -84,7 +84,8 @@ def test_damaged_text_is_rejected_exactly_when_a_json_parser_refuses_it(spark):
     chance = random.Random(2)
     whole = event()[0]
     texts = {None, "", " \t\r\n", "null", "7", '"x"', "[]", "{}", " {} ", "{}{}", "{},{}", "{} x"}
-    texts |= {"{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{}],"b":[1', "{}]}"}
+    texts |= {"{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}'}
+    texts |= {'{}],"b":[1', "{}]}"}
     texts |= {whole[:end] for end in range(len(whole))} | {whole[start:] for start in range(200)}
     for _ in range(3000):
         place = chance.randrange(len(whole))

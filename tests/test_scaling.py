@@ -78,21 +78,28 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(cramped, pla
         "if(id % 3 = 0, 0, id) as key", "sha(string(id)) as text"
     )
     sizes = lines.groupBy("key").count()
-    result = attach(lines, sizes, ["key"]).groupBy("key").agg(F.max("text"), F.max("count").alias("n"))
-    largest = result.where("n > 1")
+    sized = attach(lines, sizes, ["key"])
+    largest = sized.groupBy("key").agg(F.max("text"), F.max("count").alias("n")).where("n > 1")
     assert [(key, n) for key, _, n in rows(largest)] == [(0, 100_000)]
     assert "skew=true" in plan(largest)
 
 
 def test_a_large_month_is_written_by_several_tasks(cramped, tmp_path):
-    one_day = cramped.range(100_000, numPartitions=8).selectExpr("date'2024-01-01' day", "sha(string(id)) text")
+    one_day = cramped.range(100_000, numPartitions=8).selectExpr(
+        "date '2024-01-01' as day", "sha(string(id)) as text"
+    )
     stored = Warehouse(cramped, str(tmp_path)).publish("days", one_day, monthly("day", "month"))
     assert len(stored.inputFiles()) > 1
 
 
 @pytest.mark.parametrize(
     "job",
-    [quality.freshness_by_run, quality.late_arrivals, analytics.abandoned_carts, analytics.bought_together],
+    [
+        quality.freshness_by_run,
+        quality.late_arrivals,
+        analytics.abandoned_carts,
+        analytics.bought_together,
+    ],
 )
 def test_joins_over_time_and_baskets_have_keys_and_force_no_broadcast(cramped, inputs, plan, job):
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan(job(cramped, inputs.folder)))

@@ -92,7 +92,8 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, warehouse
     before = warehouse.publish("numbers", spark.range(2))
     after = warehouse.publish("numbers", before.select((F.col("id") + 5).alias("id")))
     assert (values(before, "id"), values(after, "id")) == ([0, 1], [5, 6])
-    assert warehouse.table("numbers").unused_folders() == [str(local(before.inputFiles()[0]).parent)]
+    replaced_folder = local(before.inputFiles()[0]).parent
+    assert warehouse.table("numbers").unused_folders() == [str(replaced_folder)]
 
 
 def test_a_run_writes_a_table_once(spark, warehouse):
@@ -111,7 +112,8 @@ def test_a_monthly_table_keeps_each_month_sorted_in_files_of_its_own(spark, ware
     layout = monthly("day", "month")
     stored = warehouse.publish("days", frame(spark, "day date", zip(days)), layout)
     assert stored.columns == ["day"]
-    assert [pq.ParquetFile(local(name)).read()["day"].to_pylist() for name in sorted(stored.inputFiles())] == [
+    files = [pq.ParquetFile(local(name)) for name in sorted(stored.inputFiles())]
+    assert [file.read()["day"].to_pylist() for file in files] == [
         [date(1500, 1, 1)],
         [date(2024, 1, 5)],
         [date(2024, 2, 1), date(2024, 2, 9)],

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.tables import Warehouse
 from orderloom.staging import jobs, landing, orders, products
-from tests.builders import at, event, item, product, raw_orders, raw_products, text_row, write_inputs
+from tests.builders import (
+    at,
+    event,
+    item,
+    product,
+    raw_orders,
+    raw_products,
+    text_row,
+    write_inputs,
+)
 from tests.compare import rows, values
 
 

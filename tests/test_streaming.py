@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.sources.inputs import Inputs
-from orderloom.streaming import activity, changes, jobs, marts
+from orderloom.streaming import activity, jobs, marts
 from orderloom.streaming.runner import read_landing
 from tests.builders import at, event, write_table
 from tests.compare import assert_same_rows, defined, rows
@@ -73,7 +73,8 @@ def test_arrival_order_and_stops_do_not_matter(shop, landing, warehouse, start,
     landing.land("raw_orders", second)
     run_with_a_stop(lambda: start(landing.streams["raw_orders"], warehouse), stop_after)
 
-    assert_same_rows(rows(warehouse.table(table).read()), defined(shop, f"stream_{table}").fetchall())
+    stored = warehouse.table(table).read()
+    assert_same_rows(rows(stored), defined(shop, f"stream_{table}").fetchall())
     if table == "order_lines":
         rejected = defined(shop, "rejected_payloads").filter("source_table = 'raw_orders'")
         assert warehouse.table("raw_orders_rejects").read().count() == len(rejected)
@@ -92,7 +93,8 @@ def test_facts_follow_orders_and_products_in_any_interleaving(spark, shop, landi
     start().awaitTermination()
     landing.land("raw_products", products[1])
     run_with_a_stop(start, stop_after="fact_source_products")
-    assert_same_rows(rows(warehouse.table("order_facts").read()), defined(shop, "order_facts").fetchall())
+    stored = warehouse.table("order_facts").read()
+    assert_same_rows(rows(stored), defined(shop, "order_facts").fetchall())
 
 
 @pytest.mark.parametrize(
