@@ -81,7 +81,7 @@ def stock_valuation(products: DataFrame) -> DataFrame:
     is_priced = is_true((F.col("cost_price") > 0) & (F.col("list_price") > 0))
 
     def value_at(price: str) -> Column:
-        return total(F.when(is_priced, F.col("qty_on_hand") * exact(price))).cast("double")
+        return total(F.when(is_priced, F.try_multiply("qty_on_hand", exact(price)))).cast("double")
 
     return (
         products.where(F.isnotnull("product_id") & (F.col("qty_on_hand") > 0))

@@ -1,4 +1,4 @@
-"""All jobs by name. Each takes a session and an input folder and returns a DataFrame."""
+"""All jobs and streams by name."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from orderloom.streaming import activity, changes, marts
+
 PACKAGES = (
     "staging",
     "marts",
@@ -20,9 +22,22 @@ PACKAGES = (
     "models",
 )
 
+# The tables that a stream can keep: how to start it, and the inputs that it takes.
+STREAMS = {
+    "order_lines": (marts.start_order_lines, "raw_orders"),
+    "order_facts": (marts.start_order_facts, "raw_orders", "raw_products", "channel_mapping"),
+    "channel_performance": (marts.start_channel_performance, "raw_orders"),
+    "customer_tier_history": (changes.start_customer_history, "raw_orders"),
+    "price_changes": (changes.start_price_changes, "raw_products"),
+    "hourly_events": (activity.start_hourly_events, "raw_orders"),
+    "sessions": (activity.start_sessions, "raw_orders"),
+    "checkout_outcomes": (activity.start_checkout_outcomes, "raw_orders"),
+    "load_monitor": (activity.start_load_monitor, "raw_orders"),
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each package's ``jobs`` module."""
+    """The public functions of the ``jobs`` modules, which take a session and an input folder."""
     modules = [import_module(f"orderloom.{package}.jobs") for package in PACKAGES]
     return {
         name: job

@@ -18,8 +18,10 @@ from orderloom.quality.freshness import freshness
 from orderloom.session import create_session
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.lookups import load_lookups
+from orderloom.sources.schemas import LOOKUP_COLUMNS
 from orderloom.sources.tables import Warehouse
 from orderloom.staging.orders import PRODUCTION
+from orderloom.streaming.runner import read_landing
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -59,6 +61,19 @@ def _freshness(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1 if check.status == "error" else 0
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    inputs = Inputs(spark, arguments.input)
+    start, *sources = catalog.STREAMS[arguments.table]
+    frames = [
+        getattr(inputs, name)
+        if name in LOOKUP_COLUMNS
+        else read_landing(spark, f"{arguments.input}/{name}.parquet", name)
+        for name in sources
+    ]
+    start(*frames, Warehouse(spark, arguments.output), arguments.every).awaitTermination()
+    return 0
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job = catalog.jobs()[arguments.job]
     if "output_dir" in inspect.signature(job).parameters:
@@ -100,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     command("lookups", _lookups, "load the two CSV lookups into tables")
     command("freshness", _freshness, "check the age of the newest raw order", writes=False)
 
+    options = command("stream", _stream, "keep a table current as files land in the raw logs")
+    options.add_argument("table", choices=catalog.STREAMS)
+    options.add_argument("--every", help="keep running, with a batch every '1 hour' or so")
+
     options = command("run", _run, "run one job and store its tables")
     options.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     return parser

@@ -18,6 +18,9 @@ WITH totals AS (
     GROUP BY customer_id
 )
 SELECT * EXCLUDE (placed),
-       ['Bronze', 'Silver', 'Gold', 'Platinum'][1 + len([step FOR step IN [2, 5, 10] IF placed >= step])]
-           AS customer_segment
+       CASE WHEN placed >= 10 THEN 'Platinum'
+            WHEN placed >= 5 THEN 'Gold'
+            WHEN placed >= 2 THEN 'Silver'
+            ELSE 'Bronze'
+       END AS customer_segment
 FROM totals

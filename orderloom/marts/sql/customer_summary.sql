@@ -13,6 +13,9 @@ SELECT * EXCLUDE (millionths, last_order_date, placed),
        sign(millionths) * ((abs(millionths) + 5000 * total_orders) // nullif(10000 * total_orders, 0)) / 100
            AS avg_order_value,
        (DATE '2025-07-01' - last_order_date)::INT AS days_since_last_order,
-       ['Bronze', 'Silver', 'Gold', 'Platinum'][1 + len([step FOR step IN [2, 5, 10] IF placed >= step])]
-           AS customer_segment
+       CASE WHEN placed >= 10 THEN 'Platinum'
+            WHEN placed >= 5 THEN 'Gold'
+            WHEN placed >= 2 THEN 'Silver'
+            ELSE 'Bronze'
+       END AS customer_segment
 FROM totals

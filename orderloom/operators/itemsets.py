@@ -44,19 +44,23 @@ def frequent_itemsets(
         marked = _mark_sitting_out(occurrences, items, min_baskets - 1, tile_size)
         meetings = _meetings(marked, items)
         items = [*items, f"item_{size}"]
-        frequent = (
-            meetings.groupBy(*items)
-            .agg((F.count("*") + F.max(F.size("also_in"))).alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
-        if size < max_size:
-            frequent = materialize(frequent)
-            occurrences = materialize(
-                attach(meetings, frequent, items, "left_semi")
-                .select(F.explode(F.concat("also_in", F.array("basket"))).alias("basket"), *items)
-                .distinct()
-            )
+        if size == max_size:
+            yield _frequent(meetings, items, min_baskets)
+            return
+        meetings = materialize(meetings)
+        frequent = materialize(_frequent(meetings, items, min_baskets))
         yield frequent
+        occurrences = materialize(
+            attach(meetings, frequent, items, "left_semi")
+            .select(F.explode(F.concat("also_in", F.array("basket"))).alias("basket"), *items)
+            .distinct()
+        )
+
+
+def _frequent(meetings: DataFrame, items: list[str], min_baskets: int) -> DataFrame:
+    baskets = F.count("*") + F.max(F.size("also_in"))
+    counted = meetings.groupBy(*items).agg(baskets.alias("baskets"))
+    return counted.where(F.col("baskets") >= min_baskets)
 
 
 def _mark_sitting_out(

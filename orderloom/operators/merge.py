@@ -17,6 +17,8 @@ from orderloom.operators.joins import attach
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import UNDATED, Table
 
+_LOADED_THROUGH = "loaded_through"
+
 
 def high_water_mark(table: Table) -> date | datetime | None:
     """The greatest value of the column by whose month the table is laid out, if it has any."""
@@ -29,17 +31,25 @@ def loaded_after(raw: DataFrame, mark: datetime | None) -> DataFrame:
     return raw if mark is None else raw.where(F.col("_loaded_at") > timestamp(mark))
 
 
+def unseen_loads(table: Table, raw: DataFrame) -> tuple[DataFrame, Table]:
+    """The raw rows that the table has not seen, and a handle whose write notes them as seen.
+
+    It serves tables that do not keep the load time in their rows.
+    """
+    seen = table.version().notes.get(_LOADED_THROUGH)
+    unseen = loaded_after(raw, datetime.fromisoformat(seen) if seen else None)
+    return unseen, _having_seen(table, unseen, otherwise=seen)
+
+
 def append_new_loads(
     table: Table, raw: DataFrame, transform: Callable[[DataFrame], DataFrame], afresh: bool = False
 ) -> None:
-    """Append ``transform`` of the raw rows loaded since the last append, or start ``afresh``."""
-    seen = None if afresh else table.version().notes.get("loaded_through")
-    unseen = loaded_after(raw, datetime.fromisoformat(seen) if seen else None)
-    newest = unseen.agg(F.max("_loaded_at")).first()[0]
-    if seen and not newest:
-        return
-    marking = table.noting(loaded_through=newest.isoformat() if newest else "")
-    marking.write(transform(unseen), replacing=() if seen else table.partitions())
+    """Append ``transform`` of the raw rows that the table has not seen, or start ``afresh``."""
+    if afresh or not table.version().notes.get(_LOADED_THROUGH):
+        _having_seen(table, raw).overwrite(transform(raw))
+    else:
+        unseen, table = unseen_loads(table, raw)
+        table.write(transform(unseen))
 
 
 def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -118,3 +128,8 @@ def sync_columns(rows: DataFrame, like: DataFrame) -> DataFrame:
         return rows
     sources = {name: F.col(name) if name in rows.columns else F.lit(None) for name in like.columns}
     return rows.select(*(sources[name].cast(kind).alias(name) for name, kind in like.dtypes))
+
+
+def _having_seen(table: Table, raw: DataFrame, otherwise: str | None = None) -> Table:
+    newest = raw.agg(F.max("_loaded_at")).first()[0]
+    return table.noting(**{_LOADED_THROUGH: newest.isoformat() if newest else otherwise})

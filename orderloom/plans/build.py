@@ -16,15 +16,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderloom.functions.dates import timestamp, utc_now
+from orderloom.functions.dates import utc_now
 from orderloom.history import customers as customer_history
 from orderloom.history import prices as price_history
 from orderloom.marts.customers import customer_dimension, customer_summary
@@ -34,6 +32,7 @@ from orderloom.operators.assertions import Rule
 from orderloom.operators.merge import append_new_loads
 from orderloom.parallel import together
 from orderloom.plans.incremental import advance_facts, advance_lines, restate_period
+from orderloom.plans.outcomes import BuildResult, Outcome, conclude, examine, log_start
 from orderloom.quality import rules
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import materialize
@@ -44,24 +43,21 @@ from orderloom.staging.products import product_master
 
 logger = logging.getLogger(__name__)
 
-_SUMMARY_COLUMNS = pa.schema(
-    {
-        "dataset": pa.string(),
-        "kind": pa.string(),
-        "status": pa.string(),
-        "row_count": pa.int64(),
-        "failed_rules": pa.int32(),
-    }
-)
-
 
 @dataclass(frozen=True)
 class BuildOptions:
     """How to build.
 
-    ``gated`` lets a dataset that fails a test stop all that depends on it. ``full_refresh``
-    rebuilds lines, facts and payloads from the whole raw log; histories only ever advance. New
-    prices are dated ``snapshot_at``, or the build's start without one.
+    Attributes:
+        as_of: The day that recency and the test for future orders go by.
+        environment: Outside production, customers' names are masked.
+        show_margin: Whether the facts have the margin after discount.
+        lookback_days: How many days before its latest order date the fact table is loaded again.
+        gated: Whether a dataset that fails a test stops all that depends on it.
+        full_refresh: Whether lines, facts and payloads start afresh. Histories only ever advance.
+        snapshot_at: The time from which new prices are valid, if not the start of the build.
+        run_id: The id of a stopped build to finish. A new one is made by default.
+        started_at: The time for the run log.
     """
 
     as_of: date
@@ -71,196 +67,143 @@ class BuildOptions:
     gated: bool = False
     full_refresh: bool = False
     snapshot_at: datetime | None = None
-    run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
+    run_id: str | None = None
     started_at: datetime = field(default_factory=utc_now)
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """What became of one dataset. A skipped one has no counts."""
-
-    dataset: str
-    kind: str = "table"
-    row_count: int | None = None
-    failed_rules: int | None = None
-
-    @property
-    def status(self) -> str:
-        if self.row_count is None:
-            return "skipped"
-        return "failed" if self.failed_rules else "passed"
-
-
-@dataclass(frozen=True)
-class BuildResult:
-    """The outcome of every dataset, also as the stored ``summary`` table."""
-
-    outcomes: Sequence[Outcome]
-    summary: DataFrame
-
-    @property
-    def succeeded(self) -> bool:
-        return all(outcome.status == "passed" for outcome in self.outcomes)
-
-
 def build(inputs: Inputs, warehouse: Warehouse, options: BuildOptions) -> BuildResult:
     """Bring every dataset in the warehouse up to date with the inputs, and test it."""
-    logger.info("starting build %s", options.run_id)
-    result = _Build(inputs, warehouse.for_run(options.run_id), options).run()
+    warehouse = warehouse.for_run(options.run_id or str(uuid.uuid4()))
+    steps = _Steps(inputs, warehouse, options)
+    logger.info("build %s starts", warehouse.run_id)
+    log_start(warehouse, options.started_at, options.environment)
+
+    star_schema, *from_raw, _ = together(
+        inputs.spark,
+        steps.star_schema,
+        steps.raw_payloads,
+        steps.customer_history,
+        steps.price_history,
+        steps.quarantine,
+    )
+    result = conclude(warehouse, [*star_schema, *from_raw])
     if not result.succeeded:
-        failed = [outcome.dataset for outcome in result.outcomes if outcome.status == "failed"]
-        logger.warning("build %s failed the tests of %s", options.run_id, ", ".join(failed))
+        logger.warning("build %s has failing tests", warehouse.run_id)
     return result
 
 
-def last_start(warehouse: Warehouse) -> datetime | None:
-    """When the latest build of this warehouse started, whether or not it finished."""
-    run_log = warehouse.table("run_log")
-    return run_log.read().agg(F.max("started_at")).first()[0] if run_log.exists() else None
-
-
 def restate(inputs: Inputs, warehouse: Warehouse, first_day: date, last_day: date) -> None:
     """Rebuild a date range of a built warehouse's facts. The next build updates the reports."""
     facts = warehouse.table("order_facts", FACT_LAYOUT)
-    lines, channels = (warehouse.table(name).read() for name in ("order_lines", "channel_mapping"))
-    enriched = enriched_orders(lines, product_master(inputs.raw_products))
-    rebuilt = order_facts(enriched, channels, facts.read().columns)
+    rebuilt = _facts_of(warehouse, product_master(inputs.raw_products), facts.read().columns)
     restate_period(facts, rebuilt, first_day, last_day)
 
 
-@dataclass
-class _Build:
-    inputs: Inputs
-    warehouse: Warehouse
-    options: BuildOptions
-
-    def __post_init__(self) -> None:
-        self.spark = self.inputs.spark
-        self.raw = self.inputs.raw_tables
-        self.lines = self.warehouse.table("order_lines", LINE_LAYOUT)
-        self.facts = self.warehouse.table("order_facts", FACT_LAYOUT)
-
-    def run(self) -> BuildResult:
-        self._log_start()
-        star_schema, from_raw = together(self.spark, self._star_schema, self._straight_from_raw)
-        outcomes = [*star_schema, *from_raw]
-        entries = [{**asdict(outcome), "status": outcome.status} for outcome in outcomes]
-        summary = self.spark.createDataFrame(pa.Table.from_pylist(entries, _SUMMARY_COLUMNS))
-        return BuildResult(outcomes, self.warehouse.publish("build_summary", summary.coalesce(1)))
-
-    def _log_start(self) -> None:
-        entry = self.spark.range(1, numPartitions=1).select(
-            F.lit(self.options.run_id).alias("run_id"),
-            timestamp(self.options.started_at).alias("started_at"),
-            F.lit(self.options.environment).alias("target_name"),
-        )
-        self.warehouse.table("run_log").write(entry)
+def _facts_of(warehouse: Warehouse, products: DataFrame, columns: Sequence[str]) -> DataFrame:
+    lines, channels = (warehouse.table(name).read() for name in ("order_lines", "channel_mapping"))
+    return order_facts(enriched_orders(lines, products), channels, columns)
 
-    def _straight_from_raw(self) -> list[Outcome]:
-        """The datasets that no test can hold back, and the quarantines."""
-        orders, products = self.raw["raw_orders"], self.raw["raw_products"]
-        snapshot_at = self.options.snapshot_at or self.options.started_at
-        *outcomes, _, _ = together(
-            self.spark,
-            lambda: self._step(self.warehouse.table("raw_payloads"), self._load_payloads),
-            lambda: self._step(
-                customer_history.history_table(self.warehouse),
-                lambda table: customer_history.snapshot(table, orders),
-            ),
-            lambda: self._step(
-                price_history.history_table(self.warehouse),
-                lambda table: price_history.snapshot(table, products, snapshot_at),
-            ),
-            lambda: quarantine(self.warehouse, "raw_orders", orders),
-            lambda: quarantine(self.warehouse, "raw_products", products),
-        )
-        return outcomes
 
-    def _star_schema(self) -> list[Outcome]:
-        channels, countries, products, _ = together(
+class _Steps:
+    """The branches of one build. The public ones do not depend on each other."""
+
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, options: BuildOptions):
+        self.spark = inputs.spark
+        self.inputs = inputs
+        self.raw_orders = inputs.raw_orders
+        self.raw_products = inputs.raw_products
+        self.warehouse = warehouse
+        self.options = options
+
+    def raw_payloads(self) -> Outcome:
+        def load(table: Table) -> None:
+            afresh = self.options.full_refresh
+            append_new_loads(table, self.raw_orders, without_load_metadata, afresh)
+
+        return self._update(self.warehouse.table("raw_payloads"), load)
+
+    def customer_history(self) -> Outcome:
+        load = partial(customer_history.snapshot, raw_orders=self.raw_orders)
+        return self._update(customer_history.history_table(self.warehouse), load)
+
+    def price_history(self) -> Outcome:
+        run_at = self.options.snapshot_at or self.options.started_at
+        load = partial(price_history.snapshot, raw_products=self.raw_products, run_at=run_at)
+        return self._update(price_history.history_table(self.warehouse), load)
+
+    def quarantine(self) -> None:
+        for name, raw in self.inputs.raw_tables.items():
+            quarantine(self.warehouse, name, raw)
+
+    def star_schema(self) -> list[Outcome]:
+        """Lookups and staging, and then whatever the gates let through."""
+        lines, products, *lookups = together(
             self.spark,
+            self._stage_lines,
+            self._stage_products,
             lambda: self._rebuild("channel_mapping", lambda: self.inputs.channel_mapping),
             lambda: self._rebuild("country_config", lambda: self.inputs.country_config),
-            self._stage_products,
-            lambda: self._load_once(self.lines, self._load_lines),
         )
         staging = together(
             self.spark,
-            lambda: _examine(
-                "order_lines", self.lines.read(), rules.line_rules(products, self.options.as_of)
-            ),
-            lambda: _examine("product_master", products, rules.product_rules(), kind="view"),
+            lambda: examine("order_lines", lines, rules.line_rules(products, self.options.as_of)),
+            lambda: examine("product_master", products, rules.product_rules(), kind="view"),
         )
-        if self._is_stopped_by(staging):
-            marts = [Outcome(name) for name in ("customer_dimension", "order_facts", *REPORTS)]
-        else:
-            dimension, from_facts = together(
-                self.spark, self._dimension, lambda: self._facts_and_reports(products)
-            )
-            marts = [dimension, *from_facts]
-        return [channels, countries, *staging, *marts]
-
-    def _stage_products(self) -> DataFrame:
-        """Publish the view, and evaluate it once for the tests and the facts."""
-        return materialize(publish_view("product_master", product_master(self.raw["raw_products"])))
-
-    def _load_payloads(self, table: Table) -> None:
-        append_new_loads(
-            table, self.raw["raw_orders"], without_load_metadata, afresh=self.options.full_refresh
+        if self._is_stopped_by(*staging):
+            skipped = map(Outcome, ("customer_dimension", "order_facts", *REPORTS))
+            return [*lookups, *staging, *skipped]
+        dimension, from_facts = together(
+            self.spark, lambda: self._dimension(lines), lambda: self._facts_and_reports(products)
         )
+        return [*lookups, *staging, dimension, *from_facts]
 
-    def _load_lines(self, table: Table) -> None:
-        raw_orders, environment = self.raw["raw_orders"], self.options.environment
+    def _stage_lines(self) -> DataFrame:
+        table = self.warehouse.table("order_lines", LINE_LAYOUT)
         if self.options.full_refresh:
-            table.overwrite(order_lines(raw_orders, environment=environment))
-        else:
-            advance_lines(table, raw_orders, environment)
+            table.overwrite(order_lines(self.raw_orders, environment=self.options.environment))
+        elif not table.is_written():
+            advance_lines(table, self.raw_orders, self.options.environment)
+        return table.read()
+
+    def _stage_products(self) -> DataFrame:
+        """Publish the view, and evaluate it once for the tests and the facts."""
+        return materialize(publish_view("product_master", product_master(self.raw_products)))
 
-    def _dimension(self) -> Outcome:
+    def _dimension(self, lines: DataFrame) -> Outcome:
         def rows() -> DataFrame:
-            summary = customer_summary(self.lines.read(), self.options.as_of)
+            summary = customer_summary(lines, self.options.as_of)
             return customer_dimension(summary, self.warehouse.table("country_config").read())
 
         return self._rebuild("customer_dimension", rows, rules.dimension_rules())
 
     def _facts_and_reports(self, products: DataFrame) -> list[Outcome]:
-        def load_facts(table: Table) -> None:
-            channels = self.warehouse.table("channel_mapping").read()
-            enriched = enriched_orders(self.lines.read(), products)
-            candidates = order_facts(enriched, channels, fact_columns(self.options.show_margin))
+        def load(table: Table) -> None:
+            candidates = _facts_of(self.warehouse, products, fact_columns(self.options.show_margin))
             if self.options.full_refresh:
                 table.overwrite(candidates)
             else:
                 advance_facts(table, candidates, self.options.lookback_days)
 
         def report(name: str) -> Outcome:
-            return self._rebuild(name, lambda: REPORTS[name](self.facts.read()))
+            return self._rebuild(name, lambda: REPORTS[name](facts.read()))
 
-        facts = self._step(self.facts, load_facts, rules.fact_rules())
-        if self._is_stopped_by([facts]):
-            return [facts, *map(Outcome, REPORTS)]
-        return [facts, *together(self.spark, *(partial(report, name) for name in REPORTS))]
+        facts = self.warehouse.table("order_facts", FACT_LAYOUT)
+        outcome = self._update(facts, load, rules.fact_rules())
+        if self._is_stopped_by(outcome):
+            return [outcome, *map(Outcome, REPORTS)]
+        return [outcome, *together(self.spark, *(partial(report, name) for name in REPORTS))]
 
-    def _is_stopped_by(self, upstream: Sequence[Outcome]) -> bool:
+    def _is_stopped_by(self, *upstream: Outcome) -> bool:
         return self.options.gated and any(outcome.status != "passed" for outcome in upstream)
 
     def _rebuild(
         self, name: str, rows: Callable[[], DataFrame], tests: Sequence[Rule] = ()
     ) -> Outcome:
-        return self._step(self.warehouse.table(name), lambda table: table.overwrite(rows()), tests)
-
-    def _step(
-        self, table: Table, load: Callable[[Table], None], tests: Sequence[Rule] = ()
-    ) -> Outcome:
-        self._load_once(table, load)
-        return _examine(table.name, table.read(), tests)
+        table = self.warehouse.table(name)
+        return self._update(table, lambda _: table.overwrite(rows()), tests)
 
     @staticmethod
-    def _load_once(table: Table, load: Callable[[Table], None]) -> None:
+    def _update(table: Table, load: Callable[[Table], None], tests: Sequence[Rule] = ()) -> Outcome:
         if not table.is_written():
             load(table)
-
-
-def _examine(dataset: str, rows: DataFrame, tests: Sequence[Rule], kind: str = "table") -> Outcome:
-    failures = rules.run_tests(dataset, rows, tests) if tests else {}
-    return Outcome(dataset, kind, rows.count(), sum(count > 0 for count in failures.values()))
+        return examine(table.name, table.read(), tests)

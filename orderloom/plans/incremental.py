@@ -14,20 +14,28 @@ from orderloom.marts.facts import (
     EARLIEST_MARK,
     FACT_COLUMNS,
     FACT_LAYOUT,
-    enriched_orders,
     order_facts,
+    with_products,
 )
 from orderloom.operators.merge import (
     high_water_mark,
     loaded_after,
     replace_keys,
     replace_where,
+    unseen_loads,
     upsert,
 )
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Table, Warehouse
-from orderloom.staging.orders import LINE_LAYOUT, PRODUCTION, is_placed, latest_versions, lines_of
+from orderloom.staging.orders import (
+    LINE_LAYOUT,
+    PRODUCTION,
+    is_placed,
+    latest_versions,
+    lines_of,
+    placed_lines,
+)
 from orderloom.staging.products import product_master
 
 
@@ -73,37 +81,35 @@ def restate_period(facts: Table, rebuilt: DataFrame, first_day: date, last_day:
 
 
 class FactLoader:
-    """The incremental fact load on its own, outside a build.
-
-    It keeps the lines of placed orders beside the facts, so that each raw order is parsed by one
-    run only and not by every later run again.
-    """
+    """The incremental fact load on its own, outside a build. Each raw order is parsed once."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        warehouse = Warehouse(spark, output_dir)
         self.spark = spark
         self.data_dir = data_dir
-        self.lines = warehouse.table("fact_source_lines", LINE_LAYOUT)
-        self.facts = warehouse.table("order_facts", FACT_LAYOUT)
+        self.warehouse = Warehouse(spark, output_dir)
+        self.facts = self.warehouse.table("order_facts", FACT_LAYOUT)
 
     def load(
         self, run: Run, lookback_days: int = 0, columns: Sequence[str | Column] = FACT_COLUMNS
     ) -> None:
-        """Do one run, which delivers ``columns``, unless the table has had it or a later one."""
+        """Do one run, which delivers ``columns``, unless the table has had it or a later one.
+
+        After a run the mark is at or past every line that the run saw, so without a lookback only
+        newly landed events can qualify. A lookback reaches earlier ones too, and has them staged.
+        """
         started_at = run.started_at.isoformat()
         if started_at <= self.facts.version().notes.get("last_run", ""):
             return
-        _merge_new_events(
-            self.lines,
-            Inputs(self.spark, self.data_dir, run.cutoff).raw_orders,
-            stage=lambda versions: lines_of(versions.where(is_placed())),
-            null_is_id=True,
-        )
-        facts = self.facts.noting(last_run=started_at)
-        advance_facts(facts, self.rebuilt(run, columns), lookback_days)
-
-    def rebuilt(self, run: Run, columns: Sequence[str | Column] = FACT_COLUMNS) -> DataFrame:
-        """The facts that a full rebuild would have given in the latest run, which is ``run``."""
         inputs = Inputs(self.spark, self.data_dir, run.cutoff)
-        enriched = enriched_orders(self.lines.read(), product_master(inputs.raw_products))
-        return order_facts(enriched, inputs.channel_mapping, columns)
+        landed, facts = unseen_loads(self.facts.noting(last_run=started_at), inputs.raw_orders)
+        lines = self._all_placed_lines(inputs) if lookback_days else placed_lines(landed)
+        enriched = with_products(lines, product_master(inputs.raw_products))
+        advance_facts(facts, order_facts(enriched, inputs.channel_mapping, columns), lookback_days)
+
+    def _all_placed_lines(self, inputs: Inputs) -> DataFrame:
+        def stage(versions: DataFrame) -> DataFrame:
+            return lines_of(versions.where(is_placed()))
+
+        lines = self.warehouse.table("fact_source_lines", LINE_LAYOUT)
+        _merge_new_events(lines, inputs.raw_orders, stage, null_is_id=True)
+        return lines.read()

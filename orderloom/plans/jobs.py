@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.defaults import AS_OF, QUARTERLY_RUNS, RESTATED_PERIOD, Run
-from orderloom.marts.facts import FACT_COLUMNS, fact_columns
+from orderloom.marts.facts import FACT_COLUMNS, fact_columns, facts_from_raw
 from orderloom.parallel import together
-from orderloom.plans.build import BuildOptions, build, last_start
+from orderloom.plans.build import BuildOptions, build
 from orderloom.plans.incremental import FactLoader, advance_lines, restate_period
+from orderloom.plans.outcomes import last_start
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import Warehouse
 from orderloom.staging.landing import quarantine
@@ -32,9 +33,13 @@ def full_build(
     environment: str = PRODUCTION,
     as_of: date = AS_OF,
     show_margin: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Build all thirteen datasets from the whole raw logs. Failing tests stop nothing."""
-    options = _rebuilding(as_of, environment=environment, show_margin=show_margin)
+    """Build all thirteen datasets from the whole raw logs. Failing tests stop nothing.
+
+    With the ``run_id`` of a stopped build, it skips the tables which that build had published.
+    """
+    options = _rebuilding(as_of, environment=environment, show_margin=show_margin, run_id=run_id)
     result = build(Inputs(spark, data_dir), Warehouse(spark, output_dir), options)
     return result.summary.select("dataset", "kind", "row_count", "failed_rules")
 
@@ -138,7 +143,7 @@ def restate_fact_period(
     loader = FactLoader(spark, data_dir, output_dir)
     for run in runs:
         loader.load(run)
-    restate_period(loader.facts, loader.rebuilt(runs[-1]), *period)
+    restate_period(loader.facts, facts_from_raw(Inputs(spark, data_dir)), *period)
     return loader.facts.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.defaults import AS_OF, FRESHNESS_CHECKS, QUARTERLY_RUNS, Run
 from orderloom.marts.customers import customer_dimension, customer_summary
-from orderloom.marts.facts import enriched_orders, order_facts
+from orderloom.marts.facts import enriched_orders, facts_from_raw, order_facts
 from orderloom.operators.assertions import count_failures, repeated_keys, violations
 from orderloom.operators.frames import stack
 from orderloom.parallel import together
@@ -109,7 +109,8 @@ def incremental_drift(
     loader = FactLoader(spark, data_dir, output_dir)
     for run in runs:
         loader.load(run)
-    return lines.fact_drift(loader.facts.read(), loader.rebuilt(runs[-1]))
+    rebuilt = facts_from_raw(Inputs(spark, data_dir), lines.DRIFT_COLUMNS)
+    return lines.fact_drift(loader.facts.read(), rebuilt)
 
 
 def raw_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from orderloom.staging.orders import is_paid, is_placed
 # How far a stated order total may be from the sum of its lines and still match.
 TOTAL_TOLERANCE = Decimal("0.01")
 
-# What a fact says about the order itself. Product attributes are expected to age.
+# A fact's key and what it says about the order itself. Product attributes are expected to age.
 DRIFT_COLUMNS = (
+    "order_line_key",
     "event_id",
     "order_date",
     "channel",
@@ -98,9 +99,8 @@ def total_reconciliation(placed_lines: DataFrame) -> DataFrame:
 
 def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Each key whose stored facts differ, as a bag of rows, from its rebuilt ones."""
-    columns = ("order_line_key", *DRIFT_COLUMNS)
-    sides = stack({"stored": stored.select(*columns), "rebuilt": rebuilt.select(*columns)}, "side")
-    variants = sides.groupBy(*columns).agg(
+    sides = stack({"stored": stored, "rebuilt": rebuilt}, "side")
+    variants = sides.groupBy(*DRIFT_COLUMNS).agg(
         *(F.count_if(F.col("side") == side).alias(side) for side in ("stored", "rebuilt"))
     )
     keys = variants.groupBy("order_line_key").agg(

@@ -62,7 +62,7 @@ class Version:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     run_id: str | None = None
-    notes: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, str | None] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -72,15 +72,15 @@ class Table:
     location: Location
     layout: Layout | None = None
     run_id: str | None = None
-    new_notes: dict[str, str] = field(default_factory=dict)
+    new_notes: dict[str, str | None] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
         return self.location.path.rpartition("/")[2]
 
-    def noting(self, **notes: str) -> Table:
+    def noting(self, **notes: str | None) -> Table:
         """A handle that publishes these notes with its rows. They hold until noted anew."""
-        return replace(self, new_notes=notes)
+        return replace(self, new_notes=self.new_notes | notes)
 
     def version(self) -> Version:
         """The current version, which is number 0 before the first write."""

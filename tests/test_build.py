@@ -10,7 +10,7 @@ from orderloom.marts.reports import REPORTS
 from orderloom.plans.build import BuildOptions, build
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import Warehouse
-from tests.builders import event, item, product, text_row, write_inputs
+from tests.builders import CHANNELS, event, item, product, text_row, write_inputs, write_table
 from tests.compare import rows, values
 from tests.faults import Stopped, stop_before_writing
 
@@ -40,6 +40,8 @@ def test_a_gate_keeps_the_earlier_version_of_what_depends_on_a_failure(spark, tm
     }
     assert warehouse.table("order_facts").read().count() == 1000
     assert warehouse.table("raw_payloads").read().count() == 1001
+    failing = warehouse.table("test_results").read().where("failures > 0")
+    assert rows(failing) == [("order_lines", "unit_price_not_negative", 1)]
 
 
 def test_too_few_facts_stop_the_reports_but_not_the_dimension(spark, tmp_path, warehouse):
@@ -90,3 +92,13 @@ def test_the_command_line_lists_runs_and_checks(spark, tmp_path, capsys):
     assert cli.main(["run", "order_lifecycle", "--input", folder, "--output", output]) == 0
     assert values(Warehouse(spark, output).table("order_lifecycle").read(), "state") == ["paid"]
     assert cli.main(["freshness", "--input", folder]) == 1
+
+
+def test_the_command_line_streams_what_has_landed(spark, tmp_path):
+    folder, output = tmp_path / "in", str(tmp_path / "out")
+    write_table(folder / "channel_mapping.parquet", "channel_mapping", CHANNELS)
+    write_table(folder / "raw_orders.parquet/1.parquet", "raw_orders", [event()])
+    write_table(folder / "raw_products.parquet/1.parquet", "raw_products", [product()])
+    assert cli.main(["stream", "order_facts", "--input", str(folder), "--output", output]) == 0
+    facts = Warehouse(spark, output).table("order_facts").read()
+    assert rows(facts, "product_name", "channel_label") == [("Lamp", "Website")]
