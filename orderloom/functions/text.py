@@ -15,8 +15,9 @@ EMAIL_PATTERN = r"[a-z0-9._%+-]+@[a-z0-9.-]+[.][a-z]{2,}"
 
 PHONE_DIGITS = 10
 
-# ASCII white space and punctuation, other than the space and the apostrophe.
-_WORD_BREAK = r"([\s\p{Punct}&&[^ ']])"
+# ASCII white space and punctuation, other than the space and the apostrophe. They are spelt out
+# because Java matches a plain list of characters twice as fast as named classes or ranges.
+_WORD_BREAK = r'([\t\n\x0B\f\r!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~])'
 
 
 def trimmed_lower(text: Column) -> Column:
@@ -35,8 +36,10 @@ def title_case(text: Column) -> Column:
     Spark's ``initcap`` starts words after spaces only, so every other word break is followed by a
     space for the length of that call.
     """
-    spaced = F.regexp_replace(F.lower(text), _WORD_BREAK, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
+    lower = F.lower(text)
+    spaced = F.regexp_replace(lower, _WORD_BREAK, "$1 ")
+    rejoined = F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
+    return F.when(text.rlike(_WORD_BREAK), rejoined).otherwise(F.initcap(lower))
 
 
 def trimmed_title(text: Column) -> Column:

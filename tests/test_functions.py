@@ -1,5 +1,6 @@
 """The column cleaners, on made-up values."""
 
+import string
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from hashlib import md5
@@ -70,6 +71,15 @@ def test_cleaner(spark, cleaner):
     assert dict(rows(texts.select("text", cleaner(F.col("text"))))) == expected
 
 
+def test_words_start_after_all_ascii_punctuation_but_the_apostrophe(spark):
+    breaks = set(string.whitespace + string.punctuation) - {"'"}
+    characters = [chr(code) for code in range(1, 128) if not chr(code).isupper()]
+    texts = frame(spark, "text string", [(f"a{char}b",) for char in characters])
+    assert rows(texts.select(text.title_case(F.col("text")))) == [
+        (f"A{char}B" if char in breaks else f"A{char}b",) for char in characters
+    ]
+
+
 def test_quotients_are_rounded_once_from_their_exact_value(spark):
     dividends = ["1.005", "-1.005", "3.014999", "1004999.999999", "0", "2", "123456789012345678.9"]
     cases = [(Decimal(dividend), divisor) for dividend in dividends for divisor in (1, 3, 10**6)]

@@ -3,8 +3,10 @@
 import json
 import random
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from orderloom.quality.drift import payload_paths
 from orderloom.sources.payloads import TEXT, members, narrow, rejects, with_payload
 from tests.builders import event, raw_orders, text_row
 from tests.compare import rows
@@ -99,6 +101,27 @@ def test_damaged_text_is_rejected_exactly_when_a_json_parser_refuses_it(spark):
     assert {text for (text,) in rows(unread, "data")} == set(expected)
 
 
+def test_very_long_values_are_read_whole(spark):
+    note = 'é"\\\n' * 300_000
+    raw = raw_orders(spark, text_row(json.dumps({"b": "of the wrong shape", "a": note})))
+    assert rows(with_payload(raw, SCHEMA), "payload.a") == [(note,)]
+
+
+def test_paths_are_found_at_any_depth_and_under_any_name(spark):
+    text = r'{"a": {"gone": 1}, "a": "2", "": {"": ""}, "x\"1\": " : [null, true, {}], "d": DEEP}'
+    text = text.replace("DEEP", "[" * 200 + "-1.5e3" + "]" * 200)
+    raw = raw_orders(spark, text_row(text)).withColumn("source_table", F.lit("raw_orders"))
+    assert set(rows(payload_paths(raw), "path", "json_type")) == {
+        ("a", "string"),
+        ("", "object"),
+        (".", "string"),
+        ('x"1": ', "array"),
+        *(('x"1": []', json_type) for json_type in ("null", "boolean", "object")),
+        *(("d" + "[]" * depth, "array") for depth in range(200)),
+        ("d" + "[]" * 200, "number"),
+    }
+
+
 def test_narrowing_keeps_only_the_paths_asked_for():
     assert narrow(SCHEMA, ["b.b.a", "c", "b.a"]) == members(
         b=members(b=members("a"), a=TEXT), c=ArrayType(TEXT)
