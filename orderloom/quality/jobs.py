@@ -19,7 +19,7 @@ from orderloom.quality import deliveries, drift, freshness, lines, rules
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Warehouse
-from orderloom.staging.orders import order_lines, placed_lines
+from orderloom.staging.orders import LINE_COLUMNS, order_lines, placed_lines
 from orderloom.staging.products import product_master
 
 # The key on which each dataset is tested, merged or joined.
@@ -163,15 +163,18 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tested_datasets(inputs: Inputs, as_of: date) -> dict[str, DataFrame]:
     """The four datasets that have tests, from one pass over each raw log."""
+    untested = ("_loaded_at", "occurred_at", "order_total", "payment_method")
+    columns = [name for name in LINE_COLUMNS if name not in untested]
     staged_lines, products = together(
         inputs.spark,
-        lambda: materialize(order_lines(inputs.raw_orders)),
+        lambda: materialize(order_lines(inputs.raw_orders, columns)),
         lambda: materialize(product_master(inputs.raw_products)),
     )
+    enriched = enriched_orders(staged_lines, products)
     summary = customer_summary(staged_lines, as_of)
     return {
         "order_lines": staged_lines,
         "product_master": products,
-        "order_facts": order_facts(enriched_orders(staged_lines, products), inputs.channel_mapping),
+        "order_facts": order_facts(enriched, inputs.channel_mapping, ["order_line_key"]),
         "customer_dimension": customer_dimension(summary, inputs.country_config),
     }

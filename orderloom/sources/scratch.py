@@ -27,7 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class ScratchFolder(Location):
+class _ScratchFolder(Location):
     """A folder with a name of its own below the checkpoint root: the only kind that is removed."""
 
     def __init__(self, spark: SparkSession, label: str):
@@ -42,21 +42,26 @@ class ScratchFolder(Location):
         file_system.deleteOnExit(path)
 
 
+def temporary_folder(spark: SparkSession, label: str) -> Location:
+    """A new folder below the checkpoint root, which is removed when the application ends."""
+    folder = _ScratchFolder(spark, label)
+    folder.make_folder()
+    folder.remove_at_exit()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, until the application ends.
 
     Use it where a plan would read an expensive result twice, and to cut the lineage of a loop.
     """
-    folder = ScratchFolder(rows.sparkSession, "step")
-    stored = _store(rows, folder)
-    folder.remove_at_exit()
-    return stored
+    return _store(rows, temporary_folder(rows.sparkSession, "step") / "rows")
 
 
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize` for the length of a ``with`` block, read back through ``spark``."""
-    folder = ScratchFolder(spark or rows.sparkSession, "batch")
+    folder = _ScratchFolder(spark or rows.sparkSession, "batch")
     try:
         yield _store(rows, folder)
     finally:

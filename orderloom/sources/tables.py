@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.sources.files import Location
-from orderloom.sources.scratch import ScratchFolder
+from orderloom.sources.scratch import temporary_folder
 
 UNDATED = "undated"
 
@@ -164,11 +164,11 @@ class Table:
 
 
 class Warehouse:
-    """A folder of named tables. Without a path it is a new folder below the checkpoint root."""
+    """A folder of named tables. Without a path they last only as long as the application."""
 
     def __init__(self, spark: SparkSession, path: str | None = None, run_id: str | None = None):
         self.spark = spark
-        self.location = Location(spark, path or ScratchFolder(spark, "warehouse").path)
+        self.location = Location(spark, path or temporary_folder(spark, "warehouse").path)
         self.run_id = run_id
 
     def for_run(self, run_id: str) -> Warehouse:

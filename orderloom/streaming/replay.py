@@ -14,6 +14,9 @@ from orderloom.sources.files import Location
 from orderloom.sources.tables import Warehouse
 from orderloom.streaming.runner import read_landing
 
+# Payloads are slow to parse, so several tasks should be able to share one landed file.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def thirds(raw: DataFrame) -> Column:
     """Three deliveries that each cover the same stretch of load time."""
@@ -60,6 +63,7 @@ def replay(
 
 def _split(raw: DataFrame, delivery: Column, folder: Location) -> None:
     """Write a subfolder per delivery. An empty log gets an empty one, so that tables are made."""
-    raw.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
+    writer = raw.withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path)
     if not folder.names("delivery=*"):
         raw.write.parquet((folder / "delivery=0").path)

@@ -29,7 +29,8 @@ def read_landing(
 ) -> DataFrame:
     """The Parquet files that land anywhere below a folder, as a stream of a raw log's rows."""
     schema = ddl(DECLARED_COLUMNS[source_table])
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default a file that is a week older than the newest one would be passed over.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(folder)

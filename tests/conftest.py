@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        # The tests are many short queries, which the JVM's quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -41,7 +41,10 @@ def test_a_gate_keeps_the_earlier_version_of_what_depends_on_a_failure(spark, tm
     assert warehouse.table("order_facts").read().count() == 1000
     assert warehouse.table("raw_payloads").read().count() == 1001
     failing = warehouse.table("test_results").read().where("failures > 0")
-    assert rows(failing) == [("order_lines", "unit_price_not_negative", 1)]
+    assert rows(failing) == [
+        ("order_lines", "net_amount_range", 1),
+        ("order_lines", "unit_price_not_negative", 1),
+    ]
 
 
 def test_too_few_facts_stop_the_reports_but_not_the_dimension(spark, tmp_path, warehouse):
