@@ -57,6 +57,11 @@ EVENT_FIELDS = {
     "item_count": Field("order.items", lambda items: F.coalesce(F.array_size(items), F.lit(0))),
 }
 
+# Outside production the name is made of the id. Email and phone stay: this is no anonymisation.
+MASKED_FIELDS = {
+    "customer_name": Field("customer.id", lambda value: F.concat(F.lit("Customer_"), F.trim(value)))
+}
+
 ITEMS_FIELD = {"items": Field("order.items")}
 
 ITEM_FIELDS = {
@@ -120,22 +125,21 @@ def latest_versions(raw_orders: DataFrame) -> DataFrame:
 def current_events(raw_orders: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """One cleaned row per real event, with or without items."""
     versions = latest_versions(raw_orders)
-    return read_real_events(versions, _unread_fields(versions, columns)).select(*columns)
+    return read_real_events(versions, _deep_fields(columns)).select(*columns)
 
 
 def lines_of(
     versions: DataFrame, columns: Sequence[str] = LINE_COLUMNS, environment: str = PRODUCTION
 ) -> DataFrame:
-    """One cleaned row per item of the given event versions, tests left out."""
-    events = read_real_events(versions, _unread_fields(versions, columns) | ITEMS_FIELD)
-    lines = (
+    """One cleaned row per item of some rows of :func:`latest_versions`, tests left out."""
+    events = read_real_events(versions, _deep_fields(columns, environment) | ITEMS_FIELD)
+    return (
         events.withColumn("item", F.explode("items"))
         .withColumns(cleaned(ITEM_FIELDS, "item"))
         .withColumn("gross_amount", F.col("quantity") * F.col("unit_price"))
         .withColumn("net_amount", after_discount(F.col("gross_amount"), F.col("discount_pct")))
         .select(*columns)
     )
-    return lines if environment == PRODUCTION else mask_names(lines)
 
 
 def order_lines(
@@ -156,11 +160,7 @@ def paid_lines(raw_orders: DataFrame, columns: Sequence[str] = LINE_COLUMNS) ->
     return placed_lines(raw_orders, with_status).where(is_paid()).select(*columns)
 
 
-def mask_names(lines: DataFrame) -> DataFrame:
-    """Replace each name by one made of the id. Email and phone stay: this is no anonymisation."""
-    return lines.withColumn("customer_name", F.concat(F.lit("Customer_"), "customer_id"))
-
-
-def _unread_fields(versions: DataFrame, columns: Sequence[str]) -> dict[str, Field]:
-    unread = EVENT_FIELDS.keys() - set(versions.columns)
-    return chosen(EVENT_FIELDS, [name for name in columns if name in unread])
+def _deep_fields(columns: Sequence[str], environment: str = PRODUCTION) -> dict[str, Field]:
+    """The event fields among the columns that the light pass has not read."""
+    fields = EVENT_FIELDS if environment == PRODUCTION else EVENT_FIELDS | MASKED_FIELDS
+    return chosen(fields, (name for name in columns if name in fields.keys() - HEADER_FIELDS))

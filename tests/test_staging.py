@@ -138,6 +138,7 @@ def test_the_product_master_is_published_as_a_view(spark, tmp_path):
     assert rows(spark.sql("select product_id from product_master")) == [("p1",)]
 
 
-def test_payloads_carry_along_columns_that_the_source_gains(spark):
-    widened = raw_orders(spark, event()).withColumn("region", F.lit("north"))
-    assert landing.without_load_metadata(widened).columns == ["data", "region"]
+def test_a_column_that_the_source_gains_reaches_the_payloads_but_not_the_lines(spark):
+    widened = raw_orders(spark, event()).withColumn("channel", F.lit("message queue"))
+    assert landing.without_load_metadata(widened).columns == ["data", "channel"]
+    assert values(orders.order_lines(widened), "channel") == ["web"]
