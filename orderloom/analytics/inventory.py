@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import exact, total
 from orderloom.functions.text import is_true
-from orderloom.operators.joins import attach
 from orderloom.operators.ranking import running_totals
 from orderloom.operators.timeline import with_next
 from orderloom.sources.scratch import materialize
@@ -64,7 +63,7 @@ def stock_cover(products: DataFrame, paid_lines: DataFrame, as_of: date) -> Data
     )
     units = F.zeroifnull("units_28d")
     cover = F.when(units > 0, F.col("qty_on_hand").cast("double") * SALES_WINDOW_DAYS / units)
-    return attach(stock, sales, ["product_id"]).withColumns(
+    return stock.join(sales, "product_id", "left").withColumns(
         {
             "units_28d": units,
             "days_of_cover": cover,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start
-from orderloom.functions.money import exact, net_revenue, total
+from orderloom.functions.money import exact, mean, net_revenue, precise, total
 from orderloom.functions.text import is_true
 from orderloom.operators.joins import attach
 from orderloom.staging.orders import is_paid
@@ -50,12 +50,13 @@ def regional_tax(paid_lines: DataFrame, countries: DataFrame) -> DataFrame:
     tax = F.col("net_amount").cast("double") * F.col("tax_rate_pct") / 100
     report = (
         attach(orders, countries, ["country_code"])
+        .withColumn("tax", tax)
         .groupingSets([country, country[:2], country[:1]], *country)
         .agg(
             F.lit(list(levels))[left_out].alias("level"),
             F.count_distinct("order_id").alias("orders"),
             net_revenue().alias("net_revenue"),
-            total(tax).alias("tax_amount"),
+            total(precise("tax")).cast("double").alias("tax_amount"),
             total(F.when(F.isnull("tax_rate_pct"), F.col("lines"))).alias("unrated_lines"),
         )
     )
@@ -101,6 +102,6 @@ def discount_margins(facts_with_margin: DataFrame) -> DataFrame:
             F.try_sum(F.zeroifnull("quantity")).alias("units"),
             total("gross_amount").alias("gross_revenue"),
             net_revenue().alias("net_revenue"),
-            F.avg("effective_margin_pct").alias("avg_effective_margin_pct"),
+            mean("effective_margin_pct").alias("avg_effective_margin_pct"),
         )
     )

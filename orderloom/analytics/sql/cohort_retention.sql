@@ -9,7 +9,7 @@ SELECT cohort_month,
        cohort_size,
        count(DISTINCT customer_id) AS active_customers,
        active_customers / cohort_size * 100 AS retention_pct,
-       ifnull(sum(net_amount), 0) AS net_revenue
+       ifnull(sum(net), 0)::DOUBLE AS net_revenue
 FROM lines
 JOIN sizes USING (cohort_month)
 GROUP BY cohort_month, month_offset, cohort_size

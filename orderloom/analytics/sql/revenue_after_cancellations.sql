@@ -10,8 +10,8 @@ SELECT date_trunc('month', order_date)::DATE AS order_month,
        currency_code,
        count(DISTINCT order_id) AS paid_orders,
        count(DISTINCT order_id) FILTER (is_cancelled) AS cancelled_orders,
-       ifnull(sum(net_amount), 0) AS paid_revenue,
-       ifnull(sum(net_amount) FILTER (is_cancelled), 0) AS cancelled_revenue,
-       ifnull(sum(net_amount) FILTER (NOT is_cancelled), 0) AS kept_revenue
+       ifnull(sum(net), 0)::DOUBLE AS paid_revenue,
+       ifnull(sum(net) FILTER (is_cancelled), 0)::DOUBLE AS cancelled_revenue,
+       ifnull(sum(net) FILTER (NOT is_cancelled), 0)::DOUBLE AS kept_revenue
 FROM lines
 GROUP BY ALL

@@ -8,7 +8,7 @@ SELECT warehouse_code,
        count(*) AS products,
        count(*) FILTER (NOT is_priced) AS unpriced_products,
        sum(qty_on_hand)::BIGINT AS units,
-       sum(if(is_priced, qty_on_hand * cost_price, 0)) AS cost_value,
-       sum(if(is_priced, qty_on_hand * list_price, 0)) AS list_value
+       sum(if(is_priced, qty_on_hand * cost_price::DECIMAL(18, 6), 0))::DOUBLE AS cost_value,
+       sum(if(is_priced, qty_on_hand * list_price::DECIMAL(18, 6), 0))::DOUBLE AS list_value
 FROM stocked
 GROUP BY ALL

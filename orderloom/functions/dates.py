@@ -44,7 +44,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """The hours from ``start`` to ``end``, with their fraction down to microseconds."""
-    return (end - start).cast("decimal(20,6)").cast("double") / 3600
+    microseconds = (end - start).cast("decimal(20,6)") * 1_000_000
+    return microseconds.cast("double") / 3.6e9
 
 
 def time_slot(moment: Column, width: timedelta) -> Column:

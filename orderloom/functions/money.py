@@ -10,7 +10,6 @@ from orderloom.functions.numbers import parse_double, parse_whole, rounded_quoti
 # The greatest discount, in percent, that the shop grants.
 MAX_DISCOUNT_PCT = 60
 
-_EXACT_AMOUNT = "decimal(38,6)"
 _EXACT_PRICE = "decimal(27,12)"
 
 
@@ -43,9 +42,19 @@ def margin_pct(list_price: Column, cost_price: Column) -> Column:
     )
 
 
-def exact(amount: str) -> Column:
-    """A column of doubles counted to 6 decimals, so that its sums are repeatable and can tie."""
-    return F.col(amount).try_cast(_EXACT_AMOUNT)
+def exact(amount: str, decimals: int = 6) -> Column:
+    """A column of doubles as decimals, so that its sums are repeatable and can tie."""
+    return F.col(amount).try_cast(f"decimal(38,{decimals})")
+
+
+def precise(rate: str) -> Column:
+    """Like :func:`exact`, with the many more decimals that rates and their products need."""
+    return exact(rate, decimals=12)
+
+
+def mean(rate: str) -> Column:
+    """Aggregate: the mean of the non-null values, to the same last digit in any row order."""
+    return F.try_divide(F.sum(precise(rate)).cast("double"), F.count(rate))
 
 
 def total(value: Column | str) -> Column:

@@ -3,7 +3,7 @@ SELECT if(past.customer_id IS NULL, '(no record)', past.customer_tier) AS tier_t
        count(*) AS line_count,
        count(DISTINCT order_id) AS orders,
        count(DISTINCT lines.customer_id) AS customers,
-       ifnull(sum(net_amount), 0) AS net_revenue
+       ifnull(sum(net), 0)::DOUBLE AS net_revenue
 FROM paid_lines AS lines
 LEFT JOIN customer_history_backfill AS past
     ON past.customer_id = lines.customer_id

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import exact, sum_if
+from orderloom.functions.money import exact, mean, precise, sum_if
 from orderloom.functions.numbers import rounded_quotient
 from orderloom.marts.facts import PRODUCT_ATTRIBUTES
 from orderloom.operators.aggregates import count_where, pivot_sums, winner
@@ -41,7 +41,7 @@ def monthly_revenue(facts: DataFrame) -> DataFrame:
         "given": sum_if(is_paid(), gross - net, otherwise=0),
         "paid_net": sum_if(is_paid(), net),
         "paid_lines": F.count_if(is_paid()),
-        "discount_sum": F.sum("discount_pct"),
+        "discount_sum": F.sum(precise("discount_pct")),
         "discounts": F.count("discount_pct"),
     }
     lines = facts.withColumns(
@@ -73,12 +73,13 @@ def monthly_revenue(facts: DataFrame) -> DataFrame:
     def competes(name: str) -> Column:
         return (F.col("grain") == name) & F.isnotnull("order_year")
 
+    mean_discount = F.try_divide(of_month("discount_sum").cast("double"), of_month("discounts"))
     return breakdown.groupBy(*month).agg(
         of_month("paid_orders").alias("total_orders"),
         of_month("gross").alias("total_gross_revenue"),
         of_month("net").cast("double").alias("total_net_revenue"),
         of_month("given").cast("double").alias("total_discount_given"),
-        F.try_divide(of_month("discount_sum"), of_month("discounts")).alias("avg_discount_pct"),
+        mean_discount.alias("avg_discount_pct"),
         winner("category", "paid_net", competes("category") & has_paid).alias("top_category"),
         winner("channel", "orders", competes("channel")).alias("top_channel"),
     )
@@ -128,7 +129,7 @@ def product_performance(facts: DataFrame) -> DataFrame:
     totals = facts.groupBy(*_PRODUCT).agg(
         F.try_sum(F.when(is_paid(), F.col("quantity")).otherwise(0)).alias("total_units_sold"),
         sum_if(is_paid(), exact("net_amount"), otherwise=0).alias("total_net_revenue"),
-        F.avg("discount_pct").alias("avg_discount_pct"),
+        mean("discount_pct").alias("avg_discount_pct"),
     )
     return rank_within(totals, ["category"], "total_net_revenue", "revenue_rank").withColumns(
         {

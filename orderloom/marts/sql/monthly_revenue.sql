@@ -5,7 +5,8 @@ months AS (
            sum(if(is_paid, gross_amount, 0)) AS total_gross_revenue,
            sum(if(is_paid, net, 0))::DOUBLE AS total_net_revenue,
            sum(if(is_paid, gross_amount - net, 0))::DOUBLE AS total_discount_given,
-           avg(discount_pct) AS avg_discount_pct
+           sum(discount_pct::VARCHAR::DECIMAL(38, 12))::VARCHAR::DOUBLE / count(discount_pct)
+               AS avg_discount_pct
     FROM lines
     GROUP BY month
 )

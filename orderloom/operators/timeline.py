@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import time_slot
-from orderloom.operators.joins import attach
+from orderloom.operators.frames import union_all
 
 _CARRY_SLOT = timedelta(hours=1)
 
@@ -23,7 +23,7 @@ def with_previous(
 ) -> DataFrame:
     """Add the last non-null ``value`` of the key's earlier rows.
 
-    A key must not have two rows with the same time ``at``. The rows are read twice.
+    Each row of a key must have a time ``at`` of its own. The rows are read twice.
     """
     return _carry(rows, keys, at, value, name, forwards=True)
 
@@ -55,22 +55,24 @@ def session_slots(spans: DataFrame, key: str, gap: timedelta, *aggregates: Colum
 def _carry(
     rows: DataFrame, keys: Sequence[str], at: str, value: Column, name: str, forwards: bool
 ) -> DataFrame:
-    direction, pick_last = (F.asc, F.max_by) if forwards else (F.desc, F.min_by)
+    direction, pick_last = (F.asc, F.max_by) if forwards else (F.desc_nulls_first, F.min_by)
 
-    def carried(column: Column | str, partition: Sequence[str], order: str) -> Column:
+    def carried(partition: Sequence[str], order: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(direction(order))
-        return F.last(column, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.last("_value", True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    slotted = rows.withColumn("_slot", time_slot(F.col(at), _CARRY_SLOT))
+    slotted = rows.withColumns({"_slot": time_slot(F.col(at), _CARRY_SLOT), "_value": value})
     slot_keys = [*keys, "_slot"]
+    # What earlier slots hand over enters a slot as a row without a time, which sorts first.
     handed_over = (
         slotted.groupBy(*slot_keys)
-        .agg(pick_last(value, F.when(value.isNotNull(), F.col(at))).alias("_leaving"))
-        .select(*slot_keys, carried("_leaving", keys, "_slot").alias("_entering"))
-        .dropna(subset=["_entering"])
+        .agg(pick_last("_value", F.when(F.isnotnull("_value"), F.col(at))).alias("_value"))
+        .withColumn("_value", carried(keys, "_slot"))
+        .where(F.isnotnull("_value"))
     )
     return (
-        attach(slotted, handed_over, slot_keys, match_nulls=True)
-        .withColumn(name, F.coalesce(carried(value, slot_keys, at), "_entering"))
-        .drop("_slot", "_entering")
+        union_all([slotted, handed_over])
+        .withColumn(name, carried(slot_keys, at))
+        .where(F.isnotnull(at))
+        .drop("_slot", "_value")
     )

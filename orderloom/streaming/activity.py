@@ -70,8 +70,9 @@ def start_sessions(
             (F.max("ended_at") + F.lit(gap)).alias("reach_to"),
         )
         in_reach = F.expr("ended_at >= reach_from and started_at <= reach_to")
-        stored = stored_or_empty(table, like=spans)
-        reached = attach(stored, reach, ["customer_id"], "left_semi", where=in_reach)
+        earliest = timestamp(spans.agg(F.min("started_at")).first()[0]) - F.lit(gap)
+        recent = stored_or_empty(table, like=spans).where(F.col("ended_at") >= earliest)
+        reached = attach(recent, reach, ["customer_id"], "left_semi", where=in_reach)
         with staged(reached) as reopened:
             merged = merge_sessions(spans.unionByName(reopened), gap)
             replace_keys(table, reopened.select("customer_id", "started_at"), merged)
