@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import catalog
 from orderloom.functions.dates import utc_now
@@ -62,15 +62,14 @@ def _freshness(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    inputs = Inputs(spark, arguments.input)
+    def source(name: str) -> DataFrame:
+        if name in LOOKUP_COLUMNS:
+            return Inputs(spark, arguments.input).lookup(name)
+        return read_landing(spark, f"{arguments.input}/{name}.parquet", name, arguments.batch_bytes)
+
     start, *sources = catalog.STREAMS[arguments.table]
-    frames = [
-        getattr(inputs, name)
-        if name in LOOKUP_COLUMNS
-        else read_landing(spark, f"{arguments.input}/{name}.parquet", name)
-        for name in sources
-    ]
-    start(*frames, Warehouse(spark, arguments.output), arguments.every).awaitTermination()
+    warehouse = Warehouse(spark, arguments.output)
+    start(*map(source, sources), warehouse, arguments.every).awaitTermination()
     return 0
 
 
@@ -118,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("stream", _stream, "keep a table current as files land in the raw logs")
     options.add_argument("table", choices=catalog.STREAMS)
     options.add_argument("--every", help="keep running, with a batch every '1 hour' or so")
+    options.add_argument("--batch-bytes", type=int, help="take a backlog in batches of this size")
 
     options = command("run", _run, "run one job and store its tables")
     options.add_argument("job", choices=catalog.jobs(), metavar="JOB")

@@ -84,7 +84,7 @@ def revenue_by_tier(paid_lines: DataFrame, history: DataFrame) -> DataFrame:
     tier = F.struct("customer_tier")
     versions = history.select("customer_id", tier.alias("tier_then"), "valid_from", "valid_to")
     present = history.where(F.isnull("valid_to")).select("customer_id", tier.alias("tier_now"))
-    lines = attach_period(paid_lines, versions, ["customer_id"], "occurred_at", scd.LOOKUP_SLOT)
+    lines = attach_period(paid_lines, versions, ["customer_id"], "occurred_at", scd.LOOKUP_SLOTS)
     tiers = [
         F.when(F.isnull(name), NO_RECORD).otherwise(F.col(name)["customer_tier"]).alias(name)
         for name in ("tier_then", "tier_now")

@@ -49,7 +49,7 @@ def backfill(raw_products: DataFrame, run_log: DataFrame) -> DataFrame:
 
 def price_at_order_time(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Each line with the list price on record when it occurred, and the gap to what was charged."""
-    return attach_period(lines, history, ["product_id"], "occurred_at", scd.LOOKUP_SLOT).select(
+    return attach_period(lines, history, ["product_id"], "occurred_at", scd.LOOKUP_SLOTS).select(
         *PRICED_LINE_COLUMNS,
         "valid_from",
         *TRACKED_FIELDS,

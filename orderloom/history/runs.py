@@ -5,8 +5,6 @@ The log has a few rows per day however large the data is, so it is put in order
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -33,5 +31,5 @@ def with_next_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     periods = runs.withColumns(
         {"valid_from": F.lag("run_at").over(in_run_order()), "valid_to": F.col("run_at")}
     )
-    paired = attach_period(rows, periods, [], "_loaded_at", timedelta(days=1), how="inner")
+    paired = attach_period(rows, periods, [], "_loaded_at", slots=1000, how="inner")
     return paired.drop("valid_from", "valid_to")

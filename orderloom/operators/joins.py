@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import time_slot
+from orderloom.functions.dates import time_slot, timestamp
 
 
 def attach(
@@ -44,30 +44,31 @@ def attach(
 
 
 def attach_period(
-    rows: DataFrame,
-    periods: DataFrame,
-    on: Sequence[str],
-    at: str,
-    slot_width: timedelta,
-    how: str = "left",
+    rows: DataFrame, periods: DataFrame, on: Sequence[str], at: str, slots: int, how: str = "left"
 ) -> DataFrame:
     """Join each row to the period of its key in which the time ``at`` lies.
 
     Periods run from ``valid_from`` up to, not including, ``valid_to``; null leaves that end open.
-    Each period is listed under every time slot that it touches, so a row is compared with the few
-    periods of its own slot and not with its key's whole past. ``periods`` is read twice.
+    The time that they span is cut into ``slots``, and each is listed under the slots it touches. A
+    row is then compared with the periods of its own slot and not with its key's whole past.
+    ``periods`` is read twice.
     """
-    starts, ends = (time_slot(F.col(name), slot_width) for name in ("valid_from", "valid_to"))
-    known_slots = periods.agg(F.min(F.least(starts, ends)), F.max(F.greatest(starts, ends))).first()
-    first, last = (F.lit(slot).cast("bigint") for slot in known_slots)
+    edges = ("valid_from", "valid_to")
+    first, last = periods.agg(F.min(F.least(*edges)), F.max(F.greatest(*edges))).first()
+    width = timedelta(seconds=1) + ((last - first) / slots if first else timedelta(0))
+
+    def slot(time: Column) -> Column:
+        return time_slot(F.greatest(timestamp(first), F.least(timestamp(last), time)), width)
 
-    touched_slots = F.sequence(F.coalesce(starts, first), F.coalesce(ends, last))
+    touched_slots = F.sequence(
+        slot(F.coalesce("valid_from", timestamp(first))),
+        slot(F.coalesce("valid_to", timestamp(last))),
+    )
     moment = F.col(at)
-    own_slot = F.greatest(first, F.least(last, time_slot(moment, slot_width)))
     has_started = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
     has_not_ended = F.col("valid_to").isNull() | (moment < F.col("valid_to"))
     return attach(
-        rows.withColumn("_slot", own_slot),
+        rows.withColumn("_slot", slot(moment)),
         periods.withColumn("_slot", F.explode(touched_slots)),
         [*on, "_slot"],
         how,

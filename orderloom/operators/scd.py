@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ _OPEN = "open"
 # Closed versions never change again, so a run rewrites the open ones only.
 HISTORY_LAYOUT = Layout("valid_to", "state", lambda end: F.nvl2(end, F.lit("closed"), F.lit(_OPEN)))
 
-# For looking versions up by time: with nightly runs a key has some sixty in a slot at most.
-LOOKUP_SLOT = timedelta(days=60)
+# For looking versions up by time. More slots mean fewer comparisons, but more copies of a version.
+LOOKUP_SLOTS = 10
 
 
 def open_versions(states: DataFrame, key: str) -> DataFrame:

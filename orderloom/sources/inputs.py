@@ -55,11 +55,11 @@ class Inputs:
 
     @cached_property
     def channel_mapping(self) -> DataFrame:
-        return self._lookup("channel_mapping")
+        return self.lookup("channel_mapping")
 
     @cached_property
     def country_config(self) -> DataFrame:
-        return self._lookup("country_config")
+        return self.lookup("country_config")
 
     @cached_property
     def run_log(self) -> DataFrame:
@@ -69,17 +69,17 @@ class Inputs:
     def raw_tables(self) -> dict[str, DataFrame]:
         return {"raw_orders": self.raw_orders, "raw_products": self.raw_products}
 
+    def lookup(self, name: str) -> DataFrame:
+        csv = Location(self.spark, self.folder) / f"{name}.csv"
+        if csv.exists():
+            return read_lookup_csv(self.spark, csv.path, DECLARED_COLUMNS[name])
+        return self._parquet(name)
+
     def _raw(self, name: str) -> DataFrame:
         rows = self._parquet(name)
         if self.cutoff is None:
             return rows
         return rows.where(F.col("_loaded_at") < timestamp(self.cutoff))
 
-    def _lookup(self, name: str) -> DataFrame:
-        csv = Location(self.spark, self.folder) / f"{name}.csv"
-        if csv.exists():
-            return read_lookup_csv(self.spark, csv.path, DECLARED_COLUMNS[name])
-        return self._parquet(name)
-
     def _parquet(self, name: str) -> DataFrame:
         return read_declared(self.spark, f"{self.folder}/{name}.parquet", DECLARED_COLUMNS[name])

@@ -118,38 +118,41 @@ class Table:
         return {row[0] for row in rows.select(self.layout.partition()).distinct().collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make the rows the whole table."""
-        self.write(rows, self.partitions())
+        """Make the rows the whole table. Earlier notes go with the earlier rows."""
+        self._publish(rows, beside=Version(self.version().number))
 
     def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add the rows and, in the same step, drop what the partitions in ``replacing`` held."""
+        current = self.version()
+        kept = {name: held for name, held in current.folders.items() if name not in replacing}
+        self._publish(rows, beside=replace(current, folders=kept))
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the current version does not use, for a retention policy to expire."""
+        used = {folder for folders in self.version().folders.values() for folder in folders}
+        found = []
+        for write_id in (self.location / "data").names("*"):
+            write = f"data/{write_id}"
+            found += [f"{write}/{name}" for name in (self.location / write).names("*=*")] or [write]
+        return [(self.location / folder).path for folder in found if folder not in used]
+
+    def _publish(self, rows: DataFrame, beside: Version) -> None:
         if self.is_written():
             return
-        current = self.version()
-        folders = {name: held for name, held in current.folders.items() if name not in replacing}
-        write_id = uuid.uuid4().hex
+        write_id, folders = uuid.uuid4().hex, dict(beside.folders)
         for partition, folder in self._write_files(rows, f"data/{write_id}").items():
             folders[partition] = [*folders.get(partition, ()), folder]
         following = Version(
-            number=current.number + 1,
+            number=beside.number + 1,
             schema=rows.schema.jsonValue(),
             folders=folders,
-            run_id=self.run_id or current.run_id,
-            notes=current.notes | self.new_notes,
+            run_id=self.run_id or beside.run_id,
+            notes=beside.notes | self.new_notes,
         )
         draft = self.location / f"versions/{write_id}.draft"
         draft.write_text(json.dumps(asdict(following)))
         draft.rename(self.location / f"versions/{following.number:010d}.json")
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention policy to expire."""
-        used = {folder for folders in self.version().folders.values() for folder in folders}
-        found = []
-        for write_id in (self.location / "data").names("*"):
-            write = f"data/{write_id}"
-            found += [f"{write}/{name}" for name in (self.location / write).names("*=*")] or [write]
-        return [(self.location / folder).path for folder in found if folder not in used]
-
     def _write_files(self, rows: DataFrame, folder: str) -> dict[str, str]:
         target = self.location / folder
         if self.layout is None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.analytics.journeys import SESSION_GAP
-from orderloom.functions.dates import hour_start, time_slot
+from orderloom.functions.dates import hour_start, time_slot, timestamp
 from orderloom.operators.joins import attach
 from orderloom.operators.merge import replace_keys
 from orderloom.operators.timeline import session_slots

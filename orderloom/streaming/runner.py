@@ -25,14 +25,17 @@ STATE_ON_DISK = {
 
 
 def read_landing(
-    spark: SparkSession, folder: str, source_table: str, max_bytes_per_batch: str | None = None
+    spark: SparkSession, folder: str, source_table: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land anywhere below a folder, as a stream of a raw log's rows."""
+    """The Parquet files that land anywhere below a folder, as a stream of a raw log's rows.
+
+    ``batch_bytes`` spreads a backlog over several micro-batches of about that much input.
+    """
     schema = ddl(DECLARED_COLUMNS[source_table])
     # By default a file that is a week older than the newest one would be passed over.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if max_bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder)
 
 

@@ -2,41 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from itertools import count
 from unittest import mock
 
-from orderloom.sources.tables import Table
+from orderloom.sources.files import Location
 
 
 class Stopped(Exception):
     """The made-up crash."""
 
 
-@contextmanager
-def stop_before_writing(table_name: str, after_writes: int = 0) -> Iterator[None]:
-    """Let that many writes of the table through, and fail the next before it starts."""
-    write, attempts = Table.write, count()
+def stop_before_publishing(table: str, after_versions: int = 0) -> AbstractContextManager:
+    """Let that many versions of the table through, and fail the next once its files are written."""
+    rename, attempts = Location.rename, count()
 
-    def write_or_stop(table: Table, *arguments, **options) -> None:
-        if table.name == table_name and next(attempts) >= after_writes:
-            raise Stopped(table_name)
-        write(table, *arguments, **options)
+    def rename_or_stop(draft: Location, target: Location) -> None:
+        if _is_version_of(table, target) and next(attempts) >= after_versions:
+            raise Stopped(table)
+        rename(draft, target)
 
-    with mock.patch.object(Table, "write", write_or_stop):
-        yield
+    return mock.patch.object(Location, "rename", rename_or_stop)
 
 
-@contextmanager
-def stop_after_writing(table_name: str) -> Iterator[None]:
-    """Fail right after the table has been published."""
-    write = Table.write
+def stop_after_publishing(table: str) -> AbstractContextManager:
+    """Fail right after a version of the table has been published."""
+    rename = Location.rename
 
-    def write_and_stop(table: Table, *arguments, **options) -> None:
-        write(table, *arguments, **options)
-        if table.name == table_name:
-            raise Stopped(table_name)
+    def rename_and_stop(draft: Location, target: Location) -> None:
+        rename(draft, target)
+        if _is_version_of(table, target):
+            raise Stopped(table)
 
-    with mock.patch.object(Table, "write", write_and_stop):
-        yield
+    return mock.patch.object(Location, "rename", rename_and_stop)
+
+
+def _is_version_of(table: str, file: Location) -> bool:
+    return f"/{table}/versions/" in file.path

@@ -12,7 +12,7 @@ from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import Warehouse
 from tests.builders import CHANNELS, event, item, product, text_row, write_inputs, write_table
 from tests.compare import rows, values
-from tests.faults import Stopped, stop_before_writing
+from tests.faults import Stopped, stop_before_publishing
 
 AS_OF = date(2024, 6, 1)
 
@@ -58,7 +58,7 @@ def test_too_few_facts_stop_the_reports_but_not_the_dimension(spark, tmp_path, w
 def test_a_stopped_build_is_finished_by_starting_it_again(spark, tmp_path, warehouse, next_run_id):
     folder = write_inputs(tmp_path, [event(), text_row("[]")], [product()])
     options = BuildOptions(AS_OF, run_id="stopped")
-    with stop_before_writing("order_facts"), pytest.raises(Stopped):
+    with stop_before_publishing("order_facts"), pytest.raises(Stopped):
         build(Inputs(spark, folder), warehouse, options)
     assert warehouse.table("order_lines").exists() and not warehouse.table("order_facts").exists()
 
@@ -100,8 +100,11 @@ def test_the_command_line_lists_runs_and_checks(spark, tmp_path, capsys):
 def test_the_command_line_streams_what_has_landed(spark, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     write_table(folder / "channel_mapping.parquet", "channel_mapping", CHANNELS)
-    write_table(folder / "raw_orders.parquet/1.parquet", "raw_orders", [event()])
+    for copy in (1, 2):
+        write_table(folder / f"raw_orders.parquet/{copy}.parquet", "raw_orders", [event()])
     write_table(folder / "raw_products.parquet/1.parquet", "raw_products", [product()])
-    assert cli.main(["stream", "order_facts", "--input", str(folder), "--output", output]) == 0
-    facts = Warehouse(spark, output).table("order_facts").read()
-    assert rows(facts, "product_name", "channel_label") == [("Lamp", "Website")]
+    options = ["--input", str(folder), "--output", output, "--batch-bytes", "1"]
+    assert cli.main(["stream", "order_facts", *options]) == 0
+    facts = Warehouse(spark, output).table("order_facts")
+    assert rows(facts.read(), "product_name", "channel_label") == [("Lamp", "Website")]
+    assert facts.version().number == 2

@@ -12,7 +12,7 @@ from orderloom.plans.jobs import incremental_order_facts
 from orderloom.staging.orders import LINE_LAYOUT
 from tests.builders import at, event, frame, item, product, raw_orders, raw_products, write_inputs
 from tests.compare import rows, values
-from tests.faults import Stopped, stop_before_writing
+from tests.faults import Stopped, stop_before_publishing
 
 
 @pytest.fixture
@@ -112,7 +112,7 @@ def test_a_stopped_fact_load_does_not_repeat_earlier_runs_on_later_lines(spark,
     orders = [event(day, day, placed_at=day) for day in days]
     records = [product(loaded=day, qty_on_hand=stock) for stock, day in enumerate(days)]
     folder, output = write_inputs(tmp_path, orders, records), str(tmp_path / "out")
-    with stop_before_writing("order_facts", after_writes=1), pytest.raises(Stopped):
+    with stop_before_publishing("order_facts", after_versions=1), pytest.raises(Stopped):
         incremental_order_facts(spark, folder, output)
     stored = incremental_order_facts(spark, folder, output)
     assert rows(stored, "qty_on_hand", "event_id") == list(enumerate(days))

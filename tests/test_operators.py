@@ -33,7 +33,8 @@ def test_a_null_key_matches_only_on_request(spark):
     assert rows(attach(lines, lookup, ["id"], "left_anti", match_nulls=True)) == [("",)]
 
 
-def test_each_row_finds_the_period_that_holds_it(spread_out):
+@pytest.mark.parametrize("slots", [1, 7, 1000])
+def test_each_row_finds_the_period_that_holds_it(spread_out, slots):
     edges = {"open ends": [None, 0, 5, 60, 61, 400, None], "closed": [30, 120, 180]}
     periods = [(key, *pair) for key, times in edges.items() for pair in pairwise(times)]
     probes = [(key, t) for key in (*edges, None) for t in (None, -9999, 9999, *range(-5, 500, 5))]
@@ -54,7 +55,7 @@ def test_each_row_finds_the_period_that_holds_it(spread_out):
         ),
         ["key"],
         "at",
-        timedelta(hours=1),
+        slots,
     )
     expected = [(key, minutes(time), period_of(key, time)) for key, time in probes]
     assert rows(found, "key", "at", "number") == ordered(expected)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -73,6 +74,13 @@ def test_intermediate_results_go_below_the_checkpoint_folder(spark):
     assert files and all(local(name).is_relative_to(root) for name in files)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_staged_batch_is_removed_after_use(spark):
     with staged(spark.range(3)) as batch:
         files = [local(name) for name in batch.inputFiles()]
@@ -102,6 +110,15 @@ def test_a_run_writes_a_table_once(spark, warehouse):
     assert warehouse.table("log").read().count() == 2
 
 
+def test_notes_outlast_a_change_but_not_a_replacement(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.noting(mark="7").overwrite(spark.range(1))
+    table.write(spark.range(1))
+    assert table.version().notes == {"mark": "7"}
+    table.overwrite(spark.range(1))
+    assert table.version().notes == {}
+
+
 def test_an_unwritten_table_cannot_be_read(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.table("nothing").read()

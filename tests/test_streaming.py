@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom.sources.inputs import Inputs
 from orderloom.streaming import activity, jobs, marts
-from orderloom.streaming.runner import read_landing
+from orderloom.streaming.runner import STATE_ON_DISK, read_landing
 from tests.builders import at, event, write_table
 from tests.compare import assert_same_rows, defined, rows
-from tests.faults import stop_after_writing
+from tests.faults import stop_after_publishing
 from tests.odd_shop import write_odd_shop
 
 
@@ -50,7 +50,7 @@ def shuffled_halves(shop, table):
 
 def run_with_a_stop(start, stop_after):
     """Run the stream into a crash just after it has published a table, then run it again."""
-    with stop_after_writing(stop_after), pytest.raises(StreamingQueryException):
+    with stop_after_publishing(stop_after), pytest.raises(StreamingQueryException):
         start().awaitTermination()
     start().awaitTermination()
 
@@ -106,7 +106,7 @@ def test_facts_follow_orders_and_products_in_any_interleaving(spark, shop, landi
     ],
 )
 def test_a_stopped_replay_goes_on_where_it_was(spark, shop, tmp_path, job, stop_after):
-    with stop_after_writing(stop_after), pytest.raises(StreamingQueryException):
+    with stop_after_publishing(stop_after), pytest.raises(StreamingQueryException):
         job(spark, shop, str(tmp_path))
     assert_same_rows(rows(job(spark, shop, str(tmp_path))), defined(shop, job.__name__).fetchall())
 
@@ -137,3 +137,11 @@ def test_a_late_event_bridges_two_sessions(landing, warehouse):
     assert rows(warehouse.table("sessions").read()) == [
         ("c1", at("2024-03-31 23:30"), at("2024-04-01 00:30"), 3)
     ]
+
+
+def test_state_goes_to_disk_and_the_session_stays_as_it_was(spark, landing, warehouse):
+    landing.land("raw_orders", [event()])
+    query = activity.start_load_monitor(landing.streams["raw_orders"], warehouse)
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
