@@ -7,17 +7,19 @@ a version, even if tier and city stay the same.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_start, timestamp
+from orderloom.functions.dates import month_start
 from orderloom.functions.money import net_revenue
 from orderloom.functions.text import trimmed_title
 from orderloom.history.runs import production_runs, with_next_run
 from orderloom.operators import scd
 from orderloom.operators.joins import attach, attach_period
 from orderloom.operators.latest import latest_per_key
+from orderloom.operators.merge import loaded_after
 from orderloom.sources.payloads import ORDER_PAYLOAD
 from orderloom.sources.tables import Table, Warehouse
 from orderloom.staging.fields import Field, extract
@@ -42,11 +44,11 @@ def record(history: Table, raw_orders: DataFrame) -> None:
 
 def snapshot(history: Table, raw_orders: DataFrame) -> None:
     """One run over the whole raw log. Loads older than the newest version are not read again."""
+    mark = None
     if history.exists():
-        newest = scd.current_versions(history).agg(F.max("updated_at")).first()[0]
-        if newest is not None:
-            raw_orders = raw_orders.where(F.col("_loaded_at") >= timestamp(newest))
-    record(history, raw_orders)
+        just_before_newest = F.max("updated_at") - F.lit(timedelta(microseconds=1))
+        mark = scd.current_versions(history).agg(just_before_newest).first()[0]
+    record(history, loaded_after(raw_orders, mark))
 
 
 def backfill(raw_orders: DataFrame, run_log: DataFrame) -> DataFrame:

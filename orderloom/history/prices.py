@@ -15,6 +15,7 @@ from orderloom.functions.text import parse_flag
 from orderloom.history.runs import production_runs, with_next_run
 from orderloom.operators import scd
 from orderloom.operators.joins import attach_period
+from orderloom.operators.marks import begin_run, has_had_run
 from orderloom.sources.tables import Table, Warehouse
 from orderloom.staging.fields import Field
 from orderloom.staging.products import DETAIL_FIELDS, latest_records
@@ -35,8 +36,11 @@ def history_table(warehouse: Warehouse) -> Table:
 
 
 def snapshot(history: Table, raw_products: DataFrame, run_at: datetime) -> None:
-    """One run: compare each product's newest record with its open version."""
-    records = latest_records(raw_products, TRACKED_FIELDS).withColumn("run_at", timestamp(run_at))
+    """One run, unless the history has had it: compare new records with the open versions."""
+    if has_had_run(history, run_at):
+        return
+    landed, history = begin_run(history, raw_products, run_at)
+    records = latest_records(landed, TRACKED_FIELDS).withColumn("run_at", timestamp(run_at))
     scd.advance_history(history, _states(records), "product_id", tracked=list(TRACKED_FIELDS))
 
 

@@ -6,50 +6,26 @@ Each operator rewrites only the partitions that lose rows, and publishes its who
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import timestamp
 from orderloom.functions.text import is_true
 from orderloom.operators.joins import attach
+from orderloom.operators.marks import having_seen, loaded_after, seen_through
 from orderloom.sources.scratch import staged
-from orderloom.sources.tables import UNDATED, Table
-
-_LOADED_THROUGH = "loaded_through"
-
-
-def high_water_mark(table: Table) -> date | datetime | None:
-    """The greatest value of the column by whose month the table is laid out, if it has any."""
-    months = table.partitions() - {UNDATED}
-    return table.read([max(months)]).agg(F.max(table.layout.column)).first()[0] if months else None
-
-
-def loaded_after(raw: DataFrame, mark: datetime | None) -> DataFrame:
-    """The rows loaded strictly after the mark, or all without one. The scan skips the others."""
-    return raw if mark is None else raw.where(F.col("_loaded_at") > timestamp(mark))
-
-
-def unseen_loads(table: Table, raw: DataFrame) -> tuple[DataFrame, Table]:
-    """The raw rows that the table has not seen, and a handle whose write notes them as seen.
-
-    It serves tables that do not keep the load time in their rows.
-    """
-    seen = table.version().notes.get(_LOADED_THROUGH)
-    unseen = loaded_after(raw, datetime.fromisoformat(seen) if seen else None)
-    return unseen, _having_seen(table, unseen, otherwise=seen)
+from orderloom.sources.tables import Table
 
 
 def append_new_loads(
     table: Table, raw: DataFrame, transform: Callable[[DataFrame], DataFrame], afresh: bool = False
 ) -> None:
     """Append ``transform`` of the raw rows that the table has not seen, or start ``afresh``."""
-    if afresh or not table.version().notes.get(_LOADED_THROUGH):
-        _having_seen(table, raw).overwrite(transform(raw))
+    if afresh or seen_through(table) is None:
+        having_seen(table, raw).overwrite(transform(raw))
     else:
-        unseen, table = unseen_loads(table, raw)
-        table.write(transform(unseen))
+        unseen = loaded_after(raw, seen_through(table))
+        having_seen(table, unseen).write(transform(unseen))
 
 
 def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -128,8 +104,3 @@ def sync_columns(rows: DataFrame, like: DataFrame) -> DataFrame:
         return rows
     sources = {name: F.col(name) if name in rows.columns else F.lit(None) for name in like.columns}
     return rows.select(*(sources[name].cast(kind).alias(name) for name, kind in like.dtypes))
-
-
-def _having_seen(table: Table, raw: DataFrame, otherwise: str | None = None) -> Table:
-    newest = raw.agg(F.max("_loaded_at")).first()[0]
-    return table.noting(**{_LOADED_THROUGH: newest.isoformat() if newest else otherwise})

@@ -17,14 +17,8 @@ from orderloom.marts.facts import (
     order_facts,
     with_products,
 )
-from orderloom.operators.merge import (
-    high_water_mark,
-    loaded_after,
-    replace_keys,
-    replace_where,
-    unseen_loads,
-    upsert,
-)
+from orderloom.operators.marks import begin_run, has_had_run, high_water_mark, loaded_after
+from orderloom.operators.merge import replace_keys, replace_where, upsert
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Table, Warehouse
@@ -97,11 +91,10 @@ class FactLoader:
         After a run the mark is at or past every line that the run saw, so without a lookback only
         newly landed events can qualify. A lookback reaches earlier ones too, and has them staged.
         """
-        started_at = run.started_at.isoformat()
-        if started_at <= self.facts.version().notes.get("last_run", ""):
+        if has_had_run(self.facts, run.started_at):
             return
         inputs = Inputs(self.spark, self.data_dir, run.cutoff)
-        landed, facts = unseen_loads(self.facts.noting(last_run=started_at), inputs.raw_orders)
+        landed, facts = begin_run(self.facts, inputs.raw_orders, run.started_at)
         lines = self._all_placed_lines(inputs) if lookback_days else placed_lines(landed)
         enriched = with_products(lines, product_master(inputs.raw_products))
         advance_facts(facts, order_facts(enriched, inputs.channel_mapping, columns), lookback_days)

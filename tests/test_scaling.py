@@ -1,5 +1,6 @@
 """The properties of the physical plans that let the jobs grow with the cluster."""
 
+import os
 import re
 
 import pytest
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from orderloom.analytics import jobs as analytics
 from orderloom.marts import facts, reports
 from orderloom.operators.joins import attach
-from orderloom.operators.merge import loaded_after
+from orderloom.operators.marks import loaded_after
 from orderloom.quality import jobs as quality
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import Warehouse, monthly
 from orderloom.staging.orders import paid_lines
-from tests.builders import at
+from tests.builders import at, event, write_table
 from tests.compare import rows
 
 
@@ -60,9 +61,17 @@ def test_members_that_a_job_does_not_need_are_not_parsed(inputs, plan):
     assert "email" not in plan(facts.facts_from_raw(inputs, reports.MONTHLY_INPUTS))
 
 
-def test_the_load_mark_reaches_the_scan(inputs, plan):
-    newer = paid_lines(loaded_after(inputs.raw_orders, at("2025-06-01")))
-    assert re.search(r"PushedFilters: \[.*GreaterThan\(_loaded_at", plan(newer))
+def test_files_from_before_the_load_mark_are_not_parsed_or_even_opened(spark, tmp_path):
+    log = tmp_path / "raw_orders.parquet"
+    landings = {"old": ["2024-01-01"], "mixed": ["2024-01-02", "2024-02-01"], "new": ["2024-03-01"]}
+    for second, (name, loads) in enumerate(landings.items(), start=1):
+        write_table(log / f"{name}.parquet", "raw_orders", [event(load, load) for load in loads])
+        os.utime(log / f"{name}.parquet", (second, second))
+
+    newer = loaded_after(Inputs(spark, str(tmp_path)).raw_orders, at("2024-01-15"))
+    # Ruined on purpose: a scan that opened this file would fail.
+    (log / "old.parquet").write_bytes(b"x" * (log / "old.parquet").stat().st_size)
+    assert rows(paid_lines(newer, ["event_id"])) == [("2024-02-01",), ("2024-03-01",)]
 
 
 @pytest.mark.parametrize("name", ["monthly_revenue", "channel_performance", "category_pivot"])
