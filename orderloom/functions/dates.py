@@ -8,23 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _YEAR = r"(?!0000)\d{4}"
-_DAY_FIRST_DATE = rf"\A(\d\d)/(\d\d)/({_YEAR})\z"
 _ISO_DATE = rf"\A{_YEAR}-\d\d?-\d\d?\z"
-_DAY_FIRST_TIME = rf"\A(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d?:\d\d?)\z"
+_SLASHED_DATE = rf"\A(\d\d)/(\d\d)/({_YEAR})\z"
+_SLASHED_TIME = rf"\A(\d\d?)/(\d\d?)/({_YEAR})(?= \d\d?:\d\d?:\d\d?\z)"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: Column, day_first: bool = True) -> Column:
     """A date written ``31/01/2024`` or ``2024-1-31``. Other shapes and impossible days are null."""
-    iso = F.when(text.rlike(_ISO_DATE), text).when(
-        text.rlike(_DAY_FIRST_DATE), F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
-    )
+    iso = F.when(text.rlike(_ISO_DATE), text).otherwise(_year_first(text, _SLASHED_DATE, day_first))
     return iso.try_cast("date")
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: Column, day_first: bool = True) -> Column:
     """A time written ``31/01/2024 17:05:00``, with or without leading zeros; else null."""
-    iso = F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1 $4")
-    return F.when(text.rlike(_DAY_FIRST_TIME), iso).try_cast("timestamp_ntz")
+    return _year_first(text, _SLASHED_TIME, day_first).try_cast("timestamp_ntz")
 
 
 def utc_now() -> datetime:
@@ -62,3 +59,9 @@ def hour_start(moment: Column) -> Column:
 def month_start(column: str) -> Column:
     """The first day of the month of a date or timestamp column."""
     return F.trunc(F.col(column).cast("date"), "month")
+
+
+def _year_first(text: Column, pattern: str, day_first: bool) -> Column:
+    """The text with its slashed date in ISO order, or null if it does not match the pattern."""
+    iso = F.regexp_replace(text, pattern, "$3-$2-$1" if day_first else "$3-$1-$2")
+    return F.when(text.rlike(pattern), iso)

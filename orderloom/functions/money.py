@@ -18,10 +18,10 @@ def clean_quantity(text: Column) -> Column:
     return F.nullif(parse_whole(text), F.lit(0))
 
 
-def clean_discount(text: Column) -> Column:
+def clean_discount(text: Column, limit: float = MAX_DISCOUNT_PCT) -> Column:
     """A discount in percent, or null if it is more than the shop grants."""
     discount = parse_double(text)
-    return F.when(discount <= MAX_DISCOUNT_PCT, discount)
+    return F.when(discount <= limit, discount)
 
 
 def after_discount(value: Column, discount_pct: Column) -> Column:

@@ -72,6 +72,6 @@ def parse_flag(text: Column, true_words: Sequence[str] = TRUE_WORDS) -> Column:
     return is_true(trimmed_lower(text).isin(*true_words))
 
 
-def join_tags(tags: Column) -> Column:
-    """The elements of an array as one comma-separated text, a null element standing as empty."""
-    return F.array_join(tags, ", ", "")
+def join_tags(tags: Column, separator: str = ", ") -> Column:
+    """The elements of an array as one text, a null element standing as empty."""
+    return F.array_join(tags, separator, "")

@@ -71,6 +71,17 @@ def test_cleaner(spark, cleaner):
     assert dict(rows(texts.select("text", cleaner(F.col("text"))))) == expected
 
 
+def test_cleaners_take_another_senders_conventions(spark):
+    cleaned = spark.range(1).select(
+        dates.parse_date(F.lit("01/31/2024"), day_first=False),
+        dates.parse_timestamp(F.lit("1/31/2024 9:00:00"), day_first=False),
+        money.clean_discount(F.lit("75"), limit=80),
+        text.join_tags(F.lit(["a", "b"]), separator="|"),
+        text.parse_flag(F.lit("Ja"), true_words=["ja"]),
+    )
+    assert rows(cleaned) == [(date(2024, 1, 31), at("2024-01-31 09:00"), 75.0, "a|b", True)]
+
+
 def test_words_start_after_all_ascii_punctuation_but_the_apostrophe(spark):
     breaks = set(string.whitespace + string.punctuation) - {"'"}
     characters = [chr(code) for code in range(1, 128) if not chr(code).isupper()]
