@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HASHED_FEATURES = 2**12
-REGULARISATION = 0.001
+
+# A category's indicators add up to 1. This much shrinkage settles them in few passes over the data.
+REGULARISATION = 0.01
 
 
 def predict_probability(

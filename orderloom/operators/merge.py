@@ -40,12 +40,17 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
         replace_keys(table, rows.select(*keys).distinct(), rows)
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame, near: DataFrame | None = None
+) -> None:
     """Remove the stored rows that match one of the distinct ``keys``, and add ``rows``.
 
-    Unlike an upsert this can remove a key for good, by giving no new rows for it.
+    Unlike an upsert this can remove a key for good, by giving no new rows for it. The stored keys
+    are searched for the partitions to rewrite, unless the keys tell their partition themselves or
+    are known to lie in those of the rows ``near``.
     """
-    keys_tell_partition = table.layout is not None and table.layout.column in keys.columns
+    if table.layout is not None and table.layout.column in keys.columns:
+        near = keys
 
     def matching(stored: DataFrame, how: str) -> DataFrame:
         return attach(stored, keys, keys.columns, how, match_nulls=True)
@@ -53,7 +58,7 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
     rewrite(
         table,
         rows,
-        affected=lambda stored: keys if keys_tell_partition else matching(stored, "left_semi"),
+        affected=lambda stored: matching(stored, "left_semi") if near is None else near,
         remaining=lambda stored: matching(stored, "left_anti"),
     )
 

@@ -115,7 +115,7 @@ def start_channel_performance(
             touched = tables.publish(
                 "channel_report_changes", added.union(withdrawn).select(*group).distinct()
             )
-            replace_keys(lines, events, added)
+            replace_keys(lines, events, added, near=touched)
         nearby = lines.read(lines.partitions_of(touched))
         report = channel_performance(attach(nearby, touched, group, "left_semi", match_nulls=True))
         replace_keys(tables.table("channel_performance"), touched, report)
