@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import bpe, importance, mixing, quality, token_files
+from orderloom.llm import (
+    bpe,
+    extraction,
+    importance,
+    mixing,
+    near_duplicates,
+    neighbours,
+    pseudonyms,
+    quality,
+    repeats,
+    token_files,
+)
 from orderloom.sources.scratch import temporary_folder
 
 RESAMPLED_SHARE = 0.85
@@ -17,6 +29,13 @@ END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
+SEARCH_RELAXATION = 1.5
+
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.orderloom.pseudonym.secret"
+TRIAL_KEY = "a public key for trial runs"
+
+log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,6 +55,12 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     return importance.resample(weights, RESAMPLED_SHARE)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    texts = extraction.extract_main_text(read_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def byte_pair_digests(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
@@ -88,3 +113,43 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     targets = mix_targets(sizes)
     taken = mixing.taken_per_document(sizes, targets, mixing.plan_mix(sizes, targets))
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    index = neighbours.build_index(vectors)
+    found = neighbours.search(index, vectors.where("vec_id % 100 = 0"), 10, SEARCH_RELAXATION)
+    return found.withColumnRenamed("distance", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when runs of 50 bytes from earlier documents are removed."""
+    cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"), length=50)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group at a similarity of 0.8 over four-word shingles, and if it is first."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), 4, 0.8)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's key for pseudonyms. Without one, trial runs get a key that is no secret."""
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
+    return TRIAL_KEY
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and where those are."""
+    docs = pseudonyms.pseudonymize(read_table(spark, folder, "documents"), pseudonym_key(spark))
+    return docs.select("doc_id", "text", F.size("findings").alias("n_findings"), "findings")
