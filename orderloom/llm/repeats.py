@@ -4,14 +4,16 @@ A window is any run of ``length`` bytes in a document. Its anchor is the smalles
 shorter runs within it, so equal windows have equal anchors, and neighbours mostly do. The job:
 
 1. deals the documents into chunks of a few megabytes, and counts anchors over all chunks;
-2. cuts out passages: runs of windows with one anchor that several documents have;
-3. sends each passage to its anchor's shard, where all copies of its windows arrive as well, and
-   finds in the shard's suffix array the windows that a smaller document id has;
+2. gives each anchor that several documents have a route, which names a shard;
+3. cuts out passages, runs of windows with one route, so that all copies of a window meet in one
+   shard, whose suffix array shows the windows that a smaller document id has;
 4. returns those places to their chunks and removes the bytes.
 
-Hashes only decide where bytes are compared, so the result is exact. Frequent text cannot overload
-a shard: a chunk sends a passage for just the first document that has it, and the windows of a very
-frequent anchor travel one by one, each to the shard of its own hash.
+Hashes only decide where bytes are compared, so the result is exact. A rare anchor goes to the shard
+of the first chunk that has it. Its neighbours in a copied text do too, so the text travels in long
+passages and not in many that overlap. Frequent text cannot overload a shard: common anchors are
+spread by hash, the windows of very frequent ones even one by one, and a chunk sends a passage only
+for the first document that has it.
 """
 
 from __future__ import annotations
@@ -32,7 +34,12 @@ LAST_ID = np.iinfo(np.int64).max
 
 # A shard with more text than this is indexed in several goes, each over some of its lanes.
 INDEX_BYTES = 1 << 20
-LANES = 128
+LANES = 16
+
+# An anchor is rare if at most this many chunks have it, which bounds what a shard can attract.
+RARE_CHUNKS = 64
+# The route of an anchor whose windows are each sent by their own hash.
+BY_WINDOW = -1
 
 # Windows are hashed this many at a time, which keeps the work in the processor's cache.
 HASH_BLOCK = 1 << 15
@@ -79,11 +86,11 @@ def remove_repeats(
     # Spark would count a method's ``self`` as an argument, hence the lambdas.
     counts = chunks().applyInArrow(
         lambda chunk: steps.count_anchors(chunk),
-        "bucket long, anchor array<int>, count array<int>, chunk long",
+        "bucket long, anchor array<int>, count array<int>, lane array<byte>, chunk long",
     )
     shared = counts.groupBy("bucket").applyInArrow(
         lambda bucket: steps.find_shared(bucket),
-        "chunk long, anchor array<long>, is_frequent array<boolean>",
+        "chunk long, anchor array<int>, route array<int>, bucket long",
     )
     passages = back_to_chunks(shared).applyInArrow(
         lambda chunk, answers: steps.cut_passages(chunk, answers),
@@ -114,48 +121,48 @@ class _Steps:
         order = anchors.argsort()
         anchors, owners = anchors[order], owners[order]
         firsts = arrays.run_starts(anchors)
-        is_shared = np.minimum.reduceat(owners, firsts) < np.maximum.reduceat(owners, firsts)
+        first_owners = np.minimum.reduceat(owners, firsts)
+        is_shared = first_owners < np.maximum.reduceat(owners, firsts)
         counts = np.where(is_shared, np.diff(firsts, append=len(anchors)), 1).astype(np.int32)
         anchors = anchors[firsts]
-        records = {"bucket": anchors >> 32, "anchor": anchors.astype(np.int32), "count": counts}
-        return _signed(_bundle(pa.table(records)), docs)
+        records = {
+            "bucket": anchors >> 32,
+            "anchor": anchors.astype(np.int32),
+            "count": counts,
+            "lane": (first_owners % LANES).astype(np.int8),
+        }
+        return _signed(_bundle(pa.table(records)), docs, "chunk")
 
     def find_shared(self, bundles: pa.Table) -> pa.Table:
-        """Tell each chunk which of its anchors in this bucket more than one document has."""
+        """Tell each chunk the routes of its anchors in this bucket that several documents have."""
         records = _unbundle(bundles)
-        anchors = records["bucket"].to_numpy() << 32 | records["anchor"].to_numpy().view(np.uint32)
-        _, numbers = np.unique(anchors, return_inverse=True)
-        counts = np.bincount(numbers, records["count"].to_numpy())[numbers]
-        answers = {"chunk": records["chunk"], "anchor": anchors}
-        return _bundle(pa.table(answers | {"is_frequent": counts >= self.frequent}).filter(counts > 1))
+        anchors, numbers = np.unique_inverse(_anchors(records))
+        chunks = np.bincount(numbers)
+        counts = np.bincount(numbers, records["count"].to_numpy())
+        routes = np.full(len(anchors), LAST_ID)
+        own_routes = records["chunk"].to_numpy() * LANES + records["lane"].to_numpy()
+        np.minimum.at(routes, numbers, own_routes)
+        routes = np.where(chunks <= RARE_CHUNKS, routes, self._spread(anchors.astype(np.uint64)))
+        routes[counts >= self.frequent] = BY_WINDOW
+
+        is_shared = counts[numbers] > 1
+        answers = records.select(["chunk", "anchor"]).filter(is_shared)
+        answers = answers.append_column("route", pa.array(routes[numbers[is_shared]], pa.int32()))
+        return _signed(_bundle(answers), bundles, "bucket")
 
     def cut_passages(self, docs: pa.Table, bundles: pa.Table) -> pa.Table:
         """A chunk's passages by shard. Places that repeat one of them go along without text."""
         doc_ids, data, offsets = _lay_out(docs)
-        starts, windows, owners, anchors = self._anchor_runs(data, offsets)
-        shared = _unbundle(bundles)
-        found = pc.index_in(anchors, shared["anchor"]).fill_null(-1).to_numpy()
-        runs = np.flatnonzero(found >= 0)
-        is_frequent = shared["is_frequent"].to_numpy()[found[runs]]
-
-        # Periodic text has one anchor throughout, so long runs are cut as well.
-        most = np.where(is_frequent, 1, self.length)
-        pieces = -(-windows[runs] // most)
-        runs, most, is_frequent = (np.repeat(each, pieces) for each in (runs, most, is_frequent))
-        skipped = arrays.ranges(np.zeros_like(pieces), pieces) * most
-        starts = starts[runs] + skipped
-        sizes = np.minimum(windows[runs] - skipped, most) + self.length - 1
-        ids = doc_ids.fill_null(LAST_ID).to_numpy()[owners[runs]]
-
+        starts, sizes, owners, routes = self._passages(data, offsets, _unbundle(bundles))
+        ids = doc_ids.fill_null(LAST_ID).to_numpy()[owners]
         passages = _cut_out(data, starts, sizes)
         is_first = ids == _first_ids(passages, ids)[passages.indices.to_numpy()]
         later_starts, later_sizes = _merge(starts[~is_first], sizes[~is_first], offsets)
-        starts, sizes, ids, runs, is_frequent = (
-            each[is_first] for each in (starts, sizes, ids, runs, is_frequent)
-        )
-        routes = arrays.scramble(anchors[runs].astype(np.uint64))
-        routes[is_frequent] = arrays.hash_spans(data, starts[is_frequent], sizes[is_frequent])
-        shards, lanes = np.divmod((routes % np.uint64(self.shards * LANES)).astype(np.int64), LANES)
+
+        starts, sizes, ids, routes = (each[is_first] for each in (starts, sizes, ids, routes))
+        alone = routes == BY_WINDOW
+        routes[alone] = self._spread(arrays.hash_spans(data, starts[alone], sizes[alone]))
+        shards, lanes = np.divmod(routes, LANES)
         open_records = _places("shard", shards, starts, sizes) | {
             "doc_id": ids,
             "lane": lanes.astype(np.int8),
@@ -164,7 +171,7 @@ class _Steps:
         own_shard = np.full(len(later_starts), docs["chunk"][0].as_py())
         settled_records = _places("shard", own_shard, later_starts, later_sizes)
         records = [pa.table(open_records), pa.table(settled_records)]
-        return _signed(_bundle(pa.concat_tables(records, promote_options="default")), docs)
+        return _signed(_bundle(pa.concat_tables(records, promote_options="default")), docs, "chunk")
 
     def find_repeated(self, bundles: pa.Table) -> pa.Table:
         """The places in a shard's passages that an earlier document has, by chunk."""
@@ -194,6 +201,34 @@ class _Steps:
             }
         )
 
+    def _passages(
+        self, data: np.ndarray, offsets: np.ndarray, shared: pa.Table
+    ) -> tuple[np.ndarray, ...]:
+        """The start, size, document and route of each passage.
+
+        Every eighth anchor starts a new one, so that copies of a text are cut at the same places.
+        Periodic text has one anchor throughout, so there is also a limit on the length.
+        """
+        runs = self._anchor_runs(data, offsets)
+        found = pc.index_in(runs[-1], pa.array(_anchors(shared))).fill_null(-1).to_numpy()
+        starts, windows, owners, anchors = (each[found >= 0] for each in runs)
+        routes = shared["route"].to_numpy()[found[found >= 0]].astype(np.int64)
+
+        is_start = (anchors % 8 == 0) | (np.diff(owners, prepend=-1) != 0)
+        is_start[1:] |= (np.diff(routes) != 0) | (np.diff(starts) != windows[:-1])
+        firsts = np.flatnonzero(is_start)
+        windows = np.add.reduceat(windows, firsts)
+
+        most = np.where(routes[firsts] == BY_WINDOW, 1, 4 * self.length)
+        pieces = -(-windows // most)
+        firsts, windows, most = (np.repeat(each, pieces) for each in (firsts, windows, most))
+        skipped = arrays.ranges(np.zeros_like(pieces), pieces) * most
+        sizes = np.minimum(windows - skipped, most) + self.length - 1
+        return starts[firsts] + skipped, sizes, owners[firsts], routes[firsts]
+
+    def _spread(self, hashes: np.ndarray) -> np.ndarray:
+        return (arrays.scramble(hashes) % np.uint64(self.shards * LANES)).astype(np.int64)
+
     def _search(self, records: pa.Table) -> pa.Table:
         passages = records["passage"].combine_chunks().dictionary_encode()
         numbers, ids = passages.indices.to_numpy(), records["doc_id"].to_numpy()
@@ -285,7 +320,8 @@ def _cut_out(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Dict
     for first in range(0, len(starts), HASH_BLOCK):
         block = slice(first, first + HASH_BLOCK)
         flat = rows[starts[block]][np.arange(width) < sizes[block, None]]
-        pieces.append(arrays.binary_array(flat, arrays.offsets_of(sizes[block])).dictionary_encode())
+        spans = arrays.binary_array(flat, arrays.offsets_of(sizes[block]))
+        pieces.append(spans.dictionary_encode())
     return pa.chunked_array(pieces, pa.dictionary(pa.int32(), pa.binary())).combine_chunks()
 
 
@@ -327,6 +363,10 @@ def _unbundle(bundles: pa.Table) -> pa.Table:
     return pa.table(columns, bundles.column_names)
 
 
-def _signed(bundles: pa.Table, docs: pa.Table) -> pa.Table:
-    """Add the chunk that the answers go back to."""
-    return bundles.append_column("chunk", pa.repeat(docs["chunk"][0], len(bundles)))
+def _signed(bundles: pa.Table, group: pa.Table, key: str) -> pa.Table:
+    """Add the key of the group that sends the bundles."""
+    return bundles.append_column(key, pa.repeat(group[key][0], len(bundles)))
+
+
+def _anchors(records: pa.Table) -> np.ndarray:
+    return records["bucket"].to_numpy() << 32 | records["anchor"].to_numpy().view(np.uint32)
