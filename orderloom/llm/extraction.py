@@ -109,7 +109,7 @@ def _totals(elements: list[Element], amounts: Iterable[tuple[int, int]]) -> list
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Drop menus, adverts and the like, but no wrapper around the headline and most of the text."""
     chars = _totals(elements, ((block.element, len(block.text)) for block in blocks))
-    marks = _totals(elements, ((at, each.tag in ("h1", "main")) for at, each in enumerate(elements)))
+    marks = _totals(elements, enumerate(element.tag in ("h1", "main") for element in elements))
     in_article, is_furniture = [False], [False]
     for at, element in enumerate(elements[1:], 1):
         signs = FURNITURE_NAMES & element.names | FURNITURE_TAGS & {element.tag}
@@ -138,7 +138,7 @@ def _points(elements: list[Element], blocks: list[Block]) -> list[float]:
 
 
 def _widen(elements: list[Element], chars: list[int], best: int) -> int:
-    """Go up from a part to the article that it is in, or else through wrappers with nothing else."""
+    """Go up from a part to the article that it is in, or else through bare wrappers."""
     at = best
     while at >= 0 and elements[at].tag != "article":
         at = elements[at].parent

@@ -101,9 +101,9 @@ def search(
     if k < 1 or relax < 1:
         raise ValueError("k and relax must be at least 1")
     cells = index.shards.groupBy("dimensions", "cell").agg((F.max("shard") + 1).alias("shards"))
-    asking = _usable(queries, id_column, vector_column).withColumn("cell", _home_cell(index.routers))
+    asking = _usable(queries, id_column, vector_column)
     asking = materialize(
-        attach(asking, cells, ["dimensions", "cell"])
+        attach(asking.withColumn("cell", _home_cell(index.routers)), cells, ["dimensions", "cell"])
         .withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
         .drop("shards")
     )

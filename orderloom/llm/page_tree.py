@@ -37,7 +37,7 @@ _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass
 class Element:
-    """``parent`` is a position in the page's elements, ``names`` the words of class, id and role."""
+    """``parent`` is a position among the elements, ``names`` the words of class, id and role."""
 
     tag: str
     parent: int

@@ -71,7 +71,8 @@ def similar_groups(shingles: np.ndarray, offsets: np.ndarray, threshold: Fractio
     """For each of a few hundred sets, the first that it reaches by steps of enough similarity."""
     sizes = np.diff(offsets)
     shared = _intersection_sizes(shingles, offsets)
-    linked = threshold.denominator * shared >= threshold.numerator * (sizes + sizes[:, None] - shared)
+    unions = sizes + sizes[:, None] - shared
+    linked = threshold.denominator * shared >= threshold.numerator * unions
     firsts = np.arange(len(sizes))
     while True:
         nearest = np.where(linked, firsts, firsts[:, None]).min(axis=1)

@@ -41,8 +41,8 @@ def test_ids_equal_those_of_tiktoken_with_and_without_the_cache(encoder, expecte
 
 
 def test_pieces_of_every_length_merge_leftmost_first(encoder, expected):
-    letters = prose(1, 3000).replace(" ", "")
-    texts = [piece[:size] for size in [*range(300), 9000] for piece in (letters, "a" * 9000, "=" * 999)]
+    pieces = prose(1, 3000).replace(" ", ""), "a" * 9000, "=" * 999
+    texts = [piece[:size] for size in [*range(300), 9000] for piece in pieces]
     assert encoder(pa.array(texts, pa.binary())).to_pylist() == [*map(expected, texts)]
 
 

@@ -13,6 +13,7 @@ ONE, TWO, NOISE = (f"{prose(n, 15)}, {prose(n + 10, 15)}, {prose(n + 20, 9)}." f
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 TEXT = f"Title\n\n{ONE}\n\nShort.\n\n{TWO}"
 LINKS = "".join(f"<li><a href='/{n}'>{NOISE}</a>" for n in range(9))
+SOUP = [" ", *"< > </ <! <![ p div li a td h1 form & # x; , ' = /".split()]
 
 
 @pytest.mark.parametrize(
@@ -54,7 +55,7 @@ def test_a_tiny_article_beats_longer_surroundings():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ p div li a td h1 form & # x; , ' = /".split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_tidy_text(pieces):
     blocks = main_text("".join(pieces)).split("\n\n")
     assert all(block == " ".join(block.split()) for block in blocks)

@@ -41,10 +41,8 @@ def test_unlabelled_documents_like_the_target_are_drawn_first(spark):
 def test_draws_follow_the_weights_and_not_the_partitioning(spread_out):
     log_weight = (F.col("id") % 2 * math.log(3)).alias("log_weight")
     weights = spread_out.range(100_000).select(F.col("id").alias("doc_id"), log_weight)
-    samples = [
-        sorted((row.draw, row.doc_id) for row in importance.resample(rows, 0.02).where("kept").collect())
-        for rows in (weights, weights.repartition(3))
-    ]
+    drawn = [importance.resample(rows, 0.02) for rows in (weights, weights.repartition(3))]
+    samples = [sorted(rows.where("kept").select("draw", "doc_id").collect()) for rows in drawn]
     assert samples[0] == samples[1]
     assert [draw for draw, _ in samples[0]] == list(range(1, 2001))
     assert sum(doc_id % 2 for _, doc_id in samples[0]) / 2000 == pytest.approx(0.75, abs=0.03)

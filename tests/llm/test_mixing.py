@@ -47,7 +47,7 @@ def test_what_small_sources_cannot_take_is_shared_by_the_others(targets):
 
 
 def test_sources_stop_at_their_limit_when_all_are_too_small(spread_out, sizes):
-    weights = spread_out.createDataFrame([("a", 1.0), (None, 5.0), ("Z", 0.0)], ["source", "weight"])
+    weights = spread_out.createDataFrame([("a", 1), (None, 5), ("Z", 0)], ["source", "weight"])
     targets = {row.source: row.target for row in mixing.source_targets(sizes, weights, 9).collect()}
     assert targets == {"Z": 0, "a": 2000, "b": 0, "é": 0, None: 1200}
 

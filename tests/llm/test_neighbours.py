@@ -31,7 +31,7 @@ def by_brute_force(points, query_ids, k):
 def points():
     """Scattered points, a grid full of ties, a third of copies and a few of another length."""
     draw = np.random.default_rng(0)
-    vectors = draw.normal(size=(500, 3)).tolist() + draw.integers(1, 4, (100, 3)).astype(float).tolist()
+    vectors = np.vstack([draw.normal(size=(500, 3)), draw.integers(1, 4, (100, 3))]).tolist()
     vectors += [[0.5, 0.25, 0.125]] * 300
     shuffled = dict(zip(draw.permutation(900).tolist(), vectors))
     return shuffled | {1000: [1.0], 1001: [3.0], 1002: [2.0], 1010: [1.0, 2.0]}

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from orderloom.llm import jobs
 from orderloom.llm.bit_packing import TokenFile, TokenFileWriter, bits_for, pack, unpack
 from orderloom.llm.token_files import read_token_files, read_token_range, write_token_files
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents
 
 AWKWARD = "ΟΔΟΣ e ́ é İ 's it's  a\xa0 b <|endoftext|> x<|startoftext|>y 12 !? \x1c"
 
@@ -48,7 +48,7 @@ def test_an_unfinished_file_is_refused():
 def test_documents_come_back_in_order_across_files(spread_out, tmp_path, word_by_word):
     path, folder = jobs.vocabulary_path(jobs.TOKENIZER_FILE), str(tmp_path)
     long = "word " * 220_000
-    rows = [(None, "no id"), (-5, AWKWARD), *enumerate(ODD_TEXTS), (40, long), (40, long), (41, "z")]
+    rows = [(None, "no id"), (-5, AWKWARD), *enumerate(ODD_TEXTS), *[(40, long)] * 2, (41, "z")]
     docs = documents(spread_out, rows[::-1])
     manifest = write_token_files(docs, folder, path, 1, word_by_word=word_by_word, file_tokens=999)
     (tmp_path / "left-by-a-lost-task.tokens").write_bytes(b"junk")
