@@ -8,14 +8,21 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept 'NaN', '10d' and tab padding, which are no numbers here. The exponent
-# is bounded because rounding 1e-999999999 as a decimal would stall a task.
-_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *+\z"
+# Spark's casts also accept 'NaN', '10d' and tab padding, which are no numbers here.
+_DIGITS = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = rf"{_DIGITS}(?:[eE][+-]?\d++)? *+\z"
+_PLAIN_NUMBER = rf"{_DIGITS} *+\z"
 
 
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:
-    """Decimal notation as an exact decimal, rounded half away from zero to ``scale`` places."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(f"decimal({precision},{scale})"))
+    """Decimal notation as an exact decimal, rounded half away from zero to ``scale`` places.
+
+    Rounding 1e-999999999 as a decimal would stall a task. So with an exponent, the nearest double
+    settles the values that are far too small or too large for any decimal.
+    """
+    size = F.abs(parse_double(text))
+    safe = F.when(text.rlike(_PLAIN_NUMBER), text).when(size < 1e-40, "0").when(size < 1e40, text)
+    return safe.try_cast(f"decimal({precision},{scale})")
 
 
 def parse_double(text: Column) -> Column:

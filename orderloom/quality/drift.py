@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,18 +56,28 @@ def _as_json(outline: Column) -> Column:
 
 def _typed_paths(payload: Column) -> Column:
     """The distinct paths and JSON types of all values below the root, at any depth."""
+    token = rf'"{STRING_BODY}"(?:\s*+:)?|\w+|[][{{}}]'
+    types = {"{": "object", "[": "array", '"': "string", "0": "number", "n": "null"}
 
     @F.udf("array<struct<path: string, json_type: string>>", useArrow=True)
     def walk(text):
-        types = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
-        found, pending = set(), list(json.loads(text).items())
-        while pending:
-            path, value = pending.pop()
-            found.add((path.encode(errors="replace").decode(), types.get(type(value), "null")))
-            if isinstance(value, dict):
-                pending += [(f"{path}.{name}", member) for name, member in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", element) for element in value]
-        return list(found)
+        # A loop, since the standard JSON reader recurses. Each open container has its path and
+        # what was found under each name, so that a repeated name starts afresh.
+        path, found, containers = None, set(), []
+        for item in re.findall(token, text):
+            if item in "]}":
+                path, found, members = containers.pop()
+                found.update(*members.values())
+            elif item.endswith(":"):
+                parent, _, members = containers[-1]
+                name = json.loads(item[:-1]).encode(errors="replace").decode()
+                path = name if parent is None else f"{parent}.{name}"
+                found = members[name] = set()
+            else:
+                found.add((path, types.get(item[0], "boolean")))
+                if item in "[{":
+                    containers.append((path, found, {None: (elements := set())}))
+                    path, found = f"{path}[]", elements
+        return [entry for entry in found if entry[0] is not None]
 
     return walk(payload)

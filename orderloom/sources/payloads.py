@@ -2,11 +2,12 @@
 
 A payload is valid if it is exactly one strict JSON object. Within a valid payload nothing is an
 error: the last of a repeated name counts, undeclared members are ignored, and whatever lies under
-a parent of the wrong shape is null.
+a parent of the wrong shape is null. A number is read as the text that was sent.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -18,10 +19,31 @@ TEXT = StringType()
 # What stands between the quotes of a JSON string.
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
-_STRICT_JSON = """map(
+# Names and marks that are spliced into a payload hold this, so that no sender can forge them.
+_NONCE = f"n{secrets.token_hex(8)}"
+
+_NO_LIMITS = ", ".join(
+    f"'{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen")
+)
+_STRICT_JSON = f"""map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'error')"""
+    'columnNameOfCorruptRecord', 'error_{_NONCE}',
+    {_NO_LIMITS})"""
+
+# Spark's reader passes a bare fraction through a double. This finds at least those that would not
+# come out as written: with an exponent, a trailing zero, many digits or three leading zeros.
+_FRAGILE_NUMBER = (
+    r"[:,\[]\s*+-?(?:\d{8,}+\.|0\.000|\d++(?:[eE]|\.(?:\d{9}|\d++[eE]|\d\d++(?<=0))))"
+)
+_STRING_OR_FRACTION = rf'("{STRING_BODY}"|-?\d++(?![.eE]))|(-?\d[\d.eE+-]*+)'
+
+# The reader refuses a name of over 50,000 characters, so the tail of a very long one is cut first.
+_NAME_UNIT = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_NAME = rf'("{_NAME_UNIT}{{20000}}+){_NAME_UNIT}++("\s*+:)|("{STRING_BODY}"?)'
+_READABLE_DATA = (
+    f"if(octet_length(data) > 50000, regexp_replace(data, r'{_LONG_NAME}', '$1$2$3'), data)"
+)
 
 
 def members(*leaves: str, **nested: DataType) -> StructType:
@@ -60,8 +82,9 @@ PRODUCT_PAYLOAD = members(
     stock=members("qty_on_hand", "reorder_lvl", "warehouse"),
 )
 
-_END_MARK = members("end_of_envelope")
-_END_JSON = '{"end_of_envelope":""}'
+_VALUES = f"read.{_NONCE}"
+_END_MARK = members(_NONCE)
+_END_JSON = f'{{"{_NONCE}":""}}'
 
 
 def narrow(schema: StructType, paths: Iterable[str]) -> StructType:
@@ -85,20 +108,19 @@ def with_payload(raw: DataFrame, schema: StructType) -> DataFrame:
     a projection, each filter on a leaf would parse the text once more.
     """
     schema = StructType([*schema, *_END_MARK])
-    payload = _read_object(schema)
-    if not _is_flat(schema):
-        # After a wrongly shaped member Spark's reader can lose its place in the text, so the few
-        # payloads that have one are read again, level by level.
-        unpadded = "substring(data, instr(data, '{'))"
-        tagged = f"""regexp_replace({unpadded}, r'"({STRING_BODY})"', '"~$1"')"""
-        payload = f"coalesce({payload}, if({_is_object()}, {_read_by_level(tagged, schema)}, null))"
+    # After a wrongly shaped member Spark's reader can lose its place in the text. The few payloads
+    # that have one, or a fragile number, are read again, level by level.
+    is_fragile = f"{_may_hold_double('quick', schema)} and data rlike r'{_FRAGILE_NUMBER}'"
+    quick = _let("quick", _read_object(schema), f"if({is_fragile}, null, quick)")
+    careful = _let("tagged", _tagged_data(), _read_by_level("tagged", schema))
+    payload = f"coalesce({quick}, if({_is_object()}, {careful}, null))"
     return raw.withColumn("payload", F.expr(f"explode(array({payload}))"))
 
 
 def rejects(raw: DataFrame) -> DataFrame:
     """The invalid rows, unchanged, with a ``reason``: empty, not_object or malformed."""
     text = F.col("data")
-    is_json = _in_envelope(TEXT, ends_with_mark=f"read.values[1] = '{_END_JSON}'", result="true")
+    is_json = _in_envelope(TEXT, ends_with_mark=f"{_VALUES}[1] = '{_END_JSON}'", result="true")
     reason = (
         F.when(text.isNull() | text.rlike(r"\A[ \t\r\n]*+\z"), "empty")
         .when(F.expr(is_json), "not_object")
@@ -113,7 +135,7 @@ def _is_object() -> str:
 
 def _read_object(schema: StructType) -> str:
     """SQL for ``data`` as a struct if it is one object with just the declared shapes, else null."""
-    return _in_envelope(schema, "isnotnull(read.values[1].end_of_envelope)", "read.values[0]")
+    return _in_envelope(schema, f"isnotnull({_VALUES}[1].{_NONCE})", f"{_VALUES}[0]")
 
 
 def _in_envelope(data_type: DataType, ends_with_mark: str, result: str) -> str:
@@ -122,46 +144,62 @@ def _in_envelope(data_type: DataType, ends_with_mark: str, result: str) -> str:
     Spark's reader ignores whatever follows the first value. So the text is read as the first of two
     array elements, and is whole only if the reader finds the end mark to be the second.
     """
-    text = f"""concat('{{"values":[', data, ',{_END_JSON}]}}')"""
-    schema = members("error", values=ArrayType(data_type))
+    text = f"""concat('{{"{_NONCE}":[', {_READABLE_DATA}, ',{_END_JSON}]}}')"""
+    schema = members(f"error_{_NONCE}", **{_NONCE: ArrayType(data_type)})
     parsed = f"from_json({text}, '{schema.simpleString()}', {_STRICT_JSON})"
-    is_whole = f"read.error is null and size(read.values) = 2 and {ends_with_mark}"
+    is_whole = f"read.error_{_NONCE} is null and size({_VALUES}) = 2 and {ends_with_mark}"
     return _let("read", parsed, f"if({is_whole}, {result}, null)")
 
 
-def _read_by_level(text: str, data_type: DataType) -> str:
-    """SQL that reads valid JSON one level at a time, each level as text, which cannot go wrong.
+def _may_hold_double(value: str, data_type: DataType) -> str:
+    """SQL that is false only if no leaf can have been a fraction, which spares most a search."""
+    if isinstance(data_type, ArrayType):
+        return f"isnotnull({value})"
+    if isinstance(data_type, StructType):
+        tests = (_may_hold_double(f"{value}.`{each.name}`", each.dataType) for each in data_type)
+        return f"({' or '.join(tests)})"
+    return f"contains({value}, '.') or contains({value}, 'Infinity')"
+
+
+def _tagged_data() -> str:
+    """SQL for a valid payload with its fractions as marked strings, and a ``~`` in each string."""
+    unpadded = f"substring({_READABLE_DATA}, instr(data, '{{'))"
+    marked = f"""regexp_replace({unpadded}, r'{_STRING_OR_FRACTION}', '$1"{_NONCE}$2"')"""
+    quoted = f"""replace({marked}, '"{_NONCE}"')"""
+    return f"""regexp_replace({quoted}, r'"({STRING_BODY})"', '"~$1"')"""
+
 
-    All strings in the JSON must start with a ``~``, which tells ``"[]"`` from ``[]`` once the
-    quotes are off.
+def _read_by_level(text: str, data_type: StructType | ArrayType) -> str:
+    """SQL that reads tagged JSON one level at a time, each level as text, which cannot go wrong.
+
+    The ``~`` that all strings start with tells ``"[]"`` from ``[]`` once the quotes are off.
     """
     untagged = f"""regexp_replace({text}, r'"~({STRING_BODY})"', '"$1"')"""
-    if _is_flat(data_type):
-        value = f"from_json({untagged}, '{data_type.simpleString()}')"
-    elif isinstance(data_type, ArrayType):
-        element = _read_by_level("element", data_type.elementType)
-        value = f"transform(from_json({text}, 'array<string>'), element -> {element})"
-    else:
-        fields = ", ".join(f"'{field.name}', {_read_member(text, field)}" for field in data_type)
-        leaves = f"from_json({untagged}, '{members(*data_type.names).simpleString()}')"
-        value = _let("leaves", leaves, f"named_struct({fields})")
+    if data_type == ArrayType(TEXT):
+        return f"transform({_parse(untagged, 'array<string>')}, leaf -> {_unmarked('leaf')})"
     if isinstance(data_type, ArrayType):
-        return value
+        element = _read_by_level("element", data_type.elementType)
+        return f"transform({_parse(text, 'array<string>')}, element -> {element})"
+    fields = ", ".join(f"'{field.name}', {_read_member(text, field)}" for field in data_type)
+    leaves = _parse(untagged, members(*data_type.names).simpleString())
+    value = _let("leaves", leaves, f"named_struct({fields})")
     return f"if(startswith({text}, '{{'), {value}, null)"
 
 
 def _read_member(parent: str, member: StructField) -> str:
     name, data_type = member.name, member.dataType
     if data_type == TEXT:
-        return f"leaves.`{name}`"
-    text = f"from_json({parent}, '`~{name}` string').`~{name}`"
+        return _unmarked(f"leaves.`{name}`")
+    text = f"{_parse(parent, f'`~{name}` string')}.`~{name}`"
     return _let(f"{name}_text", text, _read_by_level(f"{name}_text", data_type))
 
 
-def _is_flat(data_type: StructType | ArrayType) -> bool:
-    if isinstance(data_type, ArrayType):
-        return data_type.elementType == TEXT
-    return all(field.dataType == TEXT for field in data_type)
+def _parse(text: str, schema: str) -> str:
+    return f"from_json({text}, '{schema}', map({_NO_LIMITS}))"
+
+
+def _unmarked(leaf: str) -> str:
+    return f"""regexp_replace({leaf}, '"?{_NONCE}([^"]*)"?', '$1')"""
 
 
 def _let(name: str, value: str, body: str) -> str:

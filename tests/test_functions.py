@@ -40,7 +40,9 @@ CLEANERS = {
         "2.4999999999999999999": 2,
         "1e3": 1000,
         "9223372036854775807": 2**63 - 1,
-        **dict.fromkeys(["9223372036854775808", "two", "1e-999999999"]),
+        f"0.{'0' * 10_000}25e10001": 3,
+        **dict.fromkeys(["1e-10000", "0e10000", "1e-999999999", "-1e-99999999999999999999"], 0),
+        **dict.fromkeys(["9223372036854775808", "two", "1e999999999"]),
     },
     numbers.parse_money: {
         "$1,299.50": Decimal("1299.50"),

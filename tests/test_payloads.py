@@ -126,3 +126,39 @@ def test_narrowing_keeps_only_the_paths_asked_for():
     assert narrow(SCHEMA, ["b.b.a", "c", "b.a"]) == members(
         b=members(b=members("a"), a=TEXT), c=ArrayType(TEXT)
     )
+
+
+def test_text_that_imitates_the_readers_envelope_is_malformed(spark):
+    order = event()[0]
+    forged = ['{}],"values":[' + order, order + ',{"end_of_envelope":""}]} junk']
+    raw = raw_orders(spark, *map(text_row, forged))
+    assert rows(rejects(raw), "reason") == [("malformed",)] * 2
+    assert rows(with_payload(raw, SCHEMA), "payload") == [(None,)] * 2
+    assert rows(payload_paths(raw.withColumn("source_table", F.lit("raw_orders")))) == []
+
+
+def test_no_depth_or_length_of_an_undeclared_member_rejects_an_object(spark):
+    extras = ['"x": ' + "[" * 1001 + "]" * 1001, '"x": ' + "7" * 1001, f'"{"é" * 50_001}": 1']
+    texts = [f'{{{extra}, "a": "kept"{more}}}' for extra in extras for more in ("", ', "b": 1')]
+    raw = raw_orders(spark, *map(text_row, texts))
+    assert rows(rejects(raw)) == []
+    assert rows(with_payload(raw, SCHEMA), "payload.a") == [("kept",)] * 6
+    paths = payload_paths(raw.withColumn("source_table", F.lit("raw_orders")))
+    assert rows(paths.where("path = 'a'"), "raw_rows") == [(6,)]
+
+    badly_escaped = raw_orders(spark, text_row(f'{{"{"n" * 50_001}\\q": 1}}'))
+    assert rows(rejects(badly_escaped), "reason") == [("malformed",)]
+
+
+def test_a_bare_number_keeps_its_own_text(spark):
+    chance = random.Random(3)
+    numbers = ["2.49999999999999999", "1.50", "1e2", "-1.5E+3", "12345678.90", "0.0001", "1e999"]
+    numbers += [f"{chance.uniform(-1, 1) * 10 ** (n % 11):.{n % 13}f}" for n in range(2000)]
+    numbers = [number for number in numbers if number != "-0"]
+    shape = '{"a": N, "c": [N, "N", [N]], "b": {"a": {"N":N}, "c": [{"b":N}]}}'
+    raw = raw_orders(spark, *(text_row(shape.replace("N", number)) for number in numbers))
+    found = with_payload(raw, SCHEMA).selectExpr(
+        "payload.a", "payload.c", "payload.b.a as nested", "payload.b.c.b"
+    )
+    assert rows(found) == sorted((n, [n, n, f"[{n}]"], f'{{"{n}":{n}}}', [n]) for n in numbers)
+    assert rows(with_payload(raw, members("a")), "payload.a") == sorted(zip(numbers))
