@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import exact, total
+from orderloom.functions.money import as_units, exact, total, unit_sum
 from orderloom.functions.text import is_true
 from orderloom.operators.ranking import running_totals
 from orderloom.operators.timeline import with_next
@@ -56,7 +56,7 @@ def stock_cover(products: DataFrame, paid_lines: DataFrame, as_of: date) -> Data
     sales = (
         paid_lines.where(F.col("order_date").between(first_day, as_of - timedelta(days=1)))
         .groupBy("product_id")
-        .agg(F.try_sum("quantity").alias("units_28d"))
+        .agg(unit_sum("quantity").alias("units_28d"))
     )
     stock = products.where(F.isnotnull("product_id")).select(
         "product_id", "warehouse_code", "qty_on_hand", "reorder_level", "is_low_stock"
@@ -65,7 +65,7 @@ def stock_cover(products: DataFrame, paid_lines: DataFrame, as_of: date) -> Data
     cover = F.when(units > 0, F.col("qty_on_hand").cast("double") * SALES_WINDOW_DAYS / units)
     return stock.join(sales, "product_id", "left").withColumns(
         {
-            "units_28d": units,
+            "units_28d": as_units(units),
             "days_of_cover": cover,
             "needs_restock": F.col("is_low_stock") | is_true(cover < MIN_COVER_DAYS),
         }
@@ -88,7 +88,7 @@ def stock_valuation(products: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("products"),
             F.count_if(~is_priced).alias("unpriced_products"),
-            F.try_sum("qty_on_hand").alias("units"),
+            as_units(unit_sum("qty_on_hand")).alias("units"),
             value_at("cost_price").alias("cost_value"),
             value_at("list_price").alias("list_value"),
         )

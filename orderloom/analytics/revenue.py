@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start
-from orderloom.functions.money import exact, mean, net_revenue, precise, total
+from orderloom.functions.money import as_units, exact, mean, net_revenue, precise, total, unit_sum
 from orderloom.functions.text import is_true
 from orderloom.operators.joins import attach
 from orderloom.staging.orders import is_paid
@@ -99,7 +99,7 @@ def discount_margins(facts_with_margin: DataFrame) -> DataFrame:
         .groupBy("category", band.otherwise("high").alias("discount_band"))
         .agg(
             F.count("*").alias("line_count"),
-            F.try_sum(F.zeroifnull("quantity")).alias("units"),
+            as_units(unit_sum(F.zeroifnull("quantity"))).alias("units"),
             total("gross_amount").alias("gross_revenue"),
             net_revenue().alias("net_revenue"),
             mean("effective_margin_pct").alias("avg_effective_margin_pct"),

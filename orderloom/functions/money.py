@@ -62,6 +62,16 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def unit_sum(quantity: Column | str) -> Column:
+    """Aggregate: the sum of whole numbers as a decimal, which no number of rows can overflow."""
+    return F.sum((F.col(quantity) if isinstance(quantity, str) else quantity).cast("decimal(38,0)"))
+
+
+def as_units(units: Column) -> Column:
+    """A :func:`unit_sum` as the bigint that reports show, or null if it is too large for that."""
+    return units.try_cast("bigint")
+
+
 def sum_if(condition: Column, value: Column, otherwise: int | None = None) -> Column:
     """Aggregate: the sum over the rows that meet the condition.
 
@@ -71,7 +81,17 @@ def sum_if(condition: Column, value: Column, otherwise: int | None = None) -> Co
     return F.sum(F.when(condition, value).otherwise(otherwise))
 
 
+def repeatable_sum(amount: Column, decimals: int = 6) -> Column:
+    """Aggregate: the sum of doubles, each counted to ``decimals`` places; 0 if there is none.
+
+    Amounts too large to sum as decimals have no fraction to lose, and are added as doubles.
+    """
+    is_huge = F.abs(amount) >= 10.0 ** (28 - decimals)
+    usual = total(F.when(~is_huge, amount).cast(f"decimal(38,{decimals})"))
+    return usual.cast("double") + total(F.when(is_huge, amount))
+
+
 def net_revenue(condition: Column | None = None) -> Column:
     """Aggregate: the exact sum of ``net_amount`` as a double, 0 if there is no amount."""
-    amount = exact("net_amount")
-    return total(amount if condition is None else F.when(condition, amount)).cast("double")
+    amount = F.col("net_amount")
+    return repeatable_sum(amount if condition is None else F.when(condition, amount))

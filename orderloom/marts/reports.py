@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import exact, mean, precise, sum_if
+from orderloom.functions.money import as_units, exact, mean, precise, sum_if, unit_sum
 from orderloom.functions.numbers import rounded_quotient
 from orderloom.marts.facts import PRODUCT_ATTRIBUTES
 from orderloom.operators.aggregates import count_where, pivot_sums, winner
@@ -126,8 +126,9 @@ def product_performance(facts: DataFrame) -> DataFrame:
     Facts that were loaded at different times can describe a product differently. Each description
     gets a row, and a rank, of its own.
     """
+    units_sold = unit_sum(F.when(is_paid(), F.col("quantity")).otherwise(0))
     totals = facts.groupBy(*_PRODUCT).agg(
-        F.try_sum(F.when(is_paid(), F.col("quantity")).otherwise(0)).alias("total_units_sold"),
+        as_units(units_sold).alias("total_units_sold"),
         sum_if(is_paid(), exact("net_amount"), otherwise=0).alias("total_net_revenue"),
         mean("discount_pct").alias("avg_discount_pct"),
     )
