@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import attach
 from orderloom.sources.scratch import materialize
 
 # Labelled products whose id's MD5 starts with one of these are kept back to measure accuracy.
 HOLDOUT_DIGITS = ("0", "1", "2")
 
-HASHED_WORDS = 2**15
+# How many times each category is taken to have seen every word before training.
+SMOOTHING = 0.1
 
 
 def impute_categories(products: DataFrame) -> DataFrame:
@@ -24,28 +23,52 @@ def impute_categories(products: DataFrame) -> DataFrame:
         .otherwise("training")
     )
     description = F.lower(F.concat_ws(" ", "product_name", "brand", "tags"))
+    words = F.regexp_extract_all(description, F.lit(r"[\p{L}\p{N}]+"), 0)
     described = materialize(
         products.where(F.isnotnull("product_id")).select(
             "product_id",
             split.alias("split_name"),
             "category",
-            F.regexp_extract_all(description, F.lit(r"\p{L}{2,}"), 0).alias("words"),
+            F.array_distinct(words).alias("words"),
         )
     )
     is_training = F.col("split_name") == "training"
     training, others = described.where(is_training), described.where(~is_training)
-    if training.isEmpty():
-        predicted = others.withColumn("predicted_category", F.lit(None).cast("string"))
-    else:
-        predicted = _classify(training, others)
+    predicted = attach(others, _classify(training, others), ["product_id"])
     return predicted.select("product_id", "split_name", "category", "predicted_category")
 
 
 def _classify(training: DataFrame, others: DataFrame) -> DataFrame:
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training)).transform(others)
+    """The likeliest of the categories that share a word with a product, or else the commonest.
+
+    Categories are free text and can be many, so the model stays a table of the pairs of word and
+    category that occur. Scores are decimals, to come out the same in any order of summing.
+    """
+    counts = materialize(
+        training.select("category", F.explode("words").alias("word"))
+        .groupBy("category", "word")
+        .count()
+    )
+    vocabulary = materialize(counts.select("word").distinct())
+    sizes = training.groupBy("category").agg(
+        F.log(F.count("*")).alias("prior"),
+        F.log(F.sum(F.size("words")) / SMOOTHING + vocabulary.count()).alias("word_cost"),
+    )
+    commonest = sizes.agg(F.max(F.struct("prior", "category"))["category"]).first()[0]
+
+    words = others.select("product_id", F.explode("words").alias("word"))
+    lengths = attach(words, vocabulary, ["word"], "semi").groupBy("product_id").count()
+    evidence = (
+        attach(words, counts, ["word"], "inner")
+        .groupBy("product_id", "category")
+        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING).cast("decimal(18,9)")).alias("evidence"))
+    )
+    score = F.col("prior") + F.col("evidence") - F.col("count") * F.col("word_cost")
+    best = (
+        attach(attach(evidence, sizes, ["category"]), lengths, ["product_id"])
+        .groupBy("product_id")
+        .agg(F.max(F.struct(score, "category"))["category"].alias("best"))
+    )
+    return attach(others, best, ["product_id"]).select(
+        "product_id", F.coalesce("best", F.lit(commonest)).alias("predicted_category")
+    )

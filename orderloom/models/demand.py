@@ -1,27 +1,30 @@
 """Daily units per category for the coming weeks: a straight trend times a weekday pattern.
 
 All categories are fitted at once by grouped aggregates. The weekday pattern is shared between them,
-because a small category's own would be mostly noise.
+because a small category's own would be mostly noise. Every day of the history takes part, with a
+weight that falls smoothly with its age and with how implausible it is.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import total
+from orderloom.functions.money import as_units, total, unit_sum
 from orderloom.operators.joins import attach
 from orderloom.sources.scratch import materialize
 from orderloom.staging.orders import is_paid
 
 FORECAST_DAYS = 28
 BASELINE_DAYS = 28
-TREND_DAYS = 140
-MIN_DAYS_FOR_SLOPE = 56
+HALF_LIFE_DAYS = 90
 
-# A day counts for at most this many of its category's good days, so one absurd order sets no trend.
+# A history of about this many days is trusted for half of its slope, and a longer one for more.
+HALF_SLOPE_DAYS = 56
+
+# A day with this many times the sales of a good day has half the weight, and an absurd one none.
 OUTLIER_FACTOR = 3
 
 
@@ -30,14 +33,14 @@ def forecast(facts: DataFrame, start: date, days: int = FORECAST_DAYS) -> DataFr
     sold = materialize(
         facts.where(is_paid() & F.isnotnull("category"))
         .groupBy("category", F.datediff("order_date", F.lit(start)).alias("day"))
-        .agg(F.try_sum("quantity").alias("units"))
+        .agg(unit_sum("quantity").alias("units"))
     )
     recent_units = total(F.when(F.col("day") >= -BASELINE_DAYS, F.col("units").cast("double")))
     categories = (
         sold.where("day < 0")
         .groupBy("category")
         .agg(
-            F.greatest(F.min("day"), F.lit(-TREND_DAYS)).alias("first_day"),
+            F.min("day").alias("first_day"),
             (recent_units / BASELINE_DAYS).alias("baseline_units"),
         )
     )
@@ -46,11 +49,7 @@ def forecast(facts: DataFrame, start: date, days: int = FORECAST_DAYS) -> DataFr
         {"units": F.zeroifnull("units"), "weekday": F.pmod("day", F.lit(7))}
     )
 
-    good_day = F.percentile(F.when(F.col("units") > 0, F.col("units")), 0.75)
-    ceiling = OUTLIER_FACTOR * good_day.over(Window.partitionBy("category"))
-    history = calendar.where("day < 0").withColumn(
-        "units", F.greatest(F.least("units", ceiling), F.lit(0))
-    )
+    history = _weighted(calendar.where("day < 0").withColumn("units", F.expr("double(units)")))
     pattern = _weekday_pattern(history)
     trends = _trends(attach(history, pattern, ["weekday"]))
 
@@ -59,25 +58,38 @@ def forecast(facts: DataFrame, start: date, days: int = FORECAST_DAYS) -> DataFr
     return future.select(
         "category",
         F.date_add(F.lit(start), F.col("day")).alias("forecast_date"),
-        F.col("units").alias("actual_units"),
+        as_units(F.col("units")).alias("actual_units"),
         "baseline_units",
         F.greatest(trend * F.coalesce("factor", F.lit(1)), F.lit(0.0)).alias("forecast_units"),
     )
 
 
+def _weighted(history: DataFrame) -> DataFrame:
+    good_day = F.percentile(F.nullif(F.abs("units"), F.lit(0)), 0.75)
+    excess = F.try_divide("units", OUTLIER_FACTOR * good_day.over(Window.partitionBy("category")))
+    recency = F.pow(2.0, F.col("day") / HALF_LIFE_DAYS)
+    return history.withColumn("weight", recency / (1 + F.pow(F.zeroifnull(excess), 4)))
+
+
+def _weighted_sum(value: Column | int) -> Column:
+    return F.sum(F.col("weight") * value)
+
+
 def _weekday_pattern(history: DataFrame) -> DataFrame:
     """Each weekday's sales as a ``factor`` of what its categories sell on an average day."""
-    usual = history.withColumn("usual", F.avg("units").over(Window.partitionBy("category")))
-    factor = F.try_divide(F.sum("units"), F.sum("usual"))
-    return usual.groupBy("weekday").agg(factor.alias("factor"))
+    units, category = F.col("units"), Window.partitionBy("category")
+    usual = F.try_divide(_weighted_sum(units).over(category), _weighted_sum(1).over(category))
+    factor = F.try_divide(_weighted_sum(units), _weighted_sum(F.col("usual")))
+    return history.withColumn("usual", usual).groupBy("weekday").agg(factor.alias("factor"))
 
 
 def _trends(history: DataFrame) -> DataFrame:
-    """Each category's least-squares line through its sales with the weekday pattern taken out."""
-    adjusted = F.try_divide("units", "factor")
-    slope = F.when(F.count("*") >= MIN_DAYS_FOR_SLOPE, F.regr_slope(adjusted, "day"))
-    return history.groupBy("category").agg(
-        F.avg(adjusted).alias("level"),
-        F.regr_avgx(adjusted, "day").alias("middle_day"),
-        F.zeroifnull(slope).alias("slope"),
-    )
+    """Each category's weighted ridge line through its sales with the weekday pattern taken out."""
+    day, adjusted = F.col("day").cast("double"), F.col("units") / F.col("factor")
+    level = F.try_divide(_weighted_sum(adjusted), _weighted_sum(1))
+    middle = F.try_divide(_weighted_sum(day), _weighted_sum(1))
+    covariation = _weighted_sum(day * adjusted) - middle * _weighted_sum(adjusted)
+    variation = _weighted_sum(day * day) - middle * _weighted_sum(day)
+    slope = covariation / (variation + HALF_SLOPE_DAYS**3 / 12)
+    selling_days = history.where("factor > 0").groupBy("category")
+    return selling_days.agg(level.alias("level"), middle.alias("middle_day"), slope.alias("slope"))

@@ -1,27 +1,39 @@
 """Which products to suggest to each buyer.
 
-A product scores by how often it accompanies the buyer's own products in other orders, plus a little
-for being popular. Buyers are never set against the whole catalogue: the best suggestions must be
-companions of something that they bought, or among the most popular products that they lack.
+Buyers and products get vectors from implicit-feedback ALS over all purchases, at a cost in
+proportion to their number. A product scores by how well its vector fits the buyer's, plus its
+popularity. Buyers are never set against the whole catalogue: products are clustered into tastes,
+and a buyer's candidates are the most typical products of their nearest tastes and the most popular
+products that they lack.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.analytics.baskets import basket_members, companions
-from orderloom.functions.money import total
-from orderloom.operators.frames import union_all
 from orderloom.operators.joins import attach
 from orderloom.operators.ranking import running_totals, top_per_group
 from orderloom.sources.scratch import materialize
 
-# A companion is taken for more than chance from this many shared orders and this confidence on.
-MIN_SHARED_ORDERS = 2
-MIN_CONFIDENCE = 0.02
+FACTOR_SETTINGS = {"rank": 32, "alpha": 10.0, "regParam": 1.0, "maxIter": 6, "seed": 0}
+PURCHASES_PER_BLOCK = 2_000_000
+
+# What a perfect fit is worth, beside the share of all buyers who have the product.
+FIT_WEIGHT = 0.5
+
+# The centres of the tastes go to every task, so their number has a bound.
+MAX_TASTES = 4096
+NEAREST_TASTES = 4
 
 _PAIR = ["customer_id", "product_id"]
 
@@ -29,26 +41,22 @@ _PAIR = ["customer_id", "product_id"]
 def recommend(paid_lines: DataFrame, cutoff: date, suggestions: int = 10) -> DataFrame:
     """The best products that each buyer lacks, learnt from the lines dated before ``cutoff``."""
     earlier = paid_lines.where(F.col("order_date") < cutoff)
-    purchases = materialize(earlier.select(*_PAIR, "order_id")).dropna(subset=_PAIR)
-    owned = materialize(purchases.select(*_PAIR).distinct())
+    owned = materialize(earlier.select(*_PAIR).dropna().distinct())
+    if owned.isEmpty():
+        return owned.selectExpr("customer_id", "1 AS suggestion_rank", "product_id", "0D AS score")
     buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products_owned"))
+    buyers = materialize(running_totals(buyers, [], [F.col("customer_id")], {"number": F.lit(1)}))
     chart = _chart(owned)
+    buyer_vectors, product_vectors = _factorize(owned, buyers, chart)
 
-    nominations = [
-        _companions_of(owned, purchases),
-        _popular_candidates(owned, buyers, chart, suggestions),
-        owned.withColumn("is_owned", F.lit(True)),
-    ]
-    candidates = (
-        union_all(nominations)
-        .groupBy(*_PAIR)
-        .agg(total("affinity").cast("double").alias("affinity"), F.count("is_owned").alias("owned"))
-        .where("owned = 0")
-    )
+    fitting = _fitting_candidates(buyer_vectors, product_vectors, 2 * suggestions)
+    popular = _popular_candidates(owned, buyers, chart, suggestions)
+    candidates = attach(fitting.union(popular).subtract(owned), product_vectors, ["product_id"])
+    own_vectors = buyer_vectors.withColumnRenamed("vector", "own")
+    candidates = attach(candidates, own_vectors, ["customer_id"])
 
-    scored = attach(attach(candidates, chart, ["product_id"]), buyers, ["customer_id"]).withColumn(
-        "score", F.col("affinity") / F.col("products_owned") + F.col("buyers") / owned.count()
-    )
+    fit = F.expr("aggregate(zip_with(vector, own, (a, b) -> a * b), 0D, (sum, term) -> sum + term)")
+    scored = candidates.withColumn("score", FIT_WEIGHT * fit + F.col("buyers") / buyers.count())
     best_first = [F.desc("score"), F.asc("position")]
     ranked = top_per_group(scored, ["customer_id"], best_first, suggestions, "suggestion_rank")
     return ranked.select("customer_id", "suggestion_rank", "product_id", "score")
@@ -61,15 +69,44 @@ def _chart(owned: DataFrame) -> DataFrame:
     return materialize(running_totals(products, [], best_first, {"position": F.lit(1)}))
 
 
-def _companions_of(owned: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each companion of each owned product. Its ``affinity`` is a decimal, to sum repeatably."""
-    pairs = companions(basket_members(purchases), MIN_SHARED_ORDERS)
-    rules = pairs.where(F.col("confidence") >= MIN_CONFIDENCE)
-    return attach(owned, rules, ["product_id"], "inner").select(
-        "customer_id",
-        F.col("other_product_id").alias("product_id"),
-        F.col("confidence").cast("decimal(8,7)").alias("affinity"),
+def _factorize(owned: DataFrame, buyers: DataFrame, chart: DataFrame) -> list[DataFrame]:
+    """The buyers and the chart, each row with its ``vector``."""
+    numbered = attach(attach(owned, buyers, ["customer_id"]), chart, ["product_id"])
+    ratings = materialize(numbered.selectExpr("number AS user", "position AS item", "1 AS rating"))
+    trainer = ALS(implicitPrefs=True, **FACTOR_SETTINGS)
+    model = trainer.setNumBlocks(2 + owned.count() // PURCHASES_PER_BLOCK).fit(ratings)
+    sides = [(buyers, "number", model.userFactors), (chart, "position", model.itemFactors)]
+    return [
+        materialize(rows.join(factors.toDF(key, "vector"), key)) for rows, key, factors in sides
+    ]
+
+
+def _fitting_candidates(buyers: DataFrame, products: DataFrame, per_taste: int) -> DataFrame:
+    directions = Normalizer(inputCol="vector", outputCol="features").transform(
+        products.select(array_to_vector(F.col("vector")).alias("vector"))
     )
+    tastes = min(2 * math.isqrt(products.count()), MAX_TASTES)
+    clustering = KMeans(k=tastes, maxIter=5, initMode="random", seed=0).fit(directions)
+    nearest = F.inline(_nearest_tastes(np.array(clustering.clusterCenters())))
+
+    fits = products.select("product_id", nearest)
+    typical = top_per_group(fits, ["taste"], [F.desc("fit"), F.asc("product_id")], per_taste, "n")
+    wishes = buyers.select("customer_id", nearest).drop("fit")
+    return attach(wishes, typical, ["taste"], "inner").select(*_PAIR)
+
+
+def _nearest_tastes(centres: np.ndarray) -> Column:
+    """The tastes that a row's ``vector`` fits best, each with that ``fit``."""
+    count = min(NEAREST_TASTES, len(centres))
+
+    def nearest(vectors: pa.Array) -> pa.Array:
+        fits = vectors.flatten().to_numpy().reshape(len(vectors), -1) @ centres.T.astype("float32")
+        best = np.argpartition(-fits, count - 1, axis=1)[:, :count]
+        fields = [best.ravel(), np.take_along_axis(fits, best, axis=1).ravel()]
+        entries = pa.StructArray.from_arrays(fields, ["taste", "fit"])
+        return pa.ListArray.from_arrays(np.arange(0, best.size + 1, count, "int32"), entries)
+
+    return F.arrow_udf(nearest, "array<struct<taste: long, fit: float>>")("vector")
 
 
 def _popular_candidates(

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from orderloom.session import create_session
 from orderloom.sources.tables import Warehouse
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.column_types", "tests.compare")
 
 
 @pytest.fixture(scope="session")

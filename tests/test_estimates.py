@@ -6,9 +6,11 @@ from itertools import product
 
 import pytest
 
+from orderloom import catalog
 from orderloom.estimates import jobs, sketches
 from orderloom.sources.tables import Warehouse
 from tests.builders import write_inputs
+from tests.column_types import assert_declared_types
 from tests.compare import defined, rows
 from tests.odd_shop import write_odd_shop
 
@@ -114,3 +116,9 @@ def test_sketches_hold_up_when_values_far_outnumber_their_size(spark):
     ((_, key, estimate, _),) = rows(sketches.hot_keys(keys, ["key"]))
     assert key == "hot" and abs(estimate - 10_000) <= 2_000
     assert sketches.column_profile(keys).first().approx_distinct == pytest.approx(990_001, rel=0.05)
+
+
+def test_estimates_have_their_declared_types(spark, tmp_path):
+    for name, job in catalog.jobs().items():
+        if job.__module__ == jobs.__name__:
+            assert_declared_types(name, job(spark, write_inputs(tmp_path)))

@@ -17,6 +17,7 @@ from orderloom.sources.scratch import materialize
 from orderloom.staging.orders import current_events, is_paid, paid_lines
 from orderloom.staging.products import product_master
 from tests.builders import event, frame, item, product, write_inputs
+from tests.column_types import assert_declared_types
 from tests.compare import assert_same_rows, rows, values
 from tests.odd_shop import write_odd_shop
 
@@ -158,6 +159,36 @@ def test_the_forecast_counts_quiet_days_and_shrugs_off_an_absurd_order(spark):
     assert len(others) == 26
 
 
+def test_old_days_count_and_one_more_day_of_history_changes_little(spark):
+    def history(category, days, units):
+        ages = range(1, days + 1)
+        return [(category, FORECAST_START - timedelta(age), "success", units(age)) for age in ages]
+
+    lines = history("flat", 400, lambda age: 100)
+    lines += history("fallen", 400, lambda age: 100 if age <= 200 else 200)
+    for days in (55, 56):
+        lines += history(str(days), days, lambda age: 300 - 4 * age)
+    schema = "category string, order_date date, payment_status string, quantity long"
+    forecast = demand.forecast(frame(spark, schema, lines), FORECAST_START)
+    means = dict(rows(forecast.groupBy("category").avg("forecast_units")))
+    assert means["flat"] == pytest.approx(100, rel=0.01)
+    assert means["fallen"] < 95
+    assert means["55"] == pytest.approx(means["56"], rel=0.02)
+
+
+def test_digits_and_single_letters_tell_categories_apart(spark):
+    known = [("p3", "TV 4K", "Screens"), ("p6", "TV 3M", "Tapes"), ("p5", "TV 3M", "Tapes")]
+    unknown = [("x", "tv 4k", None), ("y", "3m", ""), ("z", None, None)]
+    schema = "product_id string, product_name string, category string"
+    products = frame(spark, schema, known + unknown)
+    predicted = categories.impute_categories(products.selectExpr("*", "'' brand", "'' tags"))
+    assert rows(predicted, "product_id", "predicted_category") == [
+        ("x", "Screens"),
+        ("y", "Tapes"),
+        ("z", "Tapes"),
+    ]
+
+
 def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
     def order(event_id, qty, price, total=None):
         return event(event_id, items=[item("p1", qty, price)], total_amount=total or qty * price)
@@ -182,4 +213,7 @@ def test_models_cope_with_odd_tiny_and_empty_inputs(spark, tmp_path, job):
     for result in (odd, tiny):
         predictions = values(result, result.columns[-1])
         assert predictions and all(value is not None and value == value for value in predictions)
-    assert job(spark, write_inputs(tmp_path / "empty")).isEmpty()
+    empty = job(spark, write_inputs(tmp_path / "empty"))
+    assert empty.isEmpty()
+    for result in (odd, empty):
+        assert_declared_types(job.__name__, result)
