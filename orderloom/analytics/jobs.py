@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.analytics import baskets, buyers, inventory, journeys, revenue
+from orderloom.analytics import baskets, buyers, closes, currencies, inventory, journeys, revenue
 from orderloom.defaults import AS_OF
 from orderloom.marts.facts import facts_from_raw
 from orderloom.sources.inputs import Inputs
@@ -60,6 +60,19 @@ def revenue_after_cancellations(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def revenue_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report monthly paid revenue in US dollars, at the rate of each order's date."""
+    inputs = Inputs(spark, data_dir)
+    lines = paid_lines(inputs.raw_orders, currencies.LINE_COLUMNS)
+    return currencies.monthly_revenue_in_dollars(lines, inputs.exchange_rates)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each month's paid revenue as it stood at every monthly close, and how it was revised."""
+    inputs = Inputs(spark, data_dir)
+    return closes.restatements(inputs.raw_orders, closes.monthly_closes(inputs.run_log))
+
+
 def regional_revenue_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report paid revenue and its tax by country and region, never mixing currencies."""
     inputs = Inputs(spark, data_dir)

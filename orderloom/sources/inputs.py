@@ -1,4 +1,4 @@
-"""The input folder: two logs of raw JSON rows, two lookups and the log of past runs."""
+"""The input folder: two logs of raw JSON rows, two lookups, exchange rates and past runs."""
 
 from __future__ import annotations
 
@@ -65,6 +65,10 @@ class Inputs:
     def run_log(self) -> DataFrame:
         return self._parquet("run_log")
 
+    @cached_property
+    def exchange_rates(self) -> DataFrame:
+        return self._parquet("exchange_rates")
+
     @property
     def raw_tables(self) -> dict[str, DataFrame]:
         return {"raw_orders": self.raw_orders, "raw_products": self.raw_products}

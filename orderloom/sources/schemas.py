@@ -24,6 +24,12 @@ DECLARED_COLUMNS = {
     "raw_orders": {"data": "string", "_loaded_at": "timestamp_ntz", "_source": "string"},
     "raw_products": {"data": "string", "_loaded_at": "timestamp_ntz", "product_id": "string"},
     "run_log": {"run_id": "string", "started_at": "timestamp_ntz", "target_name": "string"},
+    "exchange_rates": {
+        "rate_date": "date",
+        "currency_code": "string",
+        "rate": "double",
+        "_loaded_at": "timestamp_ntz",
+    },
     **LOOKUP_COLUMNS,
 }
 

@@ -24,6 +24,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "boolean": pa.bool_(),
     "double": pa.float64(),
+    "date": pa.date32(),
 }
 
 
@@ -110,13 +111,18 @@ def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
 
 
 def write_inputs(
-    folder: Path, orders: Iterable = (), products: Iterable = (), runs: Iterable = ()
+    folder: Path,
+    orders: Iterable = (),
+    products: Iterable = (),
+    runs: Iterable = (),
+    rates: Iterable = (),
 ) -> str:
     """A complete input folder."""
     tables = {
         "raw_orders": orders,
         "raw_products": products,
         "run_log": runs,
+        "exchange_rates": rates,
         "channel_mapping": CHANNELS,
         "country_config": COUNTRIES,
     }

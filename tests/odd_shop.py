@@ -6,6 +6,7 @@ Values come from very small pools, so ties, repeats, nulls and exact boundaries
 from __future__ import annotations
 
 import json
+import math
 import random
 from pathlib import Path
 
@@ -140,4 +141,13 @@ def write_odd_shop(folder: Path, seed: int, events: int = 900) -> str:
 
     orders = with_noise([odd_event() for _ in range(events)])
     products = with_noise([odd_product() for _ in range(events // 6)])
-    return write_inputs(folder, orders, products, RUNS)
+    rates = [
+        (
+            at(chance.choice(LOADS)).date(),
+            chance.choice(["EUR", "INR", "USD"]),
+            chance.choice([0.012, 1.1, 1.25, 0.0, -1.0, None, math.inf, math.nan]),
+            at(chance.choice(LOADS)),
+        )
+        for _ in range(60)
+    ]
+    return write_inputs(folder, orders, products, RUNS, rates)
