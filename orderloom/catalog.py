@@ -1,4 +1,4 @@
-"""All jobs and streams by name."""
+"""All jobs, streams and table layouts by name."""
 
 from __future__ import annotations
 
@@ -8,7 +8,11 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from orderloom.marts.facts import FACT_LAYOUT
+from orderloom.operators.scd import HISTORY_LAYOUT
+from orderloom.staging.orders import LINE_LAYOUT
 from orderloom.streaming import activity, changes, marts
+from orderloom.streaming.versions import WINNERS_LAYOUT
 
 PACKAGES = (
     "staging",
@@ -35,6 +39,24 @@ STREAMS = {
     "load_monitor": (activity.start_load_monitor, "raw_orders"),
 }
 
+# The stored tables that are partitioned.
+LAYOUTS = {
+    "order_lines": LINE_LAYOUT,
+    "fact_source_lines": LINE_LAYOUT,
+    "order_facts": FACT_LAYOUT,
+    "channel_report_lines": FACT_LAYOUT,
+    "customer_tier_history": HISTORY_LAYOUT,
+    "product_price_history": HISTORY_LAYOUT,
+    "price_changes": changes.CHANGE_LAYOUT,
+    "hourly_events": activity.HOURLY_LAYOUT,
+    "sessions": activity.SESSION_LAYOUT,
+    "checkout_outcomes": activity.CHECKOUT_LAYOUT,
+    "line_events_winners": WINNERS_LAYOUT,
+    "fact_events_winners": WINNERS_LAYOUT,
+    "fact_products_winners": WINNERS_LAYOUT,
+    "channel_events_winners": WINNERS_LAYOUT,
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the ``jobs`` modules, which take a session and an input folder."""

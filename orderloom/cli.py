@@ -7,12 +7,15 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import catalog
+from orderloom.defaults import Run
 from orderloom.functions.dates import utc_now
+from orderloom.operators.merge import compact
+from orderloom.plans import published, purge, scheduled
 from orderloom.plans.build import BuildOptions, build, restate
 from orderloom.quality.freshness import freshness
 from orderloom.session import create_session
@@ -25,7 +28,7 @@ from orderloom.streaming.runner import read_landing
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a data test or the freshness check failed."""
+    """Run one command. The exit code is 1 if a check failed or a purge left something to do."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, job in catalog.jobs().items():
@@ -50,6 +53,33 @@ def _restate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _advance(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    inputs, warehouse = Inputs(spark, arguments.input), Warehouse(spark, arguments.output)
+    scheduled.advance(inputs, warehouse, arguments.datasets, arguments.run_at).show(truncate=False)
+    return 0
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    published.register_datasets(spark, arguments.output)
+    spark.sql(arguments.statement).show(arguments.rows, truncate=False)
+    return 0
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, arguments.output)
+    for name in arguments.tables or warehouse.location.names("*"):
+        compact(warehouse.table(name, catalog.LAYOUTS.get(name)), arguments.max_folders)
+    return 0
+
+
+def _purge(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, arguments.output)
+    purge.purge(Inputs(spark, arguments.input).raw_orders, warehouse, arguments.cutoff).show()
+    leftovers = purge.leftovers(warehouse)
+    print(*leftovers, sep="\n")
+    return 1 if leftovers else 0
+
+
 def _lookups(spark: SparkSession, arguments: argparse.Namespace) -> int:
     load_lookups(spark, arguments.input, arguments.output).show(truncate=False)
     return 0
@@ -75,7 +105,10 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job = catalog.jobs()[arguments.job]
-    if "output_dir" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if "runs" in parameters:
+        result = job(spark, arguments.input, arguments.output, runs=[Run(arguments.run_at)])
+    elif "output_dir" in parameters:
         result = job(spark, arguments.input, output_dir=arguments.output)
     else:
         warehouse = Warehouse(spark, arguments.output)
@@ -84,18 +117,24 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="Order analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs that 'run' knows")
 
-    def command(name: str, action, summary: str, writes: bool = True) -> argparse.ArgumentParser:
+    folders = {"--input": "the folder of input tables", "--output": "the folder of stored tables"}
+
+    def command(name: str, action, summary: str, only: str = "") -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(action=action)
         options.add_argument("--master", help="the Spark master, if not set by spark-submit")
-        options.add_argument("--input", required=True, help="the folder of input tables")
-        if writes:
-            options.add_argument("--output", required=True, help="the folder of stored tables")
+        for flag in [only] if only else folders:
+            options.add_argument(flag, required=True, help=folders[flag])
         return options
 
     options = command("build", _build, "bring all datasets up to date and test them")
@@ -111,8 +150,23 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("first_day", type=date.fromisoformat)
     options.add_argument("last_day", type=date.fromisoformat)
 
+    options = command("advance", _advance, "make one run of the histories or the fact load")
+    options.add_argument("datasets", nargs="+", choices=scheduled.LOADS)
+    options.add_argument("--run-at", type=_utc_time, default=utc_now(), help="now by default")
+
+    options = command("query", _query, "run SQL over a build's datasets", only="--output")
+    options.add_argument("statement")
+    options.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    options = command("compact", _compact, "clear away what merges replaced", only="--output")
+    options.add_argument("tables", nargs="*", help="all by default")
+    options.add_argument("--max-folders", type=int, default=50, help="gather partitions with more")
+
+    options = command("purge", _purge, "remove the details of customers not seen since a time")
+    options.add_argument("cutoff", type=_utc_time)
+
     command("lookups", _lookups, "load the two CSV lookups into tables")
-    command("freshness", _freshness, "check the age of the newest raw order", writes=False)
+    command("freshness", _freshness, "check the age of the newest raw order", only="--input")
 
     options = command("stream", _stream, "keep a table current as files land in the raw logs")
     options.add_argument("table", choices=catalog.STREAMS)
@@ -121,4 +175,5 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("run", _run, "run one job and store its tables")
     options.add_argument("job", choices=catalog.jobs(), metavar="JOB")
+    options.add_argument("--run-at", type=_utc_time, default=utc_now(), help="for recurring jobs")
     return parser

@@ -28,6 +28,9 @@ FRESHNESS_CHECKS = (datetime(2025, 7, 1, 6), datetime(2025, 7, 1, 18), datetime(
 
 RESTATED_PERIOD = (date(2025, 3, 1), date(2025, 4, 30))
 
+# Customers with no row loaded since this time have their personal details purged.
+RETENTION_CUTOFF = datetime(2024, 7, 1)
+
 # Models learn from what is dated before these days and are judged on what follows.
 TRAINING_CUTOFF = date(2025, 4, 1)
 FORECAST_START = date(2025, 6, 1)

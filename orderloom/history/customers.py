@@ -7,7 +7,6 @@ a version, even if tier and city stay the same.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from orderloom.history.runs import production_runs, with_next_run
 from orderloom.operators import scd
 from orderloom.operators.joins import attach, attach_period
 from orderloom.operators.latest import latest_per_key
-from orderloom.operators.merge import loaded_after
+from orderloom.operators.marks import backlog, loaded_after
 from orderloom.sources.payloads import ORDER_PAYLOAD
 from orderloom.sources.tables import Table, Warehouse
 from orderloom.staging.fields import Field, extract
@@ -39,16 +38,19 @@ def history_table(warehouse: Warehouse) -> Table:
 
 def record(history: Table, raw_orders: DataFrame) -> None:
     """Advance the history by each customer's newest state among the given rows."""
-    scd.advance_history(history, _latest_states(_sightings(raw_orders)), "customer_id")
+    record_parsed(history, extract(raw_orders, ORDER_PAYLOAD, STATE_FIELDS))
+
+
+def record_parsed(history: Table, rows: DataFrame) -> None:
+    """Like :func:`record`, for raw rows that already have the ``STATE_FIELDS``."""
+    states = _latest_states(rows.where(F.isnotnull("customer_id")))
+    scd.advance_history(history, states, "customer_id")
 
 
 def snapshot(history: Table, raw_orders: DataFrame) -> None:
-    """One run over the whole raw log. Loads older than the newest version are not read again."""
-    mark = None
-    if history.exists():
-        just_before_newest = F.max("updated_at") - F.lit(timedelta(microseconds=1))
-        mark = scd.current_versions(history).agg(just_before_newest).first()[0]
-    record(history, loaded_after(raw_orders, mark))
+    """One run over the whole raw log. Loads that earlier runs have taken are not read again."""
+    due = backlog(history, raw_orders)
+    record(due.table, loaded_after(raw_orders, due.mark))
 
 
 def backfill(raw_orders: DataFrame, run_log: DataFrame) -> DataFrame:

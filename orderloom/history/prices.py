@@ -15,7 +15,7 @@ from orderloom.functions.text import parse_flag
 from orderloom.history.runs import production_runs, with_next_run
 from orderloom.operators import scd
 from orderloom.operators.joins import attach_period
-from orderloom.operators.marks import begin_run, has_had_run
+from orderloom.operators.marks import backlog, last_run, loaded_after, noting_run
 from orderloom.sources.tables import Table, Warehouse
 from orderloom.staging.fields import Field
 from orderloom.staging.products import DETAIL_FIELDS, latest_records
@@ -35,11 +35,21 @@ def history_table(warehouse: Warehouse) -> Table:
     return warehouse.table("product_price_history", scd.HISTORY_LAYOUT)
 
 
-def snapshot(history: Table, raw_products: DataFrame, run_at: datetime) -> None:
-    """One run, unless the history has had it: compare new records with the open versions."""
-    if has_had_run(history, run_at):
+def snapshot(
+    history: Table, raw_products: DataFrame, run_at: datetime, afresh: bool = False
+) -> None:
+    """One run: compare the new records, or ``afresh`` all records, with the open versions.
+
+    A run from before the latest one does nothing. A second run at the same time cannot succeed the
+    versions that the first opened, so it leaves its records for the next run to take as well.
+    """
+    previous = last_run(history)
+    if run_at < previous:
         return
-    landed, history = begin_run(history, raw_products, run_at)
+    due = backlog(history, raw_products, afresh)
+    landed = loaded_after(raw_products, due.mark)
+    if run_at > previous:
+        history = noting_run(due.table, run_at)
     records = latest_records(landed, TRACKED_FIELDS).withColumn("run_at", timestamp(run_at))
     scd.advance_history(history, _states(records), "product_id", tracked=list(TRACKED_FIELDS))
 

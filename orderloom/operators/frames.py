@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of the frames, each led by its frame's name in the column ``label``."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def small_table(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows in one partition, made without starting Python workers."""
+    literals = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(literals))

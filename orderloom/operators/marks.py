@@ -6,6 +6,8 @@ can never leave the two in disagreement.
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
@@ -13,36 +15,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import timestamp
-from orderloom.sources.tables import UNDATED, Table
+from orderloom.sources.tables import UNDATED, Table, monthly
 
 
 def high_water_mark(table: Table) -> date | datetime | None:
     """The greatest value of the column by whose month the table is laid out, if it has any."""
-    months = table.partitions() - {UNDATED}
-    return table.read([max(months)]).agg(F.max(table.layout.column)).first()[0] if months else None
+    for month in sorted(table.partitions() - {UNDATED}, reverse=True):
+        # A merge may have replaced all rows of a month.
+        if mark := table.read([month]).agg(F.max(table.layout.column)).first()[0]:
+            return mark
+    return None
 
 
-def seen_through(table: Table) -> datetime | None:
-    """The newest load that the table is noted to have seen."""
-    return _noted_time(table, "seen_through")
+@dataclass(frozen=True)
+class Backlog:
+    """What a table still has to take from a raw log.
 
+    Attributes:
+        mark: The table has all rows loaded up to this time. None means that it needs them all.
+        goes_back: Whether it already has some of the rows after the mark.
+        table: A handle whose write notes the whole log as taken.
+    """
 
-def having_seen(table: Table, raw: DataFrame) -> Table:
-    """A handle whose write notes these raw rows as seen."""
-    newest = raw.agg(F.max("_loaded_at")).first()[0]
-    return table.noting(seen_through=newest.isoformat()) if newest else table
-
+    mark: datetime | None
+    goes_back: bool
+    table: Table
 
-def has_had_run(table: Table, run_at: datetime) -> bool:
-    """Whether the table is noted to have had the run of this time, or a later one."""
-    last_run = _noted_time(table, "last_run")
-    return last_run is not None and run_at <= last_run
 
+def backlog(table: Table, raw: DataFrame, afresh: bool = False) -> Backlog:
+    """Compare a raw log with what the table has taken from it, by reading the load times alone.
 
-def begin_run(table: Table, raw: DataFrame, run_at: datetime) -> tuple[DataFrame, Table]:
-    """The raw rows that are new to the table, and a handle whose write notes them and the run."""
-    unseen = loaded_after(raw, seen_through(table))
-    return unseen, having_seen(table, unseen).noting(last_run=run_at.isoformat())
+    A file can land after a run with load times from before it. So the table notes not just the
+    newest load that it saw, but also how many rows each month had. If a month has gained rows
+    behind the mark, the mark goes back to the start of that month.
+    """
+    notes = {} if afresh else table.version().notes
+    taken = json.loads(notes.get("rows_taken", "{}"))
+    mark = datetime.fromisoformat(notes["seen_through"]) if taken else None
+    months = (
+        raw.groupBy(monthly("_loaded_at", "month").partition().alias("month"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("_loaded_at") <= timestamp(mark)).alias("behind_mark"),
+            F.max("_loaded_at").alias("newest"),
+        )
+        .collect()
+    )
+    grown = [each.month for each in months if each.behind_mark > taken.get(each.month, 0)]
+    if months:
+        newest = max(mark or datetime.min, *(each.newest for each in months))
+        taken |= {each.month: max(each.rows, taken.get(each.month, 0)) for each in months}
+        table = table.noting(seen_through=newest.isoformat(), rows_taken=json.dumps(taken))
+    if grown:
+        mark = max((each.newest for each in months if each.month < min(grown)), default=None)
+    return Backlog(mark, bool(grown), table)
+
+
+def last_run(table: Table) -> datetime:
+    """The time of the latest run that the table has noted, or else the earliest time there is."""
+    text = table.version().notes.get("last_run")
+    return datetime.fromisoformat(text) if text else datetime.min
+
+
+def noting_run(table: Table, run_at: datetime) -> Table:
+    """A handle whose write notes the run of this time."""
+    return table.noting(last_run=run_at.isoformat())
 
 
 def loaded_after(raw: DataFrame, mark: datetime | None) -> DataFrame:
@@ -60,8 +97,3 @@ def loaded_after(raw: DataFrame, mark: datetime | None) -> DataFrame:
     except AnalysisException:  # The rows do not come straight from files.
         return newer
     return newer.where(file_time >= F.lit(newer.agg(F.min(file_time)).first()[0]))
-
-
-def _noted_time(table: Table, note: str) -> datetime | None:
-    text = table.version().notes.get(note)
-    return datetime.fromisoformat(text) if text else None

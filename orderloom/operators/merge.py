@@ -1,31 +1,45 @@
 """Changing a stored table by key, by condition or by appending.
 
-Each operator rewrites only the partitions that lose rows, and publishes its whole change at once.
+Each operator publishes its whole change at once. A merge by key writes just its batch and leaves
+the rows that it replaces for :func:`compact` to clear away.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import timestamp
 from orderloom.functions.text import is_true
-from orderloom.operators.joins import attach
-from orderloom.operators.marks import having_seen, loaded_after, seen_through
+from orderloom.operators.marks import Backlog, loaded_after
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Table
 
+# Every read joins the keys of the merges since the last compaction, so they may not pile up.
+MAX_PENDING_MERGES = 100
+
 
 def append_new_loads(
-    table: Table, raw: DataFrame, transform: Callable[[DataFrame], DataFrame], afresh: bool = False
+    due: Backlog, raw: DataFrame, transform: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Append ``transform`` of the raw rows that the table has not seen, or start ``afresh``."""
-    if afresh or seen_through(table) is None:
-        having_seen(table, raw).overwrite(transform(raw))
+    """Bring a table of transformed raw rows up to date, so that it has each row once.
+
+    After a late landing, what lies past the mark is replaced. A table without load times cannot
+    tell which rows those are, and is rebuilt.
+    """
+    table = due.table
+    if due.mark is None:
+        table.overwrite(transform(raw))
+    elif not due.goes_back:
+        table.write(transform(loaded_after(raw, due.mark)))
+    elif "_loaded_at" in (stored := table.read()).columns:
+        kept = stored.where(F.col("_loaded_at") <= timestamp(due.mark))
+        table.overwrite(transform(loaded_after(raw, due.mark)).unionByName(kept, True))
     else:
-        unseen = loaded_after(raw, seen_through(table))
-        having_seen(table, unseen).write(transform(unseen))
+        table.overwrite(transform(raw))
 
 
 def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -40,67 +54,46 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
         replace_keys(table, rows.select(*keys).distinct(), rows)
 
 
-def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, near: DataFrame | None = None
-) -> None:
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
     """Remove the stored rows that match one of the distinct ``keys``, and add ``rows``.
 
-    Unlike an upsert this can remove a key for good, by giving no new rows for it. The stored keys
-    are searched for the partitions to rewrite, unless the keys tell their partition themselves or
-    are known to lie in those of the rows ``near``.
+    Unlike an upsert this can remove a key for good, by giving no new rows for it. The table takes
+    on the columns of the added rows. A new column reads as null in old files, so it costs nothing.
+    A dropped or retyped column has the table rewritten first.
     """
-    if table.layout is not None and table.layout.column in keys.columns:
-        near = keys
-
-    def matching(stored: DataFrame, how: str) -> DataFrame:
-        return attach(stored, keys, keys.columns, how, match_nulls=True)
-
-    rewrite(
-        table,
-        rows,
-        affected=lambda stored: matching(stored, "left_semi") if near is None else near,
-        remaining=lambda stored: matching(stored, "left_anti"),
-    )
+    if not table.exists():
+        table.overwrite(rows)
+    elif not table.is_written():
+        _follow_columns(table, like=rows)
+        if len(table.version().key_folders) >= MAX_PENDING_MERGES:
+            compact(table)
+        table.supersede(keys, rows)
 
 
 def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
-    """Replace the stored rows that meet the condition by those of ``rows`` that meet it."""
-    rewrite(
-        table,
-        rows.where(condition),
-        affected=lambda stored: stored.where(condition),
-        remaining=lambda stored: stored.where(~is_true(condition)),
-    )
-
-
-def rewrite(
-    table: Table,
-    added: DataFrame,
-    affected: Callable[[DataFrame], DataFrame],
-    remaining: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Rewrite each partition with ``affected`` rows as what is ``remaining`` of it, and add rows.
+    """Replace the stored rows that meet the condition by those of ``rows`` that meet it.
 
-    The table takes on the columns of the added rows. A new column reads as null in old files, so
-    it costs nothing. A dropped or retyped column has all partitions rewritten.
+    Only the partitions that lose rows are rewritten.
     """
     if not table.exists():
-        table.overwrite(added)
+        table.overwrite(rows.where(condition))
         return
-    stored = table.read()
-    if set(stored.dtypes) <= set(added.dtypes):
-        partitions = table.partitions_of(affected(stored))
-    else:
-        partitions = table.partitions()
-    kept = remaining(sync_columns(table.read(partitions), like=added))
-    table.write(added.unionByName(kept), replacing=partitions)
+    _follow_columns(table, like=rows)
+    partitions = table.partitions_of(table.read().where(condition))
+    kept = sync_columns(table.read(partitions), like=rows).where(~is_true(condition))
+    table.write(rows.where(condition).unionByName(kept), replacing=partitions)
 
 
 def compact(table: Table, max_folders: int = 1) -> None:
-    """Rewrite the partitions that frequent small writes have spread over too many folders."""
-    scattered = [name for name, held in table.version().folders.items() if len(held) > max_folders]
-    if scattered:
-        table.write(table.read(scattered), replacing=scattered)
+    """Rewrite the partitions that hold replaced rows or are spread over too many folders.
+
+    The table reads the same afterwards, but without a join.
+    """
+    version = table.version()
+    due = {name for name, held in version.folders.items() if len(held) > max_folders}
+    due |= table.stale_partitions()
+    if due or version.key_folders:
+        _between_runs(table).write(table.read(due), replacing=due, all_stale=True)
 
 
 def sync_columns(rows: DataFrame, like: DataFrame) -> DataFrame:
@@ -109,3 +102,14 @@ def sync_columns(rows: DataFrame, like: DataFrame) -> DataFrame:
         return rows
     sources = {name: F.col(name) if name in rows.columns else F.lit(None) for name in like.columns}
     return rows.select(*(sources[name].cast(kind).alias(name) for name, kind in like.dtypes))
+
+
+def _follow_columns(table: Table, like: DataFrame) -> None:
+    stored = table.read()
+    if not set(stored.dtypes) <= set(like.dtypes):
+        _between_runs(table).write(sync_columns(stored, like), replacing=table.partitions())
+
+
+def _between_runs(table: Table) -> Table:
+    """A handle for upkeep, which does not count as a run's one write and notes nothing."""
+    return replace(table, run_id=None, new_notes={})

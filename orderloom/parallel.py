@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,15 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, the others finish before its error is raised.
     """
+    with in_background(spark, *steps) as results:
+        return [result() for result in results]
+
+
+@contextmanager
+def in_background(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Callable]]:
+    """Start the steps, and give for each a function that waits for its result.
+
+    The ``with`` block does not end before they all have.
+    """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        yield [pool.submit(inheritable_thread_target(spark)(step)).result for step in steps]

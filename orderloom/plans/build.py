@@ -7,6 +7,9 @@
     raw_orders   -> raw_payloads, customer_tier_history
     raw_products -> product_price_history
 
+The order payloads that any table still needs get one light parse, which the lines, the customer
+history and the quarantine share. Only the lines then read their surviving versions in depth.
+
 Each table is published in one step and every step can be repeated, so a build that was stopped is
 simply started again. Under the same ``run_id`` it skips the tables that it had already published.
 """
@@ -21,25 +24,31 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.dates import utc_now
 from orderloom.history import customers as customer_history
 from orderloom.history import prices as price_history
 from orderloom.marts.customers import customer_dimension, customer_summary
-from orderloom.marts.facts import FACT_LAYOUT, enriched_orders, fact_columns, order_facts
+from orderloom.marts.facts import enriched_orders, fact_columns, order_facts
 from orderloom.marts.reports import REPORTS
 from orderloom.operators.assertions import Rule
-from orderloom.operators.merge import append_new_loads
-from orderloom.parallel import together
-from orderloom.plans.incremental import advance_facts, advance_lines, restate_period
+from orderloom.operators.latest import latest_per_key
+from orderloom.operators.marks import backlog, high_water_mark, loaded_after
+from orderloom.operators.merge import append_new_loads, upsert
+from orderloom.parallel import in_background, together
+from orderloom.plans.incremental import advance_facts, facts_table, merge_versions, restate_period
 from orderloom.plans.outcomes import BuildResult, Outcome, conclude, examine, log_start
+from orderloom.plans.published import PRODUCT_RECORDS, read_dataset
 from orderloom.quality import rules
 from orderloom.sources.inputs import Inputs
-from orderloom.sources.scratch import materialize
+from orderloom.sources.payloads import ORDER_PAYLOAD, rejects
+from orderloom.sources.scratch import materialize, staged
 from orderloom.sources.tables import Table, Warehouse, publish_view
-from orderloom.staging.landing import quarantine, without_load_metadata
-from orderloom.staging.orders import LINE_LAYOUT, PRODUCTION, order_lines
-from orderloom.staging.products import product_master
+from orderloom.staging.fields import extract_all
+from orderloom.staging.landing import rejects_table, without_load_metadata
+from orderloom.staging.orders import HEADER_FIELDS, LINE_LAYOUT, PRODUCTION, lines_of
+from orderloom.staging.products import latest_raw_records, product_master
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +63,7 @@ class BuildOptions:
         show_margin: Whether the facts have the margin after discount.
         lookback_days: How many days before its latest order date the fact table is loaded again.
         gated: Whether a dataset that fails a test stops all that depends on it.
-        full_refresh: Whether lines, facts and payloads start afresh. Histories only ever advance.
+        full_refresh: Whether all of both logs is read again. Histories only ever advance.
         snapshot_at: The time from which new prices are valid, if not the start of the build.
         run_id: The id of a stopped build to finish. A new one is made by default.
         started_at: The time for the run log.
@@ -78,15 +87,7 @@ def build(inputs: Inputs, warehouse: Warehouse, options: BuildOptions) -> BuildR
     logger.info("build %s starts", warehouse.run_id)
     log_start(warehouse, options.started_at, options.environment)
 
-    star_schema, *from_raw, _ = together(
-        inputs.spark,
-        steps.star_schema,
-        steps.raw_payloads,
-        steps.customer_history,
-        steps.price_history,
-        steps.quarantine,
-    )
-    result = conclude(warehouse, [*star_schema, *from_raw])
+    result = conclude(warehouse, steps.run())
     if not result.succeeded:
         logger.warning("build %s has failing tests", warehouse.run_id)
     return result
@@ -94,7 +95,7 @@ def build(inputs: Inputs, warehouse: Warehouse, options: BuildOptions) -> BuildR
 
 def restate(inputs: Inputs, warehouse: Warehouse, first_day: date, last_day: date) -> None:
     """Rebuild a date range of a built warehouse's facts. The next build updates the reports."""
-    facts = warehouse.table("order_facts", FACT_LAYOUT)
+    facts = facts_table(warehouse)
     rebuilt = _facts_of(warehouse, product_master(inputs.raw_products), facts.read().columns)
     restate_period(facts, rebuilt, first_day, last_day)
 
@@ -105,7 +106,7 @@ def _facts_of(warehouse: Warehouse, products: DataFrame, columns: Sequence[str])
 
 
 class _Steps:
-    """The branches of one build. The public ones do not depend on each other."""
+    """The steps of one build. Those that do not depend on each other run side by side."""
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse, options: BuildOptions):
         self.spark = inputs.spark
@@ -115,59 +116,114 @@ class _Steps:
         self.warehouse = warehouse
         self.options = options
 
-    def raw_payloads(self) -> Outcome:
+    def run(self) -> list[Outcome]:
+        with in_background(self.spark, self._products_and_lookups) as [masters]:
+            from_orders, payloads, prices, _ = together(
+                self.spark,
+                lambda: self._from_orders(masters),
+                self._raw_payloads,
+                self._price_history,
+                self._quarantine_products,
+            )
+        return [*from_orders, payloads, prices]
+
+    def _from_orders(self, masters: Callable[[], list]) -> list[Outcome]:
+        """All that needs parsed orders. ``masters`` waits for the products and the lookups."""
+        afresh = self.options.full_refresh
+        lines = self.warehouse.table("order_lines", LINE_LAYOUT)
+        tiers = customer_history.history_table(self.warehouse)
+        lines_mark, history, quarantine = together(
+            self.spark,
+            lambda: None if afresh else high_water_mark(lines),
+            lambda: backlog(tiers, self.raw_orders, afresh),
+            lambda: backlog(rejects_table(self.warehouse, "raw_orders"), self.raw_orders, afresh),
+        )
+        marks = [lines_mark, history.mark, quarantine.mark]
+        landed = loaded_after(self.raw_orders, None if None in marks else min(marks))
+        fields = HEADER_FIELDS | customer_history.STATE_FIELDS
+        # Source columns that are named like a field must reach the quarantine unchanged.
+        hidden = {name: f"_raw_{name}" for name in (*fields, "is_valid", "payload")}
+        parsing = extract_all(landed.withColumnsRenamed(hidden), ORDER_PAYLOAD, fields)
+
+        def star_schema() -> list[Outcome]:
+            versions = latest_per_key(after(lines_mark).where("is_valid"), ["event_id"])
+            if afresh:
+                lines.overwrite(lines_of(versions, environment=self.options.environment))
+            elif not lines.is_written():
+                merge_versions(lines, versions, self.options.environment)
+            return self._star_schema(lines.read(), *masters())
+
+        def customers() -> Outcome:
+            load = partial(customer_history.record_parsed, rows=after(history.mark))
+            return self._update(history.table, load)
+
+        def set_aside() -> None:
+            as_landed = [F.col(hidden.get(name, name)).alias(name) for name in landed.columns]
+            append_new_loads(quarantine, parsed.where("not is_valid").select(*as_landed), rejects)
+
+        with staged(parsing) as parsed:
+            after = partial(loaded_after, parsed)
+            outcomes, outcome, _ = together(self.spark, star_schema, customers, set_aside)
+        return [*outcomes, outcome]
+
+    def _raw_payloads(self) -> Outcome:
         def load(table: Table) -> None:
-            afresh = self.options.full_refresh
-            append_new_loads(table, self.raw_orders, without_load_metadata, afresh)
+            due = backlog(table, self.raw_orders, self.options.full_refresh)
+            append_new_loads(due, self.raw_orders, without_load_metadata)
 
         return self._update(self.warehouse.table("raw_payloads"), load)
 
-    def customer_history(self) -> Outcome:
-        load = partial(customer_history.snapshot, raw_orders=self.raw_orders)
-        return self._update(customer_history.history_table(self.warehouse), load)
+    def _price_history(self) -> Outcome:
+        def load(table: Table) -> None:
+            run_at = self.options.snapshot_at or self.options.started_at
+            price_history.snapshot(table, self.raw_products, run_at, self.options.full_refresh)
 
-    def price_history(self) -> Outcome:
-        run_at = self.options.snapshot_at or self.options.started_at
-        load = partial(price_history.snapshot, raw_products=self.raw_products, run_at=run_at)
         return self._update(price_history.history_table(self.warehouse), load)
 
-    def quarantine(self) -> None:
-        for name, raw in self.inputs.raw_tables.items():
-            quarantine(self.warehouse, name, raw)
+    def _quarantine_products(self) -> None:
+        table = rejects_table(self.warehouse, "raw_products")
+        due = backlog(table, self.raw_products, self.options.full_refresh)
+        append_new_loads(due, self.raw_products, rejects)
 
-    def star_schema(self) -> list[Outcome]:
-        """Lookups and staging, and then whatever the gates let through."""
-        lines, products, *lookups = together(
+    def _products_and_lookups(self) -> list:
+        return together(
             self.spark,
-            self._stage_lines,
             self._stage_products,
             lambda: self._rebuild("channel_mapping", lambda: self.inputs.channel_mapping),
             lambda: self._rebuild("country_config", lambda: self.inputs.country_config),
         )
-        staging = together(
-            self.spark,
+
+    def _stage_products(self) -> DataFrame:
+        """Update the records behind the view, and evaluate it once for the tests and the facts."""
+        records = self.warehouse.table(PRODUCT_RECORDS)
+        due = backlog(records, self.raw_products, self.options.full_refresh)
+        latest = latest_raw_records(loaded_after(self.raw_products, due.mark))
+        if due.mark is None:
+            due.table.overwrite(latest)
+        else:
+            upsert(due.table, latest, ["product_id"])
+        view = publish_view("product_master", read_dataset(self.warehouse, "product_master"))
+        return materialize(view)
+
+    def _star_schema(
+        self, lines: DataFrame, products: DataFrame, *lookups: Outcome
+    ) -> list[Outcome]:
+        """Test the staged datasets, and then build whatever the gates let through."""
+        tests = (
             lambda: examine("order_lines", lines, rules.line_rules(products, self.options.as_of)),
             lambda: examine("product_master", products, rules.product_rules(), kind="view"),
         )
-        if self._is_stopped_by(*staging):
-            skipped = map(Outcome, ("customer_dimension", "order_facts", *REPORTS))
-            return [*lookups, *staging, *skipped]
-        dimension, from_facts = together(
-            self.spark, lambda: self._dimension(lines), lambda: self._facts_and_reports(products)
-        )
-        return [*lookups, *staging, dimension, *from_facts]
-
-    def _stage_lines(self) -> DataFrame:
-        table = self.warehouse.table("order_lines", LINE_LAYOUT)
-        if self.options.full_refresh:
-            table.overwrite(order_lines(self.raw_orders, environment=self.options.environment))
-        elif not table.is_written():
-            advance_lines(table, self.raw_orders, self.options.environment)
-        return table.read()
-
-    def _stage_products(self) -> DataFrame:
-        """Publish the view, and evaluate it once for the tests and the facts."""
-        return materialize(publish_view("product_master", product_master(self.raw_products)))
+        with in_background(self.spark, *tests) as staging:
+            if self.options.gated and self._is_stopped_by(*(outcome() for outcome in staging)):
+                marts = map(Outcome, ("customer_dimension", "order_facts", *REPORTS))
+            else:
+                dimension, from_facts = together(
+                    self.spark,
+                    lambda: self._dimension(lines),
+                    lambda: self._facts_and_reports(products),
+                )
+                marts = [dimension, *from_facts]
+            return [*lookups, *(outcome() for outcome in staging), *marts]
 
     def _dimension(self, lines: DataFrame) -> Outcome:
         def rows() -> DataFrame:
@@ -187,7 +243,7 @@ class _Steps:
         def report(name: str) -> Outcome:
             return self._rebuild(name, lambda: REPORTS[name](facts.read()))
 
-        facts = self.warehouse.table("order_facts", FACT_LAYOUT)
+        facts = facts_table(self.warehouse)
         outcome = self._update(facts, load, rules.fact_rules())
         if self._is_stopped_by(outcome):
             return [outcome, *map(Outcome, REPORTS)]

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.defaults import Run
 from orderloom.marts.facts import (
     EARLIEST_MARK,
     FACT_COLUMNS,
@@ -17,7 +16,7 @@ from orderloom.marts.facts import (
     order_facts,
     with_products,
 )
-from orderloom.operators.marks import begin_run, has_had_run, high_water_mark, loaded_after
+from orderloom.operators.marks import backlog, high_water_mark, last_run, loaded_after, noting_run
 from orderloom.operators.merge import replace_keys, replace_where, upsert
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import staged
@@ -39,14 +38,18 @@ def advance_lines(lines: Table, raw_orders: DataFrame, environment: str = PRODUC
     An event that comes again loses all its stored lines, even if it is now a test or has no items.
     A missing event id matches nothing, so such lines from earlier runs stay.
     """
-    stage = partial(lines_of, environment=environment)
-    _merge_new_events(lines, raw_orders, stage, null_is_id=False)
+    landed = loaded_after(raw_orders, high_water_mark(lines))
+    merge_versions(lines, latest_versions(landed), environment)
 
 
-def _merge_new_events(
-    lines: Table, raw_orders: DataFrame, stage: Callable[[DataFrame], DataFrame], null_is_id: bool
+def merge_versions(lines: Table, versions: DataFrame, environment: str = PRODUCTION) -> None:
+    """Like :func:`advance_lines`, given the newest version of each newly landed event."""
+    _merge_events(lines, versions, partial(lines_of, environment=environment), null_is_id=False)
+
+
+def _merge_events(
+    lines: Table, batch: DataFrame, stage: Callable[[DataFrame], DataFrame], null_is_id: bool
 ) -> None:
-    batch = latest_versions(loaded_after(raw_orders, high_water_mark(lines)))
     if not lines.exists():
         lines.overwrite(stage(batch))
         return
@@ -63,46 +66,56 @@ def advance_facts(facts: Table, candidates: DataFrame, lookback_days: int = 0) -
     back all others. :func:`restate_period` repairs what is missed.
     """
     if facts.exists():
-        latest = high_water_mark(facts)
-        mark = EARLIEST_MARK if latest is None else latest - timedelta(days=lookback_days)
-        candidates = candidates.where(F.col("order_date") > mark)
+        candidates = candidates.where(is_past_date_mark(facts, lookback_days))
     upsert(facts, candidates, ["order_line_key"])
 
 
+def is_past_date_mark(facts: Table, lookback_days: int = 0) -> Column:
+    """Whether a line is dated late enough for the next load of the stored facts."""
+    latest = high_water_mark(facts)
+    mark = EARLIEST_MARK if latest is None else F.date_sub(F.lit(latest.isoformat()), lookback_days)
+    return F.col("order_date") > mark
+
+
 def restate_period(facts: Table, rebuilt: DataFrame, first_day: date, last_day: date) -> None:
     """Replace the stored facts of a date range, both ends included, by the rebuilt ones."""
     replace_where(facts, F.col("order_date").between(first_day, last_day), rebuilt)
 
 
-class FactLoader:
-    """The incremental fact load on its own, outside a build. Each raw order is parsed once."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.warehouse = Warehouse(spark, output_dir)
-        self.facts = self.warehouse.table("order_facts", FACT_LAYOUT)
-
-    def load(
-        self, run: Run, lookback_days: int = 0, columns: Sequence[str | Column] = FACT_COLUMNS
-    ) -> None:
-        """Do one run, which delivers ``columns``, unless the table has had it or a later one.
-
-        After a run the mark is at or past every line that the run saw, so without a lookback only
-        newly landed events can qualify. A lookback reaches earlier ones too, and has them staged.
-        """
-        if has_had_run(self.facts, run.started_at):
-            return
-        inputs = Inputs(self.spark, self.data_dir, run.cutoff)
-        landed, facts = begin_run(self.facts, inputs.raw_orders, run.started_at)
-        lines = self._all_placed_lines(inputs) if lookback_days else placed_lines(landed)
-        enriched = with_products(lines, product_master(inputs.raw_products))
-        advance_facts(facts, order_facts(enriched, inputs.channel_mapping, columns), lookback_days)
-
-    def _all_placed_lines(self, inputs: Inputs) -> DataFrame:
-        def stage(versions: DataFrame) -> DataFrame:
-            return lines_of(versions.where(is_placed()))
-
-        lines = self.warehouse.table("fact_source_lines", LINE_LAYOUT)
-        _merge_new_events(lines, inputs.raw_orders, stage, null_is_id=True)
-        return lines.read()
+def facts_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("order_facts", FACT_LAYOUT)
+
+
+def load_facts(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_at: datetime,
+    lookback_days: int = 0,
+    columns: Sequence[str | Column] = FACT_COLUMNS,
+) -> None:
+    """One run of the fact load outside a build, unless the table has had it or a later one.
+
+    After a run the mark is at or past every line that the run saw, so without a lookback only
+    newly landed events can qualify. A lookback reaches earlier ones too, and has them staged.
+    """
+    facts = facts_table(warehouse)
+    if run_at <= last_run(facts):
+        return
+    if lookback_days:
+        lines = _all_placed_lines(inputs.raw_orders, warehouse)
+    else:
+        due = backlog(facts, inputs.raw_orders)
+        facts, lines = due.table, placed_lines(loaded_after(inputs.raw_orders, due.mark))
+    enriched = with_products(lines, product_master(inputs.raw_products))
+    candidates = order_facts(enriched, inputs.channel_mapping, columns)
+    advance_facts(noting_run(facts, run_at), candidates, lookback_days)
+
+
+def _all_placed_lines(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+    def stage(versions: DataFrame) -> DataFrame:
+        return lines_of(versions.where(is_placed()))
+
+    due = backlog(warehouse.table("fact_source_lines", LINE_LAYOUT), raw_orders)
+    batch = latest_versions(loaded_after(raw_orders, due.mark))
+    _merge_events(due.table, batch, stage, null_is_id=True)
+    return due.table.read()

@@ -14,11 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.defaults import AS_OF, QUARTERLY_RUNS, RESTATED_PERIOD, Run
+from orderloom.defaults import AS_OF, QUARTERLY_RUNS, RESTATED_PERIOD, RETENTION_CUTOFF, Run
 from orderloom.marts.facts import FACT_COLUMNS, fact_columns, facts_from_raw
 from orderloom.parallel import together
+from orderloom.plans import published, purge
 from orderloom.plans.build import BuildOptions, build
-from orderloom.plans.incremental import FactLoader, advance_lines, restate_period
+from orderloom.plans.incremental import advance_lines, facts_table, load_facts, restate_period
 from orderloom.plans.outcomes import last_start
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import Warehouse
@@ -107,29 +108,29 @@ def order_facts_lookback(
     lookback_days: int = 14,
 ) -> DataFrame:
     """Keep the fact table current, also taking late and corrected lines of its last days."""
-    loader = FactLoader(spark, data_dir, output_dir)
-    for run in runs:
-        loader.load(run, lookback_days)
-    return loader.facts.read()
+    warehouse = Warehouse(spark, output_dir)
+    for run_at, cutoff in runs:
+        load_facts(Inputs(spark, data_dir, cutoff), warehouse, run_at, lookback_days)
+    return facts_table(warehouse).read()
 
 
 def order_facts_schema_sync(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    runs: tuple[Run, Run, Run] = QUARTERLY_RUNS,
+    loads: tuple[Run, Run, Run] = QUARTERLY_RUNS,
 ) -> DataFrame:
     """Migrate the fact table's columns in the course of three loads, without rebuilding it.
 
     The second load adds the margin. The third also drops the phone and makes quantity a decimal.
     """
-    loader = FactLoader(spark, data_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
     with_margin = fact_columns(show_margin=True)
     retyped = {"quantity": F.col("quantity").cast("decimal(20,0)")}
     migrated = [retyped.get(name, name) for name in with_margin if name != "phone"]
-    for run, columns in zip(runs, (FACT_COLUMNS, with_margin, migrated), strict=True):
-        loader.load(run, columns=columns)
-    return loader.facts.read()
+    for (run_at, cutoff), columns in zip(loads, (FACT_COLUMNS, with_margin, migrated), strict=True):
+        load_facts(Inputs(spark, data_dir, cutoff), warehouse, run_at, columns=columns)
+    return facts_table(warehouse).read()
 
 
 def restate_fact_period(
@@ -140,11 +141,35 @@ def restate_fact_period(
     period: tuple[date, date] = RESTATED_PERIOD,
 ) -> DataFrame:
     """Load the facts incrementally, then rebuild one date range and leave the rest as it is."""
-    loader = FactLoader(spark, data_dir, output_dir)
-    for run in runs:
-        loader.load(run)
-    restate_period(loader.facts, facts_from_raw(Inputs(spark, data_dir)), *period)
-    return loader.facts.read()
+    warehouse = Warehouse(spark, output_dir)
+    for run_at, cutoff in runs:
+        load_facts(Inputs(spark, data_dir, cutoff), warehouse, run_at)
+    restate_period(facts_table(warehouse), facts_from_raw(Inputs(spark, data_dir)), *period)
+    return facts_table(warehouse).read()
+
+
+def published_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build, then list every dataset's columns and their fill as a new session finds them."""
+    folder = Warehouse(spark, output_dir).location.path
+    full_build(spark, data_dir, folder)
+    reader = spark.newSession()
+    published.register_datasets(reader, folder)
+    return published.describe_datasets(reader)
+
+
+def purge_personal_data(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = RETENTION_CUTOFF,
+) -> DataFrame:
+    """Remove the details of customers not seen since the cutoff, building first if need be."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    if not warehouse.table("build_summary").exists():
+        build(inputs, warehouse, _rebuilding(AS_OF))
+    return purge.purge(inputs.raw_orders, warehouse, cutoff)
 
 
 def _rebuilding(as_of: date, **options) -> BuildOptions:

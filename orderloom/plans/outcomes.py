@@ -6,11 +6,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import timestamp
 from orderloom.operators.assertions import Rule
+from orderloom.operators.frames import small_table
 from orderloom.quality.rules import run_tests
 from orderloom.sources.schemas import DECLARED_COLUMNS, ddl
 from orderloom.sources.tables import Warehouse
@@ -57,7 +58,7 @@ def log_start(warehouse: Warehouse, started_at: datetime, environment: str) -> N
     """Append the warehouse's run to its ``run_log``."""
     entry = (warehouse.run_id, timestamp(started_at), environment)
     columns = ddl(DECLARED_COLUMNS["run_log"])
-    warehouse.table("run_log").write(_small_table(warehouse.spark, columns, [entry]))
+    warehouse.table("run_log").write(small_table(warehouse.spark, columns, [entry]))
 
 
 def last_start(warehouse: Warehouse) -> datetime | None:
@@ -68,21 +69,15 @@ def last_start(warehouse: Warehouse) -> datetime | None:
 
 def conclude(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> BuildResult:
     """Publish the outcomes per rule as ``test_results`` and per dataset as ``build_summary``."""
-    tests = _small_table(
+    tests = small_table(
         warehouse.spark,
         "dataset string, rule string, failures bigint",
         [(outcome.dataset, *result) for outcome in outcomes for result in outcome.failures.items()],
     )
-    summary = _small_table(
+    summary = small_table(
         warehouse.spark,
         "dataset string, kind string, status string, row_count bigint, failed_rules int",
         [(one.dataset, one.kind, one.status, one.row_count, one.failed_rules) for one in outcomes],
     )
     warehouse.publish("test_results", tests)
     return BuildResult(outcomes, warehouse.publish("build_summary", summary))
-
-
-def _small_table(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
-    """A few rows in one partition, made without starting Python workers."""
-    literals = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(literals))

@@ -14,7 +14,7 @@ from orderloom.marts.facts import enriched_orders, facts_from_raw, order_facts
 from orderloom.operators.assertions import count_failures, repeated_keys, violations
 from orderloom.operators.frames import stack
 from orderloom.parallel import together
-from orderloom.plans.incremental import FactLoader
+from orderloom.plans.jobs import incremental_order_facts
 from orderloom.quality import deliveries, drift, freshness, lines, rules
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import materialize
@@ -106,11 +106,9 @@ def incremental_drift(
     runs: Sequence[Run] = QUARTERLY_RUNS,
 ) -> DataFrame:
     """Load the facts incrementally, then list the keys on which they differ from a rebuild."""
-    loader = FactLoader(spark, data_dir, output_dir)
-    for run in runs:
-        loader.load(run)
+    stored = incremental_order_facts(spark, data_dir, output_dir, runs)
     rebuilt = facts_from_raw(Inputs(spark, data_dir), lines.DRIFT_COLUMNS)
-    return lines.fact_drift(loader.facts.read(), rebuilt)
+    return lines.fact_drift(stored, rebuilt)
 
 
 def raw_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -68,3 +70,19 @@ class Location:
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
+
+
+class OwnFolder(Location):
+    """A folder under a new name that this process makes up: the only kind that is ever removed."""
+
+    def __init__(self, parent: Location, prefix: str = ""):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)

@@ -6,13 +6,12 @@ What is written there survives the loss of any executor, unlike cached or local
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.files import Location
+from orderloom.sources.files import Location, OwnFolder
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,24 +26,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class _ScratchFolder(Location):
-    """A folder with a name of its own below the checkpoint root: the only kind that is removed."""
-
-    def __init__(self, spark: SparkSession, label: str):
-        super().__init__(spark, f"{checkpoint_root(spark)}/orderloom/{label}-{uuid.uuid4().hex}")
-
-    def remove(self) -> None:
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
-
-    def remove_at_exit(self) -> None:
-        file_system, path = self._resolve()
-        file_system.deleteOnExit(path)
-
-
 def temporary_folder(spark: SparkSession, label: str) -> Location:
     """A new folder below the checkpoint root, which is removed when the application ends."""
-    folder = _ScratchFolder(spark, label)
+    folder = _scratch_folder(spark, label)
     folder.make_folder()
     folder.remove_at_exit()
     return folder
@@ -61,13 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize` for the length of a ``with`` block, read back through ``spark``."""
-    folder = _ScratchFolder(spark or rows.sparkSession, "batch")
+    folder = _scratch_folder(spark or rows.sparkSession, "batch")
     try:
         yield _store(rows, folder)
     finally:
         folder.remove()
 
 
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(Location(spark, checkpoint_root(spark)) / "orderloom", f"{label}-")
+
+
 def _store(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -5,30 +5,37 @@ cannot overwrite what it reads. So every write goes to a new folder, and a small
 names the folders that make up the table::
 
     order_facts/data/<write>/order_month=2025-03/part-*.parquet
+    order_facts/data/<write>/part-*.parquet    (keys replaced by a merge)
     order_facts/versions/0000000007.json
 
-A change names the untouched partitions again and does not copy them. Nothing is ever deleted, so a
-reader can finish with the version that it started on. A table has one writer at a time.
+A change names the untouched partitions again and does not copy them. A merge only adds its rows and
+the keys that they replace, and reads leave out the earlier rows with those keys. Old folders stay,
+so a reader can finish with the version that it started on. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.sources.files import Location
+from orderloom.sources.files import Location, OwnFolder
 from orderloom.sources.scratch import temporary_folder
 
 UNDATED = "undated"
 
 _WHOLE_TABLE = "all"
 
+# A stored column that readers do not see: the version that wrote a row or replaced a key.
+_VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -56,13 +63,15 @@ def monthly(column: str, partition_name: str) -> Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """What a version file holds: the columns, each partition's folders and the writer's notes."""
+    """A version file: the columns, each partition's folders, replaced keys and writers' notes."""
 
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     run_id: str | None = None
     notes: dict[str, str] = field(default_factory=dict)
+    key_columns: list[str] = field(default_factory=list)
+    key_folders: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -73,6 +82,7 @@ class Table:
     layout: Layout | None = None
     run_id: str | None = None
     new_notes: dict[str, str] = field(default_factory=dict)
+    own_folders: list[OwnFolder] = field(default_factory=list)
 
     @property
     def name(self) -> str:
@@ -100,16 +110,29 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
-        version = self.version()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self.location.path}")
-        paths = [
-            (self.location / folder).path
-            for partition, folders in version.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self.location.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return self._against_replaced_keys("left_anti", partitions)
+
+    def read_between(self, first: date | None, last: date | None = None) -> DataFrame:
+        """The rows of a monthly table from one date or time through another, None being no limit.
+
+        The folders of other months are not even listed.
+        """
+        months = self.partitions() - {UNDATED}
+        value = F.col(self.layout.column)
+        in_range = value.isNotNull()
+        if first is not None:
+            months = {month for month in months if month >= first.isoformat()[:7]}
+            in_range &= value >= first.isoformat()
+        if last is not None:
+            months = {month for month in months if month <= last.isoformat()[:7]}
+            in_range &= value <= last.isoformat()
+        return self.read(months).where(in_range)
+
+    def stale_partitions(self) -> set[str]:
+        """The partitions whose files still hold rows that a merge has replaced."""
+        if not self.version().key_folders:
+            return set()
+        return self.partitions_of(self._against_replaced_keys("left_semi"))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that the rows belong to."""
@@ -121,40 +144,100 @@ class Table:
         """Make the rows the whole table. Earlier notes go with the earlier rows."""
         self._publish(rows, beside=Version(self.version().number))
 
-    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Add the rows and, in the same step, drop what the partitions in ``replacing`` held."""
+    def write(
+        self, rows: DataFrame, replacing: Collection[str] = (), all_stale: bool = False
+    ) -> None:
+        """Add the rows and, in the same step, drop what the partitions in ``replacing`` held.
+
+        If those include ``all_stale`` partitions, the replaced keys have served and go as well.
+        """
         current = self.version()
         kept = {name: held for name, held in current.folders.items() if name not in replacing}
-        self._publish(rows, beside=replace(current, folders=kept))
+        key_folders = current.key_folders if kept and not all_stale else []
+        self._publish(rows, beside=replace(current, folders=kept, key_folders=key_folders))
+
+    def supersede(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Add the rows in place of all that have one of the keys, without reading any of those."""
+        current = self.version()
+        if current.key_folders and current.key_columns != keys.columns:
+            raise ValueError(f"compact {self.name} before merging by other keys")
+        self._publish(rows, replace(current, key_columns=keys.columns), keys)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to expire."""
-        used = {folder for folders in self.version().folders.values() for folder in folders}
+        version = self.version()
+        used = set(version.key_folders).union(*version.folders.values())
         found = []
         for write_id in (self.location / "data").names("*"):
             write = f"data/{write_id}"
             found += [f"{write}/{name}" for name in (self.location / write).names("*=*")] or [write]
         return [(self.location / folder).path for folder in found if folder not in used]
 
-    def _publish(self, rows: DataFrame, beside: Version) -> None:
+    def discard_own_unused_folders(self) -> None:
+        """Remove the writes that this same warehouse object made and that are wholly out of use."""
+        version = self.version()
+        in_use = set(version.key_folders).union(*version.folders.values())
+        used_writes = {folder.split("/")[1] for folder in in_use}
+        for folder in self.own_folders:
+            if folder.name not in used_writes:
+                folder.remove()
+
+    def _against_replaced_keys(
+        self, how: str, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        version = self.version()
+        if version.schema is None:
+            raise FileNotFoundError(f"no table has been published at {self.location.path}")
+        schema = StructType.fromJson(version.schema)
+        folders = [
+            folder
+            for partition, held in version.folders.items()
+            if partitions is None or partition in partitions
+            for folder in held
+        ]
+        if not version.key_folders:
+            return self._scan(schema, folders)
+        schema.add(_VERSION, "integer")
+        rows, keys = self._scan(schema, folders), self._scan(schema, version.key_folders)
+        is_replaced = [rows[name].eqNullSafe(keys[name]) for name in version.key_columns]
+        is_replaced.append(F.coalesce(rows[_VERSION], F.lit(0)) < keys[_VERSION])
+        return rows.join(keys, is_replaced, how).drop(_VERSION)
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        paths = [(self.location / folder).path for folder in folders]
+        return self.location.spark.read.schema(schema).parquet(*paths)
+
+    def _publish(self, rows: DataFrame, beside: Version, keys: DataFrame | None = None) -> None:
         if self.is_written():
             return
-        write_id, folders = uuid.uuid4().hex, dict(beside.folders)
-        for partition, folder in self._write_files(rows, f"data/{write_id}").items():
-            folders[partition] = [*folders.get(partition, ()), folder]
-        following = Version(
+        following = replace(
+            beside,
             number=beside.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=folders,
+            folders=dict(beside.folders),
+            key_folders=list(beside.key_folders),
             run_id=self.run_id or beside.run_id,
             notes=beside.notes | self.new_notes,
         )
-        draft = self.location / f"versions/{write_id}.draft"
+        if keys is not None:
+            target = self._new_folder()
+            keys.withColumn(_VERSION, F.lit(following.number)).write.parquet(target.path)
+            following.key_folders.append(f"data/{target.name}")
+        if following.key_folders:
+            rows = rows.withColumn(_VERSION, F.lit(following.number))
+        for partition, folder in self._write_files(rows).items():
+            following.folders[partition] = [*following.folders.get(partition, ()), folder]
+        draft = self.location / f"versions/{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps(asdict(following)))
         draft.rename(self.location / f"versions/{following.number:010d}.json")
 
-    def _write_files(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        target = self.location / folder
+    def _new_folder(self) -> OwnFolder:
+        self.own_folders.append(OwnFolder(self.location / "data"))
+        return self.own_folders[-1]
+
+    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+        target = self._new_folder()
+        folder = f"data/{target.name}"
         if self.layout is None:
             rows.write.parquet(target.path)
             return {_WHOLE_TABLE: folder}
@@ -173,13 +256,17 @@ class Warehouse:
         self.spark = spark
         self.location = Location(spark, path or temporary_folder(spark, "warehouse").path)
         self.run_id = run_id
+        self._own_folders: dict[str, list[OwnFolder]] = {}
 
     def for_run(self, run_id: str) -> Warehouse:
         """The same folder as written by one build or micro-batch, which writes each table once."""
-        return Warehouse(self.spark, self.location.path, run_id)
+        run = copy.copy(self)
+        run.run_id = run_id
+        return run
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
-        return Table(self.location / name, layout, self.run_id)
+        own_folders = self._own_folders.setdefault(name, [])
+        return Table(self.location / name, layout, self.run_id, own_folders=own_folders)
 
     def publish(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace a table with the rows and return them as they were stored."""

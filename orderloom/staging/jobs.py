@@ -20,7 +20,7 @@ def ingest_order_events(
 ) -> DataFrame:
     """Read the order payloads as they were delivered, and quarantine the unreadable ones."""
     raw_orders = Inputs(spark, data_dir).raw_orders
-    landing.quarantine(Warehouse(spark, output_dir), "raw_orders", raw_orders)
+    landing.rebuild_quarantine(Warehouse(spark, output_dir), "raw_orders", raw_orders)
     return landing.delivered_events(raw_orders)
 
 
@@ -61,9 +61,10 @@ def order_lines(
         lines = orders.order_lines(raw_orders, environment=environment)
         return warehouse.publish("order_lines", lines, orders.LINE_LAYOUT)
 
-    stored, _ = together(
-        spark, publish_lines, lambda: landing.quarantine(warehouse, "raw_orders", raw_orders)
-    )
+    def quarantine() -> None:
+        landing.rebuild_quarantine(warehouse, "raw_orders", raw_orders)
+
+    stored, _ = together(spark, publish_lines, quarantine)
     return stored
 
 
@@ -83,5 +84,5 @@ def order_line_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Offer the cleaned products as the view ``product_master``, and quarantine unreadable rows."""
     raw_products = Inputs(spark, data_dir).raw_products
-    landing.quarantine(Warehouse(spark, output_dir), "raw_products", raw_products)
+    landing.rebuild_quarantine(Warehouse(spark, output_dir), "raw_products", raw_products)
     return publish_view("product_master", products.product_master(raw_products))

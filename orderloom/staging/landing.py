@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.marks import backlog
 from orderloom.operators.merge import append_new_loads
 from orderloom.sources.payloads import ORDER_PAYLOAD, rejects
-from orderloom.sources.tables import Warehouse
+from orderloom.sources.tables import Table, Warehouse
 from orderloom.staging.fields import Field, extract
 
 LOAD_METADATA = ("_loaded_at", "_source")
@@ -37,6 +38,16 @@ def without_load_metadata(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.drop(*LOAD_METADATA)
 
 
+def rejects_table(warehouse: Warehouse, source_table: str) -> Table:
+    """The table that holds a raw log's invalid rows, unchanged, with the reason."""
+    return warehouse.table(f"{source_table}_rejects")
+
+
 def quarantine(warehouse: Warehouse, source_table: str, raw: DataFrame) -> None:
-    """Add newly loaded invalid rows, unchanged, to the table ``<source_table>_rejects``."""
-    append_new_loads(warehouse.table(f"{source_table}_rejects"), raw, rejects)
+    """Add the invalid rows that have landed since the last time."""
+    append_new_loads(backlog(rejects_table(warehouse, source_table), raw), raw, rejects)
+
+
+def rebuild_quarantine(warehouse: Warehouse, source_table: str, raw: DataFrame) -> None:
+    """Replace the quarantine by the invalid rows of the whole log."""
+    rejects_table(warehouse, source_table).overwrite(rejects(raw))

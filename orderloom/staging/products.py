@@ -38,15 +38,19 @@ def is_low_stock() -> Column:
     return text.is_true(F.col("qty_on_hand") <= F.col("reorder_level"))
 
 
-def latest_records(
-    raw_products: DataFrame, fields: Mapping[str, Field], per: Sequence[str] = ()
-) -> DataFrame:
-    """The newest valid record of each product, or of each product and ``per``, with the fields.
+def latest_raw_records(raw_products: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The newest valid raw row of each product, or of each product and ``per``.
 
     The id is the payload's own. The loader's copy beside it can be missing or wrong.
     """
-    identified = extract(raw_products, PRODUCT_PAYLOAD, ID_FIELD)
-    return extract(latest_per_key(identified, ["product_id", *per]), PRODUCT_PAYLOAD, fields)
+    return latest_per_key(extract(raw_products, PRODUCT_PAYLOAD, ID_FIELD), ["product_id", *per])
+
+
+def latest_records(
+    raw_products: DataFrame, fields: Mapping[str, Field], per: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of :func:`latest_raw_records` with the fields."""
+    return extract(latest_raw_records(raw_products, per), PRODUCT_PAYLOAD, fields)
 
 
 def readings(raw_products: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
@@ -57,7 +61,12 @@ def readings(raw_products: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
 
 def product_master(raw_products: DataFrame) -> DataFrame:
     """Each product's latest record, cleaned, with its margin and low-stock flag."""
-    return latest_records(raw_products, DETAIL_FIELDS).select(
+    return cleaned_products(latest_raw_records(raw_products))
+
+
+def cleaned_products(records: DataFrame) -> DataFrame:
+    """The product master's row for each row of :func:`latest_raw_records`."""
+    return extract(records, PRODUCT_PAYLOAD, DETAIL_FIELDS).select(
         "product_id",
         *DETAIL_FIELDS,
         margin_pct(F.col("list_price"), F.col("cost_price")).alias("margin_pct"),

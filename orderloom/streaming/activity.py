@@ -6,14 +6,14 @@ Every delivery counts here on its own: no version of an event supersedes another
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.analytics.journeys import SESSION_GAP
-from orderloom.functions.dates import hour_start, time_slot, timestamp
+from orderloom.functions.dates import hour_start, time_slot
 from orderloom.operators.joins import attach
 from orderloom.operators.merge import replace_keys
 from orderloom.operators.timeline import session_slots
@@ -22,11 +22,16 @@ from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Warehouse, monthly
 from orderloom.staging.fields import chosen, extract_all
 from orderloom.staging.orders import EVENT_FIELDS, TEST_FIELD, is_placed, read_real_events
-from orderloom.streaming.runner import first_sightings, start, start_upserting, stored_or_empty
+from orderloom.streaming.runner import first_sightings, start, start_upserting
 
 CHECKOUT_PATIENCE = timedelta(hours=1)
 LATE_AFTER = timedelta(hours=24)
 
+HOURLY_LAYOUT = monthly("hour_start", "event_month")
+CHECKOUT_LAYOUT = monthly("checkout_at", "checkout_month")
+# A session can be of any length, so only its end tells whether new activity can still reach it.
+SESSION_LAYOUT = monthly("ended_at", "end_month")
+
 
 def start_hourly_events(
     raw_orders: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -35,9 +40,10 @@ def start_hourly_events(
     group = ["hour_start", "event_type", "channel"]
 
     def apply(tables: Warehouse, new_events: DataFrame) -> None:
-        table = tables.table("hourly_events", monthly("hour_start", "event_month"))
+        table = tables.table("hourly_events", HOURLY_LAYOUT)
         added = new_events.groupBy(*group).agg(F.count("*").alias("event_count"))
-        stored, touched = stored_or_empty(table, like=added), added.select(*group)
+        touched = added.select(*group)
+        stored = table.read(table.partitions_of(new_events)) if table.exists() else added.limit(0)
         counted = attach(stored, touched, group, "left_semi", match_nulls=True)
         totals = added.union(counted).groupBy(*group).agg(F.sum("event_count").alias("event_count"))
         replace_keys(table, touched, totals)
@@ -64,14 +70,16 @@ def start_sessions(
     """
 
     def apply(tables: Warehouse, spans: DataFrame) -> None:
-        table = tables.table("sessions", monthly("started_at", "start_month"))
+        table = tables.table("sessions", SESSION_LAYOUT)
         reach = spans.groupBy("customer_id").agg(
             (F.min("started_at") - F.lit(gap)).alias("reach_from"),
             (F.max("ended_at") + F.lit(gap)).alias("reach_to"),
         )
         in_reach = F.expr("ended_at >= reach_from and started_at <= reach_to")
-        earliest = timestamp(spans.agg(F.min("started_at")).first()[0]) - F.lit(gap)
-        recent = stored_or_empty(table, like=spans).where(F.col("ended_at") >= earliest)
+        first = spans.agg(F.min("started_at")).first()[0]
+        recent = spans.limit(0)
+        if first and table.exists():
+            recent = table.read_between(max(first, datetime.min + gap) - gap)
         reached = attach(recent, reach, ["customer_id"], "left_semi", where=in_reach)
         with staged(reached) as reopened:
             merged = merge_sessions(spans.unionByName(reopened), gap)
@@ -133,8 +141,8 @@ def start_checkout_outcomes(
         placed_at.alias("placed_at"),
         F.when(placed_at.isNull(), "abandoned").otherwise("placed").alias("outcome"),
     )
-    keys, layout = ["order_id", "checkout_at"], monthly("checkout_at", "checkout_month")
-    return start_upserting(outcomes, warehouse, "checkout_outcomes", keys, layout, every)
+    keys = ["order_id", "checkout_at"]
+    return start_upserting(outcomes, warehouse, "checkout_outcomes", keys, CHECKOUT_LAYOUT, every)
 
 
 def start_load_monitor(

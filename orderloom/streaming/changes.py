@@ -10,12 +10,15 @@ from orderloom.history import customers
 from orderloom.history.prices import TRACKED_FIELDS
 from orderloom.operators.joins import attach
 from orderloom.operators.latest import latest_per_key
+from orderloom.operators.merge import replace_keys
 from orderloom.operators.timeline import with_previous
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Warehouse, monthly
 from orderloom.staging.products import readings
 from orderloom.streaming.runner import start, stored_or_empty
 
+CHANGE_LAYOUT = monthly("changed_at", "change_month")
+
 
 def start_customer_history(
     raw_orders: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -37,11 +40,13 @@ def start_price_changes(
         last_readings = tables.table("last_price_readings")
         with staged(readings(batch, TRACKED_FIELDS)) as new:
             known = stored_or_empty(last_readings, like=new)
-            before = attach(known, new.select("product_id").distinct(), ["product_id"], "left_semi")
-            feed = tables.table("price_changes", monthly("changed_at", "change_month"))
-            feed.write(price_changes(new.unionByName(before)))
-            everything = new.unionByName(known)
-            last_readings.overwrite(latest_per_key(everything, ["product_id"], ["_loaded_at"]))
+            product_ids = new.select("product_id").distinct()
+            before = attach(known, product_ids, ["product_id"], "left_semi")
+            feed = tables.table("price_changes", CHANGE_LAYOUT)
+            touched = new.unionByName(before)
+            feed.write(price_changes(touched))
+            latest = latest_per_key(touched, ["product_id"], ["_loaded_at"])
+            replace_keys(last_readings, product_ids, latest)
 
     return start(raw_products, warehouse, "price_changes", apply, every)
 

@@ -9,19 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.marts.facts import FACT_LAYOUT, enriched_orders, order_facts, with_products
+from orderloom.marts.facts import (
+    FACT_LAYOUT,
+    PRODUCT_ATTRIBUTES,
+    enriched_orders,
+    order_facts,
+    with_products,
+)
 from orderloom.marts.reports import CHANNEL_INPUTS, channel_performance
 from orderloom.operators.frames import stack
 from orderloom.operators.joins import attach
-from orderloom.operators.merge import replace_keys, rewrite
-from orderloom.parallel import together
+from orderloom.operators.merge import replace_keys
 from orderloom.sources.payloads import ORDER_PAYLOAD, PRODUCT_PAYLOAD, rejects
 from orderloom.sources.scratch import staged
-from orderloom.sources.tables import Warehouse
-from orderloom.staging.fields import extract
+from orderloom.sources.tables import Table, Warehouse
+from orderloom.staging.fields import extract, extract_all
+from orderloom.staging.landing import rejects_table
 from orderloom.staging.orders import HEADER_FIELDS, LINE_LAYOUT, PRODUCTION, is_placed, lines_of
-from orderloom.staging.products import ID_FIELD, product_master
-from orderloom.streaming.runner import newest_per_key, start, stored_or_empty
+from orderloom.staging.products import ID_FIELD, cleaned_products
+from orderloom.streaming.runner import start, stored_or_empty
+from orderloom.streaming.versions import new_winners
 
 
 def start_order_lines(
@@ -31,22 +38,16 @@ def start_order_lines(
     environment: str = PRODUCTION,
 ) -> StreamingQuery:
     """Keep the table ``order_lines`` current, and add invalid rows to ``raw_orders_rejects``."""
-    invalid = rejects(raw_orders)
 
     def apply(tables: Warehouse, batch: DataFrame) -> None:
-        versions = batch.where(F.isnull("reason"))
-        rejected = batch.where(F.isnotnull("reason")).select(*invalid.columns)
-        lines = lines_of(versions, environment=environment)
-        together(
-            tables.spark,
-            lambda: replace_keys(
-                tables.table("order_lines", LINE_LAYOUT), versions.select("event_id"), lines
-            ),
-            lambda: tables.table("raw_orders_rejects").write(rejected),
-        )
+        invalid = batch.where("not is_valid").select(*raw_orders.columns)
+        rejects_table(tables, "raw_orders").write(rejects(invalid))
+        with new_winners(tables, "line_events", batch.where("is_valid"), "event_id") as versions:
+            events, lines = versions.select("event_id"), lines_of(versions, environment=environment)
+            replace_keys(tables.table("order_lines", LINE_LAYOUT), events, lines)
 
-    updates = _newest_events(raw_orders).unionByName(invalid, allowMissingColumns=True)
-    return start(updates, warehouse, "order_lines", apply, every)
+    headed = extract_all(raw_orders, ORDER_PAYLOAD, HEADER_FIELDS)
+    return start(headed, warehouse, "order_lines", apply, every)
 
 
 def start_order_facts(
@@ -62,35 +63,33 @@ def start_order_facts(
     """
 
     def apply(tables: Warehouse, batch: DataFrame) -> None:
-        versions = batch.where("stream = 'orders'").withColumnRenamed("key", "event_id")
-        records = batch.where("stream = 'products'").withColumnRenamed("key", "product_id")
-        events, changed_products = versions.select("event_id"), records.select("product_id")
-
-        known_products = tables.table("fact_source_products")
-        replace_keys(known_products, changed_products, product_master(records))
-        products = known_products.read()
-
-        def affected(stored: DataFrame) -> DataFrame:
-            replaced = attach(stored, events, ["event_id"], "left_semi", match_nulls=True)
-            return replaced.union(attach(stored, changed_products, ["product_id"], "left_semi"))
-
-        def remaining(stored: DataFrame) -> DataFrame:
-            kept = attach(stored, events, ["event_id"], "left_anti", match_nulls=True)
-            return with_products(kept, products)
-
-        added = order_facts(enriched_orders(lines_of(versions), products), channels)
-        rewrite(tables.table("order_facts", FACT_LAYOUT), added, affected, remaining)
-
-    keyed = {
-        "orders": extract(raw_orders, ORDER_PAYLOAD, HEADER_FIELDS).selectExpr(
-            "event_id as key", "_loaded_at", "data", "event_type"
-        ),
-        "products": extract(raw_products, PRODUCT_PAYLOAD, ID_FIELD).selectExpr(
-            "product_id as key", "_loaded_at", "data", "null as event_type"
-        ),
+        facts, known = tables.table("order_facts", FACT_LAYOUT), tables.table("fact_products")
+        orders, exports = batch.where("stream = 'orders'"), batch.where("stream = 'products'")
+        with (
+            new_winners(tables, "fact_events", orders, "event_id") as versions,
+            new_winners(tables, "fact_products", exports, "product_id") as records,
+            staged(_changed_products(records, known)) as changed,
+        ):
+            changed_ids = changed.select("product_id")
+            unchanged = attach(stored_or_empty(known, changed), changed_ids, ["product_id"], "anti")
+            products = changed.unionByName(unchanged)
+            events = versions.select("event_id")
+            added = order_facts(enriched_orders(lines_of(versions), products), channels)
+            if facts.exists() and not changed.isEmpty():
+                with staged(_events_with(changed_ids, facts, except_for=events)) as outdated:
+                    events = events.union(outdated.select("event_id").distinct())
+                    refreshed = with_products(outdated, products)
+                    replace_keys(facts, events, added.unionByName(refreshed))
+            else:
+                replace_keys(facts, events, added)
+            # After the facts, so that a replay still finds these products changed.
+            replace_keys(known, changed_ids, changed)
+
+    streams = {
+        "orders": extract(raw_orders, ORDER_PAYLOAD, HEADER_FIELDS),
+        "products": extract(raw_products, PRODUCT_PAYLOAD, ID_FIELD),
     }
-    updates = newest_per_key(stack(keyed, "stream"), ["stream", "key"], carried=["event_type"])
-    return start(updates, warehouse, "order_facts", apply, every)
+    return start(stack(streams, "stream"), warehouse, "order_facts", apply, every)
 
 
 def start_channel_performance(
@@ -104,7 +103,11 @@ def start_channel_performance(
     """
     group = ["order_date", "channel"]
 
-    def apply(tables: Warehouse, versions: DataFrame) -> None:
+    def apply(tables: Warehouse, batch: DataFrame) -> None:
+        with new_winners(tables, "channel_events", batch, "event_id") as versions:
+            update(tables, versions)
+
+    def update(tables: Warehouse, versions: DataFrame) -> None:
         events = versions.select("event_id")
         lines = tables.table("channel_report_lines", FACT_LAYOUT)
         placed = lines_of(versions.where(is_placed()), ["event_id", *CHANNEL_INPUTS])
@@ -115,14 +118,24 @@ def start_channel_performance(
             touched = tables.publish(
                 "channel_report_changes", added.union(withdrawn).select(*group).distinct()
             )
-            replace_keys(lines, events, added, near=touched)
+            replace_keys(lines, events, added)
         nearby = lines.read(lines.partitions_of(touched))
         report = channel_performance(attach(nearby, touched, group, "left_semi", match_nulls=True))
         replace_keys(tables.table("channel_performance"), touched, report)
 
-    return start(_newest_events(raw_orders), warehouse, "channel_performance", apply, every)
+    headed = extract(raw_orders, ORDER_PAYLOAD, HEADER_FIELDS)
+    return start(headed, warehouse, "channel_performance", apply, every)
+
 
+def _changed_products(records: DataFrame, known: Table) -> DataFrame:
+    """The products whose new record differs from the known one in what the facts show."""
+    columns = ["product_id", *PRODUCT_ATTRIBUTES]
+    products = cleaned_products(records).where(F.isnotnull("product_id")).select(*columns)
+    return attach(products, stored_or_empty(known, products), columns, "anti", match_nulls=True)
 
-def _newest_events(raw_orders: DataFrame) -> DataFrame:
-    headed = extract(raw_orders, ORDER_PAYLOAD, HEADER_FIELDS)
-    return newest_per_key(headed, ["event_id"], carried=["event_type"])
+
+def _events_with(product_ids: DataFrame, facts: Table, except_for: DataFrame) -> DataFrame:
+    """All stored facts of the events that have one of the products."""
+    events = attach(facts.read(), product_ids, ["product_id"], "semi").select("event_id")
+    events = events.subtract(except_for)
+    return attach(facts.read(), events, ["event_id"], "semi", match_nulls=True)

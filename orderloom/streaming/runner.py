@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.latest import VERSION_ORDER
 from orderloom.operators.merge import replace_keys
 from orderloom.sources.schemas import DECLARED_COLUMNS, ddl
 from orderloom.sources.scratch import staged
@@ -39,15 +38,6 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """For each key that a micro-batch mentions, its newest raw row of the whole stream so far.
-
-    The winners are kept in the state store, so an old copy that comes late cannot undo a newer one.
-    """
-    newest = F.max(F.struct(*VERSION_ORDER, *carried)).alias("newest")
-    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
-
-
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first brings it.
 

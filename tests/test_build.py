@@ -2,15 +2,20 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom import cli
 from orderloom.marts.reports import REPORTS
+from orderloom.plans import jobs, published, purge
 from orderloom.plans.build import BuildOptions, build
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import Warehouse
-from tests.builders import CHANNELS, event, item, product, text_row, write_inputs, write_table
+from tests.builders import CHANNELS, at, event, item, product, text_row, write_inputs, write_table
+from tests.column_types import assert_declared_types
 from tests.compare import rows, values
 from tests.faults import Stopped, stop_before_publishing
 
@@ -108,3 +113,98 @@ def test_the_command_line_streams_what_has_landed(spark, tmp_path):
     facts = Warehouse(spark, output).table("order_facts")
     assert rows(facts.read(), "product_name", "channel_label") == [("Lamp", "Website")]
     assert facts.version().number == 2
+
+
+def test_rows_that_land_behind_a_build_reach_every_table_once(spark, tmp_path, warehouse):
+    def landing(name, loaded):
+        rejected = text_row(f"not JSON {name}", loaded)
+        return [event(name, loaded, id=name), rejected], [product(name, loaded), rejected]
+
+    orders, records = [], []
+    in_order = {"a": "2024-01-09", "b": "2024-03-01"}
+    behind = {"tied": "2024-03-01", "old": "2024-02-01"}
+    for number, loads in enumerate([in_order, behind, {}]):
+        for more_orders, more_records in map(landing, loads, loads.values()):
+            orders, records = orders + more_orders, records + more_records
+        folder = write_inputs(tmp_path / str(number), orders, records)
+        build(Inputs(spark, folder), warehouse, BuildOptions(AS_OF))
+
+    names = ["a", "b", "old", "tied"]
+    assert values(warehouse.table("customer_tier_history").read(), "customer_id") == names
+    assert values(warehouse.table("product_price_history").read(), "product_id") == names
+    assert values(published.read_dataset(warehouse, "product_master"), "product_id") == names
+    payloads = sorted(data for data, _, _ in orders)
+    assert values(warehouse.table("raw_payloads").read(), "data") == payloads
+    for table in ("raw_orders_rejects", "raw_products_rejects"):
+        assert values(warehouse.table(table).read(), "data") == [f"not JSON {n}" for n in names]
+
+
+def test_a_build_parses_the_order_log_once(spark, tmp_path, warehouse, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        scans_log = any("raw_orders.parquet" in file for file in writer._df.inputFiles())
+        plans.append((scans_log, "from_json" in writer._df._jdf.queryExecution().toString()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    build(Inputs(spark, write_inputs(tmp_path, [event()])), warehouse, BuildOptions(AS_OF))
+    assert plans.count((True, True)) == 1
+
+
+def test_another_session_finds_each_dataset_once_after_two_builds(spark, tmp_path, capsys):
+    folder, output = write_inputs(tmp_path, [event(city=None)], [product()]), str(tmp_path / "out")
+    jobs.full_build(spark, folder, output)
+    catalog = jobs.published_catalog(spark, folder, output)
+    assert_declared_types("published_catalog", catalog)
+    listed = rows(catalog)
+    assert len({row[0] for row in listed}) == 13
+    assert {row[5] for row in listed if not row[0].endswith(("_mapping", "_config"))} == {1}
+    assert ("order_lines", "table", "city", 10, "string", 1, 1) in listed
+    assert ("order_facts", "table", "unit_price", 15, "decimal(12,2)", 1, 0) in listed
+    assert ("product_master", "view", "is_low_stock", 16, "boolean", 1, 0) in listed
+
+    statement = "SELECT p.brand FROM order_facts JOIN product_master p USING (product_id)"
+    assert cli.main(["query", "--output", output, statement]) == 0
+    assert "Lumo" in capsys.readouterr().out
+
+
+def test_a_purge_keeps_the_figures_and_no_file_with_the_details(spark, tmp_path, warehouse):
+    gone = event("old", "2024-01-31 23:59", id="gone", email="erase@mail.example", city="erase")
+    orders = [gone, event("e1", "2024-01-01"), event("e2", "2024-02-01", is_test_event=True)]
+    inputs = Inputs(spark, write_inputs(tmp_path, [*orders, text_row("[]")], [product()]))
+    build(inputs, warehouse, BuildOptions(AS_OF))
+    figures = rows(warehouse.table("order_facts").read().drop(*purge.PERSONAL_COLUMNS))
+    with stop_before_publishing("order_facts"), pytest.raises(Stopped):
+        purge.purge(inputs.raw_orders, warehouse, at("2024-02-01"))
+
+    assert rows(purge.purge(inputs.raw_orders, warehouse, at("2024-02-01"))) == [
+        ("customer_dimension", 1, 1, 2, 1),
+        ("customer_tier_history", 1, 1, 2, 1),
+        ("order_facts", 1, 1, 2, 1),
+        ("order_lines", 1, 1, 2, 1),
+        ("raw_payloads", 0, 0, 3, None),
+    ]
+    assert rows(warehouse.table("order_facts").read().drop(*purge.PERSONAL_COLUMNS)) == figures
+    files = set(Path(warehouse.location.path).rglob("*.parquet"))
+    assert "erase" not in str([pq.ParquetFile(file).read().to_pylist() for file in files]).lower()
+
+    folders = ["--input", inputs.folder, "--output", warehouse.location.path]
+    assert cli.main(["purge", *folders, "2024-03-01"]) == 1
+    assert all(file.exists() for file in files), "another run's files are listed, never removed"
+
+
+def test_the_command_line_picks_up_newer_rows_and_compacts(spark, tmp_path):
+    output = str(tmp_path / "out")
+    orders, records = [], []
+    for day in ("2026-01-01", "2026-01-02"):
+        orders.append(event(loaded=day, placed_at=day))
+        records.append(product(loaded=day, list_price=len(records)))
+        folders = ["--input", write_inputs(tmp_path / day, orders, records), "--output", output]
+        assert cli.main(["run", "product_price_history", *folders]) == 0
+        assert cli.main(["advance", "incremental_order_facts", *folders, "--run-at", day]) == 0
+    assert cli.main(["compact", "--output", output]) == 0
+    warehouse = Warehouse(spark, output)
+    assert values(warehouse.table("product_price_history").read(), "list_price") == [0.0, 1.0]
+    facts = warehouse.table("order_facts").read()
+    assert (values(facts, "order_date"), len(facts.inputFiles())) == ([date(2026, 1, 2)], 1)

@@ -1,14 +1,20 @@
 """Merges and histories over several runs."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.history import customers, prices
 from orderloom.marts.facts import FACT_LAYOUT
+from orderloom.operators import merge
+from orderloom.operators.marks import high_water_mark
 from orderloom.operators.merge import compact, upsert
 from orderloom.plans.incremental import advance_facts, advance_lines, restate_period
 from orderloom.plans.jobs import incremental_order_facts
+from orderloom.plans.scheduled import advance
+from orderloom.sources.inputs import Inputs
 from orderloom.staging.orders import LINE_LAYOUT
 from tests.builders import at, event, frame, item, product, raw_orders, raw_products, write_inputs
 from tests.compare import rows, values
@@ -48,15 +54,46 @@ def test_a_redelivered_event_loses_all_its_stored_lines(spark, lines):
     ]
 
 
-def test_a_merge_rewrites_only_the_months_that_lose_rows(spark, lines):
-    landed = [event("january", "2024-01-05"), event("february", "2024-02-05")]
+def test_a_merge_writes_only_its_batch_and_compacting_only_the_months_that_lost_rows(spark, lines):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+    folder = Path(lines.location.path)
+    landed = [event(f"{month}-{n}", f"2024-0{month}-05") for month in (1, 2) for n in range(200)]
     advance_lines(lines, raw_orders(spark, *landed))
     january = lines.read(["2024-01"]).inputFiles()
-    advance_lines(lines, raw_orders(spark, *landed, event("february", "2024-03-05")))
-    assert lines.partitions() == {"2024-01", "2024-03"}
+    tonight = [event("2-7", "2024-03-05", channel="shop"), event("new", "2024-03-05")]
+    advance_lines(lines, raw_orders(spark, *landed, *tonight))
+    merged = rows(lines.read())
+    assert len(merged) == 401
+    assert rows_on_disk() == 400 + 2 * len(tonight)
+
+    compact(lines)
+    assert rows(lines.read()) == merged
+    assert rows_on_disk() == 400 + 2 * len(tonight) + 199
     assert lines.read(["2024-01"]).inputFiles() == january
 
 
+def test_a_key_can_go_and_come_back_and_pending_merges_do_not_pile_up(spark, facts, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_PENDING_MERGES", 2)
+    facts.overwrite(candidates(spark, "old", a="03-01", b="01-01"))
+    again = candidates(spark, "new", a="02-01")
+    merge.replace_keys(facts, again.select("order_line_key"), again.limit(0))
+    assert high_water_mark(facts) == date(2024, 1, 1)
+    facts.write(again)
+    for note in ("first", "second"):
+        upsert(facts, candidates(spark, note, b="01-02"), ["order_line_key"])
+    assert rows(facts.read(), "order_line_key", "note") == [("a", "new"), ("b", "second")]
+    assert len(facts.version().key_folders) == 1
+
+
+def test_a_lookback_can_reach_past_the_start_of_the_calendar(spark, facts):
+    for key in "ab":
+        dated = frame(spark, "order_line_key string, order_date date", [(key, date(1, 1, 2))])
+        advance_facts(facts, dated, lookback_days=14)
+    assert values(facts.read(), "order_line_key") == ["a", "b"]
+
+
 @pytest.mark.parametrize(
     ("lookback_days", "taken"), [(0, ["moved", "newer"]), (1, ["moved", "newer", "same_day"])]
 )
@@ -170,3 +207,26 @@ def test_a_backfill_is_what_the_runs_would_have_left_and_can_be_continued(spark,
     tables[1].overwrite(prices.backfill(records, run_log))
     run(*tables, later)
     assert [rows(table.read()) for table in tables] == run_by_run
+
+
+def test_scheduled_calls_take_late_rows_and_report_what_they_changed(spark, tmp_path, warehouse):
+    def call(day, orders, records):
+        inputs = Inputs(spark, write_inputs(tmp_path / day, orders, records))
+        return rows(advance(inputs, warehouse, run_at=at(day)).drop("run_at"))
+
+    orders, records = [event()], [product(loaded="2024-03-01"), product("p2")]
+    assert call("2024-03-02", orders, records) == [
+        ("customer_tier_history", 1, 0, 1),
+        ("incremental_order_facts", 1, 0, 1),
+        ("product_price_history", 2, 0, 2),
+    ]
+    moved = event("e1", "2024-03-03", placed_at="2024-03-02")
+    orders += [event("late", "2024-01-01", id="c2"), moved]
+    records += [product("late"), product(list_price=1), product("p2", "2024-02-01", list_price=2)]
+    assert call("2024-03-04", orders, records) == [
+        ("customer_tier_history", 2, 1, 3),
+        ("incremental_order_facts", 1, 1, 1),
+        ("product_price_history", 2, 1, 4),
+    ]
+    assert {counts[1:3] for counts in call("2024-03-04", orders, records)} == {(0, 0)}
+    assert warehouse.table("run_log").read().count() == 3

@@ -137,3 +137,15 @@ def test_a_monthly_table_keeps_each_month_sorted_in_files_of_its_own(spark, ware
         [None],
     ]
     assert warehouse.publish("days", stored.limit(0), layout).dtypes == [("day", "date")]
+
+
+def test_a_date_range_is_read_from_its_own_months_alone(spark, warehouse):
+    days = [date(2024, month, day) for month in (1, 2, 3, 4) for day in (1, 20)]
+    table = warehouse.table("days", monthly("day", "month"))
+    table.overwrite(frame(spark, "day date", zip([*days, None])))
+    in_range = table.read_between(date(2024, 2, 20), date(2024, 3, 1))
+    assert values(in_range, "day") == days[3:5]
+    assert {local(name).parent.name for name in in_range.inputFiles()} == {
+        "month=2024-02",
+        "month=2024-03",
+    }

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from orderloom.sources.inputs import Inputs
 from orderloom.streaming import activity, jobs, marts
 from orderloom.streaming.runner import STATE_ON_DISK, read_landing
-from tests.builders import at, event, write_table
+from tests.builders import at, event, item, product, write_table
 from tests.compare import assert_same_rows, defined, rows
 from tests.faults import stop_after_publishing
 from tests.odd_shop import write_odd_shop
@@ -80,7 +80,8 @@ def test_arrival_order_and_stops_do_not_matter(shop, landing, warehouse, start,
         assert warehouse.table("raw_orders_rejects").read().count() == len(rejected)
 
 
-def test_facts_follow_orders_and_products_in_any_interleaving(spark, shop, landing, warehouse):
+@pytest.mark.parametrize("stop_after", ["order_facts", "fact_products_winners"])
+def test_facts_follow_orders_and_products_in_any_order(spark, shop, landing, warehouse, stop_after):
     def start():
         channels = Inputs(spark, shop).channel_mapping
         return marts.start_order_facts(*landing.streams.values(), channels, warehouse)
@@ -92,7 +93,7 @@ def test_facts_follow_orders_and_products_in_any_interleaving(spark, shop, landi
     landing.land("raw_products", products[0])
     start().awaitTermination()
     landing.land("raw_products", products[1])
-    run_with_a_stop(start, stop_after="fact_source_products")
+    run_with_a_stop(start, stop_after)
     stored = warehouse.table("order_facts").read()
     assert_same_rows(rows(stored), defined(shop, "order_facts").fetchall())
 
@@ -145,3 +146,49 @@ def test_state_goes_to_disk_and_the_session_stays_as_it_was(spark, landing, ware
     query.awaitTermination()
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
     assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
+
+
+def rows_on_disk(warehouse, table):
+    files = Path(warehouse.location.path, table).rglob("*=*/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_only_a_real_change_rewrites_facts_and_no_state_is_kept(spark, shop, landing, warehouse):
+    def written_after(orders, records):
+        landing.land("raw_orders", orders)
+        landing.land("raw_products", records)
+        channels = Inputs(spark, shop).channel_mapping
+        query = marts.start_order_facts(*landing.streams.values(), channels, warehouse)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+        return rows_on_disk(warehouse, "order_facts")
+
+    orders = [event(city="b"), event("e2", items=[item("p2")]), event("e3", items=[item("p3")])]
+    assert written_after(orders, [product(), product("p2")]) == 3
+    unimportant = product("p2", "2024-02-01", tags=["not on the facts"])
+    assert written_after([*orders, event(city="a")], [product(), unimportant]) == 3
+    assert written_after([event(city="c")], [product("p2", "2024-03-01", brand="new")]) == 5
+    assert rows(warehouse.table("order_facts").read(), "event_id", "city", "brand") == [
+        ("e1", "C", "Lumo"),
+        ("e2", "Tacor", "New"),
+        ("e3", "Tacor", None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (activity.start_hourly_events, "hourly_events"),
+        (activity.start_sessions, "sessions"),
+        (marts.start_order_lines, "order_lines"),
+    ],
+)
+def test_a_batch_opens_no_file_of_an_unrelated_month(landing, warehouse, start, table):
+    for month in (1, 3):
+        # Ruined on purpose: a scan that opened one of these files would fail.
+        for file in Path(warehouse.location.path).rglob("*=2024-01/*.parquet"):
+            file.write_bytes(b"x" * file.stat().st_size)
+        occurred_at = f"05/0{month}/2024 10:00:00"
+        landing.land("raw_orders", [event(month, f"2024-0{month}-06", occurred_at=occurred_at)])
+        start(landing.streams["raw_orders"], warehouse).awaitTermination()
+    assert warehouse.table(table).read(["2024-03"]).count() == 1
