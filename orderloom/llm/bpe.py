@@ -51,11 +51,11 @@ def encode(
     other columns pass through unchanged, except one named like the output, which is replaced.
     """
     encoder = Encoder(ranks, pattern)
-
-    def prepare():
-        return WordCache(encoder) if pattern == SPLIT_PATTERN else encoder
-
-    return docs.withColumn(output_column, map_texts(F.col(text_column), prepare, "array<int>"))
+    if pattern == SPLIT_PATTERN:
+        encoder = WordCache(encoder)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    ids = map_texts(F.col(text_column), lambda texts: shared.value(texts), "array<int>")
+    return docs.withColumn(output_column, ids)
 
 
 def decode(

@@ -32,16 +32,10 @@ def text_portions(texts: pa.Array) -> Iterator[slice]:
     return portions(flat_bytes(texts)[1], PORTION_BYTES)
 
 
-def map_texts(
-    text: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
-) -> Column:
-    """Compute a column from the bytes of texts, a portion at a time. Null counts as empty.
-
-    Each task calls ``prepare`` once for the function that it then applies to every portion.
-    """
+def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Compute a column from the bytes of texts, a portion at a time. Null counts as empty."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = prepare()
         for texts in batches:
             for portion in text_portions(texts):
                 yield compute(texts[portion])

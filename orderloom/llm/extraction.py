@@ -49,7 +49,7 @@ def extract_main_text(
         texts = [main_text(html.decode("utf-8-sig", "replace")) for html in pages.to_pylist()]
         return pa.array(texts, pa.string())
 
-    return pages.withColumn(output_column, map_texts(F.col(html_column), lambda: extract, "string"))
+    return pages.withColumn(output_column, map_texts(F.col(html_column), extract, "string"))
 
 
 def main_text(html: str) -> str:

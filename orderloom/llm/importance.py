@@ -93,7 +93,7 @@ def importance_weights(
         columns = [counts, pa.array(weights, mask=counts == 0)]
         return pa.StructArray.from_arrays(columns, ["n_features", "log_weight"])
 
-    scores = map_texts(F.col(text_column), lambda: score, "n_features long, log_weight double")
+    scores = map_texts(F.col(text_column), score, "n_features long, log_weight double")
     scored = docs.select(F.col(id_column).alias("doc_id"), scores.alias("scores"))
     return scored.select("doc_id", "scores.*")
 

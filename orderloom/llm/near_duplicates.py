@@ -120,14 +120,14 @@ def _sketch(text: Column, shingle_words: int, bands: int, band_rows: int) -> Col
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return map_texts(text, lambda: sketch, "n_shingles long, digest binary, bands array<long>")
+    return map_texts(text, sketch, "n_shingles long, digest binary, bands array<long>")
 
 
 def _set_of(text: Column, shingle_words: int) -> Column:
     def sets_of(texts: pa.Array) -> pa.Array:
         return pa.array(shingles.shingle_sets(texts, shingle_words), pa.list_(pa.int64()))
 
-    return map_texts(text, lambda: sets_of, "array<long>")
+    return map_texts(text, sets_of, "array<long>")
 
 
 def _circles(nodes: DataFrame) -> DataFrame:

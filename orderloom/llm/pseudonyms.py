@@ -97,4 +97,4 @@ def _replaced(text: Column, cycle: Cycle) -> Column:
         return pa.array(results, _RESULT)
 
     result_type = "text binary, findings array<struct<kind:string,start:long,length:long>>"
-    return map_texts(text, lambda: replace_all, result_type)
+    return map_texts(text, replace_all, result_type)

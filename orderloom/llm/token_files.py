@@ -8,9 +8,9 @@ names and only a successful one gets into the manifest, so a lost executor does
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from orderloom.operators.ranking import running_totals
 from orderloom.sources.files import Location
 from orderloom.sources.scratch import materialize
 
+CALL_BYTES = 2048
 READ_TOKENS = 1 << 18
 
 
@@ -55,11 +56,14 @@ def write_token_files(
     spark = docs.sparkSession
     if Location(spark, folder).names("*"):
         raise FileExistsError(f"{folder} is not empty")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    bits = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    bits = bits_for(max(end_id, *tokenizer.get_vocab().values()) + 1)
+    encode = partial(_encode, tokenizer)
+    encoder = spark.sparkContext.broadcast(WordCache(encode) if word_by_word else encode)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordCache(_encoder(definition)) if word_by_word else _encoder(definition)
         file_system, root = _open_folder(folder)
         file_system.create_dir(root)
         blocks = (batch[rows] for batch in batches for rows in text_portions(batch["text"]))
@@ -68,7 +72,7 @@ def write_token_files(
             with file_system.open_output_stream(f"{root}/{name}") as stream:
                 writer = TokenFileWriter(stream, bits)
                 for block in chain([first], blocks):
-                    ids, offsets = arrays.flat_values(encode(block["text"]))
+                    ids, offsets = arrays.flat_values(encoder.value(block["text"]))
                     ended = np.insert(ids, offsets[1:], end_id)
                     writer.add_block(block["doc_id"], ended, np.diff(offsets) + 1)
                     if writer.n_tokens >= file_tokens:
@@ -141,19 +145,15 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     )
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        ids = [
-            tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-            for text in texts.to_numpy(zero_copy_only=False)
-        ]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    return encode
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    """Short texts share a call, as "pretokenized" pieces that the library encodes one by one."""
+    ids, lengths = [], []
+    for rows in arrays.portions(arrays.flat_bytes(texts)[1], CALL_BYTES):
+        pieces = [text.decode(errors="replace") for text in texts[rows].to_numpy(False)]
+        encoding = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces)))
+    return arrays.list_array(np.array(ids, np.int32), arrays.offsets_of(np.concatenate(lengths)))
 
 
 def _open_folder(folder: str) -> tuple[FileSystem, str]:

@@ -1,4 +1,4 @@
-"""Encoding texts word by word, so that a task tokenizes each distinct word only once."""
+"""Encoding texts word by word, so that a worker tokenizes each distinct word only once."""
 
 from __future__ import annotations
 
@@ -14,16 +14,19 @@ from orderloom.llm.arrays import binary_array, flat_bytes, flat_values, list_arr
 class WordCache:
     """Wraps a function that turns an array of byte strings into an array of id lists.
 
-    Texts are cut before each space that follows a visible ASCII character. That changes no id as
-    long as the tokenizer splits there anyway and treats the start of a text like any other place.
-    The cache starts afresh when it holds more than ``max_words`` words or ``max_ids`` ids.
+    Texts are cut where white space follows a visible character, and where punctuation follows a
+    letter. That changes no id as long as the tokenizer splits there anyway and treats the start of
+    a text like any other place.
+
+    Sent as a broadcast, the cache lasts through all the tasks that a worker runs for a stage. It
+    starts afresh when it holds more than ``max_words`` words or ``max_ids`` ids.
     """
 
     def __init__(
         self,
         encode: Callable[[pa.Array], pa.ListArray],
-        max_words: int = 700_000,
-        max_ids: int = 5_000_000,
+        max_words: int = 1_200_000,
+        max_ids: int = 8_000_000,
     ):
         self._encode = encode
         self._max_words = max_words
@@ -32,8 +35,7 @@ class WordCache:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_cut = _word_edges(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -47,11 +49,24 @@ class WordCache:
         rows = np.fromiter(map(self._rows.get, keys, repeat(-1)), np.int64, len(keys))
         new = np.flatnonzero(rows < 0)
         if len(new):
-            rows[new] = len(self._rows) + np.arange(len(new))
-            self._rows.update(zip(keys[new], rows[new].tolist()))
+            rows[new] = len(self._ids) + np.arange(len(new))
             self._ids = pa.concat_arrays([self._ids, self._encode(words.take(new))])
+            self._rows.update(zip(keys[new], rows[new].tolist()))
         return self._ids.take(rows)
 
     def _forget(self) -> None:
         self._rows: dict[bytes, int] = {}
         self._ids = pa.array([], pa.list_(pa.int32()))
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Whether to cut before each byte, and after the last."""
+    is_visible = (data > 0x20) & (data < 0x7F)
+    # No character from U+00C0 to U+07FF is white space, and each takes two bytes.
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_blank = (data == ord(" ")) | (data == ord("\n"))
+    is_stop = (data == ord(",")) | (data == ord(".")) | (data == ord("!")) | (data == ord("?"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_visible[:-1] & is_blank[1:] | is_letter[:-1] & is_stop[1:]
+    return is_cut

@@ -10,7 +10,7 @@ from orderloom.llm import bpe, jobs
 from orderloom.llm.word_cache import WordCache
 from tests.llm.corpus import ODD_TEXTS, documents, executed_plan, prose
 
-FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0 aab01é漢😀.!-", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0 aab01é漢😀.,!-", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

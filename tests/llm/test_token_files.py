@@ -10,7 +10,7 @@ from orderloom.llm.bit_packing import TokenFile, TokenFileWriter, bits_for, pack
 from orderloom.llm.token_files import read_token_files, read_token_range, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents
 
-AWKWARD = "ΟΔΟΣ e ́ é İ 's it's  a\xa0 b <|endoftext|> x<|startoftext|>y 12 !? \x1c"
+AWKWARD = "ΟΔΟΣ e ́ é İ 's it's  a\xa0 b <|endoftext|> x<|startoftext|>y 12 a!?b.,\n é\n\x1c"
 
 
 def test_the_width_is_the_least_that_holds_the_vocabulary():
