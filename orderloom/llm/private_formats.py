@@ -114,17 +114,19 @@ def _iban(match: re.Match, cycle: Cycle) -> str | None:
     return None
 
 
-def _luhn_digit(digits: str) -> str:
+def _luhn_digit(digits: str) -> int:
     doubled = sum(sum(divmod(2 * int(digit), 10)) for digit in digits[::-2])
-    return str(-(doubled + sum(map(int, digits[-2::-2]))) % 10)
+    return -(doubled + sum(map(int, digits[-2::-2]))) % 10
 
 
 def _card(match: re.Match, cycle: Cycle) -> str | None:
+    """Sixteen digits that fail the check may be a mistyped card, and become others that fail it."""
     digits = _digits(match["value"])
-    if digits[-1] != _luhn_digit(digits[:-1]):
+    error = int(digits[-1]) - _luhn_digit(digits[:-1])
+    if error and len(digits) != 16:
         return None
     body = digits[0] + _permute(digits[1:-1], cycle, "card")
-    return _fill(match["value"], body + _luhn_digit(body))
+    return _fill(match["value"], f"{body}{(_luhn_digit(body) + error) % 10}")
 
 
 def _social_security(match: re.Match, cycle: Cycle) -> str | None:

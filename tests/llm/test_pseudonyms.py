@@ -67,9 +67,19 @@ def test_values_side_by_side_get_the_pseudonyms_that_they_get_alone():
             assert replaced(f"{first} {second}") == f"{replaced(first)} {replaced(second)}"
 
 
+def luhn_remainder(number):
+    digits = [int(digit) for digit in number]
+    return (sum(digits[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[::2])) % 10
+
+
+def test_a_mistyped_card_is_hidden_too_and_stays_invalid():
+    pseudonym = replaced("4111111111111112")
+    assert pseudonym[:-1] != "411111111111111"
+    assert luhn_remainder(pseudonym) == 1
+
+
 def test_pseudonyms_pass_their_own_checks():
-    card = [int(digit) for digit in replaced("4111111111111111")]
-    assert (sum(card[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[::2])) % 10 == 0
+    assert luhn_remainder(replaced("4111111111111111")) == 0
     iban = replaced("GB82WEST12345698765432")
     assert int("".join(str(int(sign, 36)) for sign in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.IPv4Address(replaced("203.0.113.255"))
@@ -88,7 +98,7 @@ def test_one_value_stays_linked_however_it_is_written():
 
 def test_what_fails_validation_is_left_alone():
     text = (
-        "4111111111111112, 256.1.1.1, 1.2.3.4.5, 2023-02-29, 000-12-3456, GB00WEST12345698765432, "
+        "378282246310006, 256.1.1.1, 1.2.3.4.5, 2023-02-29, 000-12-3456, GB00WEST12345698765432, "
         "Version 2.0. In 1999, 12:30:45, $1,299.50, token = tokenizer, @handle, std::vector"
     )
     assert replace_in_text(text, Cycle(KEY)) == (text, [])
