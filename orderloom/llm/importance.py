@@ -33,7 +33,7 @@ BYTE_KINDS = np.array(
 def fit_log_ratios(
     docs: DataFrame,
     target_ids: DataFrame,
-    buckets: int = 1 << 16,
+    buckets: int = 10_000,
     max_examples: int = 200_000,
     id_column: str = "doc_id",
     text_column: str = "text",
