@@ -60,19 +60,16 @@ def near_duplicate_groups(
     sketches = materialize(texts.select("doc_id", sketch.alias("of")).select("doc_id", "of.*"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
-    # ``node`` stands for all documents with the same set.
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    copies = materialize(
-        attach(linkable.select("doc_id", "digest"), firsts, ["digest"], "inner").where(
-            "doc_id != node"
-        )
-    )
-    nodes = attach(linkable, copies, ["doc_id", "digest"], "left_anti")
-    members = _circles(nodes.withColumnRenamed("doc_id", "node"))
+    # A node stands for all documents with the same set, and has the least of their ids.
+    common = [F.first(name).alias(name) for name in ("n_shingles", "bands")]
+    nodes = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *common))
+    copies = attach(linkable.select("doc_id", "digest"), nodes, ["digest"], "inner")
+    members = _circles(nodes)
 
+    # The candidates grow with the corpus, so they are joined by shuffle at every size.
     candidates = members.select(F.explode(F.array("node", "leader")).alias("doc_id")).distinct()
     sets = materialize(
-        texts.join(candidates, "doc_id", "left_semi")
+        texts.join(candidates.hint("shuffle_hash"), "doc_id", "left_semi")
         .distinct()
         .select(F.col("doc_id").alias("node"), _set_of(F.col("text"), shingle_words).alias("set"))
     )
