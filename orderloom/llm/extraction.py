@@ -116,7 +116,7 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
         if signs == {"header"}:
             is_spared = marks[at] and in_article[element.parent]
         else:
-            is_spared = marks[at] and 2 * chars[at] > chars[0]
+            is_spared = marks[at] and (element.tag in ARTICLE_TAGS or 2 * chars[at] > chars[0])
         is_furniture.append(is_furniture[element.parent] or bool(signs and not is_spared))
         in_article.append(in_article[element.parent] or element.tag in ARTICLE_TAGS)
     return [block for block in blocks if not is_furniture[block.element]]

@@ -93,6 +93,8 @@ class _PageParser(HTMLParser):
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in ("br", "p") and not self._open_counts[tag]:
+            self.handle_starttag(tag, [])
         while self._open_counts[tag]:
             closed, element, _ = self._open[-1]
             if element != self._open[-2][1]:

@@ -24,6 +24,8 @@ SOUP = [" ", *"< > </ <! <![ p div li a td h1 form & # x; , ' = /".split()]
         f"<header><h1>Site</h1></header><main>{STORY}<aside>{NOISE}</aside></main>",
         f"<div id=x>{STORY}</div><div id='readerComments'>{f'<p>{NOISE}</p>' * 30}</div>",
         f"<article>{STORY}<section class=comments><article><p>{NOISE * 9}</article></section>",
+        f"<article class='post comments-open'>{STORY}</article><div id=comments>{NOISE * 9}</div>",
+        f"<div><h1>Title</h1>{ONE}</p>Short.</p>{TWO}</div>",
         f"<form><div class='page has-sidebar'><div>{STORY}</div><div class=sidebar>{NOISE}</div>",
         f"<article>{STORY}<form><label>Mail</label></form><p hidden>{NOISE}<ul>{LINKS}</ul>",
         f"<script>x='</p>{NOISE}'</script><style>p {{}}</style>{STORY}<!-- {NOISE} --><a href='",
