@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import attach
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import iterate
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,8 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _is_stars(links):
-        links = materialize(_rewire_smaller(_rewire_larger(links)))
-    return links
+    links = links.where(F.col("node") != F.col("root")).distinct()
+    return iterate(links, lambda links: _rewire_smaller(_rewire_larger(links)), until=_is_stars)
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

@@ -35,11 +35,16 @@ from orderloom.marts.reports import REPORTS
 from orderloom.operators.assertions import Rule
 from orderloom.operators.latest import latest_per_key
 from orderloom.operators.marks import backlog, high_water_mark, loaded_after
-from orderloom.operators.merge import append_new_loads, upsert
+from orderloom.operators.merge import append_new_loads
 from orderloom.parallel import in_background, together
-from orderloom.plans.incremental import advance_facts, facts_table, merge_versions, restate_period
+from orderloom.plans.incremental import (
+    advance_facts,
+    advance_products,
+    facts_table,
+    merge_versions,
+    restate_period,
+)
 from orderloom.plans.outcomes import BuildResult, Outcome, conclude, examine, log_start
-from orderloom.plans.published import PRODUCT_RECORDS, read_dataset
 from orderloom.quality import rules
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.payloads import ORDER_PAYLOAD, rejects
@@ -48,7 +53,7 @@ from orderloom.sources.tables import Table, Warehouse, publish_view
 from orderloom.staging.fields import extract_all
 from orderloom.staging.landing import rejects_table, without_load_metadata
 from orderloom.staging.orders import HEADER_FIELDS, LINE_LAYOUT, PRODUCTION, lines_of
-from orderloom.staging.products import latest_raw_records, product_master
+from orderloom.staging.products import product_master
 
 logger = logging.getLogger(__name__)
 
@@ -195,15 +200,8 @@ class _Steps:
 
     def _stage_products(self) -> DataFrame:
         """Update the records behind the view, and evaluate it once for the tests and the facts."""
-        records = self.warehouse.table(PRODUCT_RECORDS)
-        due = backlog(records, self.raw_products, self.options.full_refresh)
-        latest = latest_raw_records(loaded_after(self.raw_products, due.mark))
-        if due.mark is None:
-            due.table.overwrite(latest)
-        else:
-            upsert(due.table, latest, ["product_id"])
-        view = publish_view("product_master", read_dataset(self.warehouse, "product_master"))
-        return materialize(view)
+        products = advance_products(self.warehouse, self.raw_products, self.options.full_refresh)
+        return materialize(publish_view("product_master", products))
 
     def _star_schema(
         self, lines: DataFrame, products: DataFrame, *lookups: Outcome

@@ -1,4 +1,4 @@
-"""Loading only what is new into the stored line and fact tables."""
+"""Loading only what is new into the stored line, product and fact tables."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from orderloom.marts.facts import (
 )
 from orderloom.operators.marks import backlog, high_water_mark, last_run, loaded_after, noting_run
 from orderloom.operators.merge import replace_keys, replace_where, upsert
+from orderloom.plans.published import PRODUCT_RECORDS, read_dataset
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Table, Warehouse
@@ -29,7 +30,7 @@ from orderloom.staging.orders import (
     lines_of,
     placed_lines,
 )
-from orderloom.staging.products import product_master
+from orderloom.staging.products import latest_raw_records
 
 
 def advance_lines(lines: Table, raw_orders: DataFrame, environment: str = PRODUCTION) -> None:
@@ -82,6 +83,17 @@ def restate_period(facts: Table, rebuilt: DataFrame, first_day: date, last_day:
     replace_where(facts, F.col("order_date").between(first_day, last_day), rebuilt)
 
 
+def advance_products(warehouse: Warehouse, raw: DataFrame, afresh: bool = False) -> DataFrame:
+    """Merge newly landed product records into those behind the product master, and return that."""
+    due = backlog(warehouse.table(PRODUCT_RECORDS), raw, afresh)
+    latest = latest_raw_records(loaded_after(raw, due.mark))
+    if due.mark is None:
+        due.table.overwrite(latest)
+    else:
+        upsert(due.table, latest, ["product_id"])
+    return read_dataset(warehouse, "product_master")
+
+
 def facts_table(warehouse: Warehouse) -> Table:
     return warehouse.table("order_facts", FACT_LAYOUT)
 
@@ -106,7 +118,7 @@ def load_facts(
     else:
         due = backlog(facts, inputs.raw_orders)
         facts, lines = due.table, placed_lines(loaded_after(inputs.raw_orders, due.mark))
-    enriched = with_products(lines, product_master(inputs.raw_products))
+    enriched = with_products(lines, advance_products(warehouse, inputs.raw_products))
     candidates = order_facts(enriched, inputs.channel_mapping, columns)
     advance_facts(noting_run(facts, run_at), candidates, lookback_days)
 

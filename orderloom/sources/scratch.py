@@ -6,7 +6,7 @@ What is written there survives the loss of any executor, unlike cached or local
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def temporary_folder(spark: SparkSession, label: str) -> Location:
+def temporary_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder below the checkpoint root, which is removed when the application ends."""
     folder = _scratch_folder(spark, label)
     folder.make_folder()
@@ -42,6 +42,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, temporary_folder(rows.sparkSession, "step") / "rows")
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` over and over, materializing each result and removing the one before it."""
+    folder = temporary_folder(rows.sparkSession, "step")
+    rows = _store(rows, folder / "rows")
+    while not until(rows):
+        previous, folder = folder, temporary_folder(rows.sparkSession, "step")
+        rows = _store(step(rows), folder / "rows")
+        previous.remove()
+    return rows
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize` for the length of a ``with`` block, read back through ``spark``."""

@@ -210,6 +210,8 @@ class Table:
     def _publish(self, rows: DataFrame, beside: Version, keys: DataFrame | None = None) -> None:
         if self.is_written():
             return
+        if self.layout is None and beside.folders.keys() - {_WHOLE_TABLE}:
+            raise ValueError(f"{self.name} is partitioned, and can be changed only with its layout")
         following = replace(
             beside,
             number=beside.number + 1,

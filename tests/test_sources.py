@@ -149,3 +149,5 @@ def test_a_date_range_is_read_from_its_own_months_alone(spark, warehouse):
         "month=2024-02",
         "month=2024-03",
     }
+    with pytest.raises(ValueError, match="layout"):
+        warehouse.table("days").write(in_range)
