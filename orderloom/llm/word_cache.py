@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from orderloom.llm.arrays import binary_array, flat_bytes, flat_values, list_array
+from orderloom.llm.arrays import binary_array, flat_bytes, flat_values, hash_spans, list_array
+
+SLOT_BITS = 22
 
 
 class WordCache:
@@ -19,19 +21,13 @@ class WordCache:
     a text like any other place.
 
     Sent as a broadcast, the cache lasts through all the tasks that a worker runs for a stage. It
-    starts afresh when it holds more than ``max_words`` words or ``max_ids`` ids.
+    starts afresh when its words and ids take more than ``max_bytes``.
     """
 
-    def __init__(
-        self,
-        encode: Callable[[pa.Array], pa.ListArray],
-        max_words: int = 1_200_000,
-        max_ids: int = 8_000_000,
-    ):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = 40 << 20):
         self._encode = encode
-        self._max_words = max_words
-        self._max_ids = max_ids
-        self._forget()
+        self._max_bytes = max_bytes
+        self._rows: np.ndarray | None = None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
@@ -43,21 +39,21 @@ class WordCache:
         return list_array(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self._rows) > self._max_words or len(self._ids.values) > self._max_ids:
-            self._forget()
-        keys = words.to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._rows.get, keys, repeat(-1)), np.int64, len(keys))
-        new = np.flatnonzero(rows < 0)
+        """A slot points at the last word that hashed to it, so a collision is merely a miss."""
+        if self._rows is None or self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._rows = np.zeros(1 << SLOT_BITS, np.int32)
+            self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        data, offsets = flat_bytes(words)
+        slots = hash_spans(data, offsets[:-1], np.diff(offsets)) >> np.uint64(64 - SLOT_BITS)
+        rows = self._rows[slots]
+        new = np.flatnonzero(pc.not_equal(words, self._words.take(rows)))
         if len(new):
             rows[new] = len(self._ids) + np.arange(len(new))
             self._ids = pa.concat_arrays([self._ids, self._encode(words.take(new))])
-            self._rows.update(zip(keys[new], rows[new].tolist()))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._rows[slots[new]] = rows[new]
         return self._ids.take(rows)
 
-    def _forget(self) -> None:
-        self._rows: dict[bytes, int] = {}
-        self._ids = pa.array([], pa.list_(pa.int32()))
-
 
 def _word_edges(data: np.ndarray) -> np.ndarray:
     """Whether to cut before each byte, and after the last."""

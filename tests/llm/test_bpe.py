@@ -57,7 +57,7 @@ def test_ranks_need_not_follow_the_order_of_merging():
 
 
 def test_a_full_cache_starts_afresh_without_changing_ids(encoder, expected):
-    cache = WordCache(encoder, max_words=50)
+    cache = WordCache(encoder, max_bytes=2000)
     for text in (prose(seed % 3, 40) for seed in range(7)):
         assert cache(pa.array([text])).to_pylist() == [expected(text)]
 
