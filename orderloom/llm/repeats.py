@@ -36,8 +36,8 @@ LAST_ID = np.iinfo(np.int64).max
 INDEX_BYTES = 1 << 20
 LANES = 16
 
-# An anchor is rare if at most this many chunks have it, which bounds what a shard can attract.
-RARE_CHUNKS = 64
+# An anchor is rare if it occurs at most this often, which bounds what one shard can attract.
+RARE = 16
 # The route of an anchor whose windows are each sent by their own hash.
 BY_WINDOW = -1
 
@@ -137,12 +137,11 @@ class _Steps:
         """Tell each chunk the routes of its anchors in this bucket that several documents have."""
         records = _unbundle(bundles)
         anchors, numbers = np.unique_inverse(_anchors(records))
-        chunks = np.bincount(numbers)
         counts = np.bincount(numbers, records["count"].to_numpy())
         routes = np.full(len(anchors), LAST_ID)
         own_routes = records["chunk"].to_numpy() * LANES + records["lane"].to_numpy()
         np.minimum.at(routes, numbers, own_routes)
-        routes = np.where(chunks <= RARE_CHUNKS, routes, self._spread(anchors.astype(np.uint64)))
+        routes = np.where(counts <= RARE, routes, self._spread(anchors.astype(np.uint64)))
         routes[counts >= self.frequent] = BY_WINDOW
 
         is_shared = counts[numbers] > 1

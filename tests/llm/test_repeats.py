@@ -78,7 +78,7 @@ def test_removal_equals_brute_force_however_the_work_is_cut(spark, length, chunk
 
 
 def test_common_anchors_are_spread_and_large_shards_indexed_in_several_goes(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "RARE_CHUNKS", 2)
+    monkeypatch.setattr(repeats, "RARE", 2)
     monkeypatch.setattr(repeats, "INDEX_BYTES", 20_000)
     rows = tangled_rows()
     cleaned = repeats.remove_repeats(documents(spark, rows), chunk_bytes=100_000)
