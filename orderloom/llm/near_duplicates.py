@@ -64,6 +64,7 @@ def near_duplicate_groups(
     common = [F.first(name).alias(name) for name in ("n_shingles", "bands")]
     nodes = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *common))
     copies = attach(linkable.select("doc_id", "digest"), nodes, ["digest"], "inner")
+    copies = materialize(copies.where("doc_id != node").select("doc_id", "node"))
     members = _circles(nodes)
 
     # The candidates grow with the corpus, so they are joined by shuffle at every size.
@@ -79,7 +80,7 @@ def near_duplicate_groups(
     tiled = split_groups(members, ["leader"], "node", load)
     seats = tiled.select("leader", "part", F.explode(F.array("node", "leader")).alias("node"))
     links = _confirm(seats.distinct().withColumn("label", F.col("node")), sets, similarity)
-    roots = smallest_connected(links.union(copies.select("doc_id", "node")))
+    roots = smallest_connected(links.union(copies))
 
     undecided = _undecided(tiled.where("parts > 1"), roots)
     if not undecided.isEmpty():
