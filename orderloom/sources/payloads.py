@@ -34,7 +34,7 @@ _STRICT_JSON = f"""map(
 # Spark's reader passes a bare fraction through a double. This finds at least those that would not
 # come out as written: with an exponent, a trailing zero, many digits or three leading zeros.
 _FRAGILE_NUMBER = (
-    r"[:,\[]\s*+-?(?:\d{8,}+\.|0\.000|\d++(?:[eE]|\.(?:\d{9}|\d++[eE]|\d\d++(?<=0))))"
+    r"[:,\[]\s*+-?+\d++(?:[eE]|\.(?:(?<=\d{8}\.)|000|\d{9}|\d++[eE]|\d\d++(?<=0)))"
 )
 _STRING_OR_FRACTION = rf'("{STRING_BODY}"|-?\d++(?![.eE]))|(-?\d[\d.eE+-]*+)'
 
