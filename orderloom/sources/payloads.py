@@ -35,7 +35,10 @@ _STRICT_JSON = f"""map(
 # come out as written: with an exponent, a trailing zero, many digits or three leading zeros.
 _FRAGILE_NUMBER = (
     r"[:,\[]\s*+-?+\d++(?:[eE]|\.(?:(?<=\d{8}\.)|000|\d{9}|\d++[eE]|\d\d++(?<=0)))"
+    r"[\deE+-]*+\s*+[,}\]]"
 )
+# How a leaf starts if the reader has written it from a double, an object or an array.
+_REWRITTEN_LEAF = r"\A(?:-?+\d++\.\d|[{\[])"
 _STRING_OR_FRACTION = rf'("{STRING_BODY}"|-?\d++(?![.eE]))|(-?\d[\d.eE+-]*+)'
 
 # The reader refuses a name of over 50,000 characters, so the tail of a very long one is cut first.
@@ -109,8 +112,9 @@ def with_payload(raw: DataFrame, schema: StructType) -> DataFrame:
     """
     schema = StructType([*schema, *_END_MARK])
     # After a wrongly shaped member Spark's reader can lose its place in the text. The few payloads
-    # that have one, or a fragile number, are read again, level by level.
-    is_fragile = f"{_may_hold_double('quick', schema)} and data rlike r'{_FRAGILE_NUMBER}'"
+    # that have one, or a fragile number, are read again, level by level. The search is behind an
+    # `if`, because an `and` would also run it whenever a leaf is null.
+    is_fragile = f"if({_may_hold_double('quick', schema)}, data rlike r'{_FRAGILE_NUMBER}', false)"
     quick = _let("quick", _read_object(schema), f"if({is_fragile}, null, quick)")
     careful = _let("tagged", _tagged_data(), _read_by_level("tagged", schema))
     payload = f"coalesce({quick}, if({_is_object()}, {careful}, null))"
@@ -152,13 +156,14 @@ def _in_envelope(data_type: DataType, ends_with_mark: str, result: str) -> str:
 
 
 def _may_hold_double(value: str, data_type: DataType) -> str:
-    """SQL that is false only if no leaf can have been a fraction, which spares most a search."""
+    """SQL that is true if a leaf can have been a fraction, and else false or null."""
     if isinstance(data_type, ArrayType):
-        return f"isnotnull({value})"
+        return f"exists({value}, item -> {_may_hold_double('item', data_type.elementType)})"
     if isinstance(data_type, StructType):
         tests = (_may_hold_double(f"{value}.`{each.name}`", each.dataType) for each in data_type)
         return f"({' or '.join(tests)})"
-    return f"contains({value}, '.') or contains({value}, 'Infinity')"
+    is_fraction = f"contains({value}, '.') and {value} rlike r'{_REWRITTEN_LEAF}'"
+    return f"{is_fraction} or contains({value}, 'Infinity')"
 
 
 def _tagged_data() -> str:

@@ -162,3 +162,12 @@ def test_a_bare_number_keeps_its_own_text(spark):
     )
     assert rows(found) == sorted((n, [n, n, f"[{n}]"], f'{{"{n}":{n}}}', [n]) for n in numbers)
     assert rows(with_payload(raw, members("a")), "payload.a") == sorted(zip(numbers))
+
+
+def test_a_bare_number_is_noticed_wherever_it_is_the_only_one(spark):
+    shapes = ['{"c":[null,"x.y",N]}', '{"b":{"c":[null,{"b":N}]}}', '{"a":[N]}', '{"a":{"x":N\n}}']
+    numbers = ["1.50", "-2.50", "1e2", "1e999", "-1e999", "0.00001"]
+    texts = {shape.replace("N", number): number for shape in shapes for number in numbers}
+    parsed = with_payload(raw_orders(spark, *map(text_row, texts)), SCHEMA)
+    found = dict(rows(parsed.select("data", F.to_json("payload"))))
+    assert [text for text, number in texts.items() if number not in found[text]] == []
