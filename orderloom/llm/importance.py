@@ -73,8 +73,8 @@ def fit_log_ratios(
         for name in ("raw", "target")
     )
     raw_model = (raw + 1) / (raw.sum() + buckets)
-    target_model = (target + buckets * raw_model) / (target.sum() + buckets)
-    return np.log(target_model / raw_model)
+    # Dividing by the raw model before smoothing leaves no rounding error if the target is empty.
+    return np.log((target / raw_model + buckets) / (target.sum() + buckets))
 
 
 def importance_weights(
