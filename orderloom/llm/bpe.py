@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
@@ -50,11 +51,8 @@ def encode(
     tokens. A null or empty text has no ids, and texts of any length are encoded whole. Rows and
     other columns pass through unchanged, except one named like the output, which is replaced.
     """
-    encoder = Encoder(ranks, pattern)
-    if pattern == SPLIT_PATTERN:
-        encoder = WordCache(encoder)
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    ids = map_texts(F.col(text_column), lambda texts: shared.value(texts), "array<int>")
+    encoder = _shared_encoder(docs.sparkSession, ranks, pattern)
+    ids = map_texts(F.col(text_column), lambda texts: encoder.value(texts), "array<int>")
     return docs.withColumn(output_column, ids)
 
 
@@ -68,6 +66,43 @@ def decode(
 
     A null list gives no bytes, and a list with a null or unknown id gives null.
     """
+    spell = _decoder(ranks)
+
+    def spell_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for portion in arrays.portions(lists.offsets.to_numpy(), PORTION_BYTES):
+                yield spell(lists[portion])
+
+    return rows.withColumn(output_column, F.arrow_udf(spell_batches, "binary")(ids_column))
+
+
+def encode_and_decode(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    text_column: str = "text",
+) -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, just as :func:`encode` and then :func:`decode` would.
+
+    Doing both in one pass takes one Python worker per task instead of two.
+    """
+    encoder, spell = _shared_encoder(docs.sparkSession, ranks, pattern), _decoder(ranks)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encoder.value(texts)
+        return pa.StructArray.from_arrays([ids, spell(ids)], ["token_ids", "decoded"])
+
+    both = map_texts(F.col(text_column), round_trip, "token_ids array<int>, decoded binary")
+    parts = {name: F.col("token_ids")[name] for name in ("token_ids", "decoded")}
+    return docs.withColumn("token_ids", both).withColumns(parts)
+
+
+def _shared_encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str) -> Broadcast:
+    encoder = Encoder(ranks, pattern)
+    return spark.sparkContext.broadcast(WordCache(encoder) if pattern == SPLIT_PATTERN else encoder)
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in ranks.items()}
     unknown = max(by_id) + 1
     tokens = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
@@ -77,12 +112,7 @@ def decode(
         spelled = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32))
         return pc.binary_join(arrays.list_array(spelled, offsets), b"")
 
-    def spell_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for portion in arrays.portions(lists.offsets.to_numpy(), PORTION_BYTES):
-                yield spell(lists[portion])
-
-    return rows.withColumn(output_column, F.arrow_udf(spell_batches, "binary")(ids_column))
+    return spell
 
 
 class PairTable:

@@ -66,8 +66,7 @@ def byte_pair_digests(
 ) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoding."""
     ranks = bpe.read_ranks(vocabulary_path(RANK_FILE, tokenizer_folder))
-    encoded = bpe.encode(read_table(spark, folder, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.encode_and_decode(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -62,16 +62,22 @@ def test_a_full_cache_starts_afresh_without_changing_ids(encoder, expected):
         assert cache(pa.array([text])).to_pylist() == [expected(text)]
 
 
-def test_tables_round_trip_without_a_shuffle(spark, ranks, expected):
+def in_two_passes(docs, ranks):
+    return bpe.decode(bpe.encode(docs, ranks), ranks)
+
+
+@pytest.mark.parametrize("round_trip, passes", [(in_two_passes, 2), (bpe.encode_and_decode, 1)])
+def test_tables_round_trip_without_a_shuffle(spark, ranks, expected, round_trip, passes):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1, 200_000)), (50, "again"), (50, "again")]
     docs = documents(spark, rows)
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = round_trip(docs, ranks)
     assert decoded.columns == [*docs.columns, "decoded"]
     assert [(row.doc_id, row.token_ids, row.decoded.decode()) for row in decoded.collect()] == [
         (doc_id, expected(text), text or "") for doc_id, text in rows
     ]
     assert "Exchange" not in executed_plan(decoded)
-    assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).collect() == []
+    assert executed_plan(decoded).count("ArrowEvalPython") == passes
+    assert round_trip(documents(spark, []), ranks).collect() == []
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):
