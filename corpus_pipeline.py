@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. Null counts as empty."""
     ranks = bpe.read_ranks(jobs.vocabulary_path(jobs.RANK_FILE))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode_and_decode(docs, ranks).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         (F.col("decoded").cast("string") == F.coalesce("text", F.lit(""))).alias("round_trips"),
