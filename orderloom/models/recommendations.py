@@ -2,21 +2,18 @@
 
 Buyers and products get vectors from implicit-feedback ALS over all purchases, at a cost in
 proportion to their number. A product scores by how well its vector fits the buyer's, plus its
-popularity. Buyers are never set against the whole catalogue: products are clustered into tastes,
-and a buyer's candidates are the most typical products of their nearest tastes and the most popular
-products that they lack.
+popularity. The search for the best scores is exact. The chart of products is cut into shelves, and
+each buyer is set against the first shelf and then against every other one whose highest possible
+score reaches their last suggestion so far. At worst that is every buyer against every product, in
+tiles of bounded size.
 """
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +28,15 @@ PURCHASES_PER_BLOCK = 2_000_000
 # What a perfect fit is worth, beside the share of all buyers who have the product.
 FIT_WEIGHT = 0.5
 
-# The centres of the tastes go to every task, so their number has a bound.
-MAX_TASTES = 4096
-NEAREST_TASTES = 4
+# A tile sets a party of so many buyers against a shelf of so many products.
+TILE_SIDE = 4096
+SCORES_AT_ONCE = 1_000_000
+
+# More than the order of adding can change a score by.
+ROUNDING_SLACK = 1e-9
 
 _PAIR = ["customer_id", "product_id"]
+_TILE = ["party", "shelf"]
 
 
 def recommend(paid_lines: DataFrame, cutoff: date, suggestions: int = 10) -> DataFrame:
@@ -49,14 +50,7 @@ def recommend(paid_lines: DataFrame, cutoff: date, suggestions: int = 10) -> Dat
     chart = _chart(owned)
     buyer_vectors, product_vectors = _factorize(owned, buyers, chart)
 
-    fitting = _fitting_candidates(buyer_vectors, product_vectors, 2 * suggestions)
-    popular = _popular_candidates(owned, buyers, chart, suggestions)
-    candidates = attach(fitting.union(popular).subtract(owned), product_vectors, ["product_id"])
-    own_vectors = buyer_vectors.withColumnRenamed("vector", "own")
-    candidates = attach(candidates, own_vectors, ["customer_id"])
-
-    fit = F.expr("aggregate(zip_with(vector, own, (a, b) -> a * b), 0D, (sum, term) -> sum + term)")
-    scored = candidates.withColumn("score", FIT_WEIGHT * fit + F.col("buyers") / buyers.count())
+    scored = _candidates(owned, buyer_vectors, product_vectors, suggestions)
     best_first = [F.desc("score"), F.asc("position")]
     ranked = top_per_group(scored, ["customer_id"], best_first, suggestions, "suggestion_rank")
     return ranked.select("customer_id", "suggestion_rank", "product_id", "score")
@@ -81,47 +75,79 @@ def _factorize(owned: DataFrame, buyers: DataFrame, chart: DataFrame) -> list[Da
     ]
 
 
-def _fitting_candidates(buyers: DataFrame, products: DataFrame, per_taste: int) -> DataFrame:
-    directions = Normalizer(inputCol="vector", outputCol="features").transform(
-        products.select(array_to_vector(F.col("vector")).alias("vector"))
+def _candidates(owned: DataFrame, buyers: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Scored products that are sure to include the ``count`` best ones that each buyer lacks."""
+    products = products.withColumns(
+        {"shelf": _tile_index("position"), "popularity": F.col("buyers") / buyers.count()}
     )
-    tastes = min(2 * math.isqrt(products.count()), MAX_TASTES)
-    clustering = KMeans(k=tastes, maxIter=5, initMode="random", seed=0).fit(directions)
-    nearest = F.inline(_nearest_tastes(np.array(clustering.clusterCenters())))
-
-    fits = products.select("product_id", nearest)
-    typical = top_per_group(fits, ["taste"], [F.desc("fit"), F.asc("product_id")], per_taste, "n")
-    wishes = buyers.select("customer_id", nearest).drop("fit")
-    return attach(wishes, typical, ["taste"], "inner").select(*_PAIR)
-
-
-def _nearest_tastes(centres: np.ndarray) -> Column:
-    """The tastes that a row's ``vector`` fits best, each with that ``fit``."""
-    count = min(NEAREST_TASTES, len(centres))
+    buyers = buyers.select("customer_id", "vector", _tile_index("number").alias("party"))
+    shelved = attach(owned, products, ["product_id"]).groupBy("customer_id", "shelf")
+    taken = materialize(shelved.agg(F.collect_list("position").alias("taken")))
+    schema = owned.selectExpr(*_PAIR, "0L AS position", "0D AS score").schema.toNullable()
+
+    def search(visits: DataFrame) -> DataFrame:
+        visitors = attach(visits, taken, ["customer_id", "shelf"])
+        stock = attach(products, visits.select(*_TILE).distinct(), ["shelf"], "inner")
+        # Both sides stem from the visits, so one needs columns of its own to be told apart.
+        tiles = visitors.groupBy(*_TILE).cogroup(stock.toDF(*stock.columns).groupBy(*_TILE))
+        return tiles.applyInArrow(lambda party, shelf: _search_tile(party, shelf, count), schema)
+
+    first = materialize(search(buyers.withColumn("shelf", F.lit(0).cast("long"))))
+    bars = first.groupBy("customer_id").agg(
+        F.when(F.count("*") == count, F.min("score")).alias("bar")
+    )
+    promising = _promising_visits(attach(buyers, bars, ["customer_id"]), products)
+    return first.union(search(promising))
 
-    def nearest(vectors: pa.Array) -> pa.Array:
-        fits = vectors.flatten().to_numpy().reshape(len(vectors), -1) @ centres.T.astype("float32")
-        best = np.argpartition(-fits, count - 1, axis=1)[:, :count]
-        fields = [best.ravel(), np.take_along_axis(fits, best, axis=1).ravel()]
-        entries = pa.StructArray.from_arrays(fields, ["taste", "fit"])
-        return pa.ListArray.from_arrays(np.arange(0, best.size + 1, count, "int32"), entries)
 
-    return F.arrow_udf(nearest, "array<struct<taste: long, fit: float>>")("vector")
+def _tile_index(number: str) -> Column:
+    return F.floor((F.col(number) - 1) / TILE_SIDE)
 
 
-def _popular_candidates(
-    owned: DataFrame, buyers: DataFrame, chart: DataFrame, suggestions: int
-) -> DataFrame:
-    """For each buyer, chart entries that are sure to include the best ones that they lack.
+def _promising_visits(buyers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each buyer with the later shelves that could reach their ``bar``, or all if it is null.
 
-    Each of those lies within ``suggestions`` places after the top of the chart, or after a product
-    that the buyer has, and no further down than their own products can push it.
+    A fit is at most the product of the lengths of the two vectors.
     """
-    blocking = attach(attach(owned, chart, ["product_id"]), buyers, ["customer_id"]).where(
-        F.col("position") < F.col("products_owned") + suggestions
-    )
-    from_the_top = buyers.select("customer_id", F.lit(0).alias("position"))
-    starts = blocking.select("customer_id", "position").union(from_the_top)
-    following = F.sequence(F.col("position") + 1, F.col("position") + suggestions)
-    places = starts.withColumn("position", F.explode(following))
-    return attach(places, chart, ["position"], "inner").select(*_PAIR)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    later = products.where(F.col("shelf") > 0).groupBy("shelf")
+    shelves = later.agg(F.max(length).alias("longest"), F.max("popularity").alias("popularity"))
+    bound = FIT_WEIGHT * F.col("length") * F.col("longest") + F.col("popularity")
+    could_reach = F.col("bar").isNull() | (bound + ROUNDING_SLACK >= F.col("bar"))
+    visits = buyers.withColumn("length", length).join(shelves, could_reach)
+    return visits.select("customer_id", "vector", *_TILE)
+
+
+def _search_tile(party: pa.Table, shelf: pa.Table, count: int) -> pa.Table:
+    """For each buyer of the party, the ``count`` best products of the shelf that they lack."""
+    shelf = shelf.sort_by("position")
+    vectors, popularity = _matrix(shelf), shelf["popularity"].to_numpy()
+    step, found = max(SCORES_AT_ONCE // len(shelf), 1), []
+    for start in range(0, len(party), step):
+        buyers = party.slice(start, step)
+        wishes = FIT_WEIGHT * _matrix(buyers)
+        rough = wishes @ vectors.T + popularity
+        taken = buyers["taken"].combine_chunks()
+        places = np.searchsorted(shelf["position"].to_numpy(), taken.flatten().to_numpy())
+        rough[taken.value_parent_indices().to_numpy(), places] = -np.inf
+        last = max(len(shelf) - count, 0)
+        bar = np.partition(rough, last, axis=1)[:, [last]]
+        buyer, place = np.nonzero(rough > bar - ROUNDING_SLACK)
+
+        # A matrix product may round equal vectors differently, so ties are settled by plain sums.
+        fit = sum(wish[buyer] * term[place] for wish, term in zip(wishes.T, vectors.T))
+        score = fit + popularity[place]
+        rank = np.arange(len(buyer)) - np.searchsorted(buyer, buyer)
+        best = np.lexsort((place, -score, buyer))[rank < count]
+        columns = {
+            "customer_id": buyers["customer_id"].take(buyer[best]),
+            "product_id": shelf["product_id"].take(place[best]),
+            "position": shelf["position"].take(place[best]),
+            "score": score[best],
+        }
+        found.append(pa.table(columns))
+    return pa.concat_tables(found)
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), -1)

@@ -124,6 +124,35 @@ def test_buyers_who_own_the_top_of_the_chart_get_what_is_left(spark):
     ]
 
 
+@pytest.mark.parametrize("tile_side", [4096, 32])
+def test_recommendations_equal_brute_force(spark, monkeypatch, tile_side):
+    draw = np.random.default_rng(0)
+    owned = {f"c{n}": set((300 * draw.random(8) ** 2).astype(int)) for n in range(120)}
+    owned["house"] = set(range(200)) | set(range(300, 340))
+    lines = [(c, f"p{n:03}", date(2024, 1, 1)) for c, own in owned.items() for n in own]
+    paid = frame(spark, "customer_id string, product_id string, order_date date", lines)
+    factorize, learnt = recommendations._factorize, []
+
+    def keep_vectors(*tables):
+        learnt.extend(factorize(*tables))
+        return learnt
+
+    monkeypatch.setattr(recommendations, "_factorize", keep_vectors)
+    monkeypatch.setattr(recommendations, "TILE_SIDE", tile_side, raising=False)
+    suggested = rows(recommendations.recommend(paid, TRAINING_CUTOFF))
+
+    chart, expected = learnt[1].orderBy("position").toPandas(), []
+    for customer, vector in sorted(learnt[0].select("customer_id", "vector").collect()):
+        fits = (np.stack(chart.vector).astype(float) * vector).sum(axis=1)
+        scored = chart.assign(score=recommendations.FIT_WEIGHT * fits + chart.buyers / len(owned))
+        lacking = scored[~scored.product_id.isin([f"p{n:03}" for n in owned[customer]])]
+        best = lacking.sort_values(["score", "position"], ascending=[False, True]).head(10)
+        for rank, row in enumerate(best.itertuples(), 1):
+            expected.append((customer, rank, row.product_id, row.score))
+    assert [row[:3] for row in suggested] == [row[:3] for row in expected]
+    assert [row[3] for row in suggested] == pytest.approx([row[3] for row in expected])
+
+
 def test_categories_are_predicted_without_seeing_the_holdout(products):
     predicted = categories.impute_categories(products)
     holdout = predicted.where("split_name = 'holdout'").toPandas()
