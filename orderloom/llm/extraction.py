@@ -2,11 +2,13 @@
 
 Each paragraph earns points for its length and its commas and passes them up to its nearest
 ancestors. A container's points are discounted by the share of its text that is links. The best
-container is the article, together with those of its siblings that look like more of it.
+container is the article, together with those of its siblings that look like more of it, and
+the prose that lies between them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -32,6 +34,10 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
+SIBLING_LINK_DENSITY = 0.25
+PROSE_TAGS = PARAGRAPHS | {"blockquote", "td"}
+
+_SENTENCE_END = re.compile(r"""[.!?…。！？؟।][ "'’”“«»)\]」』）]*$""")
 
 
 def extract_main_text(
@@ -70,26 +76,41 @@ def main_text(html: str) -> str:
     if max(scores) <= 0:
         return ""
     best = _widen(elements, chars, scores.index(max(scores)))
+    last_texts = {block.element: block.text for block in blocks}
 
     def continues_article(at: int) -> bool:
         element, winner = elements[at], elements[best]
-        if element.parent != winner.parent or link_density[at] >= 0.25:
+        if element.parent != winner.parent or link_density[at] >= SIBLING_LINK_DENSITY:
             return False
         if element.tag in PARAGRAPHS:
             is_title = element.tag in HEADINGS and at < best
-            return winner.tag not in ARTICLE_TAGS and (is_title or chars[at] > 80)
+            is_sentence = not linked[at] and bool(_SENTENCE_END.search(last_texts.get(at, "")))
+            return winner.tag not in ARTICLE_TAGS and (is_title or is_sentence or chars[at] > 80)
         is_alike = (element.tag, element.names) == (winner.tag, winner.names)
         if winner.tag in ARTICLE_TAGS and not is_alike:
             return False
         needed = max(SIBLING_POINTS, SIBLING_SHARE * scores[best])
         return scores[at] >= needed or (is_alike and bool(element.names))
 
+    parts = {best, *(at for at in range(len(elements)) if chars[at] and continues_article(at))}
+    first, last, parent = min(parts), max(parts), elements[best].parent
     is_kept: list[bool] = []
+    is_between: list[bool] = []
     for at, element in enumerate(elements):
         is_link_list = element.tag in ("div", "ol", "section", "ul") and link_density[at] > 0.75
         is_inside = at > 0 and is_kept[element.parent] and not is_link_list
-        is_kept.append(at == best or is_inside or continues_article(at))
-    return "\n\n".join(block.text for block in blocks if is_kept[block.element])
+        in_gap = first < at < last and (element.parent == parent or is_between[element.parent])
+        is_between.append(in_gap and link_density[at] < SIBLING_LINK_DENSITY)
+        is_kept.append(at in parts or is_inside or (is_between[at] and element.tag in PROSE_TAGS))
+
+    def is_bare_prose(block: Block) -> bool:
+        return block.element == parent and block.link_chars < SIBLING_LINK_DENSITY * len(block.text)
+
+    kept = [at for at, block in enumerate(blocks) if is_kept[block.element]]
+    spanned = blocks[kept[0] : kept[-1] + 1] if kept else []
+    return "\n\n".join(
+        block.text for block in spanned if is_kept[block.element] or is_bare_prose(block)
+    )
 
 
 def _is_article(element: Element) -> bool:

@@ -42,6 +42,26 @@ def test_siblings_of_the_best_container_are_kept_if_they_look_like_more_of_it():
     assert main_text(page).split("\n\n") == ["Title", *[ONE] * 5, TWO]
 
 
+@pytest.mark.parametrize(
+    "between, kept",
+    [
+        ("<h2>Subheading</h2><p>Short sentence.</p>", ["Subheading", "Short sentence."]),
+        ("<p>No full stop</p><p><a href='/'>Read on.</a></p>", ["No full stop"]),
+        ("<div><h2>Wrapped</h2></div><ul><li>Item</ul><div>Buy</div>", ["Wrapped", "Item"]),
+        ("Bare text<blockquote>Quote</blockquote><p class=ad>Buy.</p>", ["Bare text", "Quote"]),
+    ],
+)
+def test_prose_of_any_length_is_kept_between_parts_of_the_article(between, kept):
+    page = f"<div class=a>{f'<p>{ONE}' * 5}</div>{between}<div class=a>more</div><h2>Next</h2>"
+    assert main_text(page).split("\n\n") == [*[ONE] * 5, *kept, "more"]
+
+
+@pytest.mark.parametrize("sentence", ["The end.", "« Vraiment ? »", "終わり。"])
+def test_a_short_sentence_without_links_continues_the_article(sentence):
+    page = f"<div>{f'<p>{ONE}' * 5}</div><p>{sentence}<p>Top<p>Find out more <a href=/>here</a>."
+    assert main_text(page).split("\n\n") == [*[ONE] * 5, sentence]
+
+
 def test_link_density_outweighs_length():
     teasers = f"<p><a href='/'>{NOISE}</a> more</p>" * 10
     assert main_text(f"<div>{teasers}</div><div>{STORY}</div>") == TEXT
