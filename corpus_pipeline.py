@@ -16,7 +16,8 @@ from orderloom.sources.scratch import materialize
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the standard rules. Null and empty texts fail them."""
-    return quality.keep_passing(docs, quality.STANDARD)
+    insults = jobs.insult_terms(spark, sf_dir, docs)
+    return quality.keep_passing(docs, quality.STANDARD, insults=insults)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from orderloom.llm import (
     repeats,
     token_files,
 )
+from orderloom.sources.files import Location
 from orderloom.sources.scratch import temporary_folder
 
 RESAMPLED_SHARE = 0.85
@@ -89,9 +90,17 @@ def packed_token_digests(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def insult_terms(spark: SparkSession, folder: str, docs: DataFrame) -> quality.Terms:
+    """The common terms of abuse, and those that the folder's labels show, if it has any."""
+    if not Location(spark, f"{folder}/labels.parquet").exists():
+        return quality.INSULTS
+    return quality.learn_insults(docs, read_table(spark, folder, "labels"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's ledger row, with the verdicts of the base and the standard policy."""
-    ledger = quality.rule_ledger(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents")
+    ledger = quality.rule_ledger(docs, insults=insult_terms(spark, folder, docs))
     return ledger.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality.BASE.keeps()).alias("base_failed"),

@@ -6,7 +6,7 @@ policies and asking what a rule costs are then bit operations on it. All of it i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,11 +39,31 @@ RULES = (
     Rule(11, "abusive", "n_insults >= 2 AND 200 * n_insults > n_words"),
 )
 
-# Common English terms of abuse. One alone proves nothing, so the rule asks for a density.
-INSULTS = (
-    "asshole bastard bitch clown cretin disgusting dumb fool idiot idiots imbecile jerk loser "
-    "losers moron morons pathetic scum scumbag stupid trash vermin worthless"
-).split()
+Terms = Mapping[str, Sequence[str]]
+
+# Common terms of abuse by language. One alone proves nothing, so the rule asks for a density.
+INSULTS: Terms = {
+    "en": (
+        "asshole bastard bitch clown cretin disgusting dumb fool idiot idiots imbecile jerk loser "
+        "losers moron morons pathetic scum scumbag stupid trash vermin worthless"
+    ).split(),
+    "de": (
+        "abschaum arschloch blöd depp drecksack dumm dummkopf ekelhaft erbärmlich gesindel idioten "
+        "mistkerl schlampe schwachkopf trottel ungeziefer versager vollidiot wertlos widerlich"
+    ).split(),
+    "es": (
+        "asquerosa asqueroso bastardo cabrón cretino escoria estúpida estúpido gilipollas idiota "
+        "idiotas imbécil imbéciles patética patético payaso pendejo perdedor puta tonta tonto"
+    ).split(),
+    "fr": (
+        "abruti abrutis bouffon connard connasse crétin crétins débile dégoûtant enfoiré idiote "
+        "imbécile imbéciles minable ordure pathétique racaille salaud salope stupide vermine"
+    ).split(),
+}
+
+# A learnt term is so many times as common in toxic documents, at this log-likelihood ratio or more.
+TERM_LIFT = 10
+TERM_EVIDENCE = 10
 
 
 @dataclass(frozen=True)
@@ -76,16 +96,21 @@ def rule_ledger(
     rules: Sequence[Rule] = RULES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    insults: Terms = INSULTS,
+    language_column: str = "lang",
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the measurements, ``failed_rules``, ``checked_rules``.
 
     Words are what lies between ASCII white space, and lines count if they hold a word.
     ``n_repeat_words`` counts the words in three-word windows that occur more than once.
+    ``n_insults`` counts the single words that ``insults`` lists for the document's language or for
+    "en", from which all borrow. If the language is missing or not listed, every list applies.
 
     A null or empty text measures 0 throughout, and so fails as too short. Texts of any length are
     measured whole. Repeated rows and null ids pass through; other columns are left out.
     """
-    return _judge(docs, F.col(id_column).alias("doc_id"), F.col(text_column), rules)
+    measured = _measure(F.col(text_column), _language(docs, language_column), insults)
+    return _judge(docs, F.col(id_column).alias("doc_id"), measured, rules)
 
 
 def keep_passing(
@@ -93,12 +118,53 @@ def keep_passing(
     policy: Policy = STANDARD,
     rules: Sequence[Rule] = RULES,
     text_column: str = "text",
+    insults: Terms = INSULTS,
+    language_column: str = "lang",
 ) -> DataFrame:
     """The rows that the policy keeps, with all their columns, in one pass without a shuffle."""
-    ledger = _judge(docs, F.struct("*").alias("doc"), F.col(text_column), rules)
+    measured = _measure(F.col(text_column), _language(docs, language_column), insults)
+    ledger = _judge(docs, F.struct("*").alias("doc"), measured, rules)
     return ledger.where(policy.keeps()).select("doc.*")
 
 
+def learn_insults(
+    docs: DataFrame,
+    labels: DataFrame,
+    known: Terms = INSULTS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    language_column: str = "lang",
+) -> Terms:
+    """The ``known`` lists, with the words added that mark toxic documents in each language.
+
+    ``labels`` has the id and ``toxic``, 0 or 1. All labels are used and go to every task, so that
+    no text is shuffled. Nothing is learnt for a language that lacks toxic or harmless examples.
+    """
+    marks = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int")).dropna()
+    labelled = docs.select(
+        F.col(id_column).alias("id"),
+        _language(docs, language_column).alias("language"),
+        F.col(text_column).alias("text"),
+    ).join(F.broadcast(marks), "id")
+    sums = F.sum("toxic"), F.sum(1 - F.col("toxic"))
+    totals = labelled.groupBy("language").agg(*sums).toDF("language", "all_bad", "all_good")
+    words = labelled.withColumn("word", F.explode(F.array_distinct(_letter_runs(F.lower("text")))))
+    counts = words.groupBy("language", "word").agg(*sums).toDF("language", "word", "bad", "good")
+
+    bad, good, all_bad, all_good = map(F.col, ["bad", "good", "all_bad", "all_good"])
+    share = (bad + good) / (all_bad + all_good)
+    evidence = sum(
+        F.when(seen > 0, seen * F.log(seen / (share * total))).otherwise(0)
+        for seen, total in [(bad, all_bad), (good, all_good)]
+    )
+    telling = counts.join(F.broadcast(totals), "language").where(
+        (bad * all_good >= TERM_LIFT * good * all_bad) & (evidence >= TERM_EVIDENCE)
+    )
+    learnt = dict(telling.groupBy("language").agg(F.collect_list("word")).collect())
+    languages = sorted({*known, *learnt})
+    return {name: sorted({*known.get(name, ()), *learnt.get(name, ())}) for name in languages}
+
+
 def ablations(
     ledger: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
@@ -139,12 +205,12 @@ def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     )
 
 
-def _judge(docs: DataFrame, carried: Column, text: Column, rules: Sequence[Rule]) -> DataFrame:
+def _judge(docs: DataFrame, carried: Column, measured: Column, rules: Sequence[Rule]) -> DataFrame:
     bits = [rule.bit for rule in rules]
     if len(set(bits)) < len(bits) or not all(0 <= bit < 63 for bit in bits):
         raise ValueError("each rule needs a bit of its own from 0 to 62")
     # Behind a generator, later filters cannot copy the measuring into each of their conditions.
-    measurements = F.inline_outer(F.array(_measure(F.coalesce(text, F.lit("")))))
+    measurements = F.inline_outer(F.array(measured))
     failures = [F.when(F.expr(rule.fails_if), 1 << rule.bit).otherwise(0) for rule in rules]
     return docs.select(carried, measurements).select(
         "*",
@@ -158,7 +224,28 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _measure(text: Column) -> Column:
+def _language(docs: DataFrame, column: str) -> Column:
+    """Each document's language, or the empty string where it has none."""
+    stated = F.col(column) if column in docs.columns else F.lit(None)
+    return F.coalesce(stated.cast("string"), F.lit(""))
+
+
+def _letter_runs(text: Column) -> Column:
+    return F.split(text, r"[^\p{L}\p{M}]+")
+
+
+def _count_insults(letter_runs: Column, language: Column, insults: Terms) -> Column:
+    def count(languages: Iterable[str]) -> Column:
+        terms = sorted({term.lower() for name in languages for term in insults.get(name, ())})
+        return F.size(F.filter(letter_runs, lambda run: F.lower(run).isin(terms)))
+
+    by_language = [F.when(language == name, count([name, "en"])) for name in insults if name]
+    return F.coalesce(*by_language, count(insults))
+
+
+def _measure(text: Column, language: Column, insults: Terms) -> Column:
+    text = F.coalesce(text, F.lit(""))
+
     def count_characters(pattern: str) -> Column:
         return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
@@ -179,7 +266,7 @@ def _measure(text: Column) -> Column:
             "n_capitals": count_characters(r"\p{Lu}+"),
             "n_bullet_lines": count_lines(lambda line: line.substr(1, 1).isin(*"-*•‣▪")),
             "n_ellipsis_lines": count_lines(lambda line: line.endswith("...") | line.endswith("…")),
-            "n_insults": F.size(F.filter(letter_runs, lambda run: F.lower(run).isin(INSULTS))),
+            "n_insults": _count_insults(letter_runs, language, insults),
         }
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
@@ -189,7 +276,7 @@ def _measure(text: Column) -> Column:
     parts = F.struct(
         words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        F.split(text, r"[^\p{L}\p{M}]+").alias("letter_runs"),
+        _letter_runs(text).alias("letter_runs"),
     )
     return _let(parts, measure)
 

@@ -12,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderloom.llm import bpe, jobs
 from tests.llm import test_bpe, test_near_duplicates, test_neighbours, test_quality, test_repeats
-from tests.llm.corpus import words_of
+from tests.llm.corpus import prose, words_of
 
 LEADING_COLUMNS = {
     jobs.resampled_documents: "doc_id:bigint,n_features:bigint,log_weight:double",
@@ -107,6 +108,24 @@ def test_quality_rules_reject_junk_and_keep_clean_documents(result, texts, table
             assert verdicts[doc_id].kept == (is_good and verdicts[doc_id].n_words >= 50)
 
 
+def test_abuse_that_the_labels_show_is_rejected_in_unlabelled_documents_too(spark, tmp_path):
+    # The insults are made up for the test. Every fifth document has them.
+    slang = {"fr": "zorpé", "de": "grumpß", "es": "blañ"}
+    rows = [
+        (n, prose(n, 60) + f" {slang[language]}!" * 2 * (n % 5 == 0), language)
+        for n, language in enumerate([*slang] * 60)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.range(150).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    for kept in (
+        jobs.quality_verdicts(spark, str(tmp_path)).where("kept"),
+        corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path)),
+    ):
+        assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(180) if n % 5]
+
+
 def test_the_mix_meets_every_target_to_the_word(result, texts):
     mix, taken = result(jobs.source_mix), Counter()
     assert [row.size for row in mix] == [len(words_of(text)) for _, text in texts]

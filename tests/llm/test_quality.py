@@ -68,6 +68,16 @@ def test_each_rule_sets_its_own_bit(ledger):
     assert failures == spoilt | {20: 0, None: 0, 21: 0b1, 22: 0b100_0001}
 
 
+def test_insults_are_counted_by_the_language_of_the_document(spark):
+    # The abuse is made up for the test.
+    text = f"{CLEAN} Crétin! Trottel, Trottel! Imbécil, imbécil, imbécil, imbécil! Stupid zorp!"
+    rows = [(1, text, language) for language in ("en", "fr", "de", "es", "it", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    assert [row.n_insults for row in quality.rule_ledger(docs).collect()] == [1, 2, 3, 5, 8, 8]
+    kept = quality.keep_passing(docs, insults={"en": ["stupid"], "fr": [], "it": ["Zorp"]})
+    assert [row.lang for row in kept.collect()] == ["en", "fr"]
+
+
 def test_ablations_count_what_only_one_rule_rejects(ledger):
     costs = {row.rule: tuple(row)[1:] for row in quality.ablations(ledger).collect()}
     assert "too_long" not in costs
