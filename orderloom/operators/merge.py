@@ -96,6 +96,11 @@ def compact(table: Table, max_folders: int = 1) -> None:
         _between_runs(table).write(table.read(due), replacing=due, all_stale=True)
 
 
+def rewrite(table: Table, rows: DataFrame) -> None:
+    """Replace all rows as upkeep, which keeps the notes and is not a run's one write."""
+    _between_runs(table).write(rows, replacing=table.partitions())
+
+
 def sync_columns(rows: DataFrame, like: DataFrame) -> DataFrame:
     """The rows with exactly the columns and types of ``like``. Columns they lack are null."""
     if rows.dtypes == like.dtypes:
@@ -107,7 +112,7 @@ def sync_columns(rows: DataFrame, like: DataFrame) -> DataFrame:
 def _follow_columns(table: Table, like: DataFrame) -> None:
     stored = table.read()
     if not set(stored.dtypes) <= set(like.dtypes):
-        _between_runs(table).write(sync_columns(stored, like), replacing=table.partitions())
+        rewrite(table, sync_columns(stored, like))
 
 
 def _between_runs(table: Table) -> Table:

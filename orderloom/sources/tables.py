@@ -26,6 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.operators.frames import stack
+from orderloom.operators.joins import attach
+from orderloom.operators.sieve import key_hash, sieve
 from orderloom.sources.files import Location, OwnFolder
 from orderloom.sources.scratch import temporary_folder
 
@@ -36,6 +39,9 @@ _WHOLE_TABLE = "all"
 # A stored column that readers do not see: the version that wrote a row or replaced a key.
 _VERSION = "_version"
 
+# Spark judges a join side by its compressed files, and would gather millions of keys on the driver.
+MAX_BROADCAST_KEYS = 100_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -72,6 +78,7 @@ class Version:
     notes: dict[str, str] = field(default_factory=dict)
     key_columns: list[str] = field(default_factory=list)
     key_folders: list[str] = field(default_factory=list)
+    key_count: int | None = None
 
 
 @dataclass(frozen=True)
@@ -157,11 +164,22 @@ class Table:
         self._publish(rows, beside=replace(current, folders=kept, key_folders=key_folders))
 
     def supersede(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Add the rows in place of all that have one of the keys, without reading any of those."""
+        """Add the rows in place of all that have one of the keys.
+
+        A small merge reads no stored row. Once the keys are too many to broadcast, it reads the
+        stored keys and keeps only those of its own that replace something.
+        """
         current = self.version()
         if current.key_folders and current.key_columns != keys.columns:
             raise ValueError(f"compact {self.name} before merging by other keys")
-        self._publish(rows, replace(current, key_columns=keys.columns), keys)
+        pending = self._key_count(current)
+        if pending + keys.count() > MAX_BROADCAST_KEYS:
+            folders = [folder for held in current.folders.values() for folder in held]
+            sides = stack({"new": keys, "stored": self._scan(keys.schema, folders)}, "_side")
+            is_new = F.col("_side") == "new"
+            is_on_both = (F.bool_or(is_new) & F.bool_or(~is_new)).alias("_replaces")
+            keys = sides.groupBy(*keys.columns).agg(is_on_both).where("_replaces").drop("_replaces")
+        self._publish(rows, replace(current, key_columns=keys.columns, key_count=pending), keys)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to expire."""
@@ -198,10 +216,27 @@ class Table:
         if not version.key_folders:
             return self._scan(schema, folders)
         schema.add(_VERSION, "integer")
-        rows, keys = self._scan(schema, folders), self._scan(schema, version.key_folders)
-        is_replaced = [rows[name].eqNullSafe(keys[name]) for name in version.key_columns]
-        is_replaced.append(F.coalesce(rows[_VERSION], F.lit(0)) < keys[_VERSION])
-        return rows.join(keys, is_replaced, how).drop(_VERSION)
+        on, rows = version.key_columns, self._scan(schema, folders)
+        keys = self._replaced_keys(version).withColumnRenamed(_VERSION, "_replaced_in")
+        is_older = F.coalesce(_VERSION, F.lit(0)) < F.col("_replaced_in")
+        if self._key_count(version) <= MAX_BROADCAST_KEYS:
+            return attach(rows, keys, on, how, match_nulls=True, where=is_older).drop(_VERSION)
+        clear, doubtful = sieve(rows, keys.select(key_hash(on)), on)
+        found = attach(doubtful, keys.hint("merge"), on, how, match_nulls=True, where=is_older)
+        return (found.union(clear) if how == "left_anti" else found).drop(_VERSION)
+
+    def _replaced_keys(self, version: Version) -> DataFrame:
+        columns = StructType.fromJson(version.schema)
+        schema = StructType([columns[name] for name in version.key_columns])
+        return self._scan(schema.add(_VERSION, "integer"), version.key_folders)
+
+    def _key_count(self, version: Version) -> int:
+        """The number of replaced keys, which older version files do not state."""
+        if not version.key_folders:
+            return 0
+        if version.key_count is None:
+            return self._replaced_keys(version).count()
+        return version.key_count
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         paths = [(self.location / folder).path for folder in folders]
@@ -225,6 +260,8 @@ class Table:
             target = self._new_folder()
             keys.withColumn(_VERSION, F.lit(following.number)).write.parquet(target.path)
             following.key_folders.append(f"data/{target.name}")
+            added = self._scan(keys.schema, following.key_folders[-1:]).count()
+            following = replace(following, key_count=beside.key_count + added)
         if following.key_folders:
             rows = rows.withColumn(_VERSION, F.lit(following.number))
         for partition, folder in self._write_files(rows).items():

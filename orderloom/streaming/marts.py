@@ -19,7 +19,7 @@ from orderloom.marts.facts import (
 from orderloom.marts.reports import CHANNEL_INPUTS, channel_performance
 from orderloom.operators.frames import stack
 from orderloom.operators.joins import attach
-from orderloom.operators.merge import replace_keys
+from orderloom.operators.merge import replace_keys, rewrite
 from orderloom.sources.payloads import ORDER_PAYLOAD, PRODUCT_PAYLOAD, rejects
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Table, Warehouse
@@ -30,6 +30,9 @@ from orderloom.staging.products import ID_FIELD, cleaned_products
 from orderloom.streaming.runner import start, stored_or_empty
 from orderloom.streaming.versions import new_winners
 
+# If changed products outdate more of the facts than this, rewriting all costs less than a merge.
+REWRITE_ABOVE_SHARE = 0.5
+
 
 def start_order_lines(
     raw_orders: DataFrame,
@@ -71,11 +74,16 @@ def start_order_facts(
             staged(_changed_products(records, known)) as changed,
         ):
             changed_ids = changed.select("product_id")
-            unchanged = attach(stored_or_empty(known, changed), changed_ids, ["product_id"], "anti")
+            earlier = stored_or_empty(known, changed)
+            unchanged = attach(earlier, changed_ids.hint("merge"), ["product_id"], "anti")
             products = changed.unionByName(unchanged)
             events = versions.select("event_id")
             added = order_facts(enriched_orders(lines_of(versions), products), channels)
-            if facts.exists() and not changed.isEmpty():
+            share = _share_with(changed_ids, facts)
+            if share > REWRITE_ABOVE_SHARE:
+                rewrite(facts, with_products(facts.read(), products))
+                replace_keys(facts, events, added)
+            elif share:
                 with staged(_events_with(changed_ids, facts, except_for=events)) as outdated:
                     events = events.union(outdated.select("event_id").distinct())
                     refreshed = with_products(outdated, products)
@@ -131,11 +139,21 @@ def _changed_products(records: DataFrame, known: Table) -> DataFrame:
     """The products whose new record differs from the known one in what the facts show."""
     columns = ["product_id", *PRODUCT_ATTRIBUTES]
     products = cleaned_products(records).where(F.isnotnull("product_id")).select(*columns)
-    return attach(products, stored_or_empty(known, products), columns, "anti", match_nulls=True)
+    earlier = stored_or_empty(known, products).hint("merge")
+    return attach(products, earlier, columns, "anti", match_nulls=True)
+
+
+def _share_with(product_ids: DataFrame, facts: Table) -> float:
+    """The share of the stored facts that have one of the products."""
+    if not facts.exists() or product_ids.isEmpty():
+        return 0.0
+    listed = product_ids.withColumn("listed", F.lit(1)).hint("merge")
+    sold = attach(facts.read().groupBy("product_id").count(), listed, ["product_id"])
+    return sold.agg(F.sum(F.col("count") * F.col("listed")) / F.sum("count")).first()[0] or 0.0
 
 
 def _events_with(product_ids: DataFrame, facts: Table, except_for: DataFrame) -> DataFrame:
     """All stored facts of the events that have one of the products."""
-    events = attach(facts.read(), product_ids, ["product_id"], "semi").select("event_id")
-    events = events.subtract(except_for)
-    return attach(facts.read(), events, ["event_id"], "semi", match_nulls=True)
+    outdated = attach(facts.read(), product_ids.hint("merge"), ["product_id"], "semi")
+    events = outdated.select("event_id").subtract(except_for)
+    return attach(facts.read(), events.hint("merge"), ["event_id"], "semi", match_nulls=True)
