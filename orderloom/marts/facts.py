@@ -59,8 +59,12 @@ FACT_COLUMNS = (
 
 
 def with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Give each line its product's present attributes, or nulls if the product is unknown."""
-    attributes = products.select("product_id", *PRODUCT_ATTRIBUTES)
+    """Give each line its product's present attributes, or nulls if the product is unknown.
+
+    The catalogue grows with the shop and is far larger in memory than in its files, so it is never
+    broadcast. Hashing each partition of it spares the lines a sort.
+    """
+    attributes = products.select("product_id", *PRODUCT_ATTRIBUTES).hint("shuffle_hash")
     return attach(lines.drop(*PRODUCT_ATTRIBUTES), attributes, ["product_id"])
 
 

@@ -22,11 +22,15 @@ from orderloom.operators.joins import attach
 
 @dataclass(frozen=True, eq=False)
 class RowRule:
-    """A rule that each row keeps or breaks. ``prepare`` adds what the row alone cannot tell."""
+    """A rule that each row keeps or breaks. ``prepare`` adds what the row alone cannot tell.
+
+    ``looks_up`` names the column whose value in another table decides the rule, if there is one.
+    """
 
     name: str
     is_broken: Column
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    looks_up: str | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,7 +79,7 @@ def exists_in(name: str, column: str, parent: DataFrame) -> RowRule:
     found = f"_found_{name}"
     known = parent.select(column).distinct().withColumn(found, F.lit(True))
     is_orphan = F.isnotnull(column) & F.isnull(found)
-    return RowRule(name, is_orphan, prepare=lambda rows: attach(rows, known, [column]))
+    return RowRule(name, is_orphan, lambda rows: attach(rows, known, [column]), looks_up=column)
 
 
 def unique(name: str, column: str) -> KeyRule:
@@ -118,9 +122,10 @@ def repeated_keys(rows: DataFrame, column: str) -> DataFrame:
 def count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its ``failures`` and ``status``.
 
-    All row and table rules share one scan. Each key rule reads its own column once more.
+    Row and table rules share one scan. Each key rule and each lookup reads its own column once
+    more. A lookup joins just the distinct values, so its parent table need not be broadcast.
     """
-    row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
+    row_rules = [rule for rule in rules if isinstance(rule, RowRule) and not rule.looks_up]
     counts = {rule.name: F.count_if(rule.is_broken) for rule in row_rules} | {
         rule.name: is_true(rule.is_broken).cast("bigint")
         for rule in rules
@@ -131,6 +136,11 @@ def count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in rules
         if isinstance(rule, KeyRule)
     ]
+    for rule in rules:
+        if isinstance(rule, RowRule) and rule.looks_up:
+            uses = rows.groupBy(rule.looks_up).agg(F.count("*").alias("_uses")).hint("merge")
+            failures = F.coalesce(F.sum(F.when(rule.is_broken, F.col("_uses"))), F.lit(0))
+            results.append(_tally(rule.prepare(uses), {rule.name: failures}))
     if counts:
         results.append(_tally(_prepared(rows, row_rules), counts))
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")

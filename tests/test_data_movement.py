@@ -7,9 +7,13 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from orderloom.marts.facts import with_products
 from orderloom.operators import sieve
+from orderloom.operators.assertions import count_failures, exists_in
 from orderloom.operators.merge import compact, upsert
 from orderloom.sources import tables
+from orderloom.sources.inputs import Inputs
+from orderloom.staging.products import product_master
 from orderloom.streaming.jobs import stream_order_facts
 from tests.builders import event, frame, product, write_inputs
 from tests.compare import assert_same_rows, defined, rows
@@ -63,3 +67,11 @@ def test_facts_that_are_mostly_outdated_leave_no_dead_copies(spark, shop, wareho
     # Beside the four facts lies only the line that the last redelivery replaced.
     assert spark.read.parquet(*files).count() == 4 + 1
     assert not any(re.search("BroadcastHashJoin.*brand", plan) for _, plan in writes)
+
+
+def test_neither_facts_nor_line_tests_broadcast_a_stored_catalogue(spark, shop, warehouse):
+    products = warehouse.publish("products", product_master(Inputs(spark, shop).raw_products))
+    lines = frame(spark, "product_id string", [("p1",), ("gone",), ("gone",), (None,)])
+    failures = count_failures(lines, [exists_in("known", "product_id", products)])
+    assert "Broadcast" not in plan_of(with_products(lines, products)) + plan_of(failures)
+    assert rows(failures) == [("known", 2, "fail")]
