@@ -4,8 +4,9 @@ Buyers and products get vectors from implicit-feedback ALS over all purchases, a
 proportion to their number. A product scores by how well its vector fits the buyer's, plus its
 popularity. The search for the best scores is exact. The chart of products is cut into shelves, and
 each buyer is set against the first shelf and then against every other one whose highest possible
-score reaches their last suggestion so far. At worst that is every buyer against every product, in
-tiles of bounded size.
+score reaches their last suggestion so far. The later shelves are wide, so that few copies of each
+vector are shuffled, and the same test passes over their racks inside a task. At worst that is every
+buyer against every product, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -32,6 +33,13 @@ FIT_WEIGHT = 0.5
 TILE_SIDE = 4096
 SCORES_AT_ONCE = 1_000_000
 
+# After the first shelf, tiles are up to so many times as wide, yet enough to keep a cluster busy.
+WIDENING = 64
+LEAST_PARTIES = 24
+
+# A shelf is searched in racks of so many products, those with the longest vectors first.
+RACK_SIZE = 512
+
 # More than the order of adding can change a score by.
 ROUNDING_SLACK = 1e-9
 
@@ -65,38 +73,41 @@ def _chart(owned: DataFrame) -> DataFrame:
 
 def _factorize(owned: DataFrame, buyers: DataFrame, chart: DataFrame) -> list[DataFrame]:
     """The buyers and the chart, each row with its ``vector``."""
-    numbered = attach(attach(owned, buyers, ["customer_id"]), chart, ["product_id"])
+    numbered = attach(owned, buyers.hint("merge"), ["customer_id"])
+    numbered = attach(numbered, chart.hint("merge"), ["product_id"])
     ratings = materialize(numbered.selectExpr("number AS user", "position AS item", "1 AS rating"))
     trainer = ALS(implicitPrefs=True, **FACTOR_SETTINGS)
     model = trainer.setNumBlocks(2 + owned.count() // PURCHASES_PER_BLOCK).fit(ratings)
     sides = [(buyers, "number", model.userFactors), (chart, "position", model.itemFactors)]
     return [
-        materialize(rows.join(factors.toDF(key, "vector"), key)) for rows, key, factors in sides
+        materialize(rows.hint("merge").join(factors.toDF(key, "vector"), key))
+        for rows, key, factors in sides
     ]
 
 
 def _candidates(owned: DataFrame, buyers: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Scored products that are sure to include the ``count`` best ones that each buyer lacks."""
-    products = products.withColumns(
-        {"shelf": _tile_index("position"), "popularity": F.col("buyers") / buyers.count()}
-    )
+    buyer_count, shelf = buyers.count(), F.ceil(_tile_index("position") / WIDENING)
+    products = products.withColumns({"shelf": shelf, "popularity": F.col("buyers") / buyer_count})
     buyers = buyers.select("customer_id", "vector", _tile_index("number").alias("party"))
-    shelved = attach(owned, products, ["product_id"]).groupBy("customer_id", "shelf")
+    shelved = attach(owned, products.hint("merge"), ["product_id"]).groupBy("customer_id", "shelf")
     taken = materialize(shelved.agg(F.collect_list("position").alias("taken")))
     schema = owned.selectExpr(*_PAIR, "0L AS position", "0D AS score").schema.toNullable()
 
     def search(visits: DataFrame) -> DataFrame:
-        visitors = attach(visits, taken, ["customer_id", "shelf"])
+        visitors = attach(visits, taken.hint("merge"), ["customer_id", "shelf"])
         stock = attach(products, visits.select(*_TILE).distinct(), ["shelf"], "inner")
         # Both sides stem from the visits, so one needs columns of its own to be told apart.
         tiles = visitors.groupBy(*_TILE).cogroup(stock.toDF(*stock.columns).groupBy(*_TILE))
         return tiles.applyInArrow(lambda party, shelf: _search_tile(party, shelf, count), schema)
 
-    first = materialize(search(buyers.withColumn("shelf", F.lit(0).cast("long"))))
+    first = materialize(search(buyers.selectExpr("*", "0L AS shelf", "double(NULL) AS bar")))
     bars = first.groupBy("customer_id").agg(
         F.when(F.count("*") == count, F.min("score")).alias("bar")
     )
-    promising = _promising_visits(attach(buyers, bars, ["customer_id"]), products)
+    parties = max(LEAST_PARTIES, 1 + buyer_count // (TILE_SIDE * WIDENING))
+    regrouped = buyers.withColumn("party", F.col("party") % parties)
+    promising = _promising_visits(attach(regrouped, bars, ["customer_id"]), products)
     return first.union(search(promising))
 
 
@@ -115,39 +126,81 @@ def _promising_visits(buyers: DataFrame, products: DataFrame) -> DataFrame:
     bound = FIT_WEIGHT * F.col("length") * F.col("longest") + F.col("popularity")
     could_reach = F.col("bar").isNull() | (bound + ROUNDING_SLACK >= F.col("bar"))
     visits = buyers.withColumn("length", length).join(shelves, could_reach)
-    return visits.select("customer_id", "vector", *_TILE)
+    return visits.select("customer_id", "vector", "bar", *_TILE)
 
 
 def _search_tile(party: pa.Table, shelf: pa.Table, count: int) -> pa.Table:
-    """For each buyer of the party, the ``count`` best products of the shelf that they lack."""
-    shelf = shelf.sort_by("position")
-    vectors, popularity = _matrix(shelf), shelf["popularity"].to_numpy()
-    step, found = max(SCORES_AT_ONCE // len(shelf), 1), []
+    """Each buyer's ``count`` best products of the shelf that they lack and that reach their bar."""
+    shelf = shelf.take(np.argsort(-np.linalg.norm(_matrix(shelf), axis=1))).combine_chunks()
+    offers = np.column_stack([_matrix(shelf), shelf["popularity"].to_numpy()])
+    positions = shelf["position"].to_numpy()
+    by_position = np.argsort(positions)
+    step, found = max(SCORES_AT_ONCE // RACK_SIZE, 1), []
     for start in range(0, len(party), step):
         buyers = party.slice(start, step)
-        wishes = FIT_WEIGHT * _matrix(buyers)
-        rough = wishes @ vectors.T + popularity
         taken = buyers["taken"].combine_chunks()
-        places = np.searchsorted(shelf["position"].to_numpy(), taken.flatten().to_numpy())
-        rough[taken.value_parent_indices().to_numpy(), places] = -np.inf
-        last = max(len(shelf) - count, 0)
-        bar = np.partition(rough, last, axis=1)[:, [last]]
-        buyer, place = np.nonzero(rough > bar - ROUNDING_SLACK)
-
-        # A matrix product may round equal vectors differently, so ties are settled by plain sums.
-        fit = sum(wish[buyer] * term[place] for wish, term in zip(wishes.T, vectors.T))
-        score = fit + popularity[place]
-        rank = np.arange(len(buyer)) - np.searchsorted(buyer, buyer)
-        best = np.lexsort((place, -score, buyer))[rank < count]
+        ranks = np.searchsorted(positions, taken.flatten().to_numpy(), sorter=by_position)
+        owned = taken.value_parent_indices().to_numpy(), by_position[ranks]
+        scores, places = _search_racks(buyers, owned, offers, positions, count)
+        buyer, rank = np.nonzero(scores > -np.inf)
         columns = {
-            "customer_id": buyers["customer_id"].take(buyer[best]),
-            "product_id": shelf["product_id"].take(place[best]),
-            "position": shelf["position"].take(place[best]),
-            "score": score[best],
+            "customer_id": buyers["customer_id"].take(buyer),
+            "product_id": shelf["product_id"].take(places[buyer, rank]),
+            "position": shelf["position"].take(places[buyer, rank]),
+            "score": scores[buyer, rank],
         }
         found.append(pa.table(columns))
     return pa.concat_tables(found)
 
 
+def _search_racks(
+    buyers: pa.Table,
+    owned: tuple[np.ndarray, np.ndarray],
+    offers: np.ndarray,
+    positions: np.ndarray,
+    count: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per buyer the ``count`` best scores, padded with minus infinity, and their offers' places.
+
+    An offer is a product's vector followed by its popularity, the longest vector coming first.
+    ``owned`` pairs the buyers' numbers with the places of the offers that they already have.
+    """
+    wishes = np.column_stack([FIT_WEIGHT * _matrix(buyers), np.ones(len(buyers))])
+    lengths = np.linalg.norm(wishes[:, :-1], axis=1)
+    bars = buyers["bar"].fill_null(-np.inf).to_numpy().copy()
+    scores = np.full((len(buyers), count), -np.inf)
+    places = np.zeros((len(buyers), count), dtype=int)
+    in_order = np.argsort(owned[1])
+    owners, owned_places = (side[in_order] for side in owned)
+    for start in range(0, len(offers), RACK_SIZE):
+        rack = offers[start : start + RACK_SIZE]
+        bounds = lengths * np.linalg.norm(rack[0, :-1]) + rack[:, -1].max()
+        could_reach = bounds + ROUNDING_SLACK >= bars
+        if not could_reach.any():
+            continue
+        rough = wishes[could_reach] @ rack.T
+        here = np.arange(*np.searchsorted(owned_places, [start, start + RACK_SIZE]))
+        here = here[could_reach[owners[here]]]
+        rough[np.cumsum(could_reach)[owners[here]] - 1, owned_places[here] - start] = -np.inf
+        reaches = rough.max(axis=1) > bars[could_reach] - ROUNDING_SLACK
+        if not reaches.any():
+            continue
+        gainers, rough = np.flatnonzero(could_reach)[reaches], rough[reaches]
+        last = max(len(rack) - count, 0)
+        bar = np.maximum(np.partition(rough, last, axis=1)[:, last], bars[gainers])
+        row, column = np.nonzero(rough > bar[:, None] - ROUNDING_SLACK)
+
+        # A matrix product may round equal vectors differently, so ties are settled by plain sums.
+        score = sum(wish[row] * term[column] for wish, term in zip(wishes[gainers].T, rack.T))
+        score = np.concatenate([score, scores[gainers].ravel()])
+        place = np.concatenate([start + column, places[gainers].ravel()])
+        buyer = np.concatenate([gainers[row], gainers.repeat(count)])
+        ranked = np.lexsort((positions[place], -score, buyer))
+        best = ranked[np.searchsorted(buyer[ranked], gainers)[:, None] + np.arange(count)]
+        scores[gainers], places[gainers] = score[best], place[best]
+        bars = np.maximum(bars, scores[:, -1])
+    return scores, places
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), -1)

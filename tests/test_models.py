@@ -153,6 +153,29 @@ def test_recommendations_equal_brute_force(spark, monkeypatch, tile_side):
     assert [row[3] for row in suggested] == pytest.approx([row[3] for row in expected])
 
 
+def test_small_racks_on_several_wide_shelves_equal_brute_force(spark, monkeypatch):
+    for name, value in {"WIDENING": 3, "LEAST_PARTIES": 2, "RACK_SIZE": 7}.items():
+        monkeypatch.setattr(recommendations, name, value)
+    test_recommendations_equal_brute_force(spark, monkeypatch, tile_side=32)
+
+
+def test_a_buyer_is_not_copied_for_every_narrow_shelf(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "TILE_SIDE", 4)
+    promising_visits, visits = recommendations._promising_visits, []
+
+    def keep_visits(*tables):
+        visits.append(promising_visits(*tables))
+        return visits[-1]
+
+    monkeypatch.setattr(recommendations, "_promising_visits", keep_visits)
+    alike = spark.range(1, 101).withColumn("vector", F.expr("array(1F)"))
+    buyers = alike.selectExpr("string(id) customer_id", "id number", "vector")
+    products = alike.selectExpr("string(id) product_id", "id position", "1L buyers", "vector")
+    owned = alike.selectExpr("string(id) customer_id", "string(id) product_id")
+    assert recommendations._candidates(owned, buyers, products, 2).count() == 100 * (2 + 2)
+    assert visits[0].count() == 100
+
+
 def test_categories_are_predicted_without_seeing_the_holdout(products):
     predicted = categories.impute_categories(products)
     holdout = predicted.where("split_name = 'holdout'").toPandas()
