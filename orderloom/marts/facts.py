@@ -17,7 +17,7 @@ from orderloom.sources.tables import monthly
 from orderloom.staging.orders import CUSTOMER_DETAILS, LINE_COLUMNS, is_placed, placed_lines
 from orderloom.staging.products import product_master
 
-FACT_LAYOUT = monthly("order_date", "order_month")
+FACT_LAYOUT = monthly("order_date", "order_month", gathers=False)
 
 # The date after which an incremental load starts if the fact table holds no date yet.
 EARLIEST_MARK = date(1900, 1, 1)

@@ -92,6 +92,8 @@ def compact(table: Table, max_folders: int = 1) -> None:
     version = table.version()
     due = {name for name, held in version.folders.items() if len(held) > max_folders}
     due |= table.stale_partitions()
+    if table.layout is not None:
+        table = replace(table, layout=replace(table.layout, gathers=True))
     if due or version.key_folders:
         _between_runs(table).write(table.read(due), replacing=due, all_stale=True)
 

@@ -47,24 +47,26 @@ MAX_BROADCAST_KEYS = 100_000
 class Layout:
     """One folder per ``label`` of a column's value, with the rows inside sorted by that column.
 
-    Labels must be plain words, never null, and few.
+    Labels must be plain words, never null, and few. A write that ``gathers`` shuffles the rows into
+    few files. Otherwise each task writes the rows that it holds, in one file per label.
     """
 
     column: str
     partition_name: str
     label: Callable[[Column], Column]
+    gathers: bool = True
 
     def partition(self) -> Column:
         return self.label(F.col(self.column))
 
 
-def monthly(column: str, partition_name: str) -> Layout:
+def monthly(column: str, partition_name: str, gathers: bool = True) -> Layout:
     """One folder per month of a date or time column. Sorting lets a filter skip the other days."""
 
     def month(value: Column) -> Column:
         return F.coalesce(F.substring(value.cast("string"), 1, 7), F.lit(UNDATED))
 
-    return Layout(column, partition_name, month)
+    return Layout(column, partition_name, month, gathers)
 
 
 @dataclass(frozen=True)
@@ -281,9 +283,11 @@ class Table:
             rows.write.parquet(target.path)
             return {_WHOLE_TABLE: folder}
         name = self.layout.partition_name
-        # Rebalancing gathers each partition's rows, but splits a large one over many tasks.
-        gathered = rows.withColumn(name, self.layout.partition()).hint("rebalance", name)
-        ordered = gathered.sortWithinPartitions(name, self.layout.column)
+        labelled = rows.withColumn(name, self.layout.partition())
+        if self.layout.gathers:
+            # Rebalancing gathers each partition's rows, but splits a large one over many tasks.
+            labelled = labelled.hint("rebalance", name)
+        ordered = labelled.sortWithinPartitions(name, self.layout.column)
         ordered.write.partitionBy(name).parquet(target.path)
         return {child.partition("=")[2]: f"{folder}/{child}" for child in target.names(f"{name}=*")}
 

@@ -95,7 +95,7 @@ LINE_COLUMNS = (
 )
 
 # New loads land in the newest month, so a merge leaves months without redeliveries alone.
-LINE_LAYOUT = monthly("_loaded_at", "load_month")
+LINE_LAYOUT = monthly("_loaded_at", "load_month", gathers=False)
 
 
 def is_placed() -> Column:

@@ -11,11 +11,12 @@ from orderloom.marts.facts import with_products
 from orderloom.operators import sieve
 from orderloom.operators.assertions import count_failures, exists_in
 from orderloom.operators.merge import compact, upsert
+from orderloom.plans import jobs
 from orderloom.sources import tables
 from orderloom.sources.inputs import Inputs
 from orderloom.staging.products import product_master
 from orderloom.streaming.jobs import stream_order_facts
-from tests.builders import event, frame, product, write_inputs
+from tests.builders import at, event, frame, product, write_inputs
 from tests.compare import assert_same_rows, defined, rows
 
 
@@ -75,3 +76,22 @@ def test_neither_facts_nor_line_tests_broadcast_a_stored_catalogue(spark, shop,
     failures = count_failures(lines, [exists_in("known", "product_id", products)])
     assert "Broadcast" not in plan_of(with_products(lines, products)) + plan_of(failures)
     assert rows(failures) == [("known", 2, "fail")]
+
+
+@pytest.fixture(scope="module")
+def purged(spark, shop, tmp_path_factory):
+    """The folder of a build that has been purged, and the writes of both."""
+    folder = tmp_path_factory.mktemp("purged")
+    with written_plans() as writes:
+        jobs.purge_personal_data(spark, shop, str(folder), cutoff=at("2026-01-01"))
+    return folder, writes
+
+
+def plans_for(table, writes):
+    return [plan for path, plan in writes if f"/{table}/data/" in path]
+
+
+@pytest.mark.parametrize("table", ["order_lines", "order_facts"])
+def test_a_purge_rewrites_lines_and_facts_without_a_shuffle(purged, table):
+    _, rewriting = plans_for(table, purged[1])
+    assert "hashpartitioning" not in rewriting
