@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.sieve import key_hash, sieve
+
 # The newest load wins. Among equal load times the greater payload does, so reruns agree.
 VERSION_ORDER = ("_loaded_at", "data")
 
@@ -22,3 +24,18 @@ def latest_per_key(
     newest_first = Window.partitionBy(*keys).orderBy(*(F.desc_nulls_first(name) for name in order))
     numbered = rows.withColumn("_newest", F.row_number().over(newest_first))
     return numbered.where(F.col("_newest") == 1).drop("_newest")
+
+
+def latest_of_stored(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`latest_per_key`, for stored rows of which most have a key to themselves.
+
+    Those stay where they are, so only the payloads of the others are shuffled and sorted.
+    """
+    sole, contested = sieve(rows, repeated_hashes(rows, keys), keys)
+    return latest_per_key(contested, keys).union(sole)
+
+
+def repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash of each key that is on several rows."""
+    counts = rows.select(key_hash(keys)).groupBy("key_hash").count()
+    return counts.where(F.col("count") > 1).drop("count")

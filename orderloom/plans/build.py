@@ -33,7 +33,7 @@ from orderloom.marts.customers import customer_dimension, customer_summary
 from orderloom.marts.facts import enriched_orders, fact_columns, order_facts
 from orderloom.marts.reports import REPORTS
 from orderloom.operators.assertions import Rule
-from orderloom.operators.latest import latest_per_key
+from orderloom.operators.latest import latest_of_stored
 from orderloom.operators.marks import backlog, high_water_mark, loaded_after
 from orderloom.operators.merge import append_new_loads
 from orderloom.parallel import in_background, together
@@ -151,7 +151,7 @@ class _Steps:
         parsing = extract_all(landed.withColumnsRenamed(hidden), ORDER_PAYLOAD, fields)
 
         def star_schema() -> list[Outcome]:
-            versions = latest_per_key(after(lines_mark).where("is_valid"), ["event_id"])
+            versions = latest_of_stored(after(lines_mark).where("is_valid"), ["event_id"])
             if afresh:
                 lines.overwrite(lines_of(versions, environment=self.options.environment))
             elif not lines.is_written():

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from orderloom.marts.facts import with_products
 from orderloom.operators import sieve
 from orderloom.operators.assertions import count_failures, exists_in
+from orderloom.operators.latest import latest_of_stored, latest_per_key, repeated_hashes
 from orderloom.operators.merge import compact, upsert
 from orderloom.plans import jobs
 from orderloom.sources import tables
@@ -95,3 +96,22 @@ def plans_for(table, writes):
 def test_a_purge_rewrites_lines_and_facts_without_a_shuffle(purged, table):
     _, rewriting = plans_for(table, purged[1])
     assert "hashpartitioning" not in rewriting
+
+
+def test_only_versions_that_may_have_a_rival_are_ranked(spark, monkeypatch):
+    versions = [(key, at("2024-01-01"), "a") for key in [*range(300), 1, None, None]]
+    versions += [(2, at("2024-01-01"), "b"), (3, at("2024-01-02"), ""), (4, at("2023-01-01"), "z")]
+    stored = frame(spark, "key long, _loaded_at timestamp_ntz, data string", versions)
+    _, contested = sieve.sieve(stored, repeated_hashes(stored, ["key"]), ["key"])
+    assert contested.count() == 10
+    monkeypatch.setattr(sieve, "BITMAP_WORDS", 1)
+    assert rows(latest_of_stored(stored, ["key"])) == rows(latest_per_key(stored, ["key"]))
+
+
+def ranks_only_contested_events(plans):
+    ranking = [plan for plan in plans if "WindowGroupLimit [event_id" in plan]
+    return bool(ranking) and all("bit_or" in plan for plan in ranking)
+
+
+def test_a_build_does_not_shuffle_events_that_came_once(purged):
+    assert ranks_only_contested_events(plans_for("order_lines", purged[1]))
