@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.files import Location, OwnFolder
 
+# JSON payloads take little more than half the room that they take with Spark's default codec.
+COMPRESSION = "zstd"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -70,5 +73,5 @@ def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def _store(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+    rows.write.options(compression=COMPRESSION).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -30,7 +30,7 @@ from orderloom.operators.frames import stack
 from orderloom.operators.joins import attach
 from orderloom.operators.sieve import key_hash, sieve
 from orderloom.sources.files import Location, OwnFolder
-from orderloom.sources.scratch import temporary_folder
+from orderloom.sources.scratch import COMPRESSION, temporary_folder
 
 UNDATED = "undated"
 
@@ -280,7 +280,7 @@ class Table:
         target = self._new_folder()
         folder = f"data/{target.name}"
         if self.layout is None:
-            rows.write.parquet(target.path)
+            rows.write.options(compression=COMPRESSION).parquet(target.path)
             return {_WHOLE_TABLE: folder}
         name = self.layout.partition_name
         labelled = rows.withColumn(name, self.layout.partition())
@@ -288,7 +288,7 @@ class Table:
             # Rebalancing gathers each partition's rows, but splits a large one over many tasks.
             labelled = labelled.hint("rebalance", name)
         ordered = labelled.sortWithinPartitions(name, self.layout.column)
-        ordered.write.partitionBy(name).parquet(target.path)
+        ordered.write.partitionBy(name).options(compression=COMPRESSION).parquet(target.path)
         return {child.partition("=")[2]: f"{folder}/{child}" for child in target.names(f"{name}=*")}
 
 

@@ -4,6 +4,7 @@ import re
 from contextlib import contextmanager
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -115,3 +116,12 @@ def ranks_only_contested_events(plans):
 
 def test_a_build_does_not_shuffle_events_that_came_once(purged):
     assert ranks_only_contested_events(plans_for("order_lines", purged[1]))
+
+
+def codecs(folder):
+    files = map(pq.read_metadata, folder.rglob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_published_tables_are_stored_compactly(purged):
+    assert codecs(purged[0]) == {"ZSTD"}
