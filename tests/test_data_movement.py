@@ -125,3 +125,12 @@ def codecs(folder):
 
 def test_published_tables_are_stored_compactly(purged):
     assert codecs(purged[0]) == {"ZSTD"}
+
+
+def test_restating_does_not_broadcast_many_replaced_keys(spark, shop, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 1)
+    with written_plans() as writes:
+        stored = jobs.restate_fact_period(spark, shop)
+    for plan in (plans_for("order_facts", writes)[-1], plan_of(stored)):
+        assert not re.search("BroadcastHashJoin.*LeftAnti", plan)
+    assert_same_rows(rows(stored), defined(shop, "restate_fact_period").fetchall())
