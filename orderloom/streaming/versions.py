@@ -3,6 +3,7 @@
 A stream's state would have to hold every key's payload for ever, to settle ties. A log of past
 winners, laid out by month of load, does the same for less: only loads at least as new as a row can
 beat it, so a batch reads the keys of its own months and later ones, and payloads only on a tie.
+A row whose key is neither there nor on another row of the batch wins without being shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import attach
-from orderloom.operators.latest import VERSION_ORDER, latest_per_key
+from orderloom.operators.latest import VERSION_ORDER, latest_per_key, repeated_hashes
+from orderloom.operators.sieve import sieve
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Table, Warehouse, monthly
 
@@ -29,14 +31,18 @@ def new_winners(tables: Warehouse, name: str, batch: DataFrame, key: str) -> Ite
     after a stop finds the same winners again.
     """
     log = tables.table(f"{name}_winners", WINNERS_LAYOUT)
-    newest = latest_per_key(batch, [key])
+    keys, rivals = batch.select(key), None
     if log.exists() and (earliest := batch.agg(F.min("_loaded_at")).first()[0]):
         rivals = log.read_between(earliest)
-        later = rivals.select(key, F.col("_loaded_at").alias("rival"))
+        keys = keys.union(rivals.select(key))
+    sole, contested = sieve(batch, repeated_hashes(keys, [key]), [key])
+    newest = latest_per_key(contested, [key])
+    if rivals is not None:
+        later = rivals.select(key, F.col("_loaded_at").alias("rival")).hint("merge")
         is_older = F.col("_loaded_at") < F.col("rival")
         newest = attach(newest, later, [key], "anti", match_nulls=True, where=is_older)
         newest = _without_lost_ties(newest, _tied(batch, rivals, key), log, key)
-    with staged(newest) as winners:
+    with staged(newest.union(sole)) as winners:
         yield winners
         log.write(winners.select(key, *VERSION_ORDER))
 

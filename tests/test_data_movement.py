@@ -17,7 +17,7 @@ from orderloom.plans import jobs
 from orderloom.sources import tables
 from orderloom.sources.inputs import Inputs
 from orderloom.staging.products import product_master
-from orderloom.streaming.jobs import stream_order_facts
+from orderloom.streaming.jobs import stream_order_facts, stream_order_lines
 from tests.builders import at, event, frame, product, write_inputs
 from tests.compare import assert_same_rows, defined, rows
 
@@ -134,3 +134,10 @@ def test_restating_does_not_broadcast_many_replaced_keys(spark, shop, monkeypatc
     for plan in (plans_for("order_facts", writes)[-1], plan_of(stored)):
         assert not re.search("BroadcastHashJoin.*LeftAnti", plan)
     assert_same_rows(rows(stored), defined(shop, "restate_fact_period").fetchall())
+
+
+def test_a_stream_does_not_sort_events_that_came_once(spark, shop):
+    with written_plans() as writes:
+        stored = stream_order_lines(spark, shop)
+    assert ranks_only_contested_events(plan for _, plan in writes)
+    assert_same_rows(rows(stored), defined(shop, "order_lines").fetchall())
