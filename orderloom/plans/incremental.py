@@ -29,6 +29,7 @@ from orderloom.staging.orders import (
     latest_versions,
     lines_of,
     placed_lines,
+    staged_versions,
 )
 from orderloom.staging.products import latest_raw_records
 
@@ -128,6 +129,6 @@ def _all_placed_lines(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
         return lines_of(versions.where(is_placed()))
 
     due = backlog(warehouse.table("fact_source_lines", LINE_LAYOUT), raw_orders)
-    batch = latest_versions(loaded_after(raw_orders, due.mark))
-    _merge_events(due.table, batch, stage, null_is_id=True)
+    with staged_versions(loaded_after(raw_orders, due.mark)) as batch:
+        _merge_events(due.table, batch, stage, null_is_id=True)
     return due.table.read()

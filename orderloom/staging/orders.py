@@ -7,7 +7,8 @@ the job's filter on the type lets through, are read in depth, and only for the c
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from orderloom.functions import text
 from orderloom.functions.dates import parse_date, parse_timestamp
 from orderloom.functions.money import after_discount, clean_discount, clean_quantity
 from orderloom.functions.numbers import parse_money
-from orderloom.operators.latest import latest_per_key
+from orderloom.operators.latest import latest_of_stored, latest_per_key
 from orderloom.sources.payloads import ORDER_PAYLOAD
+from orderloom.sources.scratch import staged
 from orderloom.sources.tables import monthly
 from orderloom.staging.fields import Field, chosen, cleaned, extract
 
@@ -122,6 +124,16 @@ def latest_versions(raw_orders: DataFrame) -> DataFrame:
     return latest_per_key(extract(raw_orders, ORDER_PAYLOAD, HEADER_FIELDS), ["event_id"])
 
 
+@contextmanager
+def staged_versions(raw_orders: DataFrame) -> Iterator[DataFrame]:
+    """The rows of :func:`latest_versions`, for the length of a ``with`` block.
+
+    The light pass is stored, so that only the payloads of redelivered events have to be shuffled.
+    """
+    with staged(extract(raw_orders, ORDER_PAYLOAD, HEADER_FIELDS)) as headed:
+        yield latest_of_stored(headed, ["event_id"])
+
+
 def current_events(raw_orders: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """One cleaned row per real event, with or without items."""
     versions = latest_versions(raw_orders)

@@ -141,3 +141,10 @@ def test_a_stream_does_not_sort_events_that_came_once(spark, shop):
         stored = stream_order_lines(spark, shop)
     assert ranks_only_contested_events(plan for _, plan in writes)
     assert_same_rows(rows(stored), defined(shop, "order_lines").fetchall())
+
+
+def test_a_lookback_load_does_not_shuffle_events_that_came_once(spark, shop):
+    with written_plans() as writes:
+        stored = jobs.order_facts_lookback(spark, shop)
+    assert ranks_only_contested_events(plan for _, plan in writes)
+    assert_same_rows(rows(stored), defined(shop, "order_facts_lookback").fetchall())
