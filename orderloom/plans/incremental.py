@@ -28,7 +28,6 @@ from orderloom.staging.orders import (
     is_placed,
     latest_versions,
     lines_of,
-    placed_lines,
     staged_versions,
 )
 from orderloom.staging.products import latest_raw_records
@@ -114,14 +113,18 @@ def load_facts(
     facts = facts_table(warehouse)
     if run_at <= last_run(facts):
         return
+
+    def load(table: Table, lines: DataFrame) -> None:
+        enriched = with_products(lines, advance_products(warehouse, inputs.raw_products))
+        candidates = order_facts(enriched, inputs.channel_mapping, columns)
+        advance_facts(noting_run(table, run_at), candidates, lookback_days)
+
     if lookback_days:
-        lines = _all_placed_lines(inputs.raw_orders, warehouse)
+        load(facts, _all_placed_lines(inputs.raw_orders, warehouse))
     else:
         due = backlog(facts, inputs.raw_orders)
-        facts, lines = due.table, placed_lines(loaded_after(inputs.raw_orders, due.mark))
-    enriched = with_products(lines, advance_products(warehouse, inputs.raw_products))
-    candidates = order_facts(enriched, inputs.channel_mapping, columns)
-    advance_facts(noting_run(facts, run_at), candidates, lookback_days)
+        with staged_versions(loaded_after(inputs.raw_orders, due.mark)) as versions:
+            load(due.table, lines_of(versions.where(is_placed())))
 
 
 def _all_placed_lines(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -148,3 +148,11 @@ def test_a_lookback_load_does_not_shuffle_events_that_came_once(spark, shop):
         stored = jobs.order_facts_lookback(spark, shop)
     assert ranks_only_contested_events(plan for _, plan in writes)
     assert_same_rows(rows(stored), defined(shop, "order_facts_lookback").fetchall())
+
+
+def test_a_migrating_load_shuffles_neither_sole_events_nor_stored_facts(spark, shop):
+    with written_plans() as writes:
+        stored = jobs.order_facts_schema_sync(spark, shop)
+    assert ranks_only_contested_events(plan for _, plan in writes)
+    assert not any("REBALANCE" in plan for plan in plans_for("order_facts", writes))
+    assert_same_rows(rows(stored), defined(shop, "order_facts_schema_sync").fetchall())
