@@ -14,6 +14,7 @@ from orderloom.operators.assertions import count_failures, exists_in
 from orderloom.operators.latest import latest_of_stored, latest_per_key, repeated_hashes
 from orderloom.operators.merge import compact, upsert
 from orderloom.plans import jobs
+from orderloom.quality.jobs import incremental_drift
 from orderloom.sources import tables
 from orderloom.sources.inputs import Inputs
 from orderloom.staging.products import product_master
@@ -156,3 +157,11 @@ def test_a_migrating_load_shuffles_neither_sole_events_nor_stored_facts(spark, s
     assert ranks_only_contested_events(plan for _, plan in writes)
     assert not any("REBALANCE" in plan for plan in plans_for("order_facts", writes))
     assert_same_rows(rows(stored), defined(shop, "order_facts_schema_sync").fetchall())
+
+
+def test_the_loads_behind_a_drift_report_shuffle_each_fact_once(spark, shop):
+    with written_plans() as writes:
+        drift = incremental_drift(spark, shop)
+    assert ranks_only_contested_events(plan for _, plan in writes)
+    assert not any("REBALANCE" in plan for _, plan in writes)
+    assert_same_rows(rows(drift), defined(shop, "incremental_drift").fetchall())
