@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import seconds_between, timestamp
 from orderloom.sources.files import Location
+from orderloom.sources.scratch import COMPRESSION
 from orderloom.sources.tables import Warehouse
 from orderloom.streaming.runner import read_landing
 
@@ -64,6 +65,7 @@ def replay(
 def _split(raw: DataFrame, delivery: Column, folder: Location) -> None:
     """Write a subfolder per delivery. An empty log gets an empty one, so that tables are made."""
     writer = raw.withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path)
+    writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.options(compression=COMPRESSION).parquet(folder.path)
     if not folder.names("delivery=*"):
         raw.write.parquet((folder / "delivery=0").path)

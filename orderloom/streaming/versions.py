@@ -20,7 +20,7 @@ from orderloom.operators.sieve import sieve
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Table, Warehouse, monthly
 
-WINNERS_LAYOUT = monthly("_loaded_at", "load_month")
+WINNERS_LAYOUT = monthly("_loaded_at", "load_month", gathers=False)
 
 
 @contextmanager

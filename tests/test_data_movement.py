@@ -18,7 +18,7 @@ from orderloom.quality.jobs import incremental_drift
 from orderloom.sources import tables
 from orderloom.sources.inputs import Inputs
 from orderloom.staging.products import product_master
-from orderloom.streaming.jobs import stream_order_facts, stream_order_lines
+from orderloom.streaming import jobs as streams
 from tests.builders import at, event, frame, product, write_inputs
 from tests.compare import assert_same_rows, defined, rows
 
@@ -65,7 +65,7 @@ def test_a_large_merge_keeps_only_keys_that_replace_rows(spark, warehouse, monke
 
 def test_facts_that_are_mostly_outdated_leave_no_dead_copies(spark, shop, warehouse):
     with written_plans() as writes:
-        stored = stream_order_facts(spark, shop, warehouse.location.path)
+        stored = streams.stream_order_facts(spark, shop, warehouse.location.path)
     assert_same_rows(rows(stored), defined(shop, "order_facts").fetchall())
     files = [file for file in stored.inputFiles() if "order_month=" in file]
     # Beside the four facts lies only the line that the last redelivery replaced.
@@ -139,7 +139,7 @@ def test_restating_does_not_broadcast_many_replaced_keys(spark, shop, monkeypatc
 
 def test_a_stream_does_not_sort_events_that_came_once(spark, shop):
     with written_plans() as writes:
-        stored = stream_order_lines(spark, shop)
+        stored = streams.stream_order_lines(spark, shop)
     assert ranks_only_contested_events(plan for _, plan in writes)
     assert_same_rows(rows(stored), defined(shop, "order_lines").fetchall())
 
@@ -165,3 +165,12 @@ def test_the_loads_behind_a_drift_report_shuffle_each_fact_once(spark, shop):
     assert ranks_only_contested_events(plan for _, plan in writes)
     assert not any("REBALANCE" in plan for _, plan in writes)
     assert_same_rows(rows(drift), defined(shop, "incremental_drift").fetchall())
+
+
+def test_a_stream_lands_and_logs_payloads_compactly_and_unshuffled(spark, shop, tmp_path):
+    with written_plans() as writes:
+        stored = streams.stream_channel_performance(spark, shop, str(tmp_path))
+    logging = plans_for("channel_events_winners", writes)
+    assert logging and not any("Exchange" in plan for plan in logging)
+    assert codecs(tmp_path / "landing") == {"ZSTD"}
+    assert_same_rows(rows(stored), defined(shop, "channel_performance").fetchall())
