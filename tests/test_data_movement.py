@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from orderloom.marts.facts import with_products
+from orderloom.marts.jobs import order_facts_with_margin
 from orderloom.operators import sieve
 from orderloom.operators.assertions import count_failures, exists_in
 from orderloom.operators.latest import latest_of_stored, latest_per_key, repeated_hashes
@@ -174,3 +175,11 @@ def test_a_stream_lands_and_logs_payloads_compactly_and_unshuffled(spark, shop,
     assert logging and not any("Exchange" in plan for plan in logging)
     assert codecs(tmp_path / "landing") == {"ZSTD"}
     assert_same_rows(rows(stored), defined(shop, "channel_performance").fetchall())
+
+
+def test_a_fact_rebuild_neither_sorts_by_product_nor_shuffles_by_month(spread_out, shop):
+    with written_plans() as writes:
+        stored = order_facts_with_margin(spread_out, shop)
+    [plan] = plans_for("order_facts", writes)
+    assert not re.search("SortMergeJoin.*product_id|REBALANCE", plan)
+    assert_same_rows(rows(stored), defined(shop, "order_facts_with_margin").fetchall())
