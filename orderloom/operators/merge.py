@@ -73,14 +73,15 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
 def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
     """Replace the stored rows that meet the condition by those of ``rows`` that meet it.
 
-    Only the partitions that lose rows are rewritten.
+    Only the partitions that hold such rows are rewritten. Those with no others are just dropped.
     """
     if not table.exists():
         table.overwrite(rows.where(condition))
         return
     _follow_columns(table, like=rows)
-    partitions = table.partitions_of(table.read().where(condition))
-    kept = sync_columns(table.read(partitions), like=rows).where(~is_true(condition))
+    partitions = table.partitions_meeting(condition)
+    mixed = [name for name, wholly in partitions.items() if not wholly]
+    kept = sync_columns(table.read(mixed), like=rows).where(~is_true(condition))
     table.write(rows.where(condition).unionByName(kept), replacing=partitions)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.text import is_true
 from orderloom.operators.frames import stack
 from orderloom.operators.joins import attach
 from orderloom.operators.sieve import key_hash, sieve
@@ -149,6 +150,18 @@ class Table:
             return {_WHOLE_TABLE}
         return {row[0] for row in rows.select(self.layout.partition()).distinct().collect()}
 
+    def partitions_meeting(self, condition: Column) -> dict[str, bool]:
+        """The partitions with a row that meets the condition, and whether all their rows do.
+
+        Rows that a merge has replaced count too, which spares the join with the replaced keys.
+        """
+        version = self.version()
+        folders = [folder for held in version.folders.values() for folder in held]
+        stored = self._scan(StructType.fromJson(version.schema), folders)
+        partition = F.lit(_WHOLE_TABLE) if self.layout is None else self.layout.partition()
+        found = set(stored.select(partition, is_true(condition)).distinct().collect())
+        return {name: (name, False) not in found for name, meets in found if meets}
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole table. Earlier notes go with the earlier rows."""
         self._publish(rows, beside=Version(self.version().number))
@@ -215,7 +228,7 @@ class Table:
             if partitions is None or partition in partitions
             for folder in held
         ]
-        if not version.key_folders:
+        if not (folders and version.key_folders):
             return self._scan(schema, folders)
         schema.add(_VERSION, "integer")
         on, rows = version.key_columns, self._scan(schema, folders)

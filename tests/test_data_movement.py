@@ -15,6 +15,7 @@ from orderloom.operators.assertions import count_failures, exists_in
 from orderloom.operators.latest import latest_of_stored, latest_per_key, repeated_hashes
 from orderloom.operators.merge import compact, upsert
 from orderloom.plans import jobs
+from orderloom.plans.incremental import facts_table, restate_period
 from orderloom.quality.jobs import incremental_drift
 from orderloom.sources import tables
 from orderloom.sources.inputs import Inputs
@@ -183,3 +184,22 @@ def test_a_fact_rebuild_neither_sorts_by_product_nor_shuffles_by_month(spread_ou
     [plan] = plans_for("order_facts", writes)
     assert not re.search("SortMergeJoin.*product_id|REBALANCE", plan)
     assert_same_rows(rows(stored), defined(shop, "order_facts_with_margin").fetchall())
+
+
+@pytest.mark.parametrize(("first_day", "kept"), [("2025-03-01", []), ("2025-03-10", ["merged"])])
+def test_restating_joins_replaced_keys_only_for_months_that_keep_rows(
+    spark, warehouse, first_day, kept
+):
+    def facts(*lines):
+        dated = [(key, at(day).date(), note) for key, day, note in lines]
+        return frame(spark, "key long, order_date date, note string", dated)
+
+    table = facts_table(warehouse)
+    table.overwrite(facts((1, "2025-03-02", "replaced"), (2, "2025-03-20", "outdated")))
+    upsert(table, facts((1, "2025-03-03", "merged"), (3, "2025-04-01", "later")), ["key"])
+    rebuilt = facts((3, "2025-03-21", "restated"))
+    with written_plans() as writes:
+        restate_period(table, rebuilt, at(first_day).date(), at("2025-03-31").date())
+    [plan] = plans_for("order_facts", writes)
+    assert ("LeftAnti" in plan) == bool(kept)
+    assert rows(table.read(), "note") == sorted(zip(["later", "restated", *kept]))
