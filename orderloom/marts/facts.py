@@ -14,7 +14,12 @@ from orderloom.functions.text import is_true
 from orderloom.operators.joins import attach
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.tables import monthly
-from orderloom.staging.orders import CUSTOMER_DETAILS, LINE_COLUMNS, is_placed, placed_lines
+from orderloom.staging.orders import (
+    CUSTOMER_DETAILS,
+    LINE_COLUMNS,
+    is_placed,
+    placed_lines_of_stored,
+)
 from orderloom.staging.products import product_master
 
 FACT_LAYOUT = monthly("order_date", "order_month", gathers=False)
@@ -100,6 +105,7 @@ def fact_columns(show_margin: bool) -> list[str]:
 def facts_from_raw(inputs: Inputs, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """Columns of a full rebuild of the facts, parsing no more of the orders than they need."""
     needed = {*columns, "order_id", "product_id", "channel", "discount_pct"}
-    lines = placed_lines(inputs.raw_orders, [name for name in LINE_COLUMNS if name in needed])
+    line_columns = [name for name in LINE_COLUMNS if name in needed]
+    lines = placed_lines_of_stored(inputs.raw_orders, line_columns)
     enriched = with_products(lines, product_master(inputs.raw_products))
     return order_facts(enriched, inputs.channel_mapping, columns)

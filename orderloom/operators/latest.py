@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import attach
 from orderloom.operators.sieve import key_hash, sieve
+from orderloom.sources.scratch import materialize, staged
 
 # The newest load wins. Among equal load times the greater payload does, so reruns agree.
 VERSION_ORDER = ("_loaded_at", "data")
@@ -35,6 +37,25 @@ def latest_of_stored(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(contested, keys).union(sole)
 
 
+def split_by_rivals(
+    raw: DataFrame, keyed: DataFrame, keys: Sequence[str], wanted: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The stored raw rows that need no ranking to find the wanted winners, and those that may.
+
+    ``keyed`` is the raw rows with the keys that their payloads hold. The second part has every
+    version of each key that is on several rows, one of them ``wanted``. Only hashes are stored and
+    shuffled to find those. A collision adds rows to the second part, which changes no winner.
+    """
+    fingerprint = F.hash("data").alias("_fingerprint")
+    with staged(keyed.select(key_hash(keys), fingerprint, wanted.alias("_wanted"))) as index:
+        is_open = (F.count("*") > 1) & F.bool_or("_wanted")
+        contests = index.groupBy("key_hash").agg(is_open.alias("_open")).where("_open")
+        rivals = attach(index, contests.hint("shuffle_hash"), ["key_hash"], "left_semi")
+        hashes = materialize(rivals.select(key_hash(["_fingerprint"])))
+    parts = sieve(raw.select("*", fingerprint), hashes, ["_fingerprint"])
+    return tuple(part.drop("_fingerprint") for part in parts)
+
+
 def repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hash of each key that is on several rows."""
     counts = rows.select(key_hash(keys)).groupBy("key_hash").count()

@@ -28,6 +28,7 @@ from orderloom.staging.orders import (
     is_placed,
     latest_versions,
     lines_of,
+    placed_lines_of_stored,
     staged_versions,
 )
 from orderloom.staging.products import latest_raw_records
@@ -123,8 +124,7 @@ def load_facts(
         load(facts, _all_placed_lines(inputs.raw_orders, warehouse))
     else:
         due = backlog(facts, inputs.raw_orders)
-        with staged_versions(loaded_after(inputs.raw_orders, due.mark)) as versions:
-            load(due.table, lines_of(versions.where(is_placed())))
+        load(due.table, placed_lines_of_stored(loaded_after(inputs.raw_orders, due.mark)))
 
 
 def _all_placed_lines(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:

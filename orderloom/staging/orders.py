@@ -17,7 +17,7 @@ from orderloom.functions import text
 from orderloom.functions.dates import parse_date, parse_timestamp
 from orderloom.functions.money import after_discount, clean_discount, clean_quantity
 from orderloom.functions.numbers import parse_money
-from orderloom.operators.latest import latest_of_stored, latest_per_key
+from orderloom.operators.latest import latest_of_stored, latest_per_key, split_by_rivals
 from orderloom.sources.payloads import ORDER_PAYLOAD
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import monthly
@@ -25,6 +25,8 @@ from orderloom.staging.fields import Field, chosen, cleaned, extract
 
 PRODUCTION = "prod"
 
+PLACED = "order_placed"
+
 # Null if the flag is missing. Such an event is not trusted to be real.
 TEST_FIELD = {
     "is_test": Field("metadata.is_test_event", lambda flag: text.trimmed_lower(flag) == "true")
@@ -102,7 +104,7 @@ LINE_LAYOUT = monthly("_loaded_at", "load_month", gathers=False)
 
 def is_placed() -> Column:
     """Whether the row belongs to the placing of an order."""
-    return F.col("event_type") == "order_placed"
+    return F.col("event_type") == PLACED
 
 
 def is_paid() -> Column:
@@ -145,13 +147,7 @@ def lines_of(
 ) -> DataFrame:
     """One cleaned row per item of some rows of :func:`latest_versions`, tests left out."""
     events = read_real_events(versions, _deep_fields(columns, environment) | ITEMS_FIELD)
-    return (
-        events.withColumn("item", F.explode("items"))
-        .withColumns(cleaned(ITEM_FIELDS, "item"))
-        .withColumn("gross_amount", F.col("quantity") * F.col("unit_price"))
-        .withColumn("net_amount", after_discount(F.col("gross_amount"), F.col("discount_pct")))
-        .select(*columns)
-    )
+    return _item_lines(events, columns)
 
 
 def order_lines(
@@ -166,12 +162,37 @@ def placed_lines(raw_orders: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -
     return lines_of(latest_versions(raw_orders).where(is_placed()), columns)
 
 
+def placed_lines_of_stored(
+    raw_orders: DataFrame, columns: Sequence[str] = LINE_COLUMNS
+) -> DataFrame:
+    """Like :func:`placed_lines`, for raw rows in files. The light pass runs at once.
+
+    Payloads are parsed where they lie. Only those of redelivered orders are shuffled and sorted.
+    """
+    headed = extract(raw_orders, ORDER_PAYLOAD, HEADER_FIELDS)
+    settled, contested = split_by_rivals(raw_orders, headed, ["event_id"], is_placed())
+    versions = latest_versions(contested).select(*settled.columns).union(settled)
+    fields = HEADER_FIELDS | _deep_fields(columns) | ITEMS_FIELD
+    events = read_real_events(versions, fields)
+    return _item_lines(events.where(is_placed()), columns)
+
+
 def paid_lines(raw_orders: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """The lines of placed orders whose payment went through."""
     with_status = list(dict.fromkeys([*columns, "payment_status"]))
     return placed_lines(raw_orders, with_status).where(is_paid()).select(*columns)
 
 
+def _item_lines(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return (
+        events.withColumn("item", F.explode("items"))
+        .withColumns(cleaned(ITEM_FIELDS, "item"))
+        .withColumn("gross_amount", F.col("quantity") * F.col("unit_price"))
+        .withColumn("net_amount", after_discount(F.col("gross_amount"), F.col("discount_pct")))
+        .select(*columns)
+    )
+
+
 def _deep_fields(columns: Sequence[str], environment: str = PRODUCTION) -> dict[str, Field]:
     """The event fields among the columns that the light pass has not read."""
     fields = EVENT_FIELDS if environment == PRODUCTION else EVENT_FIELDS | MASKED_FIELDS

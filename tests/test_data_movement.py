@@ -17,11 +17,12 @@ from orderloom.operators.merge import compact, upsert
 from orderloom.plans import jobs
 from orderloom.plans.incremental import facts_table, restate_period
 from orderloom.quality.jobs import incremental_drift
-from orderloom.sources import tables
+from orderloom.sources import scratch, tables
 from orderloom.sources.inputs import Inputs
+from orderloom.staging.orders import placed_lines, placed_lines_of_stored
 from orderloom.staging.products import product_master
 from orderloom.streaming import jobs as streams
-from tests.builders import at, event, frame, product, write_inputs
+from tests.builders import at, event, frame, product, raw_orders, text_row, write_inputs
 from tests.compare import assert_same_rows, defined, rows
 
 
@@ -203,3 +204,33 @@ def test_restating_joins_replaced_keys_only_for_months_that_keep_rows(
     [plan] = plans_for("order_facts", writes)
     assert ("LeftAnti" in plan) == bool(kept)
     assert rows(table.read(), "note") == sorted(zip(["later", "restated", *kept]))
+
+
+def test_a_drift_report_neither_stores_nor_ranks_all_order_payloads(spark, shop):
+    with mock.patch.object(scratch, "_store", wraps=scratch._store) as store:
+        drift = incremental_drift(spark, shop)
+    stored = [set(call.args[0].columns) for call in store.call_args_list]
+    assert stored and not any({"data", "event_id"} <= columns for columns in stored)
+    assert ranks_only_contested_events([plan_of(drift)])
+
+
+@pytest.mark.parametrize("words", [1, sieve.BITMAP_WORDS])
+def test_orders_parsed_in_place_lose_to_the_same_rivals(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "BITMAP_WORDS", words)
+    later = "2024-03-02"
+    raw = raw_orders(
+        spark,
+        *(event(f"sole{number}") for number in range(40)),
+        *(event("copied"), event("copied"), event(None), event(None, later)),
+        *(event("tied", name="al"), event(" tied ", name="bo"), event(7), event("7", later)),
+        *(event("placed", event_type="page_view"), event("placed", later)),
+        *(event("withdrawn"), event("withdrawn", later, event_type="page_view")),
+        *(event("trial"), event("trial", later, is_test_event=True)),
+        *(event("viewed", day, event_type="page_view") for day in ("2024-03-01", later)),
+        # Payloads damaged on purpose, which are nobody's rival.
+        *(text_row(event("sole0")[0][:-1], later), text_row(None, later)),
+    )
+    columns = ["_loaded_at", "event_id", "customer_name", "net_amount"]
+    found = rows(placed_lines_of_stored(raw, columns))
+    assert len(found) == 40 + 5
+    assert_same_rows(found, rows(placed_lines(raw, columns)))
