@@ -173,7 +173,7 @@ def placed_lines_of_stored(
     settled, contested = split_by_rivals(raw_orders, headed, ["event_id"], is_placed())
     versions = latest_versions(contested).select(*settled.columns).union(settled)
     fields = HEADER_FIELDS | _deep_fields(columns) | ITEMS_FIELD
-    events = read_real_events(versions, fields)
+    events = read_real_events(versions.where(_may_be_placed()), fields)
     return _item_lines(events.where(is_placed()), columns)
 
 
@@ -183,6 +183,12 @@ def paid_lines(raw_orders: DataFrame, columns: Sequence[str] = LINE_COLUMNS) ->
     return placed_lines(raw_orders, with_status).where(is_paid()).select(*columns)
 
 
+def _may_be_placed() -> Column:
+    """False only for a payload that can spell the type neither plainly nor with JSON escapes."""
+    data = F.col("data")
+    return data.contains(PLACED) | F.lower(data).contains(PLACED) | data.contains(r"\u00")
+
+
 def _item_lines(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         events.withColumn("item", F.explode("items"))

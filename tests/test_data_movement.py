@@ -19,6 +19,7 @@ from orderloom.plans.incremental import facts_table, restate_period
 from orderloom.quality.jobs import incremental_drift
 from orderloom.sources import scratch, tables
 from orderloom.sources.inputs import Inputs
+from orderloom.staging import orders as staging
 from orderloom.staging.orders import placed_lines, placed_lines_of_stored
 from orderloom.staging.products import product_master
 from orderloom.streaming import jobs as streams
@@ -234,3 +235,15 @@ def test_orders_parsed_in_place_lose_to_the_same_rivals(spark, monkeypatch, word
     found = rows(placed_lines_of_stored(raw, columns))
     assert len(found) == 40 + 5
     assert_same_rows(found, rows(placed_lines(raw, columns)))
+
+
+def test_a_fact_rebuild_reads_in_depth_only_what_can_be_a_placed_order(spark, tmp_path):
+    escaped = event("escaped")[0].replace("order_placed", r"order_Placed")
+    events = [event("plain"), event("padded", event_type=" Order_PLACED "), text_row(escaped)]
+    events += [event("view", event_type="page_view"), event("order_placed", event_type="page_view")]
+    with mock.patch.object(staging, "read_real_events", wraps=staging.read_real_events) as read:
+        stored = order_facts_with_margin(spark, write_inputs(tmp_path, events))
+    assert rows(stored, "event_id") == [("escaped",), ("padded",), ("plain",)]
+    candidates = read.call_args.args[0]
+    assert candidates.count() == 4
+    assert ranks_only_contested_events([plan_of(candidates)])
